@@ -4,30 +4,56 @@ import math
 from collections.abc import Iterable, Sequence
 from decimal import Decimal
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillbook import catalog
 from tillbook.sources.dataset import TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+class Result(NamedTuple):
+    """A computed frame."""
+
+    dtypes: list[tuple[str, str]]
+    rows: list
+
+    @classmethod
+    def of(cls, df: DataFrame) -> "Result":
+        return cls(df.dtypes, df.collect())
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with each table of a data folder as a view."""
     connection = duckdb.connect()
     for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        path = Path(data_dir) / f"{name}.parquet"
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """The frame has the statement's column names, types and rows."""
+def sql_rows(statement: str, data_dir: str | Path) -> list[tuple]:
+    """The rows of a statement over the tables and the package's shared relations."""
+    with connect(data_dir) as connection:
+        return connection.sql(catalog.with_shared_relations(statement)).fetchall()
+
+
+def expected_rows(query: catalog.Query, data_dir: str | Path, columns: Sequence[str]) -> list[tuple]:
+    """Some columns of what a query's SQL returns."""
+    with connect(data_dir) as connection:
+        return connection.sql(f"SELECT {', '.join(columns)} FROM ({catalog.equivalent_sql(query)})").fetchall()
+
+
+def assert_matches_sql(result: Result, sql: str, data_dir: str | Path) -> None:
+    """The result has the statement's column names, types and rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types, strict=True))
-        assert_same_rows(result, expected.fetchall())
+        assert_same_rows(result.rows, expected.fetchall())
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:

@@ -64,14 +64,12 @@ def heavy_hitters(rows: DataFrame, fields: Sequence[str], share: float = HEAVY_S
         F.count("*").alias("row_count"),
         *(F.call_function("approx_top_k_accumulate", F.col(field), tracked).alias(field) for field in fields),
     )
-    merged = lanes.agg(
-        F.sum("row_count").alias("row_count"),
-        *(F.call_function("approx_top_k_combine", F.col(field), tracked).alias(field) for field in fields),
-    )
-    estimates = merged.withColumns({field: F.call_function("approx_top_k_estimate", F.col(field), listed) for field in fields})
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
-        estimates.unpivot("row_count", list(fields), "field", "items")
-        .select("field", "row_count", F.inline("items"))
+        lanes.unpivot("row_count", list(fields), "field", "sketch")
+        .groupBy("field")
+        .agg(F.sum("row_count").alias("row_count"), merged.alias("sketch"))
+        .select("field", "row_count", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), listed)))
         .where(F.col("item").isNotNull() & (F.col("count") > F.col("row_count") * share))
         .select("field", F.col("item").alias("value"), F.col("count").alias("approx_count"))
     )

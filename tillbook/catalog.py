@@ -27,15 +27,16 @@ def queries(*areas: str) -> dict[str, Query]:
 
 
 def equivalent_sql(query: Query) -> str | None:
-    """A DuckDB statement with the same result as ``query``, or None if its result is not fixed.
+    """A DuckDB statement with the same result as ``query``, or None if SQL cannot state that result.
 
     The statement is written for clarity, not speed, and lies in the ``sql`` folder beside the query.
-    It may select from the shared relations in the package's own ``sql`` folder, which are put before it.
     """
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
-    statement = path.read_text(encoding="utf-8")
+    return with_shared_relations(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def with_shared_relations(statement: str) -> str:
+    """The statement preceded by the relations that it selects from in the package's own ``sql`` folder."""
     shared = ",\n".join(f"{name} AS (\n{text})" for name, text in _shared_relations(statement).items())
     return f"WITH {shared}\nSELECT * FROM (\n{statement})" if shared else statement
 

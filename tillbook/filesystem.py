@@ -18,17 +18,22 @@ class Folder:
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, spelled as in ``DataFrame.inputFiles``."""
+        return self._fs.makeQualified(self._at()).toUri().toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder itself, or ``name`` inside it, exists."""
         return self._fs.exists(self._at(name))
 
-    def has(self, pattern: str) -> bool:
-        """Whether anything in the folder matches a glob pattern."""
-        return len(self._matches(pattern)) > 0
+    def count(self, pattern: str) -> int:
+        """How many entries of the folder match a glob pattern."""
+        return len(self._matches(pattern))
 
-    def sizes(self, pattern: str) -> list[int]:
-        """The size in bytes of each file that matches a glob pattern."""
-        return [status.getLen() for status in self._matches(pattern)]
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The size in bytes of each file that matches a glob pattern, by name."""
+        return {status.getPath().getName(): status.getLen() for status in self._matches(pattern)}
 
     def _matches(self, pattern: str):
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
@@ -44,15 +49,19 @@ class Folder:
         finally:
             stream.close()
 
-    def write_marker(self, name: str, text: str) -> None:
-        """Create a small file that readers see whole or not at all."""
-        draft = self._at(f"{name}.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file."""
+        stream = self._fs.create(self._at(name))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._at(name)):
+
+    def write_marker(self, name: str, text: str) -> None:
+        """Create a small file that readers see whole or not at all."""
+        draft = f"{name}.{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        if not self._fs.rename(self._at(draft), self._at(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
     def create_until_exit(self) -> None:

@@ -45,22 +45,26 @@ def line_total(quantity: ColumnOrName = "quantity", price: ColumnOrName = "price
 
 
 def sum_of_lines(quantity: ColumnOrName = "quantity", price: ColumnOrName = "price") -> Column:
-    """Aggregate: the sum of ``quantity * price`` as ``MONEY``, null if no line has an amount.
+    """Aggregate: the sum of ``quantity * price``, with prices read to twelve decimals. Null without any amount.
 
     Converting every price to a decimal costs several times more than the rest of a scan. Lines are
-    therefore added as integer millionths, in a high and a low half so that trillions of them cannot
-    overflow, and only each group's total becomes a decimal. The odd line that is no whole number of
-    millionths (see ``exact_micros``) is added at double precision. A total beyond 1e25 fails the job.
+    therefore added as integer millionths, in a high and a low part so that trillions of them cannot
+    overflow, plus what little a price has beyond six decimals. Only each group's total becomes a
+    decimal. A line of a billion or more is added at double precision, and a total beyond 1e25 fails.
     """
     quantity, price = as_column(quantity), as_column(price)
-    micros = exact_micros(quantity, price).cast("long")
+    unit = F.rint(price * _MICROS_PER_EURO)
+    is_ordinary = F.abs(unit * quantity) < _MAX_LINE_MICROS
+    micros = F.when(is_ordinary, (unit * quantity).cast("long"))
     high = F.sum(F.shiftright(micros, _LOW_BITS))
     low = F.sum(micros.bitwiseAND(2**_LOW_BITS - 1))
-    exact = high * (_MICRO * 2**_LOW_BITS) + low * _MICRO
-    rest = F.sum(F.when(micros.isNull(), quantity * finite(price)).otherwise(0.0))
+    counted = or_zero(high * (_MICRO * 2**_LOW_BITS) + low * _MICRO)
+
+    fine_digits = F.rint((price - unit / _MICROS_PER_EURO) * 10**MONEY.scale) / 10**MONEY.scale
+    rest = F.sum(quantity * F.when(is_ordinary, fine_digits).otherwise(finite(price)))
     return (
-        F.when(rest == 0, exact.cast(MONEY))
-        .when(F.abs(rest) < _MAX_TOTAL, or_zero(exact) + rest.cast("decimal(37,12)"))
+        F.when(rest == 0, counted.cast(MONEY))
+        .when(F.abs(rest) < _MAX_TOTAL, counted + rest.cast("decimal(37,12)"))
         .when(rest.isNotNull(), F.raise_error(f"a sum of money exceeds {_MAX_TOTAL:g}; check the prices"))
     )
 

@@ -17,9 +17,9 @@ def parse_number(text: Column, data_type: DataType) -> Column:
     Integer types truncate towards zero, so '3.7' is 3. A value that the type cannot hold is null.
     """
     if isinstance(data_type, IntegralType):
-        # Dropping far decimals first keeps the cast from carrying 0.999... up to 1.
+        # Dropping far decimals and going through a long keeps the casts from carrying 0.999... up to 1.
         shortened = F.regexp_replace(text, r"(\.[0-9]{18})[0-9]+ *\z", "$1")
-        truncated = _parse_decimal(shortened, DecimalType(38, 18)).try_cast(data_type)
+        truncated = _parse_decimal(shortened, DecimalType(38, 18)).try_cast("long").try_cast(data_type)
         return F.when(text.rlike(_SHORT_INTEGER), text.try_cast(data_type)).otherwise(truncated)
     if isinstance(data_type, DecimalType):
         return _parse_decimal(text, data_type)

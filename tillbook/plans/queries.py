@@ -54,7 +54,7 @@ def import_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark)
     loading.import_collections(store, read_table(spark, data_dir, "json_files"))
     stored = {
-        name: store.table(name).read().select("file_id", "position", *fields.names)
+        name: store.collections[name].read().select("file_id", "position", *fields.names)
         for name, fields in schemas.COLLECTION_FIELDS.items()
     }
     return stack_labelled("collection", stored)

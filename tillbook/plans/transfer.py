@@ -30,7 +30,7 @@ def export_collections(spark: SparkSession, collections: Mapping[str, DataFrame]
 def check_export(spark: SparkSession, path: str) -> None:
     """Raise ``ExportFailed`` if the export at ``path`` is missing or has a file without content."""
     sizes = Folder(spark, path).sizes("part-*")
-    if not sizes or 0 in sizes:
+    if not sizes or 0 in sizes.values():
         raise ExportFailed(f"the export at {path} is missing or has a file of zero bytes")
 
 

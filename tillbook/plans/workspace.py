@@ -39,7 +39,7 @@ class Workspace:
         )
 
     def _lines(self, folder: str, pattern: str) -> DataFrame:
-        if Folder(self.spark, folder).has(pattern):
+        if Folder(self.spark, folder).count(pattern):
             return read_lines(self.spark, f"{folder}/{pattern}")
         return empty_frame(self.spark, schemas.record(line=schemas.TEXT))
 

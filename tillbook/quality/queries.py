@@ -7,21 +7,21 @@ from tillbook import schemas
 from tillbook.operators.frames import money_as_doubles, stack_labelled
 from tillbook.operators.versions import enforce_unique
 from tillbook.quality import integrity, profiling, reconciliation, status, validation
-from tillbook.scratch import new_folder
 from tillbook.sources.dataset import read_collections, read_table, read_table_or_empty
+from tillbook.sources.store import scratch_store
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the valid sales with their totals, quarantine the others with a reason, and return both."""
     screened = validation.screen_sales(read_table(spark, data_dir, "sale_docs"))
-    written = validation.quarantine(screened, F.isnull("reject_reason"), new_folder(spark, "sales"))
+    written = validation.quarantine(screened, F.isnull("reject_reason"), scratch_store(spark), "screened_sales")
     return written.drop("created_at")
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the valid customers, quarantine the others with a reason, and return both."""
     screened = validation.screen_customers(read_table(spark, data_dir, "customer_docs"))
-    written = validation.quarantine(screened, F.isnull("reject_reason"), new_folder(spark, "customers"))
+    written = validation.quarantine(screened, F.isnull("reject_reason"), scratch_store(spark), "screened_customers")
     return written.drop("created_at")
 
 
@@ -33,7 +33,7 @@ def clean_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def enforce_unique_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each email to its earliest customer document, and write accepted and rejected documents apart."""
     judged = enforce_unique(read_table(spark, data_dir, "customer_docs"), "email")
-    written = validation.quarantine(judged, F.col("accepted"), new_folder(spark, "emails"))
+    written = validation.quarantine(judged, F.col("accepted"), scratch_store(spark), "customers_by_email")
     return written.select("oid", "id", "email", "accepted", F.col("holder.oid").alias("holder_oid"))
 
 

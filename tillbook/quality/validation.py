@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import parse_day
 from tillbook.functions.money import line_total
 from tillbook.operators.frames import stack_labelled, with_computed
+from tillbook.sources.store import Store
 
 # Ages must lie strictly between these.
 MIN_AGE = 0
@@ -84,11 +85,11 @@ def with_verdict(rows: DataFrame, accepted: Column) -> DataFrame:
     return rows.withColumn("verdict", F.when(accepted, "accepted").otherwise("rejected"))
 
 
-def quarantine(rows: DataFrame, accepted: Column, path: str) -> DataFrame:
-    """Write the rows in one pass to ``<path>/verdict=accepted`` and ``verdict=rejected``, and read both back."""
-    judged = with_verdict(rows, accepted)
-    judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict").parquet(path)
-    return rows.sparkSession.read.schema(judged.schema).parquet(path).drop("verdict")
+def quarantine(rows: DataFrame, accepted: Column, store: Store, name: str) -> DataFrame:
+    """Store the rows in one pass as a table with a folder for each verdict, and read both folders back."""
+    table = store.table(name, partition_by=["verdict"])
+    table.replace(with_verdict(rows, accepted))
+    return table.read().drop("verdict")
 
 
 def validation_counts(sales: DataFrame, customers: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from tillbook.functions.text import empty_to_null, split_fields
 from tillbook.operators.frames import with_computed
 from tillbook.operators.ranking import row_in_partition
 from tillbook.schemas import TEXT, record
+from tillbook.sources.output import replacing
 
 _CSV_DIALECT = {"escape": '"', "lineSep": "\n"}
 
@@ -28,7 +29,7 @@ def read_lines(spark: SparkSession, paths: str | list[str], line_end: str | None
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Replace a folder with text files that hold the ``line`` column unchanged."""
-    lines.select("line").write.mode("overwrite").text(path)
+    replacing(lines.select("line"), path).text(path)
 
 
 def parse_lines(lines: DataFrame, fields: StructType) -> DataFrame:
@@ -67,23 +68,27 @@ def write_delimited(df: DataFrame, path: str, header: bool = False) -> None:
     if header:
         heading = F.when(row_in_partition() == 0, ",".join(df.columns) + "\n").otherwise("")
         lines = lines.select(F.concat(heading, "line"))
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    replacing(lines, path).option("maxRecordsPerFile", 0).text(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace a folder with CSV files, in the frame's order. Null is an empty field and empty text is ``""``."""
     text = df.select(*(_as_text(field).alias(field.name) for field in df.schema))
-    text.write.mode("overwrite").csv(
+    replacing(text, path).csv(
         path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_CSV_DIALECT
     )
 
 
 def read_csv_fields(spark: SparkSession, paths: str | list[str], names: Sequence[str], header: bool) -> DataFrame:
     """The leading fields of each CSV record as text, exactly as ``write_csv`` was given them."""
-    # Spark reads an unquoted empty field as null in any case, and "" too unless nullValue is something else.
-    never_written = uuid.uuid4().hex
-    schema = record(**dict.fromkeys(names, TEXT))
-    return spark.read.csv(paths, schema, header=header, multiLine=True, nullValue=never_written, **_CSV_DIALECT)
+    reader = spark.read.options(
+        **_CSV_DIALECT,
+        # An unquoted empty field is null in any case; "" is too, unless nullValue is a text that never occurs.
+        nullValue=uuid.uuid4().hex,
+        # The default is NUL, which the parser then drops from quoted text.
+        charToEscapeQuoteEscaping='"',
+    )
+    return reader.csv(paths, record(**dict.fromkeys(names, TEXT)), header=header, multiLine=True)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -79,7 +79,7 @@ def read_report_files(spark: SparkSession, output_root: str, files: ReportFiles)
     """
     for root, pattern in (*CANDIDATES, _SPARK_TEXT_FILES):
         folders = [Folder(spark, f"{output_root}/{root}/{name}") for name in files.folders]
-        paths = [f"{f.path}/{pattern}" for f in folders if f.has(pattern) and not f.exists("_temporary")]
+        paths = [f"{f.path}/{pattern}" for f in folders if f.count(pattern) and not f.exists("_temporary")]
         if not paths:
             continue
         lines = read_lines(spark, paths, line_end="\n")

@@ -150,6 +150,7 @@ class Store:
         self.root = str(root).rstrip("/")
         self.sales = self.table("sales", schemas.SALE_DOCUMENT)
         self.customers = self.table("customers", schemas.CUSTOMER_DOCUMENT)
+        self.collections = {"sales": self.sales, "customers": self.customers}
         self.product_analysis = self.incremental_table("product_analysis", schemas.PRODUCT_REPORT)
         self.city_analysis = self.incremental_table("city_analysis", schemas.CITY_BUYERS_REPORT)
 
