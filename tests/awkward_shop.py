@@ -22,7 +22,8 @@ QUANTITIES = [None, 0, -2, 1, 1, 2, 2, 3, 3, 500]
 AGES = [None, -1, 0, 1, 9, 10, 31, 119, 120, 1984]
 ODD_DATES = [None, "", "15/01/2024", "2024-1-5", "2024-02-30", "2024-02-29", "0000-00-00", "2024-01-15T08:00:00"]
 ODD_DATES += ["2024-01-15\n", " 2024-01-15", "2019-12-31"]
-NUMBER_TEXTS = ["", " ", "3.7", " 2 ", "+2", "-0.9", "two", "1.2E+02", "9,5", "NaN", "Infinity", "1e999", "1e-999", "1d"]
+NUMBER_TEXTS = ["", " ", "3.7", " 2 ", "+2", "-0.9", "two", "1.2E+02", "9,5", "NaN", "Infinity"]
+NUMBER_TEXTS += ["1e999", "1e-999", "1d"]
 NUMBER_TEXTS += ["0x10", "119.9", "2147483648", "\t2", "\N{ARABIC-INDIC DIGIT THREE}", ".5", "5.", "1_0", "19.99"]
 JSON_VALUES = [None, True, 2, 2.0, 2.5, -7, "2", "", "~", 'q"\\', "\N{GRINNING FACE}", [1], {"id": "x"}, 2**31]
 ODD_BODIES = [
@@ -126,7 +127,8 @@ class _Shop:
     def result_line(self, number: int) -> tuple:
         name = self.rng.choice([name for name in PRODUCTS + CITIES if name is not None and "\n" not in name])
         numbers = [self.pick(self.rng.choice(NUMBER_TEXTS), ["4", "10.5"]) for _ in range(self.rng.randrange(7))]
-        others = ["", "\N{IDEOGRAPHIC SPACE}", "ERROR", "PRODUCT , Total_Sales,a,b", "city,total_transactions", "a,1e19,1,1"]
+        headers = ["PRODUCT , Total_Sales,a,b", "city,total_transactions"]
+        others = ["", "\N{IDEOGRAPHIC SPACE}", "ERROR", *headers, "a,1e19,1,1"]
         return (
             self.pick(0, range(1, 40)),
             self.rng.choice(["raw-output", "clean-output", "clean-output", "Raw-output"]),

@@ -16,7 +16,7 @@ from tillbook.sources.dataset import TABLES
 
 def sale(oid: int, **fields) -> dict:
     """A valid sale document, with any fields replaced."""
-    plain = {"id": f"s{oid}", "product": "Desk", "quantity": 1, "price": 10.0, "date": "2024-01-15", "customer_id": "c1"}
+    plain = dict(id=f"s{oid}", product="Desk", quantity=1, price=10.0, date="2024-01-15", customer_id="c1")
     return {"oid": oid, **plain, "created_at": datetime(2024, 1, 15), **fields}
 
 

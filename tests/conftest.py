@@ -14,7 +14,9 @@ from tillbook.plans.workspace import Workspace
 from tillbook.sources.store import Store
 
 # Each example is a Spark job, so there are few of them, with many values each.
-settings.register_profile("spark", max_examples=5, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
+settings.register_profile(
+    "spark", max_examples=5, deadline=None, database=None, derandomize=True, phases=[Phase.generate]
+)
 settings.load_profile("spark")
 
 

@@ -43,7 +43,8 @@ def test_the_unvalidated_job_sorts_across_part_files(spark, workspace, awkward_d
     sales, customers = read_collections(spark, awkward_dir)
     counts = raw_reports.run(sales, customers, workspace.store, workspace.raw_output)
     assert counts == {"sales": sales.count(), "customers": customers.count()}
-    files = [list(csv.DictReader(text.splitlines())) for text in part_texts(f"{workspace.raw_output}/customer-analysis")]
+    texts = part_texts(f"{workspace.raw_output}/customer-analysis")
+    files = [list(csv.DictReader(text.splitlines())) for text in texts]
     totals = [float(row["customer_total"] or "-inf") for rows in files for row in rows]
     assert len(files) > 1 and totals == sorted(totals, reverse=True)
     assert_same_rows(workspace.store.product_analysis.read(), product_report(sales))
@@ -150,7 +151,8 @@ def test_the_first_tier_with_rows_is_served_however_stale(spark, workspace):
         return product_report(sales_frame(spark, sale(1, product=name, price=0.125)))
 
     def served():
-        source, rows = serving.resolve_product_report(workspace, sales_frame(spark, sale(1, product="Live", price=0.125)))
+        live_sales = sales_frame(spark, sale(1, product="Live", price=0.125))
+        source, rows = serving.resolve_product_report(workspace, live_sales)
         return source, *((row.product, float(row.total_revenue)) for row in rows.collect())
 
     assert served() == ("live", ("Live", 0.12))

@@ -40,13 +40,15 @@ def tables_dir(tmp_path_factory):
 def test_from_input_files_to_the_dashboard(input_dir, workspace, capsys):
     assert run("run-all", "--input", input_dir, "--workspace", workspace.root) == 0
     assert run("dashboard", "--workspace", workspace.root) == 0
+    assert run("panels", "--workspace", workspace.root) == 0
     assert run("status", "--workspace", workspace.root) == 0
     assert run("verify", "--store", workspace.store.root) == 0
 
     assert part_texts(f"{workspace.clean_output}/city-revenue") == ["Metz,1,99.0\n"]
     [record] = map(json.loads, part_texts(f"{workspace.dashboard}/city-analysis"))
     assert record == {"city": "Lille", "total_transactions": 1, "city_revenue": 21}
-    assert "false" not in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "products: stored, cities: files" in shown and "21.00€" in shown and "false" not in shown
 
 
 def test_an_export_can_be_imported_and_staged_files_can_be_reported_on(input_dir, workspace, store):

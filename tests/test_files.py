@@ -18,7 +18,8 @@ from tillbook.sources import delimited, json_arrays, result_files
 
 
 def test_delimited_files_are_read_by_position_whatever_their_line_ends(spark, tmp_path):
-    write_files(tmp_path, {"people.csv": 'id,name,email,city,age\r\nc1,"Doe, J",,Lille,30\r\nc2\n\nc3,,, X ,119.9,more'})
+    text = 'id,name,email,city,age\r\nc1,"Doe, J",,Lille,30\r\nc2\n\nc3,,, X ,119.9,more'
+    write_files(tmp_path, {"people.csv": text})
     assert delimited.read_delimited(spark, f"{tmp_path}/people.csv", schemas.CUSTOMER_FIELDS).collect() == [
         ("id", "name", "email", "city", None),
         ("c1", '"Doe', ' J"', None, None),
@@ -29,7 +30,8 @@ def test_delimited_files_are_read_by_position_whatever_their_line_ends(spark, tm
 
 
 def test_every_delimited_file_gets_the_header(spark, tmp_path):
-    rows = frame(spark, [(' "a"', Decimal("1200.50")), (None, Decimal(0)), ("", None)], "name string, total decimal(38,12)")
+    values = [(' "a"', Decimal("1200.50")), (None, Decimal(0)), ("", None)]
+    rows = frame(spark, values, "name string, total decimal(38,12)")
     with spark_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
         delimited.write_delimited(rows.repartition(2, "name"), str(tmp_path), header=True)
     files = [text.splitlines() for text in part_texts(tmp_path) if text]
@@ -63,7 +65,8 @@ def test_output_never_replaces_foreign_files_or_its_own_input(spark, tmp_path):
 @pytest.mark.parametrize("count", [0, 1, 8, len(PRODUCTS)])
 def test_json_export_is_valid_arrays_of_bounded_size(spark, tmp_path, count):
     moment = datetime(2024, 3, 31, 2, 30, 0, 123456)
-    documents = sales_frame(spark, *(sale(n, product=PRODUCTS[n], price=n / 7, created_at=moment) for n in range(count)))
+    sales = (sale(n, product=PRODUCTS[n], price=n / 7, created_at=moment) for n in range(count))
+    documents = sales_frame(spark, *sales)
     json_arrays.write_json_arrays(documents.coalesce(2), str(tmp_path), documents_per_file=4)
     sizes = [len(json.loads(text)) for text in part_texts(tmp_path)]
     assert sum(sizes) == count and max(sizes) <= 4
@@ -114,7 +117,10 @@ def test_result_lines_are_read_leniently(spark, files, lines, expected):
         ({"raw-output/city-analysis/a.csv": 'city,total_transactions\n"A, B",1,2\nERROR'}, [("A, B", 1, 2)]),
         ({"raw-output/city-analysis/part-0": "A,1,", "clean-output/city-revenue/part-r-0": "B,1,1"}, [("A", 1, 0)]),
         ({"raw-output/city-analysis/a.csv": " \n", "clean-output/city-revenue/part-m-0": "B,1,1"}, [("B", 1, 1)]),
-        ({"raw-output/city-analysis/a.csv": "city,total_transactions", "clean-output/city-revenue/part-r-0": "B,1"}, []),
+        (
+            {"raw-output/city-analysis/a.csv": "city,total_transactions", "clean-output/city-revenue/part-r-0": "B,1"},
+            [],
+        ),
         ({"raw-output/city-analysis/a.csv": "A,1,1", "raw-output/city-analysis/_temporary/0/b.csv": "B,1,1"}, []),
     ],
 )

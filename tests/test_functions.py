@@ -80,7 +80,8 @@ def test_money_is_shown_with_halves_rounded_to_even(spark):
     assert shown == ["0.12€", "0.14€", "2.68€", "0.00€", "-7.00€", "1234567.50€"]
 
 
-NOT_NUMBERS = [None, "", " ", ".", "+", "e5", "1e", "NaN", "Infinity", "1e999", "1d", "0x10", "1_0", "\t2", "2\n", "1 2"]
+NOT_NUMBERS = [None, "", " ", ".", "+", "e5", "1e", "NaN", "Infinity", "1e999", "1d", "0x10", "1_0"]
+NOT_NUMBERS += ["\t2", "2\n", "1 2"]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -103,11 +104,13 @@ def test_parse_number(spark, ansi, data_type, cases):
 def test_only_real_dates_in_the_exact_format_are_days(spark):
     rejected = [None, "", "2023-02-29", "2024-2-9", "0000-01-01", "2024-02-29 ", "2024-02-29\n", "2024-02-29T00:00"]
     assert evaluate(spark, dates.parse_day, ["2024-02-29", *rejected]) == [date(2024, 2, 29)] + [None] * len(rejected)
-    assert evaluate(spark, dates.month_or_unknown, ["0001-01-01", "29/02/2024", None]) == ["0001-01", "unknown", "unknown"]
+    months = evaluate(spark, dates.month_or_unknown, ["0001-01-01", "29/02/2024", None])
+    assert months == ["0001-01", "unknown", "unknown"]
 
 
 def test_status_timestamp_can_be_fixed(spark):
-    assert evaluate(spark, lambda _: dates.status_timestamp(datetime(2024, 5, 6, 7, 8)), [""]) == ["2024-05-06T07:08:00"]
+    stamp = dates.status_timestamp(datetime(2024, 5, 6, 7, 8))
+    assert spark.range(1).select(stamp).collect() == [("2024-05-06T07:08:00",)]
 
 
 def test_white_space_is_that_of_unicode(spark):
@@ -127,8 +130,9 @@ def test_fold_spelling_drops_marks_but_keeps_other_letters(spark):
     assert evaluate(spark, text.fold_spelling, [*names, None]) == [*map(expected, names), None]
 
 
-def test_without_each_character_counts_code_points(spark):
-    assert evaluate(spark, text.without_each_character, ["a😀c", "a", ""]) == [["😀c", "ac", "a😀"], [""], []]
+def test_without_character_counts_code_points(spark):
+    shortened = evaluate(spark, lambda place: text.without_character(F.lit("a😀c"), place), range(4), "int")
+    assert shortened == ["a😀c", "😀c", "ac", "a😀"]
 
 
 json_scalars = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text()
@@ -153,5 +157,6 @@ def test_json_values_keep_their_type_and_text(spark, values, escaped):
 
 def test_every_cut_off_json_array_is_rejected(spark):
     whole = json.dumps([{"id": 'a"]\\', "tags": [1, {}]}, {"id": None}])
-    sizes = evaluate(spark, lambda body: F.array_size(json_values.parse_objects(body)), [whole[:n] for n in range(len(whole) + 1)])
+    bodies = [whole[:length] for length in range(len(whole) + 1)]
+    sizes = evaluate(spark, lambda body: F.array_size(json_values.parse_objects(body)), bodies)
     assert sizes == [None] * len(whole) + [2]

@@ -70,7 +70,8 @@ def test_repeat_purchases_are_predicted_better_than_by_recency_or_a_constant(sal
     assert_same_rows(predictions.drop("probability"), sql_rows(facts, data_dir))
     rows = as_pandas(predictions)
     assert rows.probability.between(0, 1).all()
-    assert area_under_curve(rows.bought_again, rows.probability) > area_under_curve(rows.bought_again, -rows.recency_days)
+    by_recency = area_under_curve(rows.bought_again, -rows.recency_days)
+    assert area_under_curve(rows.bought_again, rows.probability) > by_recency
     assert ((rows.probability - rows.bought_again) ** 2).mean() < 0.6 * rows.bought_again.var(ddof=0)
 
     blind = predict_repeat_purchase(only_history(sales, QUARTER_START), QUARTER_START)
@@ -123,7 +124,8 @@ def test_recommendations_hit_twice_as_often_as_best_sellers(sales, data_dir):
 
 
 def test_every_customer_gets_all_the_offers_that_exist(spark, awkward_dir, large_run):
-    offers, _ = checked_offers(recommend_products(read_table(spark, awkward_dir, "sale_docs"), QUARTER_START), awkward_dir)
+    recommendations = recommend_products(read_table(spark, awkward_dir, "sale_docs"), QUARTER_START)
+    offers, _ = checked_offers(recommendations, awkward_dir)
     assert {len(products) == 5 for products in offers.values()} == {True, False}
 
 

@@ -66,7 +66,8 @@ def test_a_small_side_is_broadcast_instead_of_salted(spark):
 
 
 def test_rankings_put_nulls_last_and_order_names_by_code_point(spark):
-    ordered = [("Z", 2), ("a", 2), ("\N{FULLWIDTH TILDE}", 2), ("\N{GRINNING FACE}", 2), (None, 2), ("", -1), ("A", None)]
+    tied = [(name, 2) for name in ("Z", "a", "\N{FULLWIDTH TILDE}", "\N{GRINNING FACE}", None)]
+    ordered = [*tied, ("", -1), ("A", None)]
     rows, order = frame(spark, ordered[::-1], "name string, value int"), ranking.highest_first("value", "name")
     numbered = [(*row, position) for position, row in enumerate(ordered, start=1)]
     assert ranking.with_position(rows, order).collect() == numbered
@@ -98,9 +99,10 @@ def test_running_totals(spark, large_run, by):
 def test_values_at_ranks(spark, large_run):
     rng = random.Random(1)
     groups = {"hot": [rng.randrange(500) for _ in range(1000)], None: [3, 1, 2], "single": [4]}
-    rows = frame(spark, [(key, value) for key, values in groups.items() for value in [*values, None]], "key string, value int")
+    with_nulls = [(key, value) for key, values in groups.items() for value in [*values, None]]
+    rows = frame(spark, with_nulls, "key string, value int")
     found = values_at_ranks(rows, ["key"], "value", lambda n: {"first": F.lit(1), "middle": n / 2, "last": n})
-    expected = [(key, min(values), sorted(values)[(len(values) - 1) // 2], max(values)) for key, values in groups.items()]
+    expected = [(key, min(values), median_low(values), max(values)) for key, values in groups.items()]
     assert_same_rows(found, expected)
 
 
@@ -143,6 +145,7 @@ def test_frequent_pairs_miss_nothing_even_among_giant_owners(spark, min_count, b
     baskets = [range(60), range(55), range(5, 60), *(rng.sample(range(30), rng.randrange(1, 8)) for _ in range(60))]
     owners = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    holdings = frame(spark, [(owner, item) for owner, basket in enumerate(baskets) for item in basket], "owner int, item int")
+    owned = [(owner, item) for owner, basket in enumerate(baskets) for item in basket]
+    holdings = frame(spark, owned, "owner int, item int")
     expected = [(a, b, count, owners[a], owners[b]) for (a, b), count in pairs.items() if count >= min_count]
     assert_same_rows(frequent_pairs(holdings, min_count, block_size), expected)

@@ -87,7 +87,8 @@ def test_payloads_parse_back_to_the_live_reports(spark, awkward_dir):
     summary = queries.sales_summary(spark, awkward_dir).first().asDict()
     summary["top_product"] = {"name": summary.pop("top_product_name")}
     expected = {("sales-summary", 1): summary}
-    for endpoint, query in [("product-analysis", queries.live_product_report), ("city-analysis", queries.live_city_report)]:
+    reports = {"product-analysis": queries.live_product_report, "city-analysis": queries.live_city_report}
+    for endpoint, query in reports.items():
         for row in query(spark, awkward_dir).collect():
             fields = row.asDict()
             expected[endpoint, fields.pop("position")] = fields

@@ -32,7 +32,8 @@ def test_city_buyers(spark, data_dir):
 
 
 def test_amount_quantiles(spark, data_dir):
-    amounts = dict(sql_rows("SELECT product, list(amount::DOUBLE ORDER BY amount) FROM valid_sales GROUP BY 1", data_dir))
+    statement = "SELECT product, list(amount::DOUBLE ORDER BY amount) FROM valid_sales GROUP BY 1"
+    amounts = dict(sql_rows(statement, data_dir))
     estimates = queries.approx_amount_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(amounts)
     for row in estimates:

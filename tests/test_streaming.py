@@ -83,7 +83,8 @@ def test_the_city_stream_does_not_add_to_a_report_that_another_job_replaced(spar
     def catch_up(oid):
         add_file(tmp_path, "sale_docs", [sale(oid)])
         sales, customers = stream_table(spark, str(tmp_path), "sale_docs"), customers_frame(spark, customer(1))
-        reports.keep_city_report(sales, customers, store.city_analysis, Schedule(tmp_path / "progress")).awaitTermination()
+        schedule = Schedule(tmp_path / "progress")
+        reports.keep_city_report(sales, customers, store.city_analysis, schedule).awaitTermination()
 
     catch_up(1)
     store.city_analysis.clear()

@@ -1,11 +1,10 @@
 """Products that the same customers buy."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.quality.validation import valid_sales
-from tillbook.scratch import as_table
+from tillbook.scratch import checkpoint
 
 MIN_COMMON_BUYERS = 3
 
@@ -15,7 +14,6 @@ def products_bought_together(sales: DataFrame, min_buyers: int = MIN_COMMON_BUYE
 
     ``lift`` says how many times more common buyers the pair has than independent choices would give it.
     """
-    purchases = as_table(valid_sales(sales).select("customer_id", "product").distinct().toDF("owner", "item"))
-    buyer_count = purchases.select(F.count_distinct("owner").cast("double")).scalar()
-    pairs = frequent_pairs(purchases, min_buyers).toDF("product_a", "product_b", "common_buyers", "buyers_a", "buyers_b")
-    return pairs.withColumn("lift", buyer_count * F.col("common_buyers") / F.col("buyers_a") / F.col("buyers_b"))
+    purchases = checkpoint(valid_sales(sales).select("customer_id", "product").distinct())
+    pairs = frequent_pairs(purchases.toDF("owner", "item"), min_buyers)
+    return pairs.toDF("product_a", "product_b", "common_buyers", "buyers_a", "buyers_b", "lift")

@@ -20,7 +20,8 @@ SCORE_STEPS = 5
 
 def revenue_concentration(sales: DataFrame) -> DataFrame:
     """All buyers by spend, with their ``position``, the ``cumulative_share`` of revenue and tier 'A', 'B' or 'C'."""
-    totals = valid_sales(sales).groupBy("customer_id").agg(money.sum_of_lines().alias("spend"), F.lit(1).alias("buyers"))
+    totals = valid_sales(sales).groupBy("customer_id").agg(money.sum_of_lines().alias("spend"))
+    totals = totals.withColumn("buyers", F.lit(1))
     ranked = with_running_totals(totals, ["spend", "buyers"], highest_first("spend", "customer_id"))
     above, overall = F.col("running_spend") - F.col("spend"), F.col("overall_spend")
     tier = F.when(above < overall * TIER_A_SHARE, "A").when(above < overall * TIER_B_SHARE, "B").otherwise("C")

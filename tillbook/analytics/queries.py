@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics import baskets, breakdowns, buyers, sketches, trends
+from tillbook.analytics import baskets, breakdowns, buyers, returns, sketches, trends
 from tillbook.operators.frames import money_as_doubles
 from tillbook.sources.dataset import read_collections, read_table
 from tillbook.sources.store import scratch_store
@@ -58,6 +58,11 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.products_bought_together(read_table(spark, data_dir, "sale_docs"))
 
 
+def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and money that come back for each product, against what was sold."""
+    return money_as_doubles(returns.product_returns(read_table(spark, data_dir, "sale_docs")))
+
+
 def approx_city_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers per city, by month and over all time, answered from stored sketches."""
     table = scratch_store(spark).table("buyer_sketches")

@@ -48,7 +48,8 @@ def estimate_buyers(sketches: DataFrame) -> DataFrame:
 def amount_quantiles(sales: DataFrame) -> DataFrame:
     """Per product: the number of valid sales and estimates of the median, 90th and 99th percentile amount."""
     estimates = F.percentile_approx(line_total(), list(QUANTILES.values()), _QUANTILE_ACCURACY)
-    per_product = valid_sales(sales).groupBy("product").agg(F.count("*").alias("sale_count"), estimates.alias("amounts"))
+    sale_count = F.count("*").alias("sale_count")
+    per_product = valid_sales(sales).groupBy("product").agg(sale_count, estimates.alias("amounts"))
     return per_product.withColumns({name: F.col("amounts")[i] for i, name in enumerate(QUANTILES)}).drop("amounts")
 
 

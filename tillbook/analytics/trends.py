@@ -63,7 +63,8 @@ def daily_revenue_trend(sales: DataFrame) -> DataFrame:
         change(F.date_add("day", REVENUE_SPAN_DAYS), span_revenue=-revenue),
         change(F.col("leaves_on"), span_buyers=-buyers),
     )
-    days = with_running_totals(add_up(stays.select(F.inline(changes))), ["revenue", "span_revenue", "span_buyers"], ["day"])
+    days = add_up(stays.select(F.inline(changes)))
+    days = with_running_totals(days, ["revenue", "span_revenue", "span_buyers"], order=["day"])
     return days.where(F.col("sale_count") > 0).select(
         "day",
         "sale_count",

@@ -51,13 +51,13 @@ def _parser() -> argparse.ArgumentParser:
     add("raw-reports", batch.run_raw_reports, "store", "output").add_argument("--run-id", help=_RUN_ID_HELP)
 
     init_store = add("init-store", batch.init_store, "input", "store")
-    init_store.add_argument("--defaults", dest="defaults_dir", help="folder with fallback sales.json and customers.json")
+    init_store.add_argument("--defaults", dest="defaults_dir", help="folder of fallback .json files, like --input")
     reload = add("import", batch.import_files, "input", "store")
     reload.add_argument("--unique-emails", action="store_true", help="admit only one customer per email")
     load = add("load", batch.load, "store")
     load.add_argument("collection", choices=schemas.COLLECTION_FIELDS)
     load.add_argument("--format", dest="source_format", default="parquet", help="a Spark data source")
-    load.add_argument("--option", dest="options", action="append", default=[], metavar="KEY=VALUE", help="such as path=...")
+    load.add_argument("--option", dest="options", action="append", default=[], metavar="KEY=VALUE", help="such as path")
     add("export", batch.export, "store", "data")
     add("stage-csv", batch.stage_csv, "store", "data")
 
@@ -65,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     add("status", batch.status, "workspace")
     dashboard = add("dashboard", batch.refresh_dashboard, "workspace")
     dashboard.add_argument("--live", action="store_true", help="ignore stored reports and result files")
+    add("panels", batch.show_panels, "workspace")
 
     add("apply", continuous.apply_inbox, "tables", "store").add_argument("job", choices=continuous.INBOX_JOBS)
     stream = add("stream", continuous.stream, "tables", "store")
@@ -74,5 +75,5 @@ def _parser() -> argparse.ArgumentParser:
     add("queries", batch.list_queries)
     query = add("query", batch.run_query, "tables")
     query.add_argument("name", choices=catalog.queries(), metavar="NAME")
-    query.add_argument("--output", dest="output_dir", help="new folder for the result as Parquet; otherwise it is shown")
+    query.add_argument("--output", dest="output_dir", help="new folder for the result as Parquet; else it is shown")
     return parser

@@ -7,6 +7,7 @@ from tillbook.operators.frames import money_as_doubles
 from tillbook.plans import all_jobs, clean_reports, loading, raw_reports, serving, transfer
 from tillbook.plans.workspace import Workspace
 from tillbook.quality.status import verify_load
+from tillbook.reports.dashboard import display_tables
 from tillbook.reports.revenue import by_revenue
 from tillbook.sources.delimited import read_lines
 from tillbook.sources.json_arrays import read_json_files
@@ -85,6 +86,16 @@ def refresh_dashboard(spark: SparkSession, workspace_dir: str, live: bool) -> No
     serving.refresh_dashboard(workspace, workspace.store.sales.read(), workspace.store.customers.read(), live)
 
 
+def show_panels(spark: SparkSession, workspace_dir: str) -> None:
+    """Show the top of the dashboard's product and city tables, and where their figures come from."""
+    workspace = Workspace(spark, workspace_dir)
+    sales, customers = workspace.store.sales.read(), workspace.store.customers.read()
+    products = serving.resolve_product_report(workspace, sales)
+    cities = serving.resolve_city_report(workspace, sales, customers)
+    print(f"products: {products.source}, cities: {cities.source}")
+    _show(display_tables(products.rows, cities.rows))
+
+
 def list_queries(spark: SparkSession) -> None:
     """List the ready-made queries."""
     for name, query in catalog.queries().items():

@@ -16,6 +16,12 @@ def parse_day(text: ColumnOrName = "date") -> Column:
     return F.when(text.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
+def recover_day(text: ColumnOrName = "date") -> Column:
+    """``parse_day`` that also accepts padding, a time after the date, and the form ``dd/MM/yyyy``."""
+    without_time = F.regexp_replace(F.trim(text), r"[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2})?\z", "")
+    return parse_day(F.regexp_replace(without_time, r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1"))
+
+
 def month_of(day: ColumnOrName) -> Column:
     """The ``yyyy-MM`` of a date."""
     return F.substring(as_column(day).cast("string"), 1, 7)

@@ -8,7 +8,7 @@ from tillbook.functions.money import finite
 
 # Spark's own cast also accepts 'NaN', 'Infinity', '1d' and hexadecimal, which are no numbers here.
 _NUMBER = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
-_SHORT_INTEGER = r"^-?[0-9]{1,9}\z"
+_PLAIN_NUMBER = r"^ *[+-]?[0-9]+(?:\.[0-9]*)? *\z"
 
 
 def parse_number(text: Column, data_type: DataType) -> Column:
@@ -17,20 +17,12 @@ def parse_number(text: Column, data_type: DataType) -> Column:
     Integer types truncate towards zero, so '3.7' is 3. A value that the type cannot hold is null.
     """
     if isinstance(data_type, IntegralType):
-        # Dropping far decimals and going through a long keeps the casts from carrying 0.999... up to 1.
-        shortened = F.regexp_replace(text, r"(\.[0-9]{18})[0-9]+ *\z", "$1")
-        truncated = _parse_decimal(shortened, DecimalType(38, 18)).try_cast("long").try_cast(data_type)
-        return F.when(text.rlike(_SHORT_INTEGER), text.try_cast(data_type)).otherwise(truncated)
+        # Neither way goes through a double, which would round long digit strings.
+        whole_part = F.substring_index(text, ".", 1).try_cast(data_type)
+        truncated = parse_number(text, DecimalType(38, 18)).try_cast("long").try_cast(data_type)
+        return F.when(text.rlike(_PLAIN_NUMBER), whole_part).otherwise(truncated)
+    number = text.cast("double")
     if isinstance(data_type, DecimalType):
-        return _parse_decimal(text, data_type)
-    return _parse_double(text)
-
-
-def _parse_double(text: Column) -> Column:
-    return F.when(text.rlike(_NUMBER), finite(text.cast("double")))
-
-
-def _parse_decimal(text: Column, data_type: DecimalType) -> Column:
-    # Sizing the value as a double first spares the decimal cast exponents such as 1e-999999999.
-    size = F.abs(_parse_double(text))
-    return F.when(size > 0, F.trim(text).try_cast(data_type)).when(size == 0, F.lit(0).cast(data_type))
+        # The decimal cast would spend minutes on an exponent such as that of 1e-999999999.
+        return F.when(text.rlike(_NUMBER), F.when(number == 0, "0").otherwise(text).try_cast(data_type))
+    return F.when(text.rlike(_NUMBER), finite(number))

@@ -48,9 +48,6 @@ def fold_spelling(text: ColumnOrName) -> Column:
     return F.trim(F.regexp_replace(F.lower(unaccented), f"[{WHITE_SPACE}]+", " "))
 
 
-def without_each_character(text: Column) -> Column:
-    """An array whose element ``i`` is the text without its code point ``i``; empty for empty text."""
-    length = F.length(text)
-    return F.transform(
-        F.array_repeat(F.lit(0), length), lambda _, i: F.concat(F.left(text, i), F.substring(text, i + 2, length))
-    )
+def without_character(text: Column, place: Column) -> Column:
+    """The text without its code point number ``place``, counting from 1. Place 0 leaves it whole."""
+    return F.concat(F.substring(text, 1, place - 1), F.substr(text, place + 1))

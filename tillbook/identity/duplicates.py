@@ -16,9 +16,9 @@ size adds one row per member.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import empty_to_null, fold_spelling, without_each_character
+from tillbook.functions.text import empty_to_null, fold_spelling, without_character
 from tillbook.operators.joins import spread_join
-from tillbook.operators.sizing import use_all_cores
+from tillbook.operators.sizing import never_broadcast, use_all_cores
 from tillbook.quality.validation import customer_checks
 from tillbook.scratch import as_table, checkpoint
 
@@ -44,19 +44,22 @@ def match_similar_customers(customers: DataFrame) -> DataFrame:
         .drop("last_oid")
     )
     links = as_table(
-        spread_join(keys, shared, ["name_key", "other_key"], spread_by=["oid"])
+        spread_join(never_broadcast(keys), shared, ["name_key", "other_key"], spread_by=["oid"])
         .where(F.col("oid") != F.col("first_oid"))
         .select("oid", "first_oid")
         .distinct()
     )
-    details = people.select("oid", F.struct(*people.drop("oid").columns))
+    linked = people.join(links.select("oid").union(links.select("first_oid")).distinct(), "oid", "left_semi")
+    details = checkpoint(linked.select("oid", F.struct(*people.drop("oid").columns)))
     pairs = spread_join(links, details.toDF("first_oid", "first"), ["first_oid"], spread_by=["oid"])
     pairs = pairs.join(details.toDF("oid", "later"), "oid").where(F.col("first.id") != F.col("later.id"))
-    return _best_per_id_pair(pairs.select(F.least("first", "later").alias("a"), F.greatest("first", "later").alias("b")))
+    in_id_order = pairs.select(F.least("first", "later").alias("a"), F.greatest("first", "later").alias("b"))
+    return _best_per_id_pair(in_id_order)
 
 
 def _comparable(customers: DataFrame) -> DataFrame:
-    words = F.regexp_extract_all(fold_spelling(F.regexp_replace("name", r'(?<=\s)"[^"]*"', " ")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    without_nickname = F.regexp_replace("name", r'(?<=\s)"[^"]*"', " ")
+    words = F.regexp_extract_all(fold_spelling(without_nickname), F.lit(r"[\p{L}\p{N}]+"), 0)
     # 'ann+shop@…' and 'ann.7@…' are how people get a second account for 'ann@…'.
     mailbox = F.regexp_replace(F.lower(F.trim("email")), r"(?:\+[^@]*|[._-][0-9]+)@", "@")
     return customers.select(
@@ -73,7 +76,7 @@ def _comparable(customers: DataFrame) -> DataFrame:
 def _match_keys(people: DataFrame) -> DataFrame:
     """Rows of (``oid``, ``name_key``, ``other_key``); two documents match if they share both keys."""
     name, age = F.col("plain_name"), F.col("real_age")
-    slips = F.when(F.length(name) >= _MIN_FUZZY_NAME, without_each_character(name)).otherwise(F.array())
+    last_place = F.when(F.length(name) >= _MIN_FUZZY_NAME, F.length(name)).otherwise(0)
 
     def key(*parts: Column) -> Column:
         return F.when(F.concat(*parts).isNotNull(), F.xxhash64(*parts))
@@ -82,9 +85,11 @@ def _match_keys(people: DataFrame) -> DataFrame:
     agreements = F.array(key(F.col("mailbox")), key(F.col("plain_city"), age), key(F.col("plain_city"), age + 1))
     return (
         people.where(name != "")
-        .select("oid", F.array_append(slips, name).alias("names"), F.array_compact(agreements).alias("agreements"))
-        .select("oid", F.explode("names").alias("name"), "agreements")
-        .select("oid", F.xxhash64("name").alias("name_key"), F.explode("agreements").alias("other_key"))
+        .select("oid", name, agreements.alias("agreements"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), last_place)))
+        .select("oid", F.xxhash64(without_character(name, F.col("place"))).alias("name_key"), "agreements")
+        .select("oid", "name_key", F.explode("agreements").alias("other_key"))
+        .dropna()
     )
 
 

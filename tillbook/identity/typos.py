@@ -1,43 +1,25 @@
 """Known customer ids that are one typing slip away from an unknown one."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import without_each_character
+from tillbook.functions.text import without_character
 from tillbook.operators.frames import stack
+from tillbook.operators.sizing import fits_broadcast, never_broadcast, shuffle_partitions
 from tillbook.quality.integrity import known_ids
-from tillbook.scratch import as_table
-
-_NO_GAP = -1
+from tillbook.scratch import as_table, checkpoint
 
 
 def suggest_orphan_matches(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per unknown customer id: its sales, how many known ids are one edit away, and that id if only one is.
-
-    Ids meet in an equi-join on *patterns*: a text, and the place where one arbitrary character
-    belongs in it. Known ids that share a pattern differ in that character alone, so no pattern
-    holds more of them than there are characters, however alike the ids are.
-    """
-    known = known_ids(customers)
+    """Per unknown customer id: its sales, how many known ids are one edit away, and that id if only one is."""
+    # A fixed partition count keeps these few bytes from being merged into one task just before they multiply.
+    known = checkpoint(known_ids(customers).repartition(shuffle_partitions(customers), "customer_id"))
     buyers = sales.groupBy("customer_id").agg(F.count("*").alias("sale_count")).dropna()
-    orphans = as_table(buyers.join(known, "customer_id", "left_anti"))
-
-    text = F.col("customer_id")
-    shortened = without_each_character(text)
-    one_replaced = F.transform(shortened, _pattern)
-    one_removed = F.transform(shortened, lambda rest: _pattern(rest, F.lit(_NO_GAP)))
-    one_inserted = F.transform(F.sequence(F.lit(0), F.length(text)), lambda gap: _pattern(text, gap))
-
-    wanted = orphans.select("customer_id", F.explode(F.concat(one_replaced, one_removed, one_inserted)).alias("pattern"))
-    offered = known.select(
-        text.alias("known_id"), F.explode(F.array_append(one_replaced, _pattern(text, F.lit(_NO_GAP)))).alias("pattern")
-    )
-    # Patterns are hashed, so the distance is checked to rule out a collision.
-    matches = wanted.join(offered, "pattern").where(F.levenshtein("customer_id", "known_id", 1) == 1)
+    orphans = checkpoint(buyers.join(known, "customer_id", "left_anti"))
 
     candidate_count = F.count_distinct("known_id")
     return (
-        stack([orphans, matches.drop("pattern")])
+        stack([orphans, _one_edit_apart(orphans, known)])
         .groupBy("customer_id")
         .agg(
             F.sum("sale_count").alias("sale_count"),
@@ -47,5 +29,21 @@ def suggest_orphan_matches(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _pattern(text: Column, gap: Column) -> Column:
-    return F.xxhash64(text, gap)
+def _one_edit_apart(orphans: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs of ``customer_id`` and ``known_id``, some of them more than once.
+
+    Ids meet in an equi-join on *patterns*: a text, and the place at which one arbitrary character is
+    missing from it (0 for none). Known ids that share a pattern differ in that character alone, so no
+    pattern holds more of them than there are characters, however alike the ids are.
+    """
+    text, place = F.col("customer_id"), F.col("place")
+    places = F.explode(F.sequence(F.lit(0), F.length(text))).alias("place")
+    rest = without_character(text, place)
+    replaced, removed, inserted = F.xxhash64(rest, place), F.xxhash64(rest, F.lit(0)), F.xxhash64(text, place + 1)
+
+    patterns = F.explode(F.array(replaced, removed, inserted)).alias("pattern")
+    wanted = as_table(orphans.select(text, places).select(text, patterns))
+    offered = known.select(text, places).select(text.alias("known_id"), replaced.alias("pattern"))
+    pairs = never_broadcast(offered).join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, "pattern")
+    # Patterns are hashed, so the distance is checked to rule out a collision.
+    return pairs.where(F.levenshtein(text, "known_id", 1) == 1).drop("pattern")

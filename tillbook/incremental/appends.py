@@ -13,10 +13,7 @@ from tillbook.sources.store import Store, Table
 
 def append_new(table: Table, inbox: DataFrame) -> DataFrame:
     """Append each inbox document whose ``oid`` is not stored yet, once, and return those documents."""
-    fresh = new_documents(inbox, table.read())
-    if table.partition_by:
-        fresh = fresh.hint("rebalance", *table.partition_by)
-    fresh = checkpoint(fresh)
+    fresh = checkpoint(_arranged_for(table, new_documents(inbox, table.read())))
     if not fresh.isEmpty():
         table.append(fresh)
     return fresh
@@ -35,7 +32,11 @@ def append_customers_unique(store: Store, inbox: DataFrame) -> DataFrame:
     )
     held = stored.select("email", F.lit(True).alias("is_taken"))
     claimed = arrivals.where(F.isnull("is_stored")).select("email", stamped().alias("claim"))
-    emails = stack([held, claimed]).groupBy("email").agg(F.bool_or("is_taken").alias("is_taken"), F.min("claim").alias("first_claim"))
+    emails = (
+        stack([held, claimed])
+        .groupBy("email")
+        .agg(F.bool_or("is_taken").alias("is_taken"), F.min("claim").alias("first_claim"))
+    )
     outcome = (
         F.when(F.col("is_stored"), "already_stored")
         .when(F.col("is_taken"), "email_taken")
@@ -60,10 +61,15 @@ def sales_by_month(store: Store) -> Table:
 
 def build_sales_by_month(store: Store, sales: DataFrame) -> None:
     """Store all sales by month; those without a readable date go to the month 'unknown'."""
-    # Rebalancing gathers a month into few files but splits one that is too large for a task.
-    sales_by_month(store).replace(sales.withColumn("month", month_or_unknown()).hint("rebalance", "month"))
+    table = sales_by_month(store)
+    table.replace(_arranged_for(table, sales.withColumn("month", month_or_unknown())))
 
 
 def backfill_late_sales(store: Store, inbox: DataFrame) -> DataFrame:
     """Add new sales as further files in their months' folders, and return them. No stored file is rewritten."""
     return append_new(sales_by_month(store), inbox.withColumn("month", month_or_unknown()))
+
+
+def _arranged_for(table: Table, documents: DataFrame) -> DataFrame:
+    """Ranges gather a small folder's documents into one file, and cut a large folder into even tasks."""
+    return documents.repartitionByRange(*table.partition_by, "oid") if table.partition_by else documents

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import money
 from tillbook.operators.frames import add_up, stack, stack_labelled
 from tillbook.operators.versions import merge_by_key, new_documents, stamped
 from tillbook.reports.revenue import buyer_totals, product_report_from, product_totals

@@ -29,7 +29,9 @@ def upsert_sales(store: Store, inbox: DataFrame) -> DataFrame:
     versions = documents.select("id", *DOCUMENT_ORDER, "is_stored").dropna(subset=["id"])
     contested = as_table(
         versions.groupBy("id")
-        .agg(F.max(stamped())["oid"].alias("winner"), F.bool_or("is_stored").alias("was_stored"), F.count("*").alias("n"))
+        .agg(
+            F.max(stamped())["oid"].alias("winner"), F.bool_or("is_stored").alias("was_stored"), F.count("*").alias("n")
+        )
         .where(F.col("n") > 1)
         .drop("n")
     )
@@ -38,9 +40,11 @@ def upsert_sales(store: Store, inbox: DataFrame) -> DataFrame:
         superseded.append(without_known(losers.select("oid"), superseded.read(), ["oid"]))
         store.sales.replace(without_known(documents.drop("is_stored"), superseded.read(), ["oid"]))
 
-    updates = contested.where("was_stored").select(F.col("winner").alias("oid"), F.lit("updated").alias("action"))
-    changes = fresh.select("oid").join(updates, "oid", "left").fillna({"action": "inserted"})
-    return store.sales.read().join(changes, "oid", "left").fillna({"action": "kept"})
+    arrived = fresh.select("oid", F.lit(True).alias("arrived"))
+    winners = contested.select(F.col("winner").alias("oid"), "was_stored")
+    action = F.when(F.isnull("arrived"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
+    marked = store.sales.read().join(arrived, "oid", "left").join(winners, "oid", "left")
+    return marked.withColumn("action", action).drop("arrived", "was_stored")
 
 
 def current_customers(store: Store) -> IncrementalTable:

@@ -41,7 +41,8 @@ def forecast_product_demand(sales: DataFrame, start: date, weeks: int = WEEKS_AH
         products.agg(F.min("week").alias("first_week"), actual.alias("actual"), forecast.alias("forecast_units"))
         .where(F.col("first_week") < 0)
         .select("product", F.posexplode("actual").alias("ahead", "actual_units"), "forecast_units")
-        .select("product", F.date_add(F.lit(start), F.col("ahead") * 7).alias("week_start"), "actual_units", "forecast_units")
+        .withColumn("week_start", F.date_add(F.lit(start), F.col("ahead") * 7))
+        .select("product", "week_start", "actual_units", "forecast_units")
     )
 
 

@@ -6,6 +6,7 @@ of all purchases plus its strength as a successor of each product they bought. L
 neighbouring purchases keeps the work linear in the number of purchases.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import spread_join
 from tillbook.operators.ranking import highest_first, top_k_per_group, with_running_totals
+from tillbook.operators.sizing import shuffle_partitions
 from tillbook.quality.validation import dated_sales
 from tillbook.scratch import as_table, checkpoint
 
 OFFERS = 5
 SUCCESSORS = 10
 _LOOK_AHEAD = 3
+# The strength that rules out a product the customer already has, whatever else speaks for it.
+_OWNED = -math.inf
 
 
 def recommend_products(sales: DataFrame, cutoff: date, k: int = OFFERS, successors: int = SUCCESSORS) -> DataFrame:
@@ -34,14 +38,15 @@ def recommend_products(sales: DataFrame, cutoff: date, k: int = OFFERS, successo
     histories = checkpoint(_in_sequence(owned))
     model = as_table(_successor_lists(histories, catalog, successors))
 
-    scores = (
+    strengths = (
         _candidates(spread_join(histories, model, ["item"], "left", spread_by=["customer_id"]), k)
         .groupBy("customer_id", "item")
-        .agg(F.sum("strength").alias("strength"), F.bool_or("is_owned").alias("is_owned"))
-        .where(~F.col("is_owned"))
+        .agg(F.sum("strength").alias("strength"))
+        .where(F.col("strength") > _OWNED)
     )
-    offers = spread_join(scores, catalog, ["item"], spread_by=["customer_id"])
-    offers = offers.withColumn("score", F.col("strength") + F.col("share"))
+    # A best-seller is a candidate for every customer, so this join has hot keys too.
+    offers = spread_join(strengths, catalog, ["item"], spread_by=["customer_id"])
+    offers = offers.select("customer_id", "item", "product", (F.col("strength") + F.col("share")).alias("score"))
     best = top_k_per_group(offers, k, ["customer_id"], highest_first("score", "item"))
     return best.select("customer_id", "position", "product", "score")
 
@@ -69,7 +74,8 @@ def _in_sequence(owned: DataFrame) -> DataFrame:
 
 
 def _successor_lists(histories: DataFrame, catalog: DataFrame, length: int) -> DataFrame:
-    moves = checkpoint(histories.select("item", F.explode("following").alias("next")).dropna().groupBy("item", "next").count())
+    steps = histories.select("item", F.explode("following").alias("next")).dropna()
+    moves = checkpoint(steps.groupBy("item", "next").count())
     # Imagined extra moves keep one or two purchases of a rare product from looking like a strong pattern.
     departures = moves.groupBy("item").agg((F.sum("count") + 50).alias("departures"))
     strengths = (
@@ -83,24 +89,24 @@ def _successor_lists(histories: DataFrame, catalog: DataFrame, length: int) -> D
 
 
 def _candidates(histories: DataFrame, k: int) -> DataFrame:
-    """Rows of (``customer_id``, ``item``, ``strength``, ``is_owned``) that are sure to hold the best ``k``.
+    """Rows of (``customer_id``, ``item``, ``strength``) that are sure to hold the best ``k``.
 
     A product that succeeds nothing the customer owns scores by popularity alone. Someone who owns n
     products finds the ``k`` most popular others among the first n + ``k`` ranks, so each purchase
     puts one more of these ranks forward.
     """
 
-    def candidate(item: Column, strength: Column | float = 0.0, is_owned: bool = False) -> Column:
-        return F.struct(item.alias("item"), F.lit(strength).alias("strength"), F.lit(is_owned).alias("is_owned"))
-
-    step = F.col("step")
-    ranks = F.sequence(F.when(step == 1, 1).otherwise(step + k), step + k)
-    rows = F.concat(
-        F.array(candidate(F.col("item"), is_owned=True)),
-        F.transform(ranks, lambda rank: candidate(rank)),
-        F.transform(
-            F.coalesce("successors", F.array()), lambda entry: candidate(entry["next"], entry["strength"] * F.col("times"))
-        ),
+    def entry(item: Column | int, strength: float = 0.0) -> Column:
+        return F.struct(F.lit(item).alias("next"), F.lit(strength).alias("strength"))
+
+    entries = F.concat(
+        F.coalesce("successors", F.array()),
+        F.array(entry(F.col("item"), _OWNED), entry(F.col("step") + k)),
+        F.when(F.col("step") == 1, F.array(*map(entry, range(1, k + 1)))).otherwise(F.array()),
     )
     # Partitioning before the rows multiply spares the later steps their shuffles.
-    return histories.repartition("customer_id").select("customer_id", F.inline(rows))
+    return (
+        histories.repartition(shuffle_partitions(histories), "customer_id")
+        .select("customer_id", "times", F.inline(entries))
+        .select("customer_id", F.col("next").alias("item"), (F.col("strength") * F.col("times")).alias("strength"))
+    )

@@ -46,7 +46,9 @@ def predict_repeat_purchase(sales: DataFrame, cutoff: date, horizon_days: int =
         array_to_vector("earlier_habits").alias("features"), F.col("came_back").cast("double").alias("label")
     )
     probability = _fit_probability(examples, F.col("habits"))
-    return customers.select("customer_id", "purchase_count", "recency_days", "bought_again", probability.alias("probability"))
+    return customers.select(
+        "customer_id", "purchase_count", "recency_days", "bought_again", probability.alias("probability")
+    )
 
 
 def _days_before(moment: date) -> Column:
@@ -59,7 +61,8 @@ def _habits(moment: date) -> Column:
     silence, tenure, visits = F.min(ago), F.max(ago), F.count(ago)
     visits_missed = silence * visits / (tenure - silence + _SPAN_PRIOR_DAYS)
     recent_visits = F.sum(F.exp(-ago / _MEMORY_DAYS))
-    return F.array(*(F.log1p(value) for value in (silence, tenure, visits, visits_missed, recent_visits)), silence / 365)
+    logs = map(F.log1p, [silence, tenure, visits, visits_missed, recent_visits])
+    return F.array(*logs, silence / 365)
 
 
 def _fit_probability(examples: DataFrame, habits: Column) -> Column:

@@ -27,9 +27,10 @@ def frequent_pairs(holdings: DataFrame, min_count: int, block_size: int = BLOCK_
     """The item pairs that at least ``min_count`` owners share.
 
     ``holdings`` has distinct, non-null (``owner``, ``item``) rows and is read three times. The result
-    has ``item_a`` < ``item_b``, ``common_owners``, ``owners_a`` and ``owners_b``.
+    has ``item_a`` < ``item_b``, ``common_owners``, ``owners_a``, ``owners_b`` and ``lift``: how many
+    times more common owners the pair has than independent choices would give it.
     """
-    sizes = holdings.groupBy("owner").count()
+    sizes = checkpoint(holdings.groupBy("owner").count())
     largest = checkpoint(top_k(sizes, min(min_count - 1, _MASK_BITS), highest_first("count", "owner")))
     bits = largest.select("owner", F.expr("shiftleft(1L, position - 1)").alias("bit"))
     marked = holdings.join(F.broadcast(bits), "owner", "left")
@@ -48,24 +49,27 @@ def frequent_pairs(holdings: DataFrame, min_count: int, block_size: int = BLOCK_
         .groupBy("position_a", "position_b")
         .count()
     )
-    for side in "ab":
-        details = items.select(F.col("position").alias(f"position_{side}"), F.struct("item", "owners", "mask").alias(side))
-        pairs = pairs.join(details, f"position_{side}")
+    details = items.select("position", F.struct("item", "owners", "mask"))
+    for side in ("a", "b"):
+        pairs = pairs.join(details.toDF(f"position_{side}", side), f"position_{side}")
+
     first, second = F.least("a", "b"), F.greatest("a", "b")
-    return pairs.select(
+    common_owners = F.col("count") + F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
+    return pairs.where(common_owners >= min_count).select(
         first["item"].alias("item_a"),
         second["item"].alias("item_b"),
-        (F.col("count") + F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))).alias("common_owners"),
+        common_owners.alias("common_owners"),
         first["owners"].alias("owners_a"),
         second["owners"].alias("owners_b"),
-    ).where(F.col("common_owners") >= min_count)
+        (common_owners * float(sizes.count()) / (first["owners"].cast("double") * second["owners"])).alias("lift"),
+    )
 
 
 def _tiles(numbered: DataFrame, block_size: int) -> DataFrame:
     """Per owner and pair of blocks, the owner's item numbers in each (``left``, ``right``)."""
     # A fixed partition count stops adaptive execution from merging tasks that are small only until they expand.
     partitions = shuffle_partitions(numbered)
-    blocks = (
+    blocks = checkpoint(
         numbered.select("owner", "position", F.floor(F.col("position") / block_size).alias("block"))
         .repartition(partitions, "owner", "block")
         .groupBy("owner", "block")
@@ -73,7 +77,7 @@ def _tiles(numbered: DataFrame, block_size: int) -> DataFrame:
     )
     within = blocks.select("left", F.col("left").alias("right"))
     across = (
-        blocks.join(blocks.toDF("owner", "later_block", "right"), "owner")
+        blocks.join(blocks.where(F.col("block") > 0).toDF("owner", "later_block", "right"), "owner")
         .where(F.col("block") < F.col("later_block"))
         .repartition(partitions, "owner", "block", "later_block")
     )

@@ -49,14 +49,16 @@ def spread_join(
 
     Left rows of a hot key are dealt out by the hash of their ``spread_by`` columns, and the right
     rows of that key are copied to each share. An inner join can protect both sides by also naming
-    ``spread_right_by``. Nothing is done if either side is small enough to broadcast.
+    ``spread_right_by``. No salt is needed if either side is small enough to broadcast.
 
     Finding the hot keys reads the key columns once more, so checkpoint an input that is costly to compute.
     """
     if spread_right_by and how != "inner":
         raise ValueError("only an inner join can spread its right side")
     salts = []
-    if not (fits_broadcast(right) or fits_broadcast(left)):
+    if fits_broadcast(right):
+        right = F.broadcast(right)
+    elif not fits_broadcast(left):
         hot_left = find_hot_keys(left, keys)
         hot_right = find_hot_keys(right, keys) if spread_right_by else None
         if hot_left:

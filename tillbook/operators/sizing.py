@@ -11,9 +11,14 @@ def _sql_settings(df: DataFrame):
     return df.sparkSession._jsparkSession.sessionState().conf()
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the frame is within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark broadcasts it unasked."""
-    return _estimated_bytes(df) <= _sql_settings(df).autoBroadcastJoinThreshold()
+def fits_broadcast(df: DataFrame, times: int = 1) -> bool:
+    """Whether the frame, taken ``times`` over, is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _estimated_bytes(df) * times <= _sql_settings(df).autoBroadcastJoinThreshold()
+
+
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Mark a join side that comes from ``explode``: Spark sizes it as if its rows had not multiplied."""
+    return df.hint("merge")
 
 
 def shuffle_partitions(df: DataFrame) -> int:

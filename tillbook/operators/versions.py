@@ -39,9 +39,9 @@ def enforce_unique(documents: DataFrame, key: str, order: Sequence[str] = DOCUME
 def without_known(arrivals: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The arrivals whose keys do not occur in ``known``."""
     known, wanted = known.select(*keys), arrivals.select(*keys)
-    if fits_broadcast(wanted) and not fits_broadcast(known):
-        # An anti join cannot broadcast its left side. This spares shuffling every known key for a small batch.
-        known = known.join(wanted, list(keys), "left_semi")
+    if fits_broadcast(wanted) and not fits_broadcast(known, times=10):
+        # An anti join cannot broadcast its left side. This spares moving every known key for a small batch.
+        known = known.join(F.broadcast(wanted), list(keys), "left_semi")
     return arrivals.join(known, list(keys), "left_anti").select(*arrivals.columns)
 
 

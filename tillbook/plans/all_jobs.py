@@ -74,5 +74,6 @@ def check_outputs(workspace: Workspace) -> DataFrame:
         **{f"raw/{name}": rows for name, rows in raw_reports.read(spark, workspace.raw_output).items()},
         "store/product_analysis": workspace.store.product_analysis.read(),
     }
-    figures = [F.count("*").alias("row_count"), *(or_zero(F.sum(name)).alias(name) for name in ("sale_count", "revenue"))]
+    sums = (or_zero(F.sum(name)).alias(name) for name in ("sale_count", "revenue"))
+    figures = [F.count("*").alias("row_count"), *sums]
     return stack_labelled("output", {name: with_common_names(rows).agg(*figures) for name, rows in outputs.items()})

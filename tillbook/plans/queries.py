@@ -64,7 +64,9 @@ def export_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export both collections as JSON array files."""
     folder, collections = scratch_workspace(spark).data, _collections_by_name(spark, data_dir)
     transfer.export_collections(spark, collections, folder)
-    exported = {name: read_json_arrays(spark, f"{folder}/{name}.json", rows.schema) for name, rows in collections.items()}
+    exported = {
+        name: read_json_arrays(spark, f"{folder}/{name}.json", rows.schema) for name, rows in collections.items()
+    }
     return stack_labelled("collection", exported).drop("created_at")
 
 

@@ -11,6 +11,7 @@ from tillbook.filesystem import Folder
 from tillbook.session import run_together
 from tillbook.sources.delimited import holds_separator, parse_lines, read_lines, write_delimited, write_lines
 from tillbook.sources.json_arrays import write_json_arrays
+from tillbook.sources.output import replacing
 
 
 class ExportFailed(RuntimeError):
@@ -44,9 +45,9 @@ def stage_csv(spark: SparkSession, collections: Mapping[str, DataFrame], data_di
     for name, documents in collections.items():
         fields = schemas.COLLECTION_FIELDS[name]
         unsafe = holds_separator(fields)
-        staged = documents.where(~unsafe).select(*fields.names)
+        staged, set_aside = documents.where(~unsafe).select(*fields.names), f"{data_dir}/set-aside/{name}"
         writes.append(partial(write_delimited, staged, f"{data_dir}/{name}.csv", header=True))
-        writes.append(partial(documents.where(unsafe).write.mode("overwrite").parquet, f"{data_dir}/set-aside/{name}"))
+        writes.append(partial(replacing(documents.where(unsafe), set_aside).parquet, set_aside))
     run_together(spark, writes)
 
 

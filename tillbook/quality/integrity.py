@@ -1,4 +1,4 @@
-"""Broken links between sales and customers, and what they do to the reports."""
+"""Broken links and repeated ids among the sales and customers, and what they do to the reports."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,8 @@ from tillbook.functions import money
 from tillbook.operators.joins import spread_join
 from tillbook.operators.versions import stamped
 from tillbook.reports.revenue import buyer_totals, revenue_measures
+from tillbook.schemas import SALE_FIELDS
+from tillbook.scratch import as_table
 
 
 def known_ids(customers: DataFrame) -> DataFrame:
@@ -54,3 +56,23 @@ def repeated_customer_ids(sales: DataFrame, customers: DataFrame) -> DataFrame:
         (money.or_zero("sale_count") * extra_documents).alias("extra_transactions"),
         money.or_zero(money.times("revenue", extra_documents)).alias("extra_revenue"),
     )
+
+
+def repeated_sale_ids(sales: DataFrame) -> DataFrame:
+    """Sale ids held by several documents, and the revenue that the reports count beyond the latest document's.
+
+    ``variant_count`` is 1 where the sale was merely sent again, and more where it was corrected.
+    """
+    repeated = as_table(sales.groupBy("id").count().dropna().where(F.col("count") > 1).select("id"))
+    variants = (
+        spread_join(sales, repeated, ["id"], "left_semi", spread_by=["oid"])
+        .groupBy(*SALE_FIELDS.names)
+        .agg(*revenue_measures(), F.max(stamped()).alias("stamp"))
+    )
+    latest_revenue = money.or_zero(F.max_by(money.mean("revenue", "sale_count"), "stamp"))
+    return variants.groupBy("id").agg(
+        F.sum("sale_count").alias("doc_count"),
+        F.count("*").alias("variant_count"),
+        F.max("stamp")["oid"].alias("latest_oid"),
+        (money.or_zero(F.sum("revenue")) - latest_revenue).alias("extra_revenue"),
+    )

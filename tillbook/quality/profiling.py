@@ -25,7 +25,8 @@ def profile_fields(documents: DataFrame, fields: StructType) -> DataFrame:
         is_text = isinstance(field.dataType, StringType)
         text = F.col(field.name) if is_text else F.lit(None).cast("string")
         number = F.lit(None).cast("double") if is_text else finite(F.col(field.name).cast("double"))
-        return F.struct(F.lit(fields.names.index(field.name)).alias("index"), text.alias("text"), number.alias("number"))
+        index = F.lit(fields.names.index(field.name))
+        return F.struct(index.alias("index"), text.alias("text"), number.alias("number"))
 
     values = documents.select(F.inline(F.array(*map(cell, fields)))).groupBy("index", "text", "number").count()
     every_field = literal_rows(documents.sparkSession, [(i, 0) for i in range(len(fields))], "index int, count bigint")

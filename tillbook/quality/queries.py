@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.operators.frames import money_as_doubles, stack_labelled
 from tillbook.operators.versions import enforce_unique
-from tillbook.quality import integrity, profiling, reconciliation, status, validation
+from tillbook.quality import integrity, profiling, reconciliation, status, timeliness, validation
 from tillbook.sources.dataset import read_collections, read_table, read_table_or_empty
 from tillbook.sources.store import scratch_store
 
@@ -74,6 +74,21 @@ def repeated_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_doubles(integrity.repeated_customer_ids(*read_collections(spark, data_dir)))
 
 
+def repeated_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales that were sent again or corrected, and the revenue that is counted twice because of it."""
+    return money_as_doubles(integrity.repeated_sale_ids(read_table(spark, data_dir, "sale_docs")))
+
+
+def undated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid revenue that monthly figures miss because of badly written dates, by its likely month."""
+    return money_as_doubles(timeliness.undated_revenue(read_table(spark, data_dir, "sale_docs")))
+
+
+def revenue_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue had been recorded by its end, a week later and a month later."""
+    return money_as_doubles(timeliness.revenue_arrival_delay(read_table(spark, data_dir, "sale_docs")))
+
+
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the validated city report's revenue differs from the dashboard's total, step by step."""
     return money_as_doubles(reconciliation.revenue_bridge(*read_collections(spark, data_dir)))

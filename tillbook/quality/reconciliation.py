@@ -41,7 +41,10 @@ def revenue_bridge(sales: DataFrame, customers: DataFrame) -> DataFrame:
         "city_report": valid_matches,
     }
     stages = F.array(
-        *(F.struct(F.lit(stage).alias("stage"), times.cast("long").alias("times")) for stage, times in times_counted.items())
+        *(
+            F.struct(F.lit(stage).alias("stage"), times.cast("long").alias("times"))
+            for stage, times in times_counted.items()
+        )
     )
     # The row of nulls makes every stage appear even without sales.
     return (
@@ -64,7 +67,7 @@ def reconcile_sales(csv_lines: DataFrame, stored: DataFrame) -> DataFrame:
     csv = parse_lines(csv_lines, schemas.SALE_FIELDS).where(F.col("id") != "id")
 
     def comparable(rows: DataFrame, in_csv: bool) -> DataFrame:
-        texts = {field.name: empty_to_null(field.name) for field in schemas.SALE_FIELDS if field.dataType == schemas.TEXT}
+        texts = {name: empty_to_null(name) for name in ("id", "product", "date", "customer_id")}
         normal = rows.withColumns({**texts, "price": money.finite("price")})
         return normal.select(*schemas.SALE_FIELDS.names, F.lit(in_csv).alias("in_csv")).dropna(subset=["id"])
 
@@ -80,7 +83,9 @@ def reconcile_sales(csv_lines: DataFrame, stored: DataFrame) -> DataFrame:
         .when(F.min(F.least("in_csv", "in_store")) > 0, "same")
         .otherwise("different")
     )
-    return variants.groupBy("id").agg(csv_count.alias("csv_count"), store_count.alias("store_count"), status.alias("status"))
+    return variants.groupBy("id").agg(
+        csv_count.alias("csv_count"), store_count.alias("store_count"), status.alias("status")
+    )
 
 
 def report_drift(stored_report: DataFrame, sales: DataFrame) -> DataFrame:
@@ -98,7 +103,8 @@ def report_drift(stored_report: DataFrame, sales: DataFrame) -> DataFrame:
     live = sales.groupBy("product").agg(*revenue_measures())
     live, stored = run_together(sales.sparkSession, [partial(ranked, live, "live"), partial(ranked, stored, "stored")])
     stored_sales = money.or_zero("stored_sales")
-    status = F.when(stored_sales == 0, "missing").when(stored_sales == F.col("live_sales"), "current").otherwise("stale")
+    is_current = stored_sales == F.col("live_sales")
+    status = F.when(stored_sales == 0, "missing").when(is_current, "current").otherwise("stale")
     return join_on(live, stored, ["product"], "left", nulls_match=True).select(
         "product",
         stored_sales.alias("stored_sales"),

@@ -61,7 +61,8 @@ def summary_records(summary: DataFrame) -> DataFrame:
     """The key figures as one JSON record, with the top product as a nested object."""
     top_product = F.struct(F.col("top_product_name").alias("name")).alias("top_product")
     payload = json_record("total_sales", "total_customers", "total_revenue", top_product)
-    return _records(summary.withColumn("position", F.lit(1)), payload, "top_product_name", "total_sales", "total_revenue")
+    only_row = summary.withColumn("position", F.lit(1))
+    return _records(only_row, payload, "top_product_name", "total_sales", "total_revenue")
 
 
 def product_records(products: DataFrame) -> DataFrame:

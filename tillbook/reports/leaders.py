@@ -35,7 +35,8 @@ def top_cities(sales: DataFrame, customers: DataFrame, places: Places) -> DataFr
     may_lack_id = F.col("profile").isin([rules.name for rules in places if rules.null_ids_match])
     homes = homes.where((F.col("doc_count") > 0) & (F.col("id").isNotNull() | may_lack_id))
     buyers = _totals_per_profile(sales, "customer_id", places).withColumnRenamed("profile", "buyer_profile")
-    placed = buyers.join(homes, [F.col("customer_id").eqNullSafe(F.col("id")), F.col("buyer_profile") == F.col("profile")])
+    same_id = F.col("customer_id").eqNullSafe(F.col("id"))
+    placed = buyers.join(homes, same_id & (F.col("buyer_profile") == F.col("profile")))
     return _leaders(placed.groupBy("city", "profile").agg(*city_measures()), places)
 
 
@@ -68,4 +69,5 @@ def _leaders(totals: DataFrame, places: Places) -> DataFrame:
 
     shown = totals.withColumn(revenue, per_profile(lambda rules: rules.show_revenue(revenue).cast(MONEY)))
     ranked = top_k_per_group(shown, max(places.values()), ["profile"], highest_first(revenue, name))
-    return ranked.where(F.col("position") <= per_profile(places.get)).select("profile", "position", name, count, revenue)
+    listed = ranked.where(F.col("position") <= per_profile(places.get))
+    return listed.select("profile", "position", name, count, revenue)

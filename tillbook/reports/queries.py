@@ -103,7 +103,7 @@ def unwind_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sale and element of its list of customer documents."""
     sales, customers = read_collections(spark, data_dir)
     pairs = nesting.lookup_unwound(
-        sales.select("oid", "customer_id"), customers.select("oid", "id", "city", "age"), "customer_id", "id", "customer"
+        sales, customers.select("oid", "id", "city", "age"), local_key="customer_id", foreign_key="id", name="customer"
     )
     return pairs.select(
         F.col("oid").alias("sale_oid"),

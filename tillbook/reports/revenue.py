@@ -100,7 +100,9 @@ def product_report_from(totals: DataFrame, rules: Rules = RAW) -> DataFrame:
 def customer_report_from(buyers: DataFrame, rules: Rules = RAW) -> DataFrame:
     """The customer report for given ``buyer_totals``."""
     return buyers.select(
-        "customer_id", F.col("sale_count").alias("purchase_count"), rules.show_revenue("revenue").alias("customer_total")
+        "customer_id",
+        F.col("sale_count").alias("purchase_count"),
+        rules.show_revenue("revenue").alias("customer_total"),
     )
 
 

@@ -47,7 +47,9 @@ def deduplicate_documents(deliveries: DataFrame, table: Table, schedule: Schedul
     return schedule.start(deliveries, lambda batch, _: append_new(table, batch))
 
 
-def upsert_latest_customers(arrivals: DataFrame, collection: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
+def upsert_latest_customers(
+    arrivals: DataFrame, collection: DataFrame, table: Table, schedule: Schedule
+) -> StreamingQuery:
     """Keep each customer id's latest document, whole, starting from ``collection``.
 
     An arrival whose oid is in the collection is a retry and is ignored. Taking the latest is the

@@ -89,7 +89,9 @@ def keep_daily_revenue(
     return schedule.start(figures, update, "update")
 
 
-def keep_city_report(sales: DataFrame, customers: DataFrame, table: IncrementalTable, schedule: Schedule) -> StreamingQuery:
+def keep_city_report(
+    sales: DataFrame, customers: DataFrame, table: IncrementalTable, schedule: Schedule
+) -> StreamingQuery:
     """Add each batch of sales to the city report, with exact distinct buyers; ``customers`` must not change.
 
     A stream-to-table join would send all of a hot buyer's sales to one task, so each batch is reduced
