@@ -92,7 +92,7 @@ def test_a_new_store_falls_back_to_defaults_and_admits_one_customer_per_email(sp
     emails = ["a@shop.example", None, "a@shop.example", 7, "A@shop.example"]
     people = json.dumps([{"id": f"c{n}", "email": email} for n, email in enumerate(emails)])
     files = frame(spark, [(1, "sales", '[{"id": "own"}]'), (2, "customers", "[]")], schemas.JSON_FILE)
-    defaults = frame(spark, [("sales", '[{"id": "demo"}]'), ("customers", people)], schemas.DEFAULT_FILE)
+    defaults = frame(spark, [(1, "sales", '[{"id": "demo"}]'), (2, "customers", people)], schemas.JSON_FILE)
     loaded = loading.initialise_store(store, files, defaults)
 
     assert [entry[:5] for entry in loaded[:2]] == [("sales", "files", 0, 1, 0), ("customers", "default", 1, 3, 2)]

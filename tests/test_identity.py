@@ -81,7 +81,7 @@ def test_matches_connect_the_same_people_as_comparing_all_pairs(spark, large_run
     ]
 
     def alike(a, b):
-        same_mailbox = a["email"] and a["email"] == b["email"]
+        same_mailbox = a["email"] == b["email"] and a["email"] not in (None, "", "none@shop.example")
         neighbours = a["city"] and a["city"] == b["city"] and a["age"] and b["age"] and abs(a["age"] - b["age"]) <= 1
         return (same_mailbox or neighbours) and {a["name"], *shortened(a["name"])} & {b["name"], *shortened(b["name"])}
 

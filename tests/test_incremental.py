@@ -69,6 +69,13 @@ def test_the_retry_of_a_superseded_sale_does_not_come_back(spark, store):
     assert store.sales.version == 2
 
 
+def test_a_reloaded_collection_forgets_what_was_superseded(spark, store):
+    for correction in ([sale(2, id="s1")], [sale(3)]):
+        store.sales.replace(sales_frame(spark, sale(1)))
+        upserts.upsert_sales(store, sales_frame(spark, *correction))
+    assert_same_rows(store.sales.read().select("oid"), [(1,), (3,)])
+
+
 def test_upserted_customers(store, read, awkward_dir):
     upserts.build_current_customers(store, read("customer_docs"))
     deliver_badly(partial(upserts.upsert_customers, store), read("customer_inbox"))

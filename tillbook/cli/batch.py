@@ -45,8 +45,7 @@ def init_store(spark: SparkSession, input_dir: str, store_dir: str, defaults_dir
 
 def import_files(spark: SparkSession, input_dir: str, store_dir: str, unique_emails: bool) -> None:
     """Replace both collections with the documents of JSON array files."""
-    unique_keys = loading.UNIQUE_EMAILS if unique_emails else None
-    loading.import_collections(Store(spark, store_dir), read_json_files(spark, input_dir), unique_keys=unique_keys)
+    loading.import_collections(Store(spark, store_dir), read_json_files(spark, input_dir), unique_emails=unique_emails)
 
 
 def load(spark: SparkSession, store_dir: str, collection: str, source_format: str, options: list[str]) -> None:

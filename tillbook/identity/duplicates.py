@@ -5,7 +5,8 @@ Two documents match if their names are alike and they also agree on something el
 * Names are alike if they become equal by dropping at most one character from each, which covers a
   missing, extra, wrong or swapped letter. Case, accents, punctuation, word order and quoted
   nicknames are ignored.
-* The agreement is the same mailbox, or else the same city with ages at most a year apart.
+* The agreement is the same mailbox, or else the same city with ages at most a year apart. A mailbox
+  given under many different names is a placeholder and proves nothing.
 
 Each condition is turned into keys that are equal exactly when it holds, so matching is a grouping
 and no two documents are ever compared on suspicion. Every document of a group is paired with the
@@ -24,6 +25,7 @@ from tillbook.scratch import as_table, checkpoint
 
 # Below this length one dropped character no longer leaves a recognisable name.
 _MIN_FUZZY_NAME = 6
+_MAX_NAMES_PER_MAILBOX = 10
 _SHOWN = ("name", "email", "city", "age")
 # What each agreement adds to a pair's score. A mailbox is far less often shared by chance than a city or an age.
 _WEIGHTS = {"name": 0.3, "mailbox": 0.4, "city": 0.15, "age": 0.15}
@@ -35,20 +37,10 @@ def match_similar_customers(customers: DataFrame) -> DataFrame:
     ``score`` runs up to 1, for a pair that agrees on everything; ``same_mailbox``, ``same_city``,
     ``close_age`` and ``name_distance`` explain it. The best-matching documents are shown side by side.
     """
-    people = checkpoint(_comparable(use_all_cores(customers.dropna(subset=["id", "name"]), "oid")))
-    keys = _match_keys(people)
-    shared = as_table(
-        keys.groupBy("name_key", "other_key")
-        .agg(F.min("oid").alias("first_oid"), F.max("oid").alias("last_oid"))
-        .where(F.col("first_oid") < F.col("last_oid"))
-        .drop("last_oid")
-    )
-    links = as_table(
-        spread_join(never_broadcast(keys), shared, ["name_key", "other_key"], spread_by=["oid"])
-        .where(F.col("oid") != F.col("first_oid"))
-        .select("oid", "first_oid")
-        .distinct()
-    )
+    named = use_all_cores(customers.dropna(subset=["id", "name"]), "oid")
+    people = _without_placeholders(checkpoint(_comparable(named)))
+    links = as_table(_links_to_first(_match_keys(people)))
+
     linked = people.join(links.select("oid").union(links.select("first_oid")).distinct(), "oid", "left_semi")
     details = checkpoint(linked.select("oid", F.struct(*people.drop("oid").columns)))
     pairs = spread_join(links, details.toDF("first_oid", "first"), ["first_oid"], spread_by=["oid"])
@@ -73,6 +65,13 @@ def _comparable(customers: DataFrame) -> DataFrame:
     )
 
 
+def _without_placeholders(people: DataFrame) -> DataFrame:
+    names = people.groupBy("mailbox").agg(F.count_distinct("plain_name").alias("name_count"))
+    placeholders = as_table(names.where(F.col("name_count") > _MAX_NAMES_PER_MAILBOX))
+    marked = spread_join(people, placeholders, ["mailbox"], "left", spread_by=["oid"])
+    return marked.withColumn("mailbox", F.when(F.isnull("name_count"), F.col("mailbox"))).select(*people.columns)
+
+
 def _match_keys(people: DataFrame) -> DataFrame:
     """Rows of (``oid``, ``name_key``, ``other_key``); two documents match if they share both keys."""
     name, age = F.col("plain_name"), F.col("real_age")
@@ -93,6 +92,18 @@ def _match_keys(people: DataFrame) -> DataFrame:
     )
 
 
+def _links_to_first(keys: DataFrame) -> DataFrame:
+    """Each ``oid`` with the ``first_oid`` of every group of equal keys in which it is not the first itself."""
+    shared = as_table(
+        keys.groupBy("name_key", "other_key")
+        .agg(F.min("oid").alias("first_oid"), F.max("oid").alias("last_oid"))
+        .where(F.col("first_oid") < F.col("last_oid"))
+        .drop("last_oid")
+    )
+    members = spread_join(never_broadcast(keys), shared, ["name_key", "other_key"], spread_by=["oid"])
+    return members.where(F.col("oid") != F.col("first_oid")).select("oid", "first_oid").distinct()
+
+
 def _best_per_id_pair(pairs: DataFrame) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     name_distance = F.levenshtein(a["plain_name"], b["plain_name"], 2)

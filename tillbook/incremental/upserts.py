@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook import schemas
 from tillbook.incremental.appends import append_new
 from tillbook.operators.frames import stack
 from tillbook.operators.joins import spread_join
-from tillbook.operators.versions import DOCUMENT_ORDER, merge_by_key, new_documents, stamped, without_known
+from tillbook.operators.versions import merge_by_key, new_documents, stamped
 from tillbook.scratch import as_table, checkpoint
 from tillbook.sources.store import IncrementalTable, Store
 
@@ -18,35 +17,35 @@ def upsert_sales(store: Store, inbox: DataFrame) -> DataFrame:
     """Leave the latest document of each sale id in the collection; documents without an id all stay.
 
     Returns the collection afterwards with each document's ``action``: 'kept', 'updated' or 'inserted'.
-    Winners are chosen on the key columns alone. The losers' oids go to ``sales_superseded``, so that
+    Winners are chosen on the key columns alone. The losers' oids go into the table's ledger, so that
     a later retry of one is not taken for a new document.
     """
-    superseded = store.table("sales_superseded", schemas.record(oid=schemas.LONG))
-    stored = store.sales.read()
-    fresh = checkpoint(new_documents(inbox, stack([stored.select("oid"), superseded.read()])))
-    documents = stack([stored.withColumn("is_stored", F.lit(True)), fresh])
-
-    versions = documents.select("id", *DOCUMENT_ORDER, "is_stored").dropna(subset=["id"])
-    contested = as_table(
-        versions.groupBy("id")
-        .agg(
-            F.max(stamped())["oid"].alias("winner"), F.bool_or("is_stored").alias("was_stored"), F.count("*").alias("n")
-        )
-        .where(F.col("n") > 1)
-        .drop("n")
-    )
-    losers = spread_join(versions, contested, ["id"], spread_by=["oid"]).where(F.col("oid") != F.col("winner"))
-    if not (fresh.isEmpty() and contested.isEmpty()):
-        superseded.append(without_known(losers.select("oid"), superseded.read(), ["oid"]))
-        store.sales.replace(without_known(documents.drop("is_stored"), superseded.read(), ["oid"]))
+    table = store.sales
+    stored = table.read()
+    known = stored.select("oid").union(table.ledger()) if table.is_built else stored
+    fresh = checkpoint(new_documents(inbox, known))
+
+    versions = stack([stored.withColumn("is_stored", F.lit(True)), fresh]).dropna(subset=["id"])
+    contested = as_table(_contested_ids(versions))
+    rivals = spread_join(versions.select("id", "oid"), contested, ["id"], spread_by=["oid"])
+    losers = as_table(rivals.where(F.col("oid") != F.col("winner")).select("oid"))
+    if not (fresh.isEmpty() and losers.isEmpty()):
+        table.advance(stack([stored, fresh]).join(losers, "oid", "left_anti"), absorbed=losers)
 
     arrived = fresh.select("oid", F.lit(True).alias("arrived"))
     winners = contested.select(F.col("winner").alias("oid"), "was_stored")
     action = F.when(F.isnull("arrived"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
-    marked = store.sales.read().join(arrived, "oid", "left").join(winners, "oid", "left")
+    marked = table.read().join(arrived, "oid", "left").join(winners, "oid", "left")
     return marked.withColumn("action", action).drop("arrived", "was_stored")
 
 
+def _contested_ids(versions: DataFrame) -> DataFrame:
+    """Each id with several documents: the oid of the ``winner``, and whether the id ``was_stored`` before."""
+    winner = F.max(stamped())["oid"].alias("winner")
+    ids = versions.groupBy("id").agg(winner, F.bool_or("is_stored").alias("was_stored"), F.count("*").alias("versions"))
+    return ids.where(F.col("versions") > 1).drop("versions")
+
+
 def current_customers(store: Store) -> IncrementalTable:
     """The table of one merged record per customer id.
 

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.operators.frames import literal_rows, money_as_doubles, stack_labelled
@@ -38,9 +39,8 @@ def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def initialise_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a store from the JSON files or the default documents, and tell what each collection received."""
-    loaded = loading.initialise_store(
-        scratch_store(spark), read_table(spark, data_dir, "json_files"), read_table(spark, data_dir, "default_files")
-    )
+    defaults = read_table(spark, data_dir, "default_files").withColumn("file_id", F.lit(0).cast("long"))
+    loaded = loading.initialise_store(scratch_store(spark), read_table(spark, data_dir, "json_files"), defaults)
     load_ok = loading.is_load_ok(loaded)
     return literal_rows(
         spark,

@@ -127,7 +127,7 @@ class IncrementalTable(Table):
         self, rows: DataFrame, absorbed: DataFrame, state: DataFrame | None = None, batch_id: int | None = None
     ) -> None:
         """Switch to ``rows`` that also account for the keys in ``absorbed``."""
-        if len(self._last_commit()["parts"]["ledger"]["folders"]) >= _MAX_LEDGER_FOLDERS:
+        if self.is_built and len(self._last_commit()["parts"]["ledger"]["folders"]) >= _MAX_LEDGER_FOLDERS:
             return self.rebuild(rows, self.ledger().unionByName(absorbed), state, batch_id)
         self._commit(_named_parts(rows, absorbed, state), extend="ledger", batch_id=batch_id)
 
@@ -148,7 +148,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.sales = self.table("sales", schemas.SALE_DOCUMENT)
+        self.sales = self.incremental_table("sales", schemas.SALE_DOCUMENT)
         self.customers = self.table("customers", schemas.CUSTOMER_DOCUMENT)
         self.collections = {"sales": self.sales, "customers": self.customers}
         self.product_analysis = self.incremental_table("product_analysis", schemas.PRODUCT_REPORT)
