@@ -95,6 +95,14 @@ def test_every_stream_catches_up_and_ends(tables_dir, store):
     assert store.table("sales_summary").read().collect() == [(1, 1, 10, "Desk")]
 
 
+def test_a_collection_can_go_through_any_data_source(tables_dir, store, tmp_path):
+    as_json = ("--format", "json", "--option", f"path={tmp_path}/sales", "--store", store.root)
+    assert run("load", "sales", "--option", f"path={tables_dir}/sale_docs.parquet", "--store", store.root) == 0
+    assert (run("save", "sales", *as_json), run("save", "sales", *as_json)) == (0, 1)
+    assert run("load", "sales", *as_json) == 0
+    assert [row.asDict() for row in store.sales.read().collect()] == [sale(1)]
+
+
 def test_a_query_is_listed_and_written_only_to_a_new_folder(spark, tables_dir, tmp_path, capsys):
     assert run("queries") == 0 and "sales_summary" in capsys.readouterr().out
     arguments = ("query", "sales_summary", "--tables", tables_dir, "--output", tmp_path / "result")

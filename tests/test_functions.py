@@ -155,6 +155,15 @@ def test_json_values_keep_their_type_and_text(spark, values, escaped):
     assert evaluate(spark, describe, bodies) == [*map(expected, values)]
 
 
+def test_a_very_long_escaped_json_string_is_read_whole(spark):
+    name = 'é"\\\n' * 200_000
+
+    def read_name(body):
+        return json_values.typed_field(json_values.parse_objects(body, ["name"])[0], "name", schemas.TEXT)
+
+    assert evaluate(spark, read_name, [json.dumps([{"name": name}])]) == [name]
+
+
 def test_every_cut_off_json_array_is_rejected(spark):
     whole = json.dumps([{"id": 'a"]\\', "tags": [1, {}]}, {"id": None}])
     bodies = [whole[:length] for length in range(len(whole) + 1)]

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations
+from statistics import median_low
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,7 +58,15 @@ def test_spread_join_balances_a_key_with_a_third_of_the_rows(spark):
         left, right = skewed(spark, 300_000, "row", 7), spark.range(1000).toDF("key")
         assert largest_share(left.join(right, "key")) > 0.33
         assert largest_share(spread_join(left, right, ["key"], spread_by=["row"])) < 0.07
-        assert find_hot_keys(left, ["row"]) is None
+        assert find_hot_keys(left, ["row"]) == {}
+
+
+def test_spread_join_refuses_what_salting_would_get_wrong(spark):
+    left = skewed(spark, 9, "row", 7)
+    with pytest.raises(ValueError):
+        spread_join(left, spark.range(9).toDF("key"), ["key"], "full", spread_by=["row"])
+    with pytest.raises(TypeError):
+        spread_join(left, frame(spark, [(7,)], "key int"), ["key"], spread_by=["row"])
 
 
 def test_a_small_side_is_broadcast_instead_of_salted(spark):
@@ -147,5 +156,9 @@ def test_frequent_pairs_miss_nothing_even_among_giant_owners(spark, min_count, b
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     owned = [(owner, item) for owner, basket in enumerate(baskets) for item in basket]
     holdings = frame(spark, owned, "owner int, item int")
-    expected = [(a, b, count, owners[a], owners[b]) for (a, b), count in pairs.items() if count >= min_count]
+    expected = [
+        (a, b, count, owners[a], owners[b], count * len(baskets) / (owners[a] * owners[b]))
+        for (a, b), count in pairs.items()
+        if count >= min_count
+    ]
     assert_same_rows(frequent_pairs(holdings, min_count, block_size), expected)

@@ -35,6 +35,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description="Sales and customer reporting on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -54,10 +59,15 @@ def _parser() -> argparse.ArgumentParser:
     init_store.add_argument("--defaults", dest="defaults_dir", help="folder of fallback .json files, like --input")
     reload = add("import", batch.import_files, "input", "store")
     reload.add_argument("--unique-emails", action="store_true", help="admit only one customer per email")
-    load = add("load", batch.load, "store")
+    load, save = add("load", batch.load, "store"), add("save", batch.save, "store")
     load.add_argument("collection", choices=schemas.COLLECTION_FIELDS)
-    load.add_argument("--format", dest="source_format", default="parquet", help="a Spark data source")
-    load.add_argument("--option", dest="options", action="append", default=[], metavar="KEY=VALUE", help="such as path")
+    save.add_argument("table")
+    save.add_argument("--mode", default="error", help="Spark's save mode; by default an existing target is an error")
+    for transfer in (load, save):
+        transfer.add_argument("--format", dest="data_source", default="parquet", help="a Spark data source")
+        transfer.add_argument(
+            "--option", dest="options", type=_key_and_value, action="append", default=[], metavar="KEY=VALUE"
+        )
     add("export", batch.export, "store", "data")
     add("stage-csv", batch.stage_csv, "store", "data")
 

@@ -13,6 +13,8 @@ from tillbook.sources.delimited import read_lines
 from tillbook.sources.json_arrays import read_json_files
 from tillbook.sources.store import Store
 
+Options = list[tuple[str, str]]
+
 _EMPTY_COLLECTION = "the sales or the customers have no documents"
 
 
@@ -48,11 +50,16 @@ def import_files(spark: SparkSession, input_dir: str, store_dir: str, unique_ema
     loading.import_collections(Store(spark, store_dir), read_json_files(spark, input_dir), unique_emails=unique_emails)
 
 
-def load(spark: SparkSession, store_dir: str, collection: str, source_format: str, options: list[str]) -> None:
+def load(spark: SparkSession, store_dir: str, collection: str, data_source: str, options: Options) -> None:
     """Replace a collection with the documents of any Spark data source, such as a database connector."""
     table = Store(spark, store_dir).collections[collection]
-    source = spark.read.format(source_format).options(**dict(option.split("=", 1) for option in options))
-    table.replace(source.schema(table.schema).load())
+    documents = spark.read.format(data_source).options(**dict(options)).load()
+    table.replace(documents.select(*(documents[field.name].cast(field.dataType) for field in table.schema)))
+
+
+def save(spark: SparkSession, store_dir: str, table: str, data_source: str, options: Options, mode: str) -> None:
+    """Write a stored table, such as product_analysis, to any Spark data source."""
+    Store(spark, store_dir).table(table).read().write.format(data_source).options(**dict(options)).mode(mode).save()
 
 
 def export(spark: SparkSession, store_dir: str, data_dir: str) -> None:

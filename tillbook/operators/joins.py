@@ -6,7 +6,6 @@ not so when one side has just been aggregated on the join key. These joins do no
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +15,8 @@ from tillbook.operators.sizing import fits_broadcast, shuffle_partitions
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 20
 
-
-class HotKeys(NamedTuple):
-    """Hashes of the keys that would overload a shuffle partition, and how many ways to split each."""
-
-    hashes: list[int]
-    ways: int
+# The hashes of the keys that would overload a shuffle partition, by how many ways each is to be split.
+HotKeys = dict[int, list[int]]
 
 
 def join_on(
@@ -53,14 +48,16 @@ def spread_join(
 
     Finding the hot keys reads the key columns once more, so checkpoint an input that is costly to compute.
     """
-    if spread_right_by and how != "inner":
-        raise ValueError("only an inner join can spread its right side")
+    if how not in ("inner", "left", "left_semi", "left_anti") or (spread_right_by and how != "inner"):
+        raise ValueError(f"a {how} join would return the copied rows")
+    if left.select(*keys).dtypes != right.select(*keys).dtypes:
+        raise TypeError("equal keys hash alike only if they have the same type on both sides")
     salts = []
     if fits_broadcast(right):
         right = F.broadcast(right)
     elif not fits_broadcast(left):
         hot_left = find_hot_keys(left, keys)
-        hot_right = find_hot_keys(right, keys) if spread_right_by else None
+        hot_right = find_hot_keys(right, keys) if spread_right_by else {}
         if hot_left:
             salts.append("_left_salt")
             left, right = _salt(left, right, keys, hot_left, spread_by, salts[-1])
@@ -70,8 +67,8 @@ def spread_join(
     return join_on(left, right, [*keys, *salts], how, nulls_match=nulls_match).drop(*salts)
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The keys that hold over a quarter of an average shuffle partition, if there are any.
+def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that hold over a quarter of an average shuffle partition.
 
     By that definition there are at most four per partition, which bounds what is collected. Shares
     are estimated from a probe of the rows; an error there affects balance only, never the result.
@@ -81,17 +78,21 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     largest = probe.rollup("key_hash").count().orderBy(F.desc("count")).limit(slots + 1)
     hits = dict(largest.collect())
     total = hits.pop(None, 0)
-    hot = {key: count for key, count in hits.items() if count >= _MIN_PROBE_HITS and count * slots > total}
-    if not hot:
-        return None
-    return HotKeys(sorted(hot), ways=math.ceil(2 * slots * max(hot.values()) / total))
+    hot = {}
+    for key_hash, count in sorted(hits.items()):
+        if count >= _MIN_PROBE_HITS and count * slots > total:
+            # Powers of two keep the number of different splits, and so the salting expression, small.
+            ways = 2 ** math.ceil(math.log2(2 * slots * count / total))
+            hot.setdefault(ways, []).append(key_hash)
+    return hot
 
 
 def _salt(
     dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: HotKeys, spread_by: Sequence[str], salt: str
 ) -> tuple[DataFrame, DataFrame]:
+    key_hash = F.xxhash64(*keys)
+    ways = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
     # A hash, unlike a random number, sends a row the same way when a lost task is run again.
-    ways = F.when(F.xxhash64(*keys).isin(hot.hashes), hot.ways).otherwise(1)
     return (
         dealt.withColumn(salt, F.pmod(F.hash(*spread_by), ways)),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1))),
