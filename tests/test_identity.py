@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations, product
+from itertools import combinations, permutations, product
 
 import pytest
 
@@ -22,6 +22,13 @@ def one_edit_apart(a: str, b: str) -> bool:
     return a in shortened(b) or b in shortened(a)
 
 
+def names_alike(a: list[str], b: list[str]) -> bool:
+    def forms(word):
+        return {word} | (shortened(word) if len(word) >= 4 else set())
+
+    return any(x[1:] == y[1:] and forms(x[0]) & forms(y[0]) for x in permutations(a) for y in permutations(b))
+
+
 def connected(pairs) -> set[frozenset]:
     groups = set()
     for pair in pairs:
@@ -52,6 +59,8 @@ def test_what_counts_as_the_same_person(spark):
         "typo, numbered mailbox": ({"name": "Zoe Exmple", "email": " ZOE.12@shop.example", **elsewhere}, True),
         "reversed, tagged mailbox": ({"name": "Example, Zoé", "email": "zoe+new@shop.example", **elsewhere}, True),
         "nickname, city and age": ({"name": 'Zoé "Zed" Example', "email": None, "city": "NIMES ", "age": 31}, True),
+        "first letter lost": ({"name": "Zoé Xample"}, True),
+        "two mistyped words": ({"name": "Zoey Exampel"}, False),
         "namesake in town": ({"email": "other@shop.example", "age": 32}, False),
         "namesake of that age": ({"email": "zoe12@shop.example", "city": "Metz"}, False),
         "relative": ({"name": "Max Example"}, False),
@@ -61,8 +70,11 @@ def test_what_counts_as_the_same_person(spark):
     for number, (case, (changes, _)) in enumerate(second_documents.items()):
         first = {"name": "Zoé Example", "email": "zoe@shop.example", "city": "Nîmes", "age": 30}
         for side, person in enumerate([first, first | changes]):
+            # An extra word and a domain of its own keep each case apart from the others.
             name = person["name"] and f"{person['name']} {str(number) * 4}"
-            documents.append(customer(2 * number + side, **person | {"id": f"{case}/{side}", "name": name}))
+            email = person["email"] and person["email"].replace("@", f"@{number}.")
+            own = {"id": f"{case}/{side}", "name": name, "email": email}
+            documents.append(customer(2 * number + side, **person | own))
     pairs = match_similar_customers(customers_frame(spark, *documents)).select("id_a", "id_b")
     assert_same_rows(pairs, [(f"{case}/0", f"{case}/1") for case, (_, same) in second_documents.items() if same])
 
@@ -72,7 +84,7 @@ def test_matches_connect_the_same_people_as_comparing_all_pairs(spark, large_run
     people = [
         customer(
             oid,
-            name="".join(rng.choices("abc", k=rng.choice([6, 7]))),
+            name=" ".join("".join(rng.choices("ab", k=rng.randint(3, 5))) for _ in range(rng.choice([1, 2, 2, 2]))),
             email=rng.choice([None, "", "none@shop.example", f"m{oid % 40}@shop.example"]),
             city=rng.choice([None, "Lille", "Metz"]),
             age=rng.choice([None, 0, 30, 31, 32, 34]),
@@ -83,7 +95,7 @@ def test_matches_connect_the_same_people_as_comparing_all_pairs(spark, large_run
     def alike(a, b):
         same_mailbox = a["email"] == b["email"] and a["email"] not in (None, "", "none@shop.example")
         neighbours = a["city"] and a["city"] == b["city"] and a["age"] and b["age"] and abs(a["age"] - b["age"]) <= 1
-        return (same_mailbox or neighbours) and {a["name"], *shortened(a["name"])} & {b["name"], *shortened(b["name"])}
+        return (same_mailbox or neighbours) and names_alike(a["name"].split(), b["name"].split())
 
     all_pairs = {frozenset([a["id"], b["id"]]) for a, b in combinations(people, 2) if alike(a, b)}
     found = match_similar_customers(customers_frame(spark, *people)).collect()

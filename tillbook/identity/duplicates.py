@@ -2,9 +2,9 @@
 
 Two documents match if their names are alike and they also agree on something else:
 
-* Names are alike if they become equal by dropping at most one character from each, which covers a
-  missing, extra, wrong or swapped letter. Case, accents, punctuation, word order and quoted
-  nicknames are ignored.
+* Names are alike if they differ in one word at most, and those two words become equal by dropping
+  at most one character from each. That covers a missing, extra, wrong or swapped letter. Case,
+  accents, punctuation, word order and quoted nicknames are ignored.
 * The agreement is the same mailbox, or else the same city with ages at most a year apart. A mailbox
   given under many different names is a placeholder and proves nothing.
 
@@ -14,6 +14,8 @@ group's first one only: the pairs connect the same people as all pairs would, an
 size adds one row per member.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,23 +25,24 @@ from tillbook.operators.sizing import never_broadcast, use_all_cores
 from tillbook.quality.validation import customer_checks
 from tillbook.scratch import as_table, checkpoint
 
-# Below this length one dropped character no longer leaves a recognisable name.
-_MIN_FUZZY_NAME = 6
+# In a shorter word, one dropped character leaves too little to recognise.
+_MIN_FUZZY_WORD = 4
 _MAX_NAMES_PER_MAILBOX = 10
 _SHOWN = ("name", "email", "city", "age")
-# What each agreement adds to a pair's score. A mailbox is far less often shared by chance than a city or an age.
-_WEIGHTS = {"name": 0.3, "mailbox": 0.4, "city": 0.15, "age": 0.15}
+# A pair's score. A mailbox is far less often shared by chance than a city or an age.
+_SCORE_FOR_ALIKE_NAMES = 0.2
+_SCORE_FOR = {"same_name": 0.1, "same_mailbox": 0.4, "same_city": 0.15, "close_age": 0.15}
 
 
 def match_similar_customers(customers: DataFrame) -> DataFrame:
     """One row per pair of ids (``id_a`` < ``id_b``) that look like one person.
 
-    ``score`` runs up to 1, for a pair that agrees on everything; ``same_mailbox``, ``same_city``,
-    ``close_age`` and ``name_distance`` explain it. The best-matching documents are shown side by side.
+    ``score`` runs up to 1, for a pair that agrees on everything; ``same_name``, ``same_mailbox``,
+    ``same_city`` and ``close_age`` explain it. The best-matching documents are shown side by side.
     """
     named = use_all_cores(customers.dropna(subset=["id", "name"]), "oid")
     people = _without_placeholders(checkpoint(_comparable(named)))
-    links = as_table(_links_to_first(_match_keys(people)))
+    links = as_table(_links(people))
 
     linked = people.join(links.select("oid").union(links.select("first_oid")).distinct(), "oid", "left_semi")
     details = checkpoint(linked.select("oid", F.struct(*people.drop("oid").columns)))
@@ -52,13 +55,13 @@ def match_similar_customers(customers: DataFrame) -> DataFrame:
 def _comparable(customers: DataFrame) -> DataFrame:
     without_nickname = F.regexp_replace("name", r'(?<=\s)"[^"]*"', " ")
     words = F.regexp_extract_all(fold_spelling(without_nickname), F.lit(r"[\p{L}\p{N}]+"), 0)
-    # 'ann+shop@…' and 'ann.7@…' are how people get a second account for 'ann@…'.
+    # 'ann+shop@' and 'ann.7@' are how people get a second account for 'ann@'.
     mailbox = F.regexp_replace(F.lower(F.trim("email")), r"(?:\+[^@]*|[._-][0-9]+)@", "@")
     return customers.select(
         "oid",
         "id",
         *_SHOWN,
-        F.array_join(F.sort_array(words), " ").alias("plain_name"),
+        F.sort_array(words).alias("words"),
         F.when(mailbox.like("_%@_%"), mailbox).alias("mailbox"),
         empty_to_null(fold_spelling("city")).alias("plain_city"),
         F.when(customer_checks()["age"], F.col("age")).alias("real_age"),
@@ -66,62 +69,61 @@ def _comparable(customers: DataFrame) -> DataFrame:
 
 
 def _without_placeholders(people: DataFrame) -> DataFrame:
-    names = people.groupBy("mailbox").agg(F.count_distinct("plain_name").alias("name_count"))
+    names = people.groupBy("mailbox").agg(F.count_distinct("words").alias("name_count"))
     placeholders = as_table(names.where(F.col("name_count") > _MAX_NAMES_PER_MAILBOX))
     marked = spread_join(people, placeholders, ["mailbox"], "left", spread_by=["oid"])
     return marked.withColumn("mailbox", F.when(F.isnull("name_count"), F.col("mailbox"))).select(*people.columns)
 
 
-def _match_keys(people: DataFrame) -> DataFrame:
-    """Rows of (``oid``, ``name_key``, ``other_key``); two documents match if they share both keys."""
-    name, age = F.col("plain_name"), F.col("real_age")
-    last_place = F.when(F.length(name) >= _MIN_FUZZY_NAME, F.length(name)).otherwise(0)
+def _links(people: DataFrame) -> DataFrame:
+    """The matching documents, as pairs of an ``oid`` and an earlier ``first_oid``."""
 
     def key(*parts: Column) -> Column:
         return F.when(F.concat(*parts).isNotNull(), F.xxhash64(*parts))
 
     # Ages at most a year apart share one of 'age' and 'age + 1'.
-    agreements = F.array(key(F.col("mailbox")), key(F.col("plain_city"), age), key(F.col("plain_city"), age + 1))
-    return (
-        people.where(name != "")
-        .select("oid", name, agreements.alias("agreements"))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), last_place)))
-        .select("oid", F.xxhash64(without_character(name, F.col("place"))).alias("name_key"), "agreements")
-        .select("oid", "name_key", F.explode("agreements").alias("other_key"))
+    city, age = F.col("plain_city"), F.col("real_age")
+    agreements = F.array(key(F.col("mailbox")), key(city, age), key(city, age + 1))
+    index, word = F.col("index"), F.col("word")
+    other_words = F.concat(F.slice("words", 1, index), F.slice("words", index + 2, F.size("words")))
+    # Each word of a name in turn is taken to be the mistyped one.
+    suspects = (
+        people.select("oid", "words", F.explode(agreements).alias("agreement"))
         .dropna()
+        .select("*", F.posexplode("words").alias("index", "word"))
+        .select("oid", "agreement", F.xxhash64(other_words).alias("other_words"), word)
     )
+    # Most have no company even before the word itself is looked at, and are spared its variants.
+    last_place = F.when(F.length(word) >= _MIN_FUZZY_WORD, F.length(word)).otherwise(0)
+    variants = (
+        _with_company(suspects, ["agreement", "other_words"])
+        .withColumn("place", F.explode(F.sequence(F.lit(0), last_place)))
+        .select("oid", "agreement", "other_words", F.xxhash64(without_character(word, F.col("place"))).alias("variant"))
+    )
+    matches = _with_company(variants, ["agreement", "other_words", "variant"])
+    return matches.where(F.col("oid") != F.col("first_oid")).select("oid", "first_oid").distinct()
 
 
-def _links_to_first(keys: DataFrame) -> DataFrame:
-    """Each ``oid`` with the ``first_oid`` of every group of equal keys in which it is not the first itself."""
-    shared = as_table(
-        keys.groupBy("name_key", "other_key")
-        .agg(F.min("oid").alias("first_oid"), F.max("oid").alias("last_oid"))
-        .where(F.col("first_oid") < F.col("last_oid"))
-        .drop("last_oid")
-    )
-    members = spread_join(never_broadcast(keys), shared, ["name_key", "other_key"], spread_by=["oid"])
-    return members.where(F.col("oid") != F.col("first_oid")).select("oid", "first_oid").distinct()
+def _with_company(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` another document shares, each with the ``first_oid`` of its group."""
+    groups = rows.groupBy(*keys).agg(F.min("oid").alias("first_oid"), F.max("oid").alias("last_oid"))
+    shared = as_table(groups.where(F.col("first_oid") < F.col("last_oid")).drop("last_oid"))
+    return spread_join(never_broadcast(rows), shared, keys, spread_by=["oid"])
 
 
 def _best_per_id_pair(pairs: DataFrame) -> DataFrame:
     a, b = F.col("a"), F.col("b")
-    name_distance = F.levenshtein(a["plain_name"], b["plain_name"], 2)
-    same_mailbox = (a["mailbox"] == b["mailbox"]).eqNullSafe(True)
-    same_city = (a["plain_city"] == b["plain_city"]).eqNullSafe(True)
-    close_age = (F.abs(a["real_age"] - b["real_age"]) <= 1).eqNullSafe(True)
-    agreement = {
-        "name": 1 - name_distance / F.greatest(F.length(a["plain_name"]), F.length(b["plain_name"])),
-        "mailbox": same_mailbox.cast("int"),
-        "city": same_city.cast("int"),
-        "age": close_age.cast("int"),
+    conditions = {
+        "same_name": a["words"] == b["words"],
+        "same_mailbox": a["mailbox"] == b["mailbox"],
+        "same_city": a["plain_city"] == b["plain_city"],
+        "close_age": F.abs(a["real_age"] - b["real_age"]) <= 1,
     }
+    holds = {name: condition.eqNullSafe(True) for name, condition in conditions.items()}
+    score = sum((holds[name].cast("int") * points for name, points in _SCORE_FOR.items()), _SCORE_FOR_ALIKE_NAMES)
     evidence = F.struct(
-        F.round(sum(agreement[part] * weight for part, weight in _WEIGHTS.items()), 4).alias("score"),
-        name_distance.alias("name_distance"),
-        same_mailbox.alias("same_mailbox"),
-        same_city.alias("same_city"),
-        close_age.alias("close_age"),
+        F.round(score, 2).alias("score"),
+        *(flag.alias(name) for name, flag in holds.items()),
         *(F.col(f"{side}.{field}").alias(f"{field}_{side}") for field in _SHOWN for side in "ab"),
     )
     best = pairs.groupBy(a["id"].alias("id_a"), b["id"].alias("id_b")).agg(F.max(evidence).alias("best"))
