@@ -98,6 +98,14 @@ def test_json_files_on_disk_are_numbered_by_path_and_judged_one_by_one(spark, tm
     )
 
 
+def test_each_unusable_file_delivers_the_default_documents(spark):
+    bodies = [(1, "sales", '[{"id": "own", "quantity": 2.0}]'), (2, "sales", "[{"), (3, "Sales", None)]
+    defaults = frame(spark, [("sales", '[{"id": "a"}, {"id": "b", "quantity": 2.5}]')], schemas.DEFAULT_FILE)
+    loaded = json_arrays.with_fallback(json_arrays.parse_files(frame(spark, bodies, schemas.JSON_FILE)), defaults)
+    documents = json_arrays.documents_of(loaded, schemas.SALE_FIELDS).select("file_id", "position", "id", "quantity")
+    assert_same_rows(documents, [(1, 1, "own", 2), (2, 1, "a", None), (2, 2, "b", None)])
+
+
 @pytest.mark.parametrize(
     "files, lines, expected",
     [

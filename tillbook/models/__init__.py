@@ -1,5 +1,5 @@
 """Models learned from the valid sales.
 
 The predictive ones take a cutoff day. They learn only from sales dated before it, so later sales
-can be used to judge them.
+can be used to measure their accuracy.
 """

@@ -47,8 +47,10 @@ def _leaders(graph: DataFrame) -> DataFrame:
 
 def _between_leaders(graph: DataFrame, leaders: DataFrame) -> DataFrame:
     """The graph with both ends of each edge replaced by their leaders: replace one end, swap the ends, repeat."""
+    # Once one end is replaced, a hub's edges may all look alike; the original pair still tells them apart.
+    graph = graph.withColumn("edge", F.hash("node", "neighbour"))
     for _ in range(2):
-        graph = spread_join(graph, leaders, ["node"], spread_by=["neighbour"]).select(
-            F.col("neighbour").alias("node"), F.col("leader").alias("neighbour")
+        graph = spread_join(graph, leaders, ["node"], spread_by=["edge"]).select(
+            F.col("neighbour").alias("node"), F.col("leader").alias("neighbour"), "edge"
         )
-    return graph
+    return graph.drop("edge")
