@@ -40,6 +40,15 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, store):
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
+def test_an_append_does_not_publish_what_a_killed_append_left_behind(spark, store):
+    table = store.table("numbers")
+    table.replace(spark.range(1))
+    finished_task = f"{table.path}/rows-0/_temporary/0/task_202401010000_0000_m_000000"
+    spark.range(1, 2).write.parquet(finished_task)
+    table.append(spark.range(1, 2))
+    assert_same_rows(table.read(), [(0,), (1,)])
+
+
 def test_rows_state_and_ledger_change_together_or_not_at_all(spark, store):
     table = store.incremental_table("totals")
     table.rebuild(spark.range(1), absorbed=spark.range(10, 11), state=spark.range(20, 21))

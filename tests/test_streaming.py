@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_shop
-from tests.builders import add_file, customer, customers_frame, sale
+from tests.builders import add_file, customer, customers_frame, sale, sales_frame
 from tests.comparison import assert_same_rows, expected_rows
 from tillbook import schemas
 from tillbook.sources.dataset import read_table, stream_table
@@ -79,6 +79,21 @@ def test_the_table_is_updated_after_every_batch(spark, store, tmp_path):
     assert store.product_analysis.version == 3
 
 
+def test_a_stream_with_an_interval_keeps_running_and_picks_up_new_files(spark, store, tmp_path):
+    add_file(tmp_path, "sale_inbox", [sale(1)])
+    schedule = Schedule(tmp_path / "progress", interval="100 milliseconds")
+    query = ingest.deduplicate_documents(stream_table(spark, str(tmp_path), "sale_inbox"), store.sales, schedule)
+    try:
+        query.processAllAvailable()
+        sales_frame(spark, sale(1), sale(2)).write.mode("append").parquet(f"{tmp_path}/sale_inbox.parquet")
+        # The first call may return on a listing that began before the files were there.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(store.sales.read().select("oid"), [(1,), (2,)])
+
+
 def test_the_city_stream_does_not_add_to_a_report_that_another_job_replaced(spark, store, tmp_path):
     def catch_up(oid):
         add_file(tmp_path, "sale_docs", [sale(oid)])

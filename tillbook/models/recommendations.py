@@ -21,6 +21,8 @@ from tillbook.scratch import as_table, checkpoint
 OFFERS = 5
 SUCCESSORS = 10
 _LOOK_AHEAD = 3
+# Imagined extra moves, which keep one or two purchases of a rare product from looking like a strong pattern.
+_PRIOR_MOVES = 50
 # The strength that rules out a product the customer already has, whatever else speaks for it.
 _OWNED = -math.inf
 
@@ -76,8 +78,7 @@ def _in_sequence(owned: DataFrame) -> DataFrame:
 def _successor_lists(histories: DataFrame, catalog: DataFrame, length: int) -> DataFrame:
     steps = histories.select("item", F.explode("following").alias("next")).dropna()
     moves = checkpoint(steps.groupBy("item", "next").count())
-    # Imagined extra moves keep one or two purchases of a rare product from looking like a strong pattern.
-    departures = moves.groupBy("item").agg((F.sum("count") + 50).alias("departures"))
+    departures = moves.groupBy("item").agg((F.sum("count") + _PRIOR_MOVES).alias("departures"))
     strengths = (
         moves.join(departures, "item")
         .join(catalog.select(F.col("item").alias("next"), "share"), "next")

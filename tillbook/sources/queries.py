@@ -9,6 +9,7 @@ from tillbook.operators.sizing import use_all_cores
 from tillbook.sources import json_arrays, result_files
 from tillbook.sources.dataset import read_table
 from tillbook.sources.delimited import parse_lines
+from tillbook.sources.inference import infer_fields
 
 
 def read_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def load_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that occur in each collection's JSON files, and where types conflict."""
-    return json_arrays.infer_fields(read_table(spark, data_dir, "json_files"))
+    return infer_fields(read_table(spark, data_dir, "json_files"))
 
 
 def read_first_available(spark: SparkSession, data_dir: str) -> DataFrame:

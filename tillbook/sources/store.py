@@ -6,9 +6,11 @@ version is written to the one not in use and takes over when its ``_COMMIT`` fil
 """
 
 import json
+import secrets
 from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,6 +25,32 @@ _SLOTS = ("rows-0", "rows-1")
 _MAX_LEDGER_FOLDERS = 32
 
 
+class _Part(NamedTuple):
+    """One frame of a table version: the folders that hold it and its schema as JSON."""
+
+    folders: list[str]
+    schema: dict
+
+
+class _Commit(NamedTuple):
+    """The content of a ``_COMMIT`` file."""
+
+    version: int
+    parts: dict[str, _Part]
+    batch_id: int | None = None
+
+    @classmethod
+    def parse(cls, text: str) -> "_Commit":
+        fields = json.loads(text)
+        return cls(**fields | {"parts": {name: _Part(**part) for name, part in fields["parts"].items()}})
+
+    def text(self) -> str:
+        return json.dumps(self._asdict() | {"parts": {name: part._asdict() for name, part in self.parts.items()}})
+
+    def folders(self, name: str) -> list[str]:
+        return self.parts[name].folders if name in self.parts else []
+
+
 class Table:
     """A stored table. Until it is first written it reads as empty, with the columns of ``schema``."""
 
@@ -38,11 +66,11 @@ class Table:
     @property
     def version(self) -> int:
         """How often the table has been replaced; 0 if it was never written."""
-        return self._last_commit()["version"]
+        return self._last_commit().version
 
     def read(self) -> DataFrame:
         """The rows as of this call. The frame stays readable until the second replacement after it."""
-        parts = self._last_commit()["parts"]
+        parts = self._last_commit().parts
         if parts:
             return self._read_part(parts["rows"])
         if self.schema is None:
@@ -59,36 +87,41 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add files without touching the existing ones. A stop may leave only some of the rows added."""
-        parts = self._last_commit()["parts"]
-        if not parts:
+        folders = self._last_commit().folders("rows")
+        if not folders:
             return self.replace(rows)
-        [folder] = parts["rows"]["folders"]
-        rows.write.mode("append").partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+        # Hadoop publishes every finished task that it finds under the job's attempt number, which is
+        # normally 0 for all jobs. That would include the tasks of an earlier append that was killed.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").partitionBy(*self.partition_by).parquet(f"{self.path}/{folders[0]}")
 
-    def _last_commit(self) -> dict:
+    def _last_commit(self) -> _Commit:
         markers = (self._folder.read_marker(f"{slot}/_COMMIT") for slot in _SLOTS)
-        commits = [json.loads(marker) for marker in markers if marker]
-        return max(commits, key=lambda commit: commit["version"], default={"version": 0, "parts": {}})
+        commits = [_Commit.parse(marker) for marker in markers if marker]
+        return max(commits, key=lambda commit: commit.version, default=_Commit(version=0, parts={}))
 
-    def _read_part(self, part: dict) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(part["schema"]))
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in part["folders"]))
+    def _read_part(self, part: _Part) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(part.schema))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in part.folders))
 
     def _commit(self, frames: Mapping[str, DataFrame], extend: str | None = None, batch_id: int | None = None) -> None:
-        """Write each frame to a folder that the last commit does not use, then switch to all of them at once."""
+        """Write each frame to a folder that the last commit does not use, then switch to all of them at once.
+
+        The part named ``extend`` keeps its earlier folders as well.
+        """
         last = self._last_commit()
         parts, writes = {}, []
         for name, frame in frames.items():
-            in_use = last["parts"].get(name, {}).get("folders", [])
+            in_use = last.folders(name)
             folder = next(f"{name}-{number}" for number in count() if f"{name}-{number}" not in in_use)
-            parts[name] = {"folders": [*(in_use if name == extend else ()), folder], "schema": frame.schema.jsonValue()}
+            parts[name] = _Part([*in_use, folder] if name == extend else [folder], frame.schema.jsonValue())
             writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
             if name == "rows":
                 writer = writer.partitionBy(*self.partition_by)
             writes.append(partial(writer.parquet, f"{self.path}/{folder}"))
         run_together(self.spark, writes)
-        commit = {"version": last["version"] + 1, "batch_id": batch_id, "parts": parts}
-        self._folder.write_marker(f"{parts['rows']['folders'][0]}/_COMMIT", json.dumps(commit))
+        [slot] = parts["rows"].folders
+        self._folder.write_marker(f"{slot}/_COMMIT", _Commit(last.version + 1, parts, batch_id).text())
 
 
 class IncrementalTable(Table):
@@ -102,12 +135,12 @@ class IncrementalTable(Table):
     @property
     def is_built(self) -> bool:
         """Whether the current rows come with a ledger, so that they can be advanced."""
-        return "ledger" in self._last_commit()["parts"]
+        return "ledger" in self._last_commit().parts
 
     @property
     def batch_id(self) -> int | None:
         """The streaming batch that wrote the current rows, if one did."""
-        return self._last_commit().get("batch_id")
+        return self._last_commit().batch_id
 
     def ledger(self) -> DataFrame:
         """The keys of all input absorbed since the last ``rebuild``."""
@@ -127,12 +160,12 @@ class IncrementalTable(Table):
         self, rows: DataFrame, absorbed: DataFrame, state: DataFrame | None = None, batch_id: int | None = None
     ) -> None:
         """Switch to ``rows`` that also account for the keys in ``absorbed``."""
-        if self.is_built and len(self._last_commit()["parts"]["ledger"]["folders"]) >= _MAX_LEDGER_FOLDERS:
+        if len(self._last_commit().folders("ledger")) >= _MAX_LEDGER_FOLDERS:
             return self.rebuild(rows, self.ledger().unionByName(absorbed), state, batch_id)
         self._commit(_named_parts(rows, absorbed, state), extend="ledger", batch_id=batch_id)
 
     def _read_required(self, name: str) -> DataFrame:
-        parts = self._last_commit()["parts"]
+        parts = self._last_commit().parts
         if name not in parts:
             raise RuntimeError(f"{self.path} has no {name}; build it before updating it")
         return self._read_part(parts[name])
