@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.builders import customer, part_texts, sale, write_data_folder, write_files
+from tests.builders import customer, part_texts, sale, sales_frame, write_data_folder, write_files
 from tillbook.cli import continuous, main
 
 INPUT_FILES = {
@@ -85,6 +85,9 @@ def test_every_inbox_job_works_on_an_imported_store(input_dir, tables_dir, store
     assert store.sales.read().select("oid").collect() == [(2,)]
     assert store.product_analysis.read().select("total_sales", "total_revenue").collect() == [(2, 31)]
 
+    assert run("apply", "product-report", "--rebuild", "--tables", tables_dir, "--store", store.root) == 0
+    assert store.product_analysis.read().select("total_sales", "total_revenue").collect() == [(1, 10)]
+
 
 def test_every_stream_catches_up_and_ends(tables_dir, store):
     source = f"path={tables_dir}/sale_docs.parquet"
@@ -95,6 +98,12 @@ def test_every_stream_catches_up_and_ends(tables_dir, store):
     assert store.table("sales_summary").read().collect() == [(1, 1, 10, "Desk")]
 
 
+def test_drift_lists_a_product_that_the_stored_report_lacks(spark, store, capsys):
+    store.sales.replace(sales_frame(spark, sale(1)))
+    assert run("drift", "--store", store.root) == 0
+    assert "missing" in capsys.readouterr().out
+
+
 def test_a_collection_can_go_through_any_data_source(tables_dir, store, tmp_path):
     as_json = ("--format", "json", "--option", f"path={tmp_path}/sales", "--store", store.root)
     assert run("load", "sales", "--option", f"path={tables_dir}/sale_docs.parquet", "--store", store.root) == 0

@@ -1,7 +1,9 @@
 """Every ready-made query against the plain SQL that states its result, on four kinds of input."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
+from pathlib import Path
 
 import pytest
 
@@ -47,3 +49,10 @@ def test_only_queries_tested_in_other_ways_lack_sql():
         "segment_customers",
         "suggest_orphan_matches",
     }
+
+
+def test_the_documentation_lists_every_query_with_its_columns(outcomes):
+    _, futures = outcomes
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    documented = dict(re.findall(r"^\| `(\w+)` \| .* \| (.*) \|$", page, re.MULTILINE))
+    assert documented == {name: ", ".join(dict(future.result().dtypes)) for name, future in futures.items()}

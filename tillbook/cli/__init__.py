@@ -73,11 +73,14 @@ def _parser() -> argparse.ArgumentParser:
 
     add("verify", batch.verify, "store")
     add("status", batch.status, "workspace")
+    add("drift", batch.drift, "store")
     dashboard = add("dashboard", batch.refresh_dashboard, "workspace")
     dashboard.add_argument("--live", action="store_true", help="ignore stored reports and result files")
     add("panels", batch.show_panels, "workspace")
 
-    add("apply", continuous.apply_inbox, "tables", "store").add_argument("job", choices=continuous.INBOX_JOBS)
+    apply = add("apply", continuous.apply_inbox, "tables", "store")
+    apply.add_argument("job", choices=continuous.INBOX_JOBS)
+    apply.add_argument("--rebuild", action="store_true", help="build a derived table anew from the collections first")
     stream = add("stream", continuous.stream, "tables", "store")
     stream.add_argument("job", choices=continuous.STREAM_JOBS)
     stream.add_argument("--interval", help="such as '30 seconds'; by default the stream ends when it has caught up")

@@ -6,6 +6,7 @@ from tillbook import catalog
 from tillbook.operators.frames import money_as_doubles
 from tillbook.plans import all_jobs, clean_reports, loading, raw_reports, serving, transfer
 from tillbook.plans.workspace import Workspace
+from tillbook.quality.reconciliation import report_drift
 from tillbook.quality.status import verify_load
 from tillbook.reports.dashboard import display_tables
 from tillbook.reports.revenue import by_revenue
@@ -86,6 +87,13 @@ def status(spark: SparkSession, workspace_dir: str) -> None:
     Workspace(spark, workspace_dir).availability().show(truncate=False, vertical=True)
 
 
+def drift(spark: SparkSession, store_dir: str) -> None:
+    """Show the best products for which the stored product report has fallen behind the sales."""
+    store = Store(spark, store_dir)
+    products = report_drift(store.product_analysis.read(), store.sales.read())
+    _show(products.where(products.status != "current").orderBy("live_position"))
+
+
 def refresh_dashboard(spark: SparkSession, workspace_dir: str, live: bool) -> None:
     """Write the dashboard's summary, product and city records as JSON."""
     workspace = Workspace(spark, workspace_dir)

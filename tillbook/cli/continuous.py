@@ -32,7 +32,7 @@ STREAM_JOBS = (
 )
 
 
-def apply_inbox(spark: SparkSession, job: str, tables_dir: str, store_dir: str) -> None:
+def apply_inbox(spark: SparkSession, job: str, tables_dir: str, store_dir: str, rebuild: bool) -> None:
     """Apply the inboxes to one stored table. A derived table is first built from the collections if need be."""
     store, read = Store(spark, store_dir), partial(read_table, spark, tables_dir)
     match job:
@@ -43,23 +43,23 @@ def apply_inbox(spark: SparkSession, job: str, tables_dir: str, store_dir: str)
         case "upsert-sales":
             upserts.upsert_sales(store, read("sale_inbox")).groupBy("action").count().show()
         case "upsert-customers":
-            if not upserts.current_customers(store).is_built:
+            if rebuild or not upserts.current_customers(store).is_built:
                 upserts.build_current_customers(store, store.customers.read())
             upserts.upsert_customers(store, read("customer_inbox")).groupBy("action").count().show()
         case "city-history":
-            if not history.city_history(store).is_built:
+            if rebuild or not history.city_history(store).is_built:
                 history.build_city_history(store, store.customers.read())
             history.extend_city_history(store, read("customer_inbox"))
         case "sales-by-month":
-            if not appends.sales_by_month(store).version:
+            if rebuild or not appends.sales_by_month(store).version:
                 appends.build_sales_by_month(store, store.sales.read())
             appends.backfill_late_sales(store, read("sale_inbox"))
         case "product-report":
-            if not store.product_analysis.is_built:
+            if rebuild or not store.product_analysis.is_built:
                 refresh.build_product_report(store, store.sales.read())
             refresh.refresh_product_report(store, read("sale_inbox"))
         case "city-report":
-            if not store.city_analysis.is_built:
+            if rebuild or not store.city_analysis.is_built:
                 refresh.build_city_report(store, store.sales.read(), store.customers.read())
             refresh.refresh_city_report(store, read("sale_inbox"), read("customer_inbox"))
         case _:

@@ -1,4 +1,4 @@
-"""The batch jobs, run from a data folder into a scratch workspace. Each returns what it wrote, read back."""
+"""The batch jobs, run from a data folder into a scratch workspace. Each reports what it wrote."""
 
 from collections.abc import Mapping
 
