@@ -6,7 +6,7 @@ between those leaders. A chain about halves with each pass and finished componen
 passes grow with the logarithm of the longest chain and their total work with the number of edges.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import spread_join
@@ -22,9 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     backward = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
     graph = _settled(edges.select(F.inline(F.array(forward, backward))))
 
-    passes = [_leaders(graph)]
+    # A new order shortens chains fastest, but a hub absorbs its neighbours only if one order lasts two passes.
+    passes = [_leaders(graph, order=0)]
     while not (graph := _settled(_between_leaders(graph, passes[-1]))).isEmpty():
-        passes.append(_leaders(graph))
+        passes.append(_leaders(graph, order=len(passes) // 2))
 
     labels = passes.pop()
     for leaders in reversed(passes):
@@ -39,10 +40,13 @@ def _settled(edges: DataFrame) -> DataFrame:
     return as_table(edges.where(F.col("node") != F.col("neighbour")).distinct())
 
 
-def _leaders(graph: DataFrame) -> DataFrame:
-    """Each node with the first of itself and its neighbours. Hash order keeps sorted chains from being slow."""
-    own, neighbour = (F.struct(F.xxhash64(end).alias("draw"), F.col(end).alias("id")) for end in ("node", "neighbour"))
-    return graph.groupBy("node").agg(F.min(F.least(own, neighbour))["id"].alias("leader"))
+def _leaders(graph: DataFrame, order: int) -> DataFrame:
+    """Each node with the first of itself and its neighbours, in the pseudo-random order of that number."""
+
+    def drawn(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(order), end).alias("draw"), F.col(end).alias("id"))
+
+    return graph.groupBy("node").agg(F.min(F.least(drawn("node"), drawn("neighbour")))["id"].alias("leader"))
 
 
 def _between_leaders(graph: DataFrame, leaders: DataFrame) -> DataFrame:
