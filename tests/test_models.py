@@ -123,6 +123,13 @@ def test_recommendations_hit_twice_as_often_as_best_sellers(sales, data_dir):
     assert_same_rows(recommend_products(only_history(sales, QUARTER_START), QUARTER_START), recommendations)
 
 
+def test_a_product_that_nearly_everyone_buys_is_offered_to_the_rest(spark):
+    staple = [sale(n, customer_id=f"c{n}", product="Staple") for n in range(30)]
+    niche = [sale(30, product="Desk"), sale(31, product="Lamp", date="2024-02-01"), sale(32, customer_id="new")]
+    offers = recommend_products(sales_frame(spark, *staple, *niche), QUARTER_START).where("customer_id = 'new'")
+    assert_same_rows(offers.select("position", "product"), [(1, "Staple"), (2, "Lamp")])
+
+
 def test_every_customer_gets_all_the_offers_that_exist(spark, awkward_dir, large_run):
     recommendations = recommend_products(read_table(spark, awkward_dir, "sale_docs"), QUARTER_START)
     offers, _ = checked_offers(recommendations, awkward_dir)

@@ -43,7 +43,8 @@ def recommend_products(sales: DataFrame, cutoff: date, k: int = OFFERS, successo
     strengths = (
         _candidates(spread_join(histories, model, ["item"], "left", spread_by=["customer_id"]), k)
         .groupBy("customer_id", "item")
-        .agg(F.sum("strength").alias("strength"))
+        # Rounding keeps the order in which the strengths were added from deciding a tie.
+        .agg((F.rint(F.sum("strength") * 1e9) / 1e9).alias("strength"))
         .where(F.col("strength") > _OWNED)
     )
     # A best-seller is a candidate for every customer, so this join has hot keys too.
