@@ -29,6 +29,12 @@ def test_delimited_files_are_read_by_position_whatever_their_line_ends(spark, tm
     ]
 
 
+def test_a_leading_byte_order_mark_in_the_data_survives(spark, tmp_path):
+    lines = frame(spark, [("\N{BYTE ORDER MARK}a",), ("\N{BYTE ORDER MARK}b",), ("",)], "line string").coalesce(1)
+    delimited.write_lines(lines, str(tmp_path))
+    assert_same_rows(delimited.read_lines(spark, str(tmp_path)), lines)
+
+
 def test_every_delimited_file_gets_the_header(spark, tmp_path):
     values = [(' "a"', Decimal("1200.50")), (None, Decimal(0)), ("", None)]
     rows = frame(spark, values, "name string, total decimal(38,12)")

@@ -1,3 +1,4 @@
+-- Customers, buyers, revenue and the best product by ten-year age band.
 WITH pairs AS (
     SELECT age // 10 * 10 AS age_band, c.id, customer_id, product, amount
     FROM latest_customers c LEFT JOIN valid_sales s ON s.customer_id = c.id

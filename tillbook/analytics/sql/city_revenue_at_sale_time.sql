@@ -1,3 +1,4 @@
+-- Revenue by the city where each buyer lived on the day of the sale.
 SELECT city, count(*) AS total_transactions, sum(amount)::DOUBLE AS city_revenue,
        count(DISTINCT customer_id) AS unique_customers
 FROM (SELECT city, amount, customer_id

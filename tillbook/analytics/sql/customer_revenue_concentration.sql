@@ -1,3 +1,4 @@
+-- All buyers ranked by spend, showing how few of them bring most of the revenue.
 SELECT customer_id, total::DOUBLE AS customer_total, row_number() OVER ranked AS position,
        sum(total) OVER ranked / sum(total) OVER () AS cumulative_share,
        CASE WHEN 100 * (sum(total) OVER ranked - total) < 80 * sum(total) OVER () THEN 'A'

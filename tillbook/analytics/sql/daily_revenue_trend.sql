@@ -1,3 +1,4 @@
+-- The key figures day by day, with running revenue and trailing revenue and buyers.
 WITH days AS (
     SELECT day, count(*) AS sale_count, sum(amount) AS amount, count(DISTINCT customer_id) AS buyers
     FROM dated_sales GROUP BY day

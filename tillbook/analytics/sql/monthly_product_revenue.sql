@@ -1,3 +1,4 @@
+-- The product report by month, with shares and growth.
 WITH cells AS (
     SELECT product, month, year(day) * 12 + month(day) AS month_number, count(*) AS total_sales,
            sum(quantity)::BIGINT AS total_quantity, sum(amount)::DOUBLE AS total_revenue

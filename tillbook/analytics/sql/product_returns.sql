@@ -1,3 +1,4 @@
+-- Units and money that come back for each product, against what was sold.
 SELECT product,
        coalesce(sum(quantity) FILTER (quantity > 0), 0)::BIGINT AS units_sold,
        coalesce(-sum(quantity) FILTER (quantity < 0), 0)::BIGINT AS units_returned,

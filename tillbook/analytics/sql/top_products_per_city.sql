@@ -1,3 +1,4 @@
+-- The five best products by revenue in each city.
 SELECT city, row_number() OVER (PARTITION BY city ORDER BY sum(amount) DESC, product)::INTEGER AS position, product,
        count(*) AS sale_count, sum(amount)::DOUBLE AS revenue,
        sum(amount) / sum(sum(amount)) OVER (PARTITION BY city) AS city_share

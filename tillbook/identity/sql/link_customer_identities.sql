@@ -1,3 +1,4 @@
+-- Customer ids grouped through shared emails, over chains of any length, with each group's spend.
 WITH RECURSIVE addresses AS (
     SELECT DISTINCT id, nullif(lower(trim(email, ' ')), '') AS email FROM customer_docs WHERE id IS NOT NULL
 ), reachable (id, member) AS (

@@ -1,3 +1,4 @@
+-- The city report with spellings that differ only in case, accents or white space as one city.
 WITH keyed AS (
     SELECT id, city, trim(regexp_replace(lower(strip_accents(city)), '[\t-\r\x{85}\pZ]+', ' ', 'g')) AS city_key
     FROM customer_docs

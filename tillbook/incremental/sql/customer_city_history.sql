@@ -1,3 +1,4 @@
+-- Each customer's cities as dated periods, stored and then extended with the inbox.
 WITH days AS (
     SELECT id, city, created_at::DATE AS day
     FROM merged_customers
@@ -6,6 +7,7 @@ WITH days AS (
 ), moves AS (
     SELECT * FROM days QUALIFY city IS DISTINCT FROM lag(city) OVER (PARTITION BY id ORDER BY day)
 )
-SELECT id, (row_number() OVER in_order)::INTEGER AS version, city, day AS valid_from, lead(day) OVER in_order AS valid_to
+SELECT id, (row_number() OVER in_order)::INTEGER AS version, city, day AS valid_from,
+       lead(day) OVER in_order AS valid_to
 FROM moves
 WINDOW in_order AS (PARTITION BY id ORDER BY day)

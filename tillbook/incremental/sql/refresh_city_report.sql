@@ -1,3 +1,4 @@
+-- The stored city report after a refresh for new sales and for customers who joined or moved.
 WITH homes AS (
     SELECT id, city FROM merged_customers
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_at DESC, oid DESC) = 1

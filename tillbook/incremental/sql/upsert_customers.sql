@@ -1,3 +1,4 @@
+-- One current record per customer id after merging the inbox; a missing field erases no known value.
 SELECT id,
        any_value(name ORDER BY created_at DESC, oid DESC) AS name,
        any_value(email ORDER BY created_at DESC, oid DESC) AS email,

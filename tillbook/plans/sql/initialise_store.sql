@@ -1,3 +1,4 @@
+-- Start a store from the JSON files or the default documents, and tell what each collection received.
 WITH offered AS (
     SELECT * FROM typed_documents
     WHERE collection IN ('sales', 'customers')

@@ -1,3 +1,4 @@
+-- Import the collections, land the CSV files, run both report jobs and total each of the seven outputs.
 WITH sold AS (
     SELECT *, quantity * CAST(CAST(price AS VARCHAR) AS DECIMAL(27, 12)) AS amount
     FROM typed_documents WHERE collection = 'sales' AND file_id IS NOT NULL

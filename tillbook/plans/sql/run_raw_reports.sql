@@ -1,3 +1,4 @@
+-- Run the unvalidated job: all products, cities and customers.
 SELECT 'product' AS report, product AS name, total_sales AS sale_count, total_quantity, avg_price,
        total_revenue AS revenue, NULL AS unique_customers
 FROM raw_products

@@ -1,3 +1,4 @@
+-- Write the valid sales with their totals, quarantine the others with a reason, and return both.
 SELECT oid, id, product, quantity, price, date, customer_id,
        CASE WHEN is_valid THEN amount::DOUBLE END AS total_amount,
        CASE WHEN exact_price IS NULL OR price <= 0 THEN 'price'

@@ -1,3 +1,4 @@
+-- Nulls, blanks, distinct values and ranges of every field of both collections.
 WITH fields AS (
     SELECT 'sales' AS collection, unnest(['id', 'product', 'quantity', 'price', 'date', 'customer_id']) AS field
     UNION ALL SELECT 'customers', unnest(['id', 'name', 'email', 'city', 'age'])
@@ -7,10 +8,12 @@ WITH fields AS (
            unnest([NULL, NULL, id, product, date, customer_id]) AS text
     FROM sale_docs
     UNION ALL
-    SELECT 'customers', unnest(['age', 'id', 'name', 'email', 'city']), unnest([age]), unnest([NULL, id, name, email, city])
+    SELECT 'customers', unnest(['age', 'id', 'name', 'email', 'city']), unnest([age]),
+           unnest([NULL, id, name, email, city])
     FROM customer_docs
 ), counted AS (
-    SELECT collection, field, number, text, coalesce(number, length(text)) AS size, count(*) AS n FROM cells GROUP BY ALL
+    SELECT collection, field, number, text, coalesce(number, length(text)) AS size,
+           count(*) AS n FROM cells GROUP BY ALL
 )
 SELECT collection, field,
        coalesce(sum(n), 0)::BIGINT AS row_count,

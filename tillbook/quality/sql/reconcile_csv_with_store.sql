@@ -1,3 +1,4 @@
+-- The CSV sales against the sales collection, id by id; the two report jobs read different copies.
 WITH both_sides AS (
     SELECT true AS in_csv, id, product, quantity, price, date, customer_id FROM csv_sales WHERE id <> 'id'
     UNION ALL

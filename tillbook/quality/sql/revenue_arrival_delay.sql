@@ -1,3 +1,4 @@
+-- How much of each month's revenue had been recorded by its end, a week later and a month later.
 SELECT month, count(*) AS sale_count, sum(amount)::DOUBLE AS revenue,
        coalesce(sum(amount) FILTER (delay <= 0), 0) / sum(amount) AS share_after_0d,
        coalesce(sum(amount) FILTER (delay <= 7), 0) / sum(amount) AS share_after_7d,

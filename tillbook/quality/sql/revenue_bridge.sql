@@ -1,3 +1,4 @@
+-- Why the validated city report's revenue differs from the dashboard's total, step by step.
 WITH pairs AS (
     SELECT amount, row_number() OVER (PARTITION BY s.oid) AS copy
     FROM valid_sales s JOIN valid_customers c ON s.customer_id = c.id

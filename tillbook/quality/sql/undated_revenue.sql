@@ -1,3 +1,4 @@
+-- The valid revenue that monthly figures miss because of badly written dates, by its likely month.
 WITH reread AS (
     SELECT *,
            CASE WHEN regexp_full_match(date, ' *(\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})([T ]\d\d:\d\d(:\d\d)?)? *')

@@ -1,3 +1,4 @@
+-- The dashboard's two panels, computed live: the five best products and all cities.
 SELECT 'products' AS panel, position, product AS label, total_sales AS sale_count,
        total_revenue::DECIMAL(38, 2) || '€' AS revenue_text
 FROM served_products

@@ -1 +1,2 @@
+-- The unrounded product report over all sales.
 SELECT * FROM raw_products

@@ -19,6 +19,7 @@ from tillbook.operators.ranking import row_in_partition
 from tillbook.schemas import TEXT, record
 from tillbook.sources.output import replacing
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _CSV_DIALECT = {"escape": '"', "lineSep": "\n"}
 
 
@@ -27,9 +28,12 @@ def read_lines(spark: SparkSession, paths: str | list[str], line_end: str | None
     return spark.read.text(paths, lineSep=line_end).toDF("line")
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Replace a folder with text files that hold the ``line`` column unchanged."""
-    replacing(lines.select("line"), path).text(path)
+def write_lines(lines: DataFrame, path: str, header: str | None = None) -> None:
+    """Replace a folder with text files that read back as the ``line`` column, each behind an optional header line."""
+    # Readers drop a byte order mark that opens a file, so a line that itself begins with one needs a spare.
+    spare_mark = F.when(F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    opening = F.when(row_in_partition() == 0, f"{header}\n" if header else spare_mark)
+    replacing(lines.select(F.concat_ws("", opening, "line")), path).option("maxRecordsPerFile", 0).text(path)
 
 
 def parse_lines(lines: DataFrame, fields: StructType) -> DataFrame:
@@ -65,10 +69,7 @@ def write_delimited(df: DataFrame, path: str, header: bool = False) -> None:
     line = F.concat_ws(",", *(F.coalesce(_as_text(field), F.lit("")) for field in df.schema))
     refusal = F.raise_error(F.concat(F.lit("delimited text cannot hold this row: "), line))
     lines = df.select(F.when(holds_separator(df.schema, ",\n"), refusal).otherwise(line).alias("line"))
-    if header:
-        heading = F.when(row_in_partition() == 0, ",".join(df.columns) + "\n").otherwise("")
-        lines = lines.select(F.concat(heading, "line"))
-    replacing(lines, path).option("maxRecordsPerFile", 0).text(path)
+    write_lines(lines, path, ",".join(df.columns) if header else None)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -1,3 +1,4 @@
+-- The fields and types that occur in each collection's JSON files, and where types conflict.
 WITH named AS (
     SELECT collection, key AS field,
            CASE WHEN type = 'VARCHAR' THEN 'string'

@@ -1,3 +1,4 @@
+-- For each old run and report, the lines of the best result location that holds any text.
 SELECT *
 FROM (SELECT run_id,
              CASE WHEN folder = 'product-analysis' THEN 'product'

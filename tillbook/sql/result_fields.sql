@@ -6,5 +6,6 @@ SELECT *,
              THEN TRY_CAST(field AS DOUBLE) END
         FOR field IN list_append(fields, '')] AS numbers
 FROM (SELECT *,
-             [regexp_replace(field, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') FOR field IN string_split(line, ',')] AS fields
+             [regexp_replace(field, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g')
+                  FOR field IN string_split(line, ',')] AS fields
       FROM result_lines)

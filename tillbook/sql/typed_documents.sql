@@ -20,5 +20,6 @@ SELECT d.collection, d.file_id, d.position,
        max(text) FILTER (key = 'city') AS city,
        max(whole) FILTER (key = 'age') AS age
 FROM file_documents d
-LEFT JOIN typed t ON d.file_id IS NOT DISTINCT FROM t.file_id AND d.collection = t.collection AND d.position = t.position
+LEFT JOIN typed t ON d.file_id IS NOT DISTINCT FROM t.file_id AND d.collection = t.collection
+     AND d.position = t.position
 GROUP BY ALL

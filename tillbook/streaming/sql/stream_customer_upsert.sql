@@ -1,3 +1,4 @@
+-- Apply the customer inbox, out of order and with retries, to a table of each id's latest document.
 SELECT id, name, email, city, age, oid
 FROM merged_customers
 WHERE id IS NOT NULL
