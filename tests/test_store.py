@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.stops import Stopped, stop_at_write
 from tillbook import schemas, scratch
+from tillbook.filesystem import Folder
 from tillbook.sources import store as store_module
 
 
@@ -74,6 +75,11 @@ def test_the_ledger_stays_whole_in_a_bounded_number_of_folders(spark, store, mon
     assert len(list(Path(table.path).glob("ledger-*"))) == 3
 
 
+def test_a_marker_that_vanishes_while_being_read_is_absent(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "exists", Mock(side_effect=[True, False]))
+    assert Folder(spark, tmp_path).read_marker("_COMMIT") is None
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     first, second = scratch.new_folder(spark, "trial"), scratch.new_folder(spark, "trial")
     assert first != second and first.startswith(scratch.shared_root(spark))

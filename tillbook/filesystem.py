@@ -2,7 +2,9 @@
 
 import re
 import uuid
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -43,19 +45,19 @@ class Folder:
         """The text of a small file, or None if it is absent."""
         if not self.exists(name):
             return None
-        stream = self._fs.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+            with closing(self._fs.open(self._at(name))) as stream:
+                return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError:
+            # Another job may have begun to replace the folder in between.
+            if self.exists(name):
+                raise
+            return None
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small file."""
-        stream = self._fs.create(self._at(name))
-        try:
+        with closing(self._fs.create(self._at(name))) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def write_marker(self, name: str, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
