@@ -54,9 +54,16 @@ def test_segments_are_compact_and_numbered_by_spend(sales):
     assert distances[rows.index, rows.segment - 1].sum() <= 0.35 * (points**2).to_numpy().sum()
 
 
-def test_equal_buyers_share_a_segment(spark):
-    sales = sales_frame(spark, *(sale(n, customer_id=f"c{n}", price=price) for n, price in enumerate([9.0, 1.0, 9.0])))
-    assert_same_rows(segment_customers(sales).select("customer_id", "segment"), [("c0", 2), ("c1", 1), ("c2", 2)])
+@pytest.mark.parametrize("prices, segments", [([9.0, 1.0, 9.0], [2, 1, 2]), ([9.0, 9.0], [1, 1]), ([9.0], [1])])
+def test_equal_buyers_share_a_segment(spark, prices, segments):
+    sales = sales_frame(spark, *(sale(n, customer_id=f"c{n}", price=price) for n, price in enumerate(prices)))
+    assert [row.segment for row in segment_customers(sales).orderBy("customer_id").collect()] == segments
+
+
+def test_all_segments_are_used_beside_a_crowd_of_equal_buyers_and_a_giant(spark):
+    prices = [9.99] * 3000 + [10 + cents / 100 for cents in range(100)] + [1e8]
+    sales = sales_frame(spark, *(sale(n, customer_id=f"c{n}", price=price) for n, price in enumerate(prices)))
+    assert {row.segment for row in segment_customers(sales).collect()} == {1, 2, 3, 4, 5}
 
 
 def test_repeat_purchases_are_predicted_better_than_by_recency_or_a_constant(sales, data_dir):

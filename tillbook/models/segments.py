@@ -19,13 +19,14 @@ def segment_customers(sales: DataFrame, k: int = SEGMENTS, seed: int = 0) -> Dat
     """
     activity = buyer_activity(sales)
     logs = [F.log1p(F.col(name).cast("double")) for name in _FIGURES]
-    buyer_count, *moments = activity.agg(F.count("*"), *map(_mean_and_spread, logs)).first()
-    if not buyer_count:
+    moments = activity.agg(*map(_mean_and_spread, logs)).first()
+    if not any(spread for _, spread in moments):
+        # No two buyers differ, and Spark's k-means needs at least two distinct points.
         return activity.withColumn("segment", F.lit(1))
 
     point = [(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, moments)]
     points = activity.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
+    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.001, predictionCol="cluster").fit(points)
     clustered = model.transform(points)
 
     mean_spend = dict(clustered.groupBy("cluster").agg(F.avg("customer_total")).take(k))
