@@ -55,9 +55,13 @@ class Folder:
             return None
 
     def write_text(self, name: str, text: str) -> None:
+        """Write a small text file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small file."""
         with closing(self._fs.create(self._at(name))) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def write_marker(self, name: str, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
