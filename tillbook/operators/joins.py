@@ -7,7 +7,7 @@ not so when one side has just been aggregated on the join key. These joins do no
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.sizing import fits_broadcast, shuffle_partitions
@@ -87,11 +87,16 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     return hot
 
 
+def salt_ways(hot: HotKeys, keys: Sequence[str]) -> Column:
+    """Into how many shares each row's key is to be split: 1 unless it is hot."""
+    key_hash = F.xxhash64(*keys)
+    return F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
+
+
 def _salt(
     dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: HotKeys, spread_by: Sequence[str], salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    key_hash = F.xxhash64(*keys)
-    ways = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
+    ways = salt_ways(hot, keys)
     # A hash, unlike a random number, sends a row the same way when a lost task is run again.
     return (
         dealt.withColumn(salt, F.pmod(F.hash(*spread_by), ways)),
