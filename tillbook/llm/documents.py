@@ -74,7 +74,8 @@ def attach_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def with_fields(docs: DataFrame, record: Column) -> DataFrame:
     """``docs`` with each field of a struct as a column."""
     name = _spare_name(docs)
-    docs = docs.withColumn(name, record)
+    # Behind a generator the struct is computed once; a later filter would get its own copy of a projection.
+    docs = docs.withColumn(name, F.explode(F.array(record)))
     return docs.withColumns({field: F.col(name)[field] for field in docs.schema[name].dataType.names}).drop(name)
 
 

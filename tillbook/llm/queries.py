@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import bpe, packed_tokens
+from tillbook.llm import bpe, mixing, packed_tokens
+from tillbook.llm.block_naming import mark_exact_copies, without_white_space
 from tillbook.llm.documents import read_documents, whole_text
+from tillbook.llm.line_templates import drop_template_lines
+from tillbook.llm.near_duplicates import mark_near_copies
 from tillbook.llm.pseudonyms import pseudonymise
+from tillbook.llm.quality import apply_quality_rules
+from tillbook.llm.repeated_passages import remove_repeated_passages
+from tillbook.llm.tile_links import Similarity
 from tillbook.llm.token_counts import count_tokens
 from tillbook.llm.vocabulary import tokenizer_path
 from tillbook.scratch import new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+SOURCE_WEIGHTS = (5, 2, 1)
 PSEUDONYM_SECRET = "spark.tillbook.pseudonyms.secret"
 
 _PUBLIC_TRIAL_KEY = "a key for trials, known to everyone"
@@ -30,6 +37,42 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewritten.select("doc_id", "text", F.size("pii_spans").cast("long").alias("n_replaced"), "pii_spans")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, how much of it is its source's boilerplate, and whether it is good enough."""
+    return apply_quality_rules(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        F.size("removed_lines").cast("long").alias("n_removed_lines"),
+        "n_removed_words",
+    )
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal but for white space, and the one that stays."""
+    docs = read_documents(spark, data_dir).select(
+        "doc_id", "text", F.sha2(without_white_space(whole_text()), 256).alias("text_sha256")
+    )
+    return mark_exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under links of 85% shared five-word shingles, and the one that stays."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return mark_near_copies(docs, Similarity(percent=85)).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def documents_without_template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text less the lines whose template recurs across documents, and how many those are."""
+    cleaned = drop_template_lines(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed_lines"))
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of the text that they decode to."""
     return bpe.encode_and_decode(read_documents(spark, data_dir), tokenizer_path(WORD_TOKENIZER)).select(
@@ -54,3 +97,23 @@ def packed_token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_tokens.read_tokens(spark, path).select(
         "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), F.col("crc32").alias("ids_crc32")
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document when sources weigh 5, 2 and 1 in turn and none is used over three times."""
+    docs = read_documents(spark, data_dir)
+    return mixing.plan_mix(docs, mixing.cycling_weights(docs, SOURCE_WEIGHTS)).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur elsewhere too, and a digest of the rest."""
+    docs = read_documents(spark, data_dir).withColumn("n_bytes", F.octet_length(whole_text()).cast("long"))
+    return remove_repeated_passages(docs).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

@@ -37,6 +37,11 @@ def place_in_run(starts: np.ndarray) -> np.ndarray:
     return positions - np.maximum.accumulate(positions * starts)
 
 
+def run_ends(starts: np.ndarray) -> np.ndarray:
+    """For each position, the next one at which ``starts`` holds, or the end."""
+    return np.append(np.flatnonzero(starts), len(starts))[np.cumsum(starts)]
+
+
 def portions(offsets: np.ndarray, size: int) -> Iterator[slice]:
     """Consecutive slices of rows with at most ``size`` values each. A longer row is a slice of its own."""
     first = 0
