@@ -2,14 +2,14 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from decimal import Decimal
+from decimal import Context, Decimal
 from pathlib import Path
 from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from tillbook import catalog
+from tillbook import catalog, schemas
 from tillbook.sources.dataset import TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -26,6 +26,17 @@ class Result(NamedTuple):
         return cls(df.dtypes, df.collect())
 
 
+def exact_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
+    """The rows with each amount of money as the decimal that it stands for."""
+
+    def number(value):
+        if isinstance(value, Row) and value.__fields__ == schemas.MONEY.names:
+            return Context(prec=700).add(value.exact, Decimal(repr(value.rest)))
+        return value
+
+    return [tuple(map(number, row)) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with each table of a data folder as a view."""
     connection = duckdb.connect()
@@ -65,8 +76,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 
 
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
-    rows = rows.collect() if isinstance(rows, DataFrame) else rows
-    plain = (tuple(float(value) if isinstance(value, Decimal) else value for value in row) for row in rows)
+    plain = (tuple(float(value) if isinstance(value, Decimal) else value for value in row) for row in exact_rows(rows))
     return sorted(plain, key=_sort_key)
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import customer, customers_frame, frame, part_texts, sale, sales_frame, write_files
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, exact_rows
 from tests.stops import Stopped, stop_at_write
 from tillbook import schemas
 from tillbook.plans import all_jobs, clean_reports, loading, raw_reports, serving, transfer
@@ -36,7 +36,7 @@ def test_the_validating_job_writes_plain_lines_highest_revenue_first(spark, work
             "top-customers": "c2,1,99.0\nc1,1,21.0\n",
         }
     source, rows = serving.resolve_city_report(workspace, sales_frame(spark), customers_frame(spark))
-    assert (source, rows.collect()) == ("files", [("Lille", 1, 21)])
+    assert (source, exact_rows(rows)) == ("files", [("Lille", 1, 21)])
 
 
 def test_the_unvalidated_job_sorts_across_part_files(spark, workspace, awkward_dir, large_run):
@@ -66,7 +66,7 @@ def test_a_stopped_run_is_refused_to_readers_until_a_restart_completes_it(spark,
 
     run_on_new_sales()
     assert finished and [set(folder.iterdir()) for folder in finished] == files_before
-    assert [rows.collect() for rows in raw_reports.read(spark, output).values()] == [
+    assert [exact_rows(rows) for rows in raw_reports.read(spark, output).values()] == [
         [("Desk", 1, 3, 10, 30)],
         [("Lille", 1, 30, 1)],
         [("c1", 1, 30)],
@@ -141,7 +141,7 @@ def test_a_failed_stage_skips_only_its_dependants_and_the_run_can_be_repeated(sp
         all_jobs.run(workspace, files, *lines)
     assert list(failure.value.outcomes.values()) == ["succeeded", "failed", "skipped", "succeeded", "skipped"]
 
-    figures = {output: tuple(rest) for output, *rest in all_jobs.run(workspace, files, *lines).collect()}
+    figures = {output: tuple(rest) for output, *rest in exact_rows(all_jobs.run(workspace, files, *lines))}
     assert figures["clean/product-analysis"] == (2, 2, 120)
     assert figures["raw/product-analysis"] == figures["store/product_analysis"] == (1, 1, 8)
 
@@ -153,7 +153,7 @@ def test_the_first_tier_with_rows_is_served_however_stale(spark, workspace):
     def served():
         live_sales = sales_frame(spark, sale(1, product="Live", price=0.125))
         source, rows = serving.resolve_product_report(workspace, live_sales)
-        return source, *((row.product, float(row.total_revenue)) for row in rows.collect())
+        return source, *((row.product, row.total_revenue.nearest) for row in rows.collect())
 
     assert served() == ("live", ("Live", 0.12))
     write_csv(report(' File, "1"\n'), f"{workspace.raw_output}/product-analysis")

@@ -2,8 +2,10 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from tests.builders import customer, customers_frame, sale, sales_frame
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, exact_rows
 from tillbook.analytics.breakdowns import city_revenue_at_sale_time
 from tillbook.analytics.buyers import revenue_concentration, rfm_scores
 from tillbook.analytics.trends import daily_revenue_trend
@@ -21,6 +23,13 @@ def test_price_outliers_are_exact_at_the_limits_and_find_absurd_prices(spark):
     assert_same_rows(outliers.select("oid", "direction"), [(5, "high"), (6, "low"), (7, "high"), (8, "low")])
 
 
+@pytest.mark.parametrize("exponent", ["", "e-40", "e200"])
+def test_price_outliers_are_exact_with_many_decimals_at_any_magnitude(spark, exponent):
+    prices = ["0.1234574"] * 3 + ["0.617287", "0.02469148", "0.617287000000001", "0.0246914799999999"]
+    outliers = price_outliers(one_sale_each(spark, [float(price + exponent) for price in prices]))
+    assert_same_rows(outliers.select("oid", "direction"), [(5, "high"), (6, "low")])
+
+
 def test_a_tier_ends_exactly_where_its_share_is_reached(spark):
     ranked = revenue_concentration(one_sale_each(spark, [0.7, 0.1, 0.1, 0.05, 0.05])).orderBy("position").collect()
     assert [row.tier for row in ranked] == ["A", "A", "B", "B", "C"]
@@ -37,7 +46,7 @@ def test_trailing_spans_count_calendar_days(spark):
     days = [1, 7, 8, 30, 31]
     sales = sales_frame(spark, *(sale(day, customer_id=f"c{day}", date=str(date(2024, 1, day))) for day in days))
     trend = daily_revenue_trend(sales).orderBy("day").select("revenue_7d", "buyers_30d")
-    assert trend.collect() == [(10, 1), (20, 2), (20, 3), (10, 4), (20, 4)]
+    assert exact_rows(trend) == [(10, 1), (20, 2), (20, 3), (10, 4), (20, 4)]
 
 
 def test_a_move_counts_from_its_own_day_and_never_before(spark):
@@ -53,9 +62,9 @@ def test_a_move_counts_from_its_own_day_and_never_before(spark):
 
 
 def test_the_revenue_bridge_adds_up_to_the_last_decimal(spark, awkward_dir):
-    rows = revenue_bridge(*read_collections(spark, awkward_dir)).collect()
-    for column in ("sale_count", "revenue"):
-        stage = {row.stage: row[column] for row in rows}
+    stages, *columns = zip(*exact_rows(revenue_bridge(*read_collections(spark, awkward_dir))))
+    for column in columns:
+        stage = dict(zip(stages, column))
         lost = stage["invalid_sale"] + stage["unknown_customer"] + stage["invalid_customer"]
         assert all(stage.values())
         assert stage["all_sales"] - lost + stage["repeated_customer"] == stage["city_report"]

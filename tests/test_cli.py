@@ -5,6 +5,7 @@ import json
 import pytest
 
 from tests.builders import customer, part_texts, sale, sales_frame, write_data_folder, write_files
+from tests.comparison import exact_rows
 from tillbook.cli import continuous, main
 
 INPUT_FILES = {
@@ -61,7 +62,7 @@ def test_an_export_can_be_imported_and_staged_files_can_be_reported_on(input_dir
     assert run("raw-reports", "--store", store.root, "--output", workspace.raw_output) == 0
 
     assert part_texts(f"{workspace.clean_output}/product-analysis") == ["Desk,1,2,10.5,21.0\n"]
-    assert store.product_analysis.read().collect() == [("Desk", 1, 2, 10.5, 21)]
+    assert exact_rows(store.product_analysis.read()) == [("Desk", 1, 2, 10.5, 21)]
 
 
 @pytest.mark.parametrize(
@@ -83,10 +84,10 @@ def test_every_inbox_job_works_on_an_imported_store(input_dir, tables_dir, store
     for job in reversed(continuous.INBOX_JOBS):
         assert run("apply", job, "--tables", tables_dir, "--store", store.root) == 0
     assert store.sales.read().select("oid").collect() == [(2,)]
-    assert store.product_analysis.read().select("total_sales", "total_revenue").collect() == [(2, 31)]
+    assert exact_rows(store.product_analysis.read().select("total_sales", "total_revenue")) == [(2, 31)]
 
     assert run("apply", "product-report", "--rebuild", "--tables", tables_dir, "--store", store.root) == 0
-    assert store.product_analysis.read().select("total_sales", "total_revenue").collect() == [(1, 10)]
+    assert exact_rows(store.product_analysis.read().select("total_sales", "total_revenue")) == [(1, 10)]
 
 
 def test_every_stream_catches_up_and_ends(tables_dir, store):
@@ -95,7 +96,7 @@ def test_every_stream_catches_up_and_ends(tables_dir, store):
     for job in continuous.STREAM_JOBS:
         assert run("stream", job, "--tables", tables_dir, "--store", store.root) == 0
     assert store.sales.read().count() == 2
-    assert store.table("sales_summary").read().collect() == [(1, 1, 10, "Desk")]
+    assert exact_rows(store.table("sales_summary").read()) == [(1, 1, 10, "Desk")]
 
 
 def test_drift_lists_a_product_that_the_stored_report_lacks(spark, store, capsys):

@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 
 from tests.awkward_shop import PRODUCTS
 from tests.builders import frame, part_texts, sale, sales_frame, write_files
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, exact_rows
 from tests.planning import spark_settings
 from tillbook import schemas
+from tillbook.functions import money
 from tillbook.sources import delimited, json_arrays, result_files
 
 
@@ -38,6 +39,7 @@ def test_a_leading_byte_order_mark_in_the_data_survives(spark, tmp_path):
 def test_every_delimited_file_gets_the_header(spark, tmp_path):
     values = [(' "a"', Decimal("1200.50")), (None, Decimal(0)), ("", None)]
     rows = frame(spark, values, "name string, total decimal(38,12)")
+    rows = rows.withColumn("total", money.from_number(rows.total))
     with spark_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
         delimited.write_delimited(rows.repartition(2, "name"), str(tmp_path), header=True)
     files = [text.splitlines() for text in part_texts(tmp_path) if text]
@@ -140,4 +142,4 @@ def test_result_lines_are_read_leniently(spark, files, lines, expected):
 )
 def test_the_first_result_location_with_any_text_wins_alone(spark, tmp_path, files, expected):
     write_files(tmp_path, files)
-    assert result_files.read_report_files(spark, str(tmp_path), result_files.CITY_FILES).collect() == expected
+    assert exact_rows(result_files.read_report_files(spark, str(tmp_path), result_files.CITY_FILES)) == expected

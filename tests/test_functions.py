@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import frame
+from tests.comparison import exact_rows
 from tests.planning import spark_settings
 from tillbook import schemas
 from tillbook.functions import dates, json_values, money, text
@@ -20,12 +21,12 @@ from tillbook.functions.numbers import parse_number
 
 def evaluate(spark, expression, values, data_type="string"):
     rows = frame(spark, [(value,) for value in values], f"value {data_type}")
-    return [row[0] for row in rows.select(expression(F.col("value"))).collect()]
+    return [row[0] for row in exact_rows(rows.select(expression(F.col("value"))))]
 
 
 def total(spark, lines, partitions=1):
     rows = frame(spark, lines, "quantity int, price double").repartition(partitions)
-    return rows.agg(money.sum_of_lines()).first()[0]
+    return exact_rows(rows.agg(money.sum_of_lines()))[0][0]
 
 
 @given(st.lists(st.tuples(st.integers(-999, 999), st.decimals(-999_999, 999_999, places=4)), min_size=40))
@@ -44,6 +45,10 @@ def test_sum_of_lines_is_exact_however_the_rows_are_partitioned(spark, lines):
         ([(0, 1e300)], "0"),
         ([(3, 0.123456789012), (-1, 1e-9)], "0.370370366036"),
         ([(2, 1e20), (1, 0.01)], "200000000000000000000.01"),
+        ([(2_000_001, 1000.015), (7, 123456789012.345)], "866197554086.43"),
+        ([(3, 0.1 + 0.2), (1, 1e-13)], "0.90000000000010012"),
+        ([(1, 1e30), (1, 5.25), (-1, 1e30)], "5.25"),
+        ([(2, 1e-300)], "2e-300"),
     ],
 )
 def test_sum_of_lines_with_odd_prices(spark, lines, expected):
@@ -52,13 +57,20 @@ def test_sum_of_lines_with_odd_prices(spark, lines, expected):
 
 def test_sum_of_lines_outgrows_a_64_bit_count_of_millionths(spark):
     lines = spark.range(100_000).select(F.lit(999).alias("quantity"), F.lit(999_999.9999).alias("price"))
-    assert lines.agg(money.sum_of_lines()).first()[0] == 100_000 * 999 * Decimal("999999.9999")
+    assert exact_rows(lines.agg(money.sum_of_lines())) == [(100_000 * 999 * Decimal("999999.9999"),)]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-def test_an_impossible_total_fails_rather_than_vanishes(spark, ansi):
-    with spark_settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(Exception, match="check the prices"):
-        total(spark, [(1, 1e300)])
+def test_a_total_beyond_any_decimal_is_carried_as_a_double(spark, ansi):
+    with spark_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert total(spark, [(1, 1e300)]) == Decimal("1e300")
+        assert total(spark, [(4, 2e17)] * 1000) == Decimal("8e20")
+        assert total(spark, [(2, 1.7e308)]) == math.inf
+
+
+def test_parts_of_a_unit_are_exact_too(spark):
+    lines = frame(spark, [(2.5, 0.1), (0.001, 0.000001), (2.0, 0.3)], "quantity double, price double")
+    assert exact_rows(lines.agg(money.sum_of_lines())) == [(Decimal("0.850000001"),)]
 
 
 def test_line_total_is_the_nearest_double(spark):
@@ -67,17 +79,30 @@ def test_line_total_is_the_nearest_double(spark):
     assert totals == [0.3, 3899.97, 3e300, None, None, None]
 
 
+def calculate(spark, expression, amounts):
+    rows = frame(spark, zip(amounts), "text string").select(money.from_number(F.col("text")).alias("amount"))
+    return [row[0] for row in exact_rows(rows.select(expression("amount")))]
+
+
 def test_times_keeps_every_decimal(spark):
-    amounts = [Decimal("0.000000000001"), Decimal("-123456789012.333333333333"), None]
-    products = evaluate(spark, lambda amount: money.times(amount, F.lit(7 * 10**10)), amounts, "decimal(38,12)")
+    amounts = ["1e-18", "-1234567.333333333333333333", "2e17", "1e-30", None]
+    products = calculate(spark, lambda amount: money.times(amount, F.lit(2**36)), amounts)
     with localcontext(prec=50):
-        assert products == [amount and amount * 7 * 10**10 for amount in amounts]
+        assert products[:2] == [Decimal(amount) * 2**36 for amount in amounts[:2]]
+    assert [product and float(product) for product in products[2:]] == [2e17 * 2**36, 1e-30 * 2**36, None]
+
+
+def test_what_a_mean_leaves_over_still_tips_a_half(spark):
+    def rounded_mean(amount):
+        return F.transform(F.array(money.mean(amount, F.lit(1000))), money.round_money)[0]
+
+    amounts = ["125", "125.000000000000000001", "134.999999999999999999", "135", "-125.000000000000000001"]
+    assert calculate(spark, rounded_mean, amounts) == [*map(Decimal, ["0.12", "0.13", "0.13", "0.14", "-0.13"])]
 
 
 def test_money_is_shown_with_halves_rounded_to_even(spark):
-    amounts = [Decimal(amount) for amount in ("0.125", "0.135", "2.675", "-0.004", "-7", "1234567.5")]
-    shown = evaluate(spark, money.format_money, amounts, "decimal(38,12)")
-    assert shown == ["0.12€", "0.14€", "2.68€", "0.00€", "-7.00€", "1234567.50€"]
+    shown = calculate(spark, money.format_money, ["0.125", "0.135", "2.675", "-0.004", "-7", "1234567.5", "1e30"])
+    assert shown == ["0.12€", "0.14€", "2.68€", "0.00€", "-7.00€", "1234567.50€", f"1{'0' * 30}.00€"]
 
 
 NOT_NUMBERS = [None, "", " ", ".", "+", "e5", "1e", "NaN", "Infinity", "1e999", "1d", "0x10", "1_0"]
@@ -92,11 +117,12 @@ NOT_NUMBERS += ["\t2", "2\n", "1 2"]
         (schemas.INT, {"3.7": 3, "-3.7": -3, "2147483647.9": 2**31 - 1, "-2147483648.9": -(2**31), "2147483648": None}),
         (schemas.INT, {"0." + "9" * 40: 0, "0" * 50 + "7": 7, "1e-999999999": 0, "1e30": None, " 12e-1 ": 1}),
         (schemas.LONG, {"9007199254740993": 2**53 + 1, f"{2**63 - 1}.9": 2**63 - 1, str(2**63): None}),
-        (schemas.MONEY, {"1234567890123456.789": Decimal("1234567890123456.789"), "0E-12": 0, "1e30": None}),
+        (schemas.MONEY, {"1234567890123456.789": Decimal("1234567890123456.789"), "Infinity": math.inf}),
+        (schemas.MONEY, {"1e30": Decimal("1e30"), "0E-12": 0, "1e-999999999": 0, "Infinity": math.inf}),
     ],
 )
 def test_parse_number(spark, ansi, data_type, cases):
-    cases = cases | dict.fromkeys(NOT_NUMBERS)
+    cases = dict.fromkeys(NOT_NUMBERS) | cases
     with spark_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert dict(zip(cases, evaluate(spark, lambda value: parse_number(value, data_type), cases))) == cases
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tests.builders import customer, customers_frame, sale, sales_frame
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, exact_rows
 from tests.planning import physical_plan
 from tillbook import catalog
 from tillbook.plans.queries import dashboard_payloads
@@ -21,7 +21,7 @@ ALL_RULES = [CLEAN, RAW, SERVED]
 @pytest.mark.parametrize("rules", ALL_RULES)
 def test_the_mean_price_weighs_each_sale_the_same(spark, rules):
     sales = sales_frame(spark, sale(1, price=10.0), sale(2, quantity=9, price=20.0))
-    assert revenue.product_report(sales, rules).collect() == [("Desk", 2, 10, 15, 190)]
+    assert exact_rows(revenue.product_report(sales, rules)) == [("Desk", 2, 10, 15, 190)]
 
 
 @pytest.mark.parametrize(
@@ -77,7 +77,7 @@ def test_one_pass_gives_the_same_reports_as_three(spark, awkward_dir, rules):
 )
 def test_key_figures(spark, sales, expected):
     totals = revenue.product_totals(sales_frame(spark, *sales))
-    assert dashboard.sales_summary(totals, customers_frame(spark, customer(1))).collect() == [expected]
+    assert exact_rows(dashboard.sales_summary(totals, customers_frame(spark, customer(1)))) == [expected]
 
 
 def test_payloads_parse_back_to_the_live_reports(spark, awkward_dir):

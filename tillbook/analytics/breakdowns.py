@@ -6,11 +6,11 @@ Unlike in the city report, each sale meets one customer document at most, so rep
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions import money
 from tillbook.functions.dates import month_of
-from tillbook.functions.money import or_zero, ratio
-from tillbook.operators.frames import stack
+from tillbook.operators.frames import stack, sum_of
 from tillbook.operators.joins import spread_join
-from tillbook.operators.ranking import highest_first, leader, top_k_per_group
+from tillbook.operators.ranking import highest_first, top_earner, top_k_per_group
 from tillbook.operators.versions import latest_per_key
 from tillbook.quality.validation import dated_sales, valid_customers, valid_sales
 from tillbook.reports.revenue import revenue_measures
@@ -48,7 +48,7 @@ def revenue_cube(sales: DataFrame, customers: DataFrame) -> DataFrame:
             "first_of_month": ~F.lag("month").over(by_month).eqNullSafe(F.col("month")),
         }
     )
-    sums = [F.sum(name).alias(name) for name in ("sale_count", "total_quantity", "revenue")]
+    sums = [sum_of(purchases, name) for name in ("sale_count", "total_quantity", "revenue")]
     marks = [F.count_if(name).alias(name) for name in ("first_overall", "first_of_product", "first_of_month")]
     cells = (
         marked.join(current_cities(customers), "customer_id", "left")
@@ -76,9 +76,9 @@ def top_products_per_city(sales: DataFrame, customers: DataFrame, k: int = PRODU
     placed = spread_join(valid_sales(sales), current_cities(customers).dropna(), ["customer_id"], spread_by=["oid"])
     cells = checkpoint(placed.groupBy("city", "product").agg(*revenue_measures()))
     best = top_k_per_group(cells, k, ["city"], highest_first("revenue", "product"))
-    return best.join(cells.groupBy("city").agg(F.sum("revenue").alias("city_revenue")), "city").select(
-        "city", "position", "product", "sale_count", "revenue", ratio("revenue", "city_revenue").alias("city_share")
-    )
+    cities = cells.groupBy("city").agg(money.total("revenue").alias("city_revenue"))
+    city_share = money.ratio("revenue", "city_revenue").alias("city_share")
+    return best.join(cities, "city").select("city", "position", "product", "sale_count", "revenue", city_share)
 
 
 def city_revenue_at_sale_time(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -101,11 +101,11 @@ def city_revenue_at_sale_time(sales: DataFrame, customers: DataFrame) -> DataFra
         timeline.withColumn("city", F.last("home", ignorenulls=True).over(until_then)["city"])
         .where(F.isnull("home"))
         .groupBy("customer_id", "city")
-        .agg(F.sum("sale_count").alias("sale_count"), F.sum("revenue").alias("revenue"))
+        .agg(F.sum("sale_count").alias("sale_count"), money.total("revenue").alias("revenue"))
         .groupBy("city")
         .agg(
             F.sum("sale_count").alias("total_transactions"),
-            F.sum("revenue").alias("city_revenue"),
+            money.total("revenue").alias("city_revenue"),
             F.count("*").alias("unique_customers"),
         )
     )
@@ -131,8 +131,8 @@ def age_band_revenue(sales: DataFrame, customers: DataFrame, years: int = YEARS_
         .agg(
             F.sum("count").alias("customer_count"),
             F.count("customer_id").alias("buyer_count"),
-            or_zero(F.sum(F.when(F.isnotnull("product"), F.col("sale_count")))).alias("sale_count"),
-            or_zero(F.sum(product_revenue)).alias("revenue"),
-            leader(product_revenue, "product").alias("top_product"),
+            money.or_zero(F.sum(F.when(F.isnotnull("product"), F.col("sale_count")))).alias("sale_count"),
+            money.amount_or_zero(money.total(product_revenue)).alias("revenue"),
+            top_earner(product_revenue, "product").alias("top_product"),
         )
     )

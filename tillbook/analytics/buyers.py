@@ -1,7 +1,5 @@
 """Every buyer set against all others: rank by spend, and scores for recency, frequency and spend."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ from tillbook.schemas import MONEY
 from tillbook.scratch import checkpoint
 
 # A buyer is in a tier while the buyers above them hold less than this share of the revenue.
-TIER_A_SHARE = Decimal("0.80")
-TIER_B_SHARE = Decimal("0.95")
+TIER_A_PERCENT = 80
+TIER_B_PERCENT = 95
 SCORE_STEPS = 5
 
 
@@ -23,13 +21,17 @@ def revenue_concentration(sales: DataFrame) -> DataFrame:
     totals = valid_sales(sales).groupBy("customer_id").agg(money.sum_of_lines().alias("spend"))
     totals = totals.withColumn("buyers", F.lit(1))
     ranked = with_running_totals(totals, ["spend", "buyers"], highest_first("spend", "customer_id"))
-    above, overall = F.col("running_spend") - F.col("spend"), F.col("overall_spend")
-    tier = F.when(above < overall * TIER_A_SHARE, "A").when(above < overall * TIER_B_SHARE, "B").otherwise("C")
+    ranked = ranked.withColumn("above", money.plus("running_spend", money.negated("spend")))
+
+    def within(percent: int) -> Column:
+        return money.times("above", F.lit(100)) < money.times("overall_spend", F.lit(percent))
+
+    tier = F.when(within(TIER_A_PERCENT), "A").when(within(TIER_B_PERCENT), "B").otherwise("C")
     return ranked.select(
         "customer_id",
         F.col("spend").alias("customer_total"),
         F.col("running_buyers").alias("position"),
-        money.ratio("running_spend", overall).alias("cumulative_share"),
+        money.ratio("running_spend", "overall_spend").alias("cumulative_share"),
         tier.alias("tier"),
     )
 
@@ -57,12 +59,13 @@ def rfm_scores(sales: DataFrame, steps: int = SCORE_STEPS) -> DataFrame:
     only those are found. Equal values get equal scores.
     """
     activity = buyer_activity(sales)
+    # As amounts, all three figures fit in one column.
     merits = {
-        "recency_score": -F.col("recency_days"),
-        "frequency_score": F.col("purchase_count"),
+        "recency_score": money.from_number(-F.col("recency_days")),
+        "frequency_score": money.from_number(F.col("purchase_count")),
         "spend_score": F.col("customer_total"),
     }
-    values = activity.select(*(merit.cast(MONEY).alias(name) for name, merit in merits.items()))
+    values = activity.withColumns(merits)
     quantiles = values_at_ranks(
         values.unpivot([], list(merits), "score", "merit"),
         ["score"],
@@ -72,6 +75,7 @@ def rfm_scores(sales: DataFrame, steps: int = SCORE_STEPS) -> DataFrame:
     limits = {score: bounds for score, *bounds in quantiles.take(len(merits))}
 
     def score(name: str) -> Column:
-        return sum(((merits[name] > bound).cast("int") for bound in limits.get(name, ())), F.lit(1))
+        bounds = (F.struct(*map(F.lit, bound)).cast(MONEY) for bound in limits.get(name, ()))
+        return sum(((F.col(name) > bound).cast("int") for bound in bounds), F.lit(1))
 
-    return activity.withColumns({name: score(name) for name in merits})
+    return values.withColumns({name: score(name) for name in merits})

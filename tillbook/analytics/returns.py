@@ -19,5 +19,5 @@ def product_returns(sales: DataFrame) -> DataFrame:
         F.sum(returned).alias("units_returned"),
         money.sum_of_lines(sold).alias("gross_revenue"),
         money.sum_of_lines(returned).alias("refunds"),
-        money.ratio(F.sum(returned), F.sum(sold)).alias("return_rate"),
+        F.try_divide(F.sum(returned), F.sum(sold)).alias("return_rate"),
     )

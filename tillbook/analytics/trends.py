@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions import money
 from tillbook.functions.dates import month_of
-from tillbook.functions.money import ratio
 from tillbook.operators.frames import add_up
 from tillbook.operators.ranking import with_running_totals
 from tillbook.quality.validation import dated_sales
@@ -23,7 +23,7 @@ def monthly_product_revenue(sales: DataFrame) -> DataFrame:
         .agg(*revenue_measures(), F.sum("quantity").alias("units"))
     )
     # One row per calendar month: at most 120,000 with four-digit years.
-    months = F.broadcast(cells.groupBy("month").agg(F.sum("revenue").alias("month_revenue")))
+    months = F.broadcast(cells.groupBy("month").agg(money.total("revenue").alias("month_revenue")))
     in_order = Window.partitionBy("product").orderBy("month")
     follows_directly = F.lag("month").over(in_order) == F.add_months("month", -1)
     return cells.join(months, "month").select(
@@ -32,46 +32,42 @@ def monthly_product_revenue(sales: DataFrame) -> DataFrame:
         F.col("sale_count").alias("total_sales"),
         F.col("units").alias("total_quantity"),
         F.col("revenue").alias("total_revenue"),
-        ratio("revenue", "month_revenue").alias("month_share"),
-        F.when(follows_directly, ratio("revenue", F.lag("revenue").over(in_order))).alias("growth_factor"),
+        money.ratio("revenue", "month_revenue").alias("month_share"),
+        F.when(follows_directly, money.ratio("revenue", F.lag("revenue").over(in_order))).alias("growth_factor"),
     )
 
 
 def daily_revenue_trend(sales: DataFrame) -> DataFrame:
     """Per day: sales, revenue and buyers, revenue to date and over 7 days, and exact distinct buyers over 30.
 
-    No sale is copied into each span that it falls in. A trailing figure is instead the running total
-    of what enters and leaves the span: a buyer enters on the day of a purchase and leaves 30 days
+    No sale is copied into each span that it falls in; only totals are. Distinct buyers are the running
+    total of who enters and leaves the span: a buyer enters on the day of a purchase and leaves 30 days
     later, or hands over to their next purchase if that comes sooner.
     """
     visits = dated_sales(sales).groupBy("customer_id", "day").agg(*revenue_measures())
     next_visit = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
-    stays = (
-        visits.withColumn("leaves_on", F.least(next_visit, F.date_add("day", BUYER_SPAN_DAYS)))
-        .groupBy("day", "leaves_on")
-        .agg(F.sum("sale_count").alias("sale_count"), F.sum("revenue").alias("revenue"), F.count("*").alias("buyers"))
-    )
+    leaves_on = F.least(next_visit, F.date_add("day", BUYER_SPAN_DAYS)).alias("leaves_on")
+    stays = visits.select("day", leaves_on, "sale_count", "revenue", F.lit(1).alias("buyers"))
 
     def change(day: Column, **figures: Column) -> Column:
         names = ("sale_count", "revenue", "buyers", "span_revenue", "span_buyers")
-        return F.struct(day.alias("day"), *(figures.get(name, F.lit(0)).alias(name) for name in names))
+        return F.struct(day.alias("day"), *(figures.get(name, F.lit(None)).alias(name) for name in names))
 
     revenue, buyers = F.col("revenue"), F.col("buyers")
     changes = F.array(
-        change(F.col("day"), sale_count=F.col("sale_count"), revenue=revenue, buyers=buyers),
-        change(F.col("day"), span_revenue=revenue, span_buyers=buyers),
-        change(F.date_add("day", REVENUE_SPAN_DAYS), span_revenue=-revenue),
+        change(F.col("day"), sale_count=F.col("sale_count"), revenue=revenue, buyers=buyers, span_buyers=buyers),
         change(F.col("leaves_on"), span_buyers=-buyers),
+        *(change(F.date_add("day", later), span_revenue=revenue) for later in range(REVENUE_SPAN_DAYS)),
     )
-    days = add_up(stays.select(F.inline(changes)))
-    days = with_running_totals(days, ["revenue", "span_revenue", "span_buyers"], order=["day"])
+    days = add_up(add_up(stays, "day", "leaves_on").select(F.inline(changes)))
+    days = with_running_totals(days, ["revenue", "span_buyers"], order=["day"])
     return days.where(F.col("sale_count") > 0).select(
         "day",
         "sale_count",
         "revenue",
         "buyers",
         "running_revenue",
-        F.col("running_span_revenue").alias(f"revenue_{REVENUE_SPAN_DAYS}d"),
+        F.col("span_revenue").alias(f"revenue_{REVENUE_SPAN_DAYS}d"),
         F.col("running_span_buyers").alias(f"buyers_{BUYER_SPAN_DAYS}d"),
     )
 
@@ -85,7 +81,7 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     cells = (
         active.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort", "month")
-        .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), money.total("revenue").alias("revenue"))
         .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort")))
     )
     months_since = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
@@ -94,6 +90,6 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
         months_since.alias("months_since"),
         "cohort_size",
         "active_customers",
-        ratio("active_customers", "cohort_size").alias("retention"),
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
         "revenue",
     )

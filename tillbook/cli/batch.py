@@ -60,7 +60,8 @@ def load(spark: SparkSession, store_dir: str, collection: str, data_source: str,
 
 def save(spark: SparkSession, store_dir: str, table: str, data_source: str, options: Options, mode: str) -> None:
     """Write a stored table, such as product_analysis, to any Spark data source."""
-    Store(spark, store_dir).table(table).read().write.format(data_source).options(**dict(options)).mode(mode).save()
+    rows = money_as_doubles(Store(spark, store_dir).table(table).read())
+    rows.write.format(data_source).options(**dict(options)).mode(mode).save()
 
 
 def export(spark: SparkSession, store_dir: str, data_dir: str) -> None:

@@ -1,24 +1,36 @@
-"""Money arithmetic that gives the same answer however the rows are partitioned.
+"""Money arithmetic that gives the same answer however the rows are partitioned, and never fails.
 
 Prices arrive as doubles, but stand for their shortest decimal form. Adding the doubles would make
-totals, ties and rounding depend on the order of the rows, so totals are decimals (``MONEY``).
+totals, ties and rounding depend on the order of the rows, and no decimal type spans all doubles. So
+an amount (``MONEY``) is a struct that stands for ``exact + rest``:
+
+- ``exact`` is a decimal with 18 digits on either side of the point, which holds every price of a cent or more;
+- ``rest`` is a double for what that cannot hold, such as a line of 1e30 or 1e-30, and is normally 0;
+- ``nearest`` is their sum as a double. It comes first, so amounts sort and compare as they are.
 """
 
 import math
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from tillbook.functions import ColumnOrName, as_column
 from tillbook.schemas import MONEY
 
+_EXACT = MONEY["exact"].dataType.simpleString()
+_LAST_PLACE = Decimal("1e-18")
 _MICROS_PER_EURO = 1e6
 _MICRO = Decimal("0.000001")
 # Whole numbers below this bound are held exactly by a double.
-_MAX_LINE_MICROS = 1e15
+_MAX_MICROS = 1e15
 _LOW_BITS = 16
-_MAX_TOTAL = 1e25
+
+
+def is_money(data_type: DataType) -> bool:
+    """Whether a column holds amounts."""
+    return isinstance(data_type, StructType) and data_type.names == MONEY.names
 
 
 def finite(number: ColumnOrName) -> Column:
@@ -27,81 +39,172 @@ def finite(number: ColumnOrName) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
-def exact_micros(quantity: Column | int, price: Column) -> Column:
+def or_zero(number: ColumnOrName) -> Column:
+    """The number, or 0 in place of null."""
+    return F.coalesce(number, F.lit(0))
+
+
+def exact_micros(quantity: Column, price: Column) -> Column:
     """``quantity * price`` as a whole number of millionths of a euro, held in a double.
 
-    Null where that would not be exact: for a price with over six decimals or a line of a billion or more.
+    Null where that might not be exact: for part of a unit, over six decimals, or a line of a billion or more.
     """
     unit = F.rint(price * _MICROS_PER_EURO)
     micros = unit * quantity
-    return F.when((unit / _MICROS_PER_EURO == price) & (F.abs(micros) < _MAX_LINE_MICROS), micros)
+    return F.when((unit / _MICROS_PER_EURO == price) & (F.abs(micros) < _MAX_MICROS) & (quantity % 1 == 0), micros)
 
 
 def line_total(quantity: ColumnOrName = "quantity", price: ColumnOrName = "price") -> Column:
     """The double nearest to ``quantity * price``, so 3 x 0.1 is 0.3. Null without a quantity or a finite price."""
     quantity, price = as_column(quantity), as_column(price)
+    ways = exact_micros(quantity, price) / _MICROS_PER_EURO, _decimal_line(quantity, price), quantity * finite(price)
     # Adding zero turns the -0.0 of a returned free item into 0.0.
-    return F.coalesce(exact_micros(quantity, price) / _MICROS_PER_EURO, quantity * finite(price)) + 0.0
+    return F.coalesce(*(way.cast("double") for way in ways)) + 0.0
 
 
 def sum_of_lines(quantity: ColumnOrName = "quantity", price: ColumnOrName = "price") -> Column:
-    """Aggregate: the sum of ``quantity * price``, with prices read to twelve decimals. Null without any amount.
+    """Aggregate: the sum of ``quantity * price`` as an amount. Null without any line that has both.
 
-    Converting every price to a decimal costs several times more than the rest of a scan. Lines are
-    therefore added as integer millionths, in a high and a low part so that trillions of them cannot
-    overflow, plus what little a price has beyond six decimals. Only each group's total becomes a
-    decimal. A line of a billion or more is added at double precision, and a total beyond 1e25 fails.
+    Converting every price to a decimal costs several times more than the rest of a scan. Ordinary lines
+    are therefore added as integer millionths, in a high and a low part so that trillions of them cannot
+    overflow. Only the other lines, and each group's total, become decimals.
     """
     quantity, price = as_column(quantity), as_column(price)
-    unit = F.rint(price * _MICROS_PER_EURO)
-    is_ordinary = F.abs(unit * quantity) < _MAX_LINE_MICROS
-    micros = F.when(is_ordinary, (unit * quantity).cast("long"))
-    high = F.sum(F.shiftright(micros, _LOW_BITS))
-    low = F.sum(micros.bitwiseAND(2**_LOW_BITS - 1))
-    counted = or_zero(high * (_MICRO * 2**_LOW_BITS) + low * _MICRO)
-
-    fine_digits = F.rint((price - unit / _MICROS_PER_EURO) * 10**MONEY.scale) / 10**MONEY.scale
-    rest = F.sum(quantity * F.when(is_ordinary, fine_digits).otherwise(finite(price)))
-    return (
-        F.when(rest == 0, counted.cast(MONEY))
-        .when(F.abs(rest) < _MAX_TOTAL, counted + rest.cast("decimal(37,12)"))
-        .when(rest.isNotNull(), F.raise_error(f"a sum of money exceeds {_MAX_TOTAL:g}; check the prices"))
-    )
+    micros, line = exact_micros(quantity, price), quantity * finite(price)
+    whole_micros = or_zero(micros).cast("long")
+    high = F.try_sum(F.shiftright(whole_micros, _LOW_BITS))
+    low = F.sum(whole_micros.bitwiseAND(2**_LOW_BITS - 1))
+
+    is_unusual, decimal = micros.isNull() & line.isNotNull(), _decimal_line(quantity, price)
+    decimals = F.try_sum(F.when(is_unusual, or_zero(decimal)))
+    rest, estimate = F.sum(F.when(is_unusual, F.nvl2(decimal, F.lit(0.0), line))), F.sum(line)
+
+    all_micros = F.shiftleft(high, _LOW_BITS) + low
+    plain = _amount(all_micros / _MICROS_PER_EURO, (all_micros * _MICRO).cast(_EXACT), F.lit(0.0))
+    counted = (high * (_MICRO * 2**_LOW_BITS) + low * _MICRO).try_cast(_EXACT)
+    general = _settled(counted + F.nvl2(rest, decimals.try_cast(_EXACT), F.lit(0)), or_zero(rest), estimate)
+    return F.when(rest.isNull() & (F.abs(estimate) < _MAX_MICROS / _MICROS_PER_EURO), plain).otherwise(general)
 
 
 def sum_of_prices(price: ColumnOrName = "price") -> Column:
-    """Aggregate: the sum of the finite unit prices as ``MONEY``."""
+    """Aggregate: the sum of the finite unit prices as an amount."""
     return sum_of_lines(F.lit(1), price)
 
 
+def total(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function ``over`` a frame: the sum of amounts. Null without any."""
+    nearest, exact, rest = _parts(amount)
+    sums = F.try_sum(exact), F.sum(rest), F.sum(nearest)
+    return _settled(*(part.over(over) if over else part for part in sums))
+
+
+def plus(first: ColumnOrName, second: ColumnOrName) -> Column:
+    """The sum of two amounts."""
+    nearest, exact, rest = (a + b for a, b in zip(_parts(first), _parts(second)))
+    return _settled(exact, rest, nearest)
+
+
+def negated(amount: ColumnOrName) -> Column:
+    """The amount with the opposite sign."""
+    return F.when(F.isnotnull(amount), _amount(*(-part for part in _parts(amount))))
+
+
 def times(amount: ColumnOrName, count: ColumnOrName) -> Column:
-    """``amount * count`` with all twelve decimals; Spark's plain product of such wide types keeps six."""
-    amount, count = as_column(amount), as_column(count)
-    whole = F.floor(amount).cast("decimal(25,0)")
-    fraction = F.pmod(amount, F.lit(1)).cast("decimal(12,12)")
-    return F.when(count == 1, amount).otherwise((whole * count).cast("decimal(25,0)") + fraction * count)
+    """An amount times a whole number."""
+    (nearest, exact, rest), count = _parts(amount), as_column(count)
+    # Spark's plain product of such wide types would keep only six decimals.
+    factor, fraction = count.cast("decimal(19,0)"), F.pmod(exact, F.lit(1)).cast("decimal(18,18)")
+    whole_part, fraction_part = (F.try_multiply(part, factor).try_cast(_EXACT) for part in (F.floor(exact), fraction))
+    product = _settled(whole_part + fraction_part, rest * count, nearest * count)
+    return F.when(count == 1, as_column(amount)).when(count == 0, zero()).otherwise(product)
 
 
-def mean(total: ColumnOrName, count: ColumnOrName) -> Column:
-    """``total / count`` to twelve decimals, null for a count of zero."""
-    return F.try_divide(total, count).cast(MONEY)
+def mean(amount: ColumnOrName, count: ColumnOrName) -> Column:
+    """An amount divided by a whole number; null for zero. What does not divide goes to the ``rest``."""
+    (nearest, exact, rest), count = _parts(amount), F.nullifzero(count)
+    divisor = count.cast("decimal(18,0)")
+    remainder = exact % (divisor * _LAST_PLACE)
+    return _settled((exact - remainder) / divisor, (rest + remainder) / count, nearest / count)
 
 
-def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
-    """``part / whole`` as a double, which keeps its precision for the tiniest share; null if ``whole`` is zero."""
-    return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
+def zero() -> Column:
+    """The amount 0."""
+    return _amount(F.lit(0.0), F.lit(0).cast(_EXACT), F.lit(0.0))
 
 
-def or_zero(number: ColumnOrName) -> Column:
-    """The number, or 0 in place of null."""
-    return F.coalesce(number, F.lit(0))
+def amount_or_zero(amount: ColumnOrName) -> Column:
+    """The amount, or 0 in place of null."""
+    return F.coalesce(amount, zero())
+
+
+def as_double(amount: ColumnOrName) -> Column:
+    """The double nearest to an amount."""
+    return as_column(amount)["nearest"]
+
+
+def from_number(number: Column) -> Column:
+    """The amount that a number, or the text of one, stands for."""
+    nearest = number.cast("double")
+    # The decimal cast would spend minutes on an exponent such as that of 1e-999999999.
+    decimal = F.when(F.abs(nearest).between(1e-18, 1e18), number.try_cast(_EXACT))
+    return _settled(F.when(decimal == nearest, decimal), F.lit(0.0), nearest)
+
+
+def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """One amount divided by another, as a double; null if ``whole`` is zero."""
+    return F.try_divide(as_double(part), as_double(whole))
 
 
 def round_money(amount: ColumnOrName) -> Column:
     """To whole cents, with halves going to the even cent."""
-    return F.bround(amount, 2)
+    nearest, exact, rest = _parts(amount)
+    has_no_cents = ~(F.abs(rest) < 1e17)
+    # However small a rest is, it still tips an exact half.
+    fine = F.when(has_no_cents, 0).when(F.abs(rest) < 1e-18, F.signum(rest) * 1e-19).otherwise(rest)
+    cents = F.bround(exact + fine.cast("decimal(36,19)"), 2)
+    return _settled(cents, F.when(has_no_cents, rest).otherwise(0.0), nearest)
+
+
+def as_text(amount: ColumnOrName) -> Column:
+    """The amount for a file: all its decimals but no trailing zeros, or with a ``rest`` its nearest double."""
+    nearest, exact, rest = _parts(amount)
+    digits = F.regexp_replace(exact.cast("string"), r"(\.[0-9]+?)0+\z", "$1")
+    return F.when(rest == 0, digits).otherwise(nearest.cast("string"))
 
 
 def format_money(amount: ColumnOrName) -> Column:
     """Display text such as ``1234.50€``."""
-    return F.concat(round_money(as_column(amount).cast(MONEY)).cast("string"), F.lit("€"))
+    nearest, exact, rest = _parts(amount)
+    digits = F.when(rest == 0, F.bround(exact, 2).cast("string")).when(rest != 0, F.format_string("%.2f", nearest))
+    return F.concat(digits, F.lit("€"))
+
+
+def _decimal_line(quantity: Column, price: Column) -> Column:
+    """``quantity * price`` from their shortest decimal forms; null unless ``exact`` can hold it."""
+
+    def product(quantity_type: str, price_type: str) -> Column:
+        units, unit_price = quantity.try_cast(quantity_type), price.try_cast(price_type)
+        return F.when((units == quantity) & (unit_price == price), (units * unit_price).try_cast(_EXACT))
+
+    # A product has 38 digits to share out. A double has 17, so a price of a billion has at most 8 decimals.
+    return F.coalesce(
+        product("decimal(10,0)", "decimal(27,18)"),
+        product("decimal(10,0)", "decimal(27,8)"),
+        product("decimal(19,9)", "decimal(18,9)"),
+    )
+
+
+def _parts(amount: ColumnOrName) -> list[Column]:
+    amount = as_column(amount)
+    return [amount[name] for name in MONEY.names]
+
+
+def _amount(nearest: Column, exact: Column, rest: Column) -> Column:
+    return F.struct(nearest.alias("nearest"), exact.alias("exact"), rest.alias("rest"))
+
+
+def _settled(exact: Column, rest: Column, estimate: Column) -> Column:
+    """The amount ``exact + rest``; its ``estimate`` where the decimal has overflowed; null without an estimate."""
+    exact = exact.try_cast(_EXACT)
+    amount = _amount(F.coalesce(exact + rest, estimate), or_zero(exact), F.nvl2(exact, rest, estimate))
+    return F.when(estimate.isNotNull(), amount)

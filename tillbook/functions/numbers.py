@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, IntegralType
 
-from tillbook.functions.money import finite
+from tillbook.functions.money import finite, from_number, is_money
 
 # Spark's own cast also accepts 'NaN', 'Infinity', '1d' and hexadecimal, which are no numbers here.
 _NUMBER = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
@@ -21,8 +21,19 @@ def parse_number(text: Column, data_type: DataType) -> Column:
         whole_part = F.substring_index(text, ".", 1).try_cast(data_type)
         truncated = parse_number(text, DecimalType(38, 18)).try_cast("long").try_cast(data_type)
         return F.when(text.rlike(_PLAIN_NUMBER), whole_part).otherwise(truncated)
+    if is_money(data_type):
+        is_readable = parse_number(text, DoubleType()).isNotNull()
+        # A total beyond the largest double is written as 'Infinity'.
+        return F.when(is_readable | text.isin("Infinity", "-Infinity"), from_number(text))
     number = text.cast("double")
     if isinstance(data_type, DecimalType):
         # The decimal cast would spend minutes on an exponent such as that of 1e-999999999.
         return F.when(text.rlike(_NUMBER), F.when(number == 0, "0").otherwise(text).try_cast(data_type))
     return F.when(text.rlike(_NUMBER), finite(number))
+
+
+def shifted_decimal(number: Column, places: Column, scale: int) -> Column:
+    """A double's shortest decimal form times ``10 ** places``, to ``scale`` decimals. Null from 10,000 up."""
+    parts = F.split(number.cast("string"), "E")
+    exponent = F.coalesce(F.get(parts, 1).cast("int"), F.lit(0)) + places
+    return F.concat_ws("E", parts[0], exponent).try_cast(DecimalType(scale + 4, scale))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import or_zero
+from tillbook.functions import money
 from tillbook.functions.text import fold_spelling
 from tillbook.operators.frames import with_computed
 from tillbook.operators.ranking import leader
@@ -28,7 +28,7 @@ def merge_city_spellings(sales: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(
             leader("doc_count", "city").alias("city"),
             F.count("*").alias("spelling_count"),
-            or_zero(F.sum("total_transactions")).alias("total_transactions"),
-            or_zero(F.sum("city_revenue")).alias("city_revenue"),
+            money.or_zero(F.sum("total_transactions")).alias("total_transactions"),
+            money.amount_or_zero(money.total("city_revenue")).alias("city_revenue"),
         )
     )

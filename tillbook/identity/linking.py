@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import or_zero
+from tillbook.functions.money import amount_or_zero, total
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import spread_join
 from tillbook.quality.integrity import known_ids
@@ -33,12 +33,12 @@ def link_customer_identities(sales: DataFrame, customers: DataFrame) -> DataFram
         known_ids(customers)
         .join(buyer_totals(sales), "customer_id", "left")
         .join(components, "customer_id", "left")
-        .select(F.col("customer_id").alias("id"), "component", or_zero("revenue").alias("revenue"))
+        .select(F.col("customer_id").alias("id"), "component", amount_or_zero("revenue").alias("revenue"))
     )
     groups = (
         members.where(F.col("component").isNotNull())
         .groupBy("component")
-        .agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"), F.sum("revenue").alias("group_total"))
+        .agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"), total("revenue").alias("group_total"))
     )
     linked = spread_join(members.where(F.col("component").isNotNull()), groups, ["component"], spread_by=["id"])
     alone = members.where(F.col("component").isNull()).select("id", "id", F.lit(1), "revenue")

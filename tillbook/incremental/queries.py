@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.functions.money import or_zero
+from tillbook.functions.money import amount_or_zero, or_zero
 from tillbook.incremental import appends, history, refresh, upserts
 from tillbook.operators.frames import money_as_doubles
 from tillbook.operators.joins import join_on
@@ -42,7 +42,7 @@ def backfill_late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
             "sale_count",
             or_zero("count").alias("added_count"),
             F.isnotnull("count").alias("changed"),
-            or_zero("revenue").alias("revenue"),
+            amount_or_zero("revenue").alias("revenue"),
         )
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions import money
 from tillbook.operators.frames import add_up, stack, stack_labelled
 from tillbook.operators.versions import merge_by_key, new_documents, stamped
 from tillbook.reports.revenue import buyer_totals, product_report_from, product_totals
@@ -69,7 +70,7 @@ def _account_entries(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 def _combine_accounts(entries: DataFrame) -> DataFrame:
     return entries.groupBy("customer_id").agg(
-        F.sum("sale_count").alias("sale_count"), F.sum("revenue").alias("revenue"), F.max("home").alias("home")
+        F.sum("sale_count").alias("sale_count"), money.total("revenue").alias("revenue"), F.max("home").alias("home")
     )
 
 
@@ -79,7 +80,7 @@ def _city_shares(accounts: DataFrame, sign: int = 1) -> DataFrame:
     return accounts.dropna(subset=["home", "sale_count"]).select(
         "home.city",
         (F.col("sale_count") * sign).alias("total_transactions"),
-        (revenue if sign > 0 else -revenue).alias("city_revenue"),
+        (revenue if sign > 0 else money.negated(revenue)).alias("city_revenue"),
         F.lit(sign).alias("unique_customers"),
         F.when(revenue.isNotNull(), sign).otherwise(0).alias("paying_customers"),
     )

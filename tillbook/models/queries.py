@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.models import demand, recommendations, repeat_purchase, segments
-from tillbook.operators.frames import money_as_doubles
 from tillbook.sources.dataset import read_table
 
 QUARTER_START = date(2024, 10, 1)
@@ -14,7 +13,7 @@ FIRST_FORECAST_MONDAY = date(2024, 9, 30)
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer segments by recency, purchase count and spend."""
-    return money_as_doubles(segments.segment_customers(read_table(spark, data_dir, "sale_docs")))
+    return segments.segment_customers(read_table(spark, data_dir, "sale_docs"))
 
 
 def predict_repeat_purchase(spark: SparkSession, data_dir: str, cutoff: date = QUARTER_START) -> DataFrame:

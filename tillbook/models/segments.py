@@ -1,11 +1,14 @@
 """Customer segments by k-means on recency, purchase count and spend."""
 
+import sys
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.buyers import buyer_activity
+from tillbook.operators.frames import money_as_doubles
 
 SEGMENTS = 5
 _FIGURES = ("recency_days", "purchase_count", "customer_total")
@@ -17,8 +20,9 @@ def segment_customers(sales: DataFrame, k: int = SEGMENTS, seed: int = 0) -> Dat
     The figures are compared as standardised logarithms, so that neither their units nor a few very
     large accounts decide the grouping. Fewer than ``k`` distinct buyers give fewer segments.
     """
-    activity = buyer_activity(sales)
-    logs = [F.log1p(F.col(name).cast("double")) for name in _FIGURES]
+    activity = money_as_doubles(buyer_activity(sales))
+    # A total beyond the largest double is infinite, which k-means cannot place.
+    logs = [F.log1p(F.least(F.col(name).cast("double"), F.lit(sys.float_info.max))) for name in _FIGURES]
     moments = activity.agg(*map(_mean_and_spread, logs)).first()
     if not any(spread for _, spread in moments):
         # No two buyers differ, and Spark's k-means needs at least two distinct points.

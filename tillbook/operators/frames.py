@@ -3,9 +3,11 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import StructType
+
+from tillbook.functions import money
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -29,10 +31,17 @@ def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
-def add_up(rows: DataFrame) -> DataFrame:
-    """One row per value of the first column, with the sums of all other columns."""
-    key, *figures = rows.columns
-    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in figures))
+def sum_of(rows: DataFrame, name: str, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function ``over`` a frame: the sum of a column of numbers or of amounts, under its name."""
+    if money.is_money(rows.schema[name].dataType):
+        return money.total(name, over).alias(name)
+    return (F.sum(name).over(over) if over else F.sum(name)).alias(name)
+
+
+def add_up(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per value of ``keys``, by default the first column, with the sums of all other columns."""
+    keys = keys or rows.columns[:1]
+    return rows.groupBy(*keys).agg(*(sum_of(rows, name) for name in rows.columns if name not in keys))
 
 
 def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
@@ -46,6 +55,6 @@ def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
 
 
 def money_as_doubles(df: DataFrame) -> DataFrame:
-    """The last step before handing a result out: exact decimal columns become their nearest doubles."""
-    decimals = [field.name for field in df.schema if isinstance(field.dataType, DecimalType)]
-    return df.withColumns({name: F.col(name).cast("double") for name in decimals})
+    """The last step before handing a result out: amounts become their nearest doubles."""
+    amounts = [field.name for field in df.schema if money.is_money(field.dataType)]
+    return df.withColumns({name: money.as_double(name) for name in amounts})

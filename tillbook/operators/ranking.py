@@ -6,8 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions import ColumnOrName, as_column
-from tillbook.functions.money import or_zero
+from tillbook.functions import ColumnOrName, as_column, money
+from tillbook.operators.frames import add_up, sum_of
 from tillbook.operators.joins import join_on
 from tillbook.scratch import checkpoint
 
@@ -22,8 +22,16 @@ def highest_first(measure: ColumnOrName, name: ColumnOrName) -> list[Column]:
 
 def leader(measure: ColumnOrName, name: ColumnOrName) -> Column:
     """Aggregate: the name that ``highest_first`` puts on top, among the rows that have a measure."""
-    measure, name = as_column(measure), as_column(name)
-    return F.min(F.when(measure.isNotNull(), F.struct(-measure, name.isNull(), name.alias("name"))))["name"]
+    return _first_name(-as_column(measure), as_column(name))
+
+
+def top_earner(amount: ColumnOrName, name: ColumnOrName) -> Column:
+    """Aggregate: the ``leader`` by an amount of money."""
+    return _first_name(money.negated(amount), as_column(name))
+
+
+def _first_name(key: Column, name: Column) -> Column:
+    return F.min(F.when(key.isNotNull(), F.struct(key, name.isNull(), name.alias("name"))))["name"]
 
 
 def row_in_partition() -> Column:
@@ -74,19 +82,27 @@ def with_running_totals(
     slices = Window.partitionBy(*by).orderBy("_slice")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = (
-        sliced.groupBy(*keys)
-        .agg(*(F.sum(name).alias(name) for name in columns))
-        .select(
-            *keys,
-            *(or_zero(F.sum(name).over(earlier)).alias(f"running_{name}") for name in columns),
-            *(F.sum(name).over(every).alias(f"overall_{name}") for name in columns),
-        )
+    subtotals = add_up(sliced.select(*keys, *columns), *keys)
+    carried = subtotals.select(
+        *keys,
+        *(sum_of(subtotals, name, earlier).alias(f"_earlier_{name}") for name in columns),
+        *(sum_of(subtotals, name, every).alias(f"overall_{name}") for name in columns),
     )
     if not by:
         # One row per shuffle partition, whatever the size of the data.
         carried = F.broadcast(carried)
 
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {f"running_{name}": F.col(f"running_{name}") + or_zero(F.sum(name).over(so_far)) for name in columns}
-    return join_on(sliced, carried, keys, nulls_match=True).withColumns(running).drop("_slice")
+    joined = join_on(sliced, carried, keys, nulls_match=True)
+
+    def with_earlier(name: str) -> Column:
+        own, earlier = F.col(f"running_{name}"), F.col(f"_earlier_{name}")
+        if money.is_money(df.schema[name].dataType):
+            return money.plus(money.amount_or_zero(own), money.amount_or_zero(earlier))
+        return money.or_zero(own) + money.or_zero(earlier)
+
+    return (
+        joined.withColumns({f"running_{name}": sum_of(joined, name, so_far) for name in columns})
+        .withColumns({f"running_{name}": with_earlier(name) for name in columns})
+        .drop("_slice", *(f"_earlier_{name}" for name in columns))
+    )

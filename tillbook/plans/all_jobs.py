@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import or_zero
+from tillbook.functions import money
 from tillbook.operators.frames import stack_labelled
 from tillbook.plans import clean_reports, raw_reports
 from tillbook.plans.loading import import_collections
@@ -74,6 +74,9 @@ def check_outputs(workspace: Workspace) -> DataFrame:
         **{f"raw/{name}": rows for name, rows in raw_reports.read(spark, workspace.raw_output).items()},
         "store/product_analysis": workspace.store.product_analysis.read(),
     }
-    sums = (or_zero(F.sum(name)).alias(name) for name in ("sale_count", "revenue"))
-    figures = [F.count("*").alias("row_count"), *sums]
+    figures = [
+        F.count("*").alias("row_count"),
+        money.or_zero(F.sum("sale_count")).alias("sale_count"),
+        money.amount_or_zero(money.total("revenue")).alias("revenue"),
+    ]
     return stack_labelled("output", {name: with_common_names(rows).agg(*figures) for name, rows in outputs.items()})

@@ -80,7 +80,7 @@ def stage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One live refresh of the dashboard: the summary and both reports as JSON records."""
     sales, customers = read_collections(spark, data_dir)
-    return money_as_doubles(serving.refresh_dashboard(scratch_workspace(spark), sales, customers, live=True))
+    return serving.refresh_dashboard(scratch_workspace(spark), sales, customers, live=True)
 
 
 def _collections_by_name(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

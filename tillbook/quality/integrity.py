@@ -54,7 +54,7 @@ def repeated_customer_ids(sales: DataFrame, customers: DataFrame) -> DataFrame:
         "city_count",
         money.or_zero("sale_count").alias("sale_count"),
         (money.or_zero("sale_count") * extra_documents).alias("extra_transactions"),
-        money.or_zero(money.times("revenue", extra_documents)).alias("extra_revenue"),
+        money.amount_or_zero(money.times("revenue", extra_documents)).alias("extra_revenue"),
     )
 
 
@@ -69,10 +69,12 @@ def repeated_sale_ids(sales: DataFrame) -> DataFrame:
         .groupBy(*SALE_FIELDS.names)
         .agg(*revenue_measures(), F.max(stamped()).alias("stamp"))
     )
-    latest_revenue = money.or_zero(F.max_by(money.mean("revenue", "sale_count"), "stamp"))
-    return variants.groupBy("id").agg(
+    ids = variants.groupBy("id").agg(
         F.sum("sale_count").alias("doc_count"),
         F.count("*").alias("variant_count"),
-        F.max("stamp")["oid"].alias("latest_oid"),
-        (money.or_zero(F.sum("revenue")) - latest_revenue).alias("extra_revenue"),
+        money.total("revenue").alias("revenue"),
+        F.max(F.struct("stamp", "sale_count", "revenue")).alias("latest"),
     )
+    ids = ids.withColumn("latest_line", money.amount_or_zero(money.mean("latest.revenue", "latest.sale_count")))
+    extra_revenue = money.amount_or_zero(money.plus("revenue", money.negated("latest_line"))).alias("extra_revenue")
+    return ids.select("id", "doc_count", "variant_count", F.col("latest.stamp.oid").alias("latest_oid"), extra_revenue)

@@ -1,10 +1,13 @@
 """Exploratory figures: what each field holds, and which prices look wrong."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook.functions.money import exact_micros, finite, or_zero
+from tillbook.functions.numbers import shifted_decimal
 from tillbook.functions.text import is_blank
 from tillbook.operators.frames import literal_rows, stack
 from tillbook.operators.joins import spread_join
@@ -53,24 +56,22 @@ def price_outliers(sales: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
     """Valid sales priced over ``factor`` times their product's exact median ('high') or under that share ('low')."""
     valid = valid_sales(sales).select("oid", "id", "product", "price")
     middles = values_at_ranks(valid, ["product"], "price", lambda n: {"lower": n / 2, "upper": (n + 1) / 2})
-    # In whole or half millionths the comparison is exact, so a price right on a limit is no outlier.
-    median_micros = (exact_micros(1, F.col("lower")) + exact_micros(1, F.col("upper"))) / 2
-    medians = middles.select(
-        "product",
-        median_micros.alias("median_micros"),
-        F.coalesce(median_micros / 1e6, F.col("lower") / 2 + F.col("upper") / 2).alias("median_price"),
-    )
+    lower, upper, price, median = map(F.col, ["lower", "upper", "price", "median_price"])
+    micros = exact_micros(F.lit(1), lower) + exact_micros(F.lit(1), upper)
+    medians = middles.withColumn("median_price", F.coalesce(micros / 2e6, lower + (upper - lower) / 2))
 
     def direction(price: Column, median: Column) -> Column:
         return F.when(price > median * factor, "high").when(price * factor < median, "low")
 
-    micros = exact_micros(1, F.col("price"))
-    is_exact = micros.isNotNull() & F.col("median_micros").isNotNull()
-    verdict = F.when(is_exact, direction(micros, F.col("median_micros"))).otherwise(
-        direction(F.col("price"), F.col("median_price"))
-    )
+    def scaled(number: Column) -> Column:
+        # A lower middle that is too small to show still breaks a tie.
+        return F.greatest(shifted_decimal(number, -F.floor(F.log10(upper)), 28), F.lit(Decimal("1e-28")))
+
+    # Doubles decide all but the prices next to a limit, which are compared as decimals of any magnitude.
+    is_close = F.abs(F.greatest(price / median, median / price) / factor - 1) < 1e-12
+    verdict = F.when(is_close, direction(2 * scaled(price), scaled(lower) + scaled(upper)))
     return (
         spread_join(valid, as_table(medians), ["product"], spread_by=["oid"])
-        .select("oid", "id", "product", "price", "median_price", verdict.alias("direction"))
+        .select("oid", "id", "product", price, median, verdict.otherwise(direction(price, median)).alias("direction"))
         .where(F.col("direction").isNotNull())
     )

@@ -29,7 +29,7 @@ def revenue_bridge(sales: DataFrame, customers: DataFrame) -> DataFrame:
     classes = (
         buyers.join(matches, "buyer", "left")
         .groupBy(F.col("buyer").isNotNull().alias("is_valid"), "valid_matches")
-        .agg(F.sum("sale_count").alias("sale_count"), F.sum("revenue").alias("revenue"))
+        .agg(F.sum("sale_count").alias("sale_count"), money.total("revenue").alias("revenue"))
     )
     is_valid, valid_matches = F.col("is_valid"), F.col("valid_matches")
     times_counted = {
@@ -53,7 +53,7 @@ def revenue_bridge(sales: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy("stage")
         .agg(
             money.or_zero(F.sum(F.col("sale_count") * F.col("times"))).alias("sale_count"),
-            money.or_zero(F.sum(money.times("revenue", "times"))).alias("revenue"),
+            money.amount_or_zero(money.total(money.times("revenue", "times"))).alias("revenue"),
         )
     )
 
@@ -95,7 +95,7 @@ def report_drift(stored_report: DataFrame, sales: DataFrame) -> DataFrame:
     """
 
     def ranked(totals: DataFrame, side: str) -> DataFrame:
-        figures = totals.select("product", "sale_count", money.or_zero("revenue").alias("revenue"))
+        figures = totals.select("product", "sale_count", money.amount_or_zero("revenue").alias("revenue"))
         positioned = with_position(figures, highest_first("revenue", "product"))
         return positioned.toDF("product", f"{side}_sales", f"{side}_revenue", f"{side}_position")
 
@@ -109,7 +109,7 @@ def report_drift(stored_report: DataFrame, sales: DataFrame) -> DataFrame:
         "product",
         stored_sales.alias("stored_sales"),
         "live_sales",
-        money.or_zero("stored_revenue").alias("stored_revenue"),
+        money.amount_or_zero("stored_revenue").alias("stored_revenue"),
         "live_revenue",
         "stored_position",
         "live_position",

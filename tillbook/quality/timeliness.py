@@ -21,15 +21,14 @@ def undated_revenue(sales: DataFrame) -> DataFrame:
     texts = valid_sales(sales).groupBy("date").agg(*revenue_measures())
     is_seen = parse_day().isNotNull()
 
-    def total(name: str, condition: Column) -> Column:
-        return money.or_zero(F.sum(F.when(condition, F.col(name))))
-
-    return texts.groupBy(F.coalesce(month_of(recover_day()), F.lit(UNKNOWN_MONTH)).alias("month")).agg(
-        total("sale_count", is_seen).alias("dated_sales"),
-        total("revenue", is_seen).alias("dated_revenue"),
-        total("sale_count", ~is_seen).alias("missed_sales"),
-        total("revenue", ~is_seen).alias("missed_revenue"),
-    )
+    def totals(label: str, condition: Column) -> list[Column]:
+        return [
+            money.or_zero(F.sum(F.when(condition, F.col("sale_count")))).alias(f"{label}_sales"),
+            money.amount_or_zero(money.total(F.when(condition, F.col("revenue")))).alias(f"{label}_revenue"),
+        ]
+
+    month = F.coalesce(month_of(recover_day()), F.lit(UNKNOWN_MONTH)).alias("month")
+    return texts.groupBy(month).agg(*totals("dated", is_seen), *totals("missed", ~is_seen))
 
 
 def revenue_arrival_delay(sales: DataFrame) -> DataFrame:
@@ -42,15 +41,15 @@ def revenue_arrival_delay(sales: DataFrame) -> DataFrame:
     arrivals = dated_sales(sales).groupBy(F.last_day("day").alias("month_end"), delay.alias("delay"))
 
     def share_within(days: int) -> Column:
-        recorded = money.or_zero(F.sum(F.when(F.col("delay") <= days, F.col("revenue"))))
-        return money.ratio(recorded, F.sum("revenue")).alias(f"share_after_{days}d")
+        recorded = money.amount_or_zero(money.total(F.when(F.col("delay") <= days, F.col("revenue"))))
+        return money.ratio(recorded, money.total("revenue")).alias(f"share_after_{days}d")
 
     return (
         arrivals.agg(*revenue_measures())
         .groupBy(month_of("month_end").alias("month"))
         .agg(
             F.sum("sale_count").alias("sale_count"),
-            F.sum("revenue").alias("revenue"),
+            money.total("revenue").alias("revenue"),
             *map(share_within, CLOSING_DELAYS),
             F.max("delay").alias("days_until_complete"),
         )

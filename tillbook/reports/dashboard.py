@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.functions import money
 from tillbook.functions.json_values import json_record
-from tillbook.functions.money import format_money, or_zero, round_money
-from tillbook.operators.frames import stack, stack_labelled
-from tillbook.operators.ranking import leader, top_k, with_position
+from tillbook.operators.frames import money_as_doubles, stack, stack_labelled
+from tillbook.operators.ranking import top_earner, top_k, with_position
 from tillbook.reports.revenue import by_revenue
 
 PRODUCTS_SHOWN = 5
@@ -26,13 +26,13 @@ def key_figures(totals: DataFrame) -> DataFrame:
     with only a ``customer_count``.
     """
     sales = F.sum("sale_count")
-    product_revenue = F.when(F.col("sale_count") > 0, or_zero("revenue"))
+    product_revenue = F.when(F.col("sale_count") > 0, money.amount_or_zero("revenue"))
     return totals.agg(
-        or_zero(sales).alias("total_sales"),
-        or_zero(F.sum("customer_count")).alias("total_customers"),
-        round_money(or_zero(F.sum("revenue"))).alias("total_revenue"),
-        F.when(sales > 0, leader(product_revenue, "product")).otherwise(NO_TOP_PRODUCT).alias("top_product_name"),
-    )
+        money.or_zero(sales).alias("total_sales"),
+        money.or_zero(F.sum("customer_count")).alias("total_customers"),
+        money.amount_or_zero(money.total("revenue")).alias("total_revenue"),
+        F.when(sales > 0, top_earner(product_revenue, "product")).otherwise(NO_TOP_PRODUCT).alias("top_product_name"),
+    ).withColumn("total_revenue", money.round_money("total_revenue"))
 
 
 def sales_summary(product_totals: DataFrame, customers: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def display_tables(products: DataFrame, cities: DataFrame) -> DataFrame:
     """The rows of the two panels, the best products and all cities, with revenue as euro text."""
 
     def panel(rows: DataFrame, label: str, count: str, revenue: str) -> DataFrame:
-        shown = rows.select("position", label, count, format_money(revenue))
+        shown = rows.select("position", label, count, money.format_money(revenue))
         return shown.toDF("position", "label", "sale_count", "revenue_text")
 
     best_products = top_k(products, PRODUCTS_SHOWN, by_revenue(products))
@@ -79,5 +79,5 @@ def city_records(cities: DataFrame) -> DataFrame:
 
 def _records(rows: DataFrame, payload: Column, label: str, count: str, revenue: str) -> DataFrame:
     """Each payload beside its main figures, so that records can be checked without parsing them."""
-    records = rows.select("position", payload, label, count, revenue)
+    records = money_as_doubles(rows).select("position", payload, label, count, revenue)
     return records.toDF("position", "payload", "label", "sale_count", "revenue")

@@ -9,7 +9,6 @@ from tillbook.functions import money
 from tillbook.operators.ranking import highest_first, top_k_per_group
 from tillbook.reports.revenue import city_measures
 from tillbook.reports.rules import Rules
-from tillbook.schemas import MONEY
 
 # How many leaders to list under each rule set. Results name the rule set in a ``profile`` column.
 Places = Mapping[Rules, int]
@@ -67,7 +66,7 @@ def _leaders(totals: DataFrame, places: Places) -> DataFrame:
     def per_profile(value: Callable[[Rules], Column | int]) -> Column:
         return F.coalesce(*(F.when(F.col("profile") == rules.name, value(rules)) for rules in places))
 
-    shown = totals.withColumn(revenue, per_profile(lambda rules: rules.show_revenue(revenue).cast(MONEY)))
+    shown = totals.withColumn(revenue, per_profile(lambda rules: rules.show_revenue(revenue)))
     ranked = top_k_per_group(shown, max(places.values()), ["profile"], highest_first(revenue, name))
     listed = ranked.where(F.col("position") <= per_profile(places.get))
     return listed.select("profile", "position", name, count, revenue)

@@ -116,7 +116,7 @@ def city_measures() -> list[Column]:
     """``total_transactions`` and ``city_revenue`` over buyers joined to homes: a sale counts once per document."""
     return [
         F.sum(F.col("sale_count") * F.col("doc_count")).alias("total_transactions"),
-        F.sum(money.times("revenue", "doc_count")).alias("city_revenue"),
+        money.total(money.times("revenue", "doc_count")).alias("city_revenue"),
     ]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillbook.functions import ColumnOrName, as_column
-from tillbook.functions.money import or_zero, round_money
+from tillbook.functions.money import amount_or_zero, or_zero, round_money
 from tillbook.quality.validation import is_valid_customer, is_valid_sale
 
 
@@ -47,7 +47,7 @@ class Rules:
 
     def show_revenue(self, revenue: ColumnOrName) -> Column:
         """A sum of money as these rules present it."""
-        return self.show_price(self.show_sum(revenue))
+        return amount_or_zero(round_money(revenue)) if self.for_display else as_column(revenue)
 
 
 CLEAN = Rules("clean", validate=True)

@@ -16,7 +16,6 @@ TEXT = StringType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
-MONEY = DecimalType(38, 12)
 
 
 def record(**columns: DataType) -> StructType:
@@ -29,6 +28,9 @@ def _as_document(fields: StructType) -> StructType:
     return StructType([StructField("oid", LONG), *fields, StructField("created_at", TimestampNTZType())])
 
 
+# See functions/money.py.
+MONEY = record(nearest=DOUBLE, exact=DecimalType(36, 18), rest=DOUBLE)
+
 SALE_FIELDS = record(id=TEXT, product=TEXT, quantity=INT, price=DOUBLE, date=TEXT, customer_id=TEXT)
 CUSTOMER_FIELDS = record(id=TEXT, name=TEXT, email=TEXT, city=TEXT, age=INT)
 COLLECTION_FIELDS = {"sales": SALE_FIELDS, "customers": CUSTOMER_FIELDS}

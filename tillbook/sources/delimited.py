@@ -9,9 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tillbook.functions.money import finite
+from tillbook.functions import money
 from tillbook.functions.numbers import parse_number
 from tillbook.functions.text import empty_to_null, split_fields
 from tillbook.operators.frames import with_computed
@@ -95,12 +95,17 @@ def read_csv_fields(spark: SparkSession, paths: str | list[str], names: Sequence
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows that ``write_csv`` wrote."""
     fields = read_csv_fields(spark, path, schema.names, header=True)
-    return fields.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    return fields.select(*(_from_text(field).alias(field.name) for field in schema))
+
+
+def _from_text(field: StructField) -> Column:
+    text = F.col(field.name)
+    return money.from_number(text) if money.is_money(field.dataType) else text.cast(field.dataType)
 
 
 def _as_text(field: StructField) -> Column:
-    if isinstance(field.dataType, DecimalType):
-        return F.regexp_replace(F.col(field.name).cast("string"), r"(\.[0-9]+?)0+\z", "$1")
+    if money.is_money(field.dataType):
+        return money.as_text(field.name)
     if isinstance(field.dataType, DoubleType):
-        return finite(field.name).cast("string")
+        return money.finite(field.name).cast("string")
     return F.col(field.name).cast("string")

@@ -4,10 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StructType
+from pyspark.sql.types import DataType, StructType
 
 from tillbook import schemas
 from tillbook.filesystem import Folder
+from tillbook.functions.money import is_money
 from tillbook.functions.numbers import parse_number
 from tillbook.functions.text import is_blank, split_fields, strip_white_space
 from tillbook.operators.frames import empty_frame, with_computed
@@ -102,9 +103,9 @@ def _is_header(schema: StructType) -> Column:
 def _typed_rows(texts: DataFrame, schema: StructType, money: DataType) -> DataFrame:
     numbers = {}
     for field in schema[1:]:
-        data_type = money if isinstance(field.dataType, DecimalType) else field.dataType
+        data_type = money if is_money(field.dataType) else field.dataType
         text = F.col(f"_{field.name}")
-        numbers[field.name] = F.when(text != "", parse_number(text, data_type)).otherwise(0).cast(data_type)
+        numbers[field.name] = parse_number(F.when(text != "", text).otherwise("0"), data_type)
     hidden = {name: f"_{name}" for name in numbers}
     rows = with_computed(texts.where(~_is_header(schema)).withColumnsRenamed(hidden), **numbers)
     return rows.drop(*hidden.values()).dropna(subset=list(numbers))
