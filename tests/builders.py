@@ -44,11 +44,13 @@ def customers_frame(spark: SparkSession, *rows: dict) -> DataFrame:
     return frame(spark, rows, schemas.CUSTOMER_DOCUMENT)
 
 
-def add_file(data_dir: Path, table: str, rows: Iterable[dict | Sequence]) -> None:
+def add_file(data_dir: Path, table: str, rows: Iterable[dict | Sequence]) -> Path:
     """Add one more Parquet file to a table of a data folder."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, TABLES[table]), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    path = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(rows, TABLES[table]), path)
+    return path
 
 
 def write_data_folder(data_dir: Path, **tables: Sequence) -> str:

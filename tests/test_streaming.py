@@ -1,6 +1,8 @@
 """Streams give the batch result when their input arrives shuffled, in pieces, and batches are run twice."""
 
+import os
 import random
+import time
 from functools import partial
 from pathlib import Path
 
@@ -15,6 +17,7 @@ from tillbook.streaming import ingest, queries, reports
 from tillbook.streaming.schedule import Schedule
 
 PIECES = 3
+MONTH_SECONDS = 30 * 24 * 3600
 
 
 def forget_last_batch(schedule: Schedule) -> None:
@@ -26,7 +29,10 @@ def forget_last_batch(schedule: Schedule) -> None:
 
 
 def feed_in_pieces(spark, tmp_path, names, start) -> None:
-    """Call ``start(*streams, schedule=...)`` after each piece arrives, and again to repeat its batch."""
+    """Call ``start(*streams, schedule=...)`` after each piece arrives, and again to repeat its batch.
+
+    Each piece is dated a month before the last, like a file that is moved in from an archive.
+    """
     schedule, tables = Schedule(tmp_path / "progress"), awkward_shop.tables()
     for name in names:
         random.Random(5).shuffle(tables[name])
@@ -36,7 +42,7 @@ def feed_in_pieces(spark, tmp_path, names, start) -> None:
 
     for piece in range(PIECES):
         for name in names:
-            add_file(tmp_path, name, tables[name][piece::PIECES])
+            os.utime(add_file(tmp_path, name, tables[name][piece::PIECES]), (0, time.time() - piece * MONTH_SECONDS))
         catch_up()
         if piece < PIECES - 1:
             forget_last_batch(schedule)
@@ -79,6 +85,14 @@ def test_the_table_is_updated_after_every_batch(spark, store, tmp_path):
     assert store.product_analysis.version == 3
 
 
+def test_a_stream_goes_on_past_an_absurd_price(spark, store, tmp_path):
+    for arrival in (sale(1, price=1e30), sale(2, price=5.25), sale(3, quantity=-1, price=1e30)):
+        add_file(tmp_path, "sale_docs", [arrival])
+    sales = stream_table(spark, str(tmp_path), "sale_docs", batch_bytes=1)
+    reports.keep_product_report(sales, store.product_analysis, Schedule(tmp_path / "progress")).awaitTermination()
+    assert_same_rows(store.product_analysis.read().select("total_sales", "total_revenue"), [(3, 5.25)])
+
+
 def test_a_stream_with_an_interval_keeps_running_and_picks_up_new_files(spark, store, tmp_path):
     add_file(tmp_path, "sale_inbox", [sale(1)])
     schedule = Schedule(tmp_path / "progress", interval="100 milliseconds")

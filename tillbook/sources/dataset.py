@@ -40,4 +40,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     """One table as a stream of its files, present and future, about ``batch_bytes`` at a time."""
     # As a glob the path may name a single file; as a plain path it would have to be a folder.
     path = f"{data_dir}/{name}.{{parquet}}"
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    # By default Spark skips a file dated a week before the newest, as a moved or restored one may be.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=f"{2**62}ms")
+    return reader.schema(TABLES[name]).parquet(path)
