@@ -62,6 +62,19 @@ def write_data_folder(data_dir: Path, **tables: Sequence) -> str:
     return str(data_dir)
 
 
+def part_files(folder) -> dict[Path, int]:
+    """When each data file at any depth was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
+def rewritten_partitions(folder, job) -> set[str]:
+    """Run a job, and name the partitions of a table's rows and state in which files came, went or changed."""
+    before = part_files(folder)
+    job()
+    changed = (path.relative_to(folder).parts for path, _ in before.items() ^ part_files(folder).items())
+    return {f"{part}/{partition}" for part, partition, *_ in changed if not part.startswith("ledger")}
+
+
 def part_texts(folder) -> list[str]:
     return [path.read_text() for path in sorted(Path(folder).glob("part-*"))]
 

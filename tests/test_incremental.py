@@ -2,12 +2,11 @@
 
 from datetime import date, datetime
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import customer, customers_frame, sale, sales_frame
+from tests.builders import customer, customers_frame, part_files, rewritten_partitions, sale, sales_frame
 from tests.comparison import assert_same_rows, expected_rows
 from tests.stops import run_with_stops
 from tillbook import schemas
@@ -31,16 +30,12 @@ def assert_holds(table, query, data_dir, columns):
     assert_same_rows(table.read().select(*columns), expected_rows(query, data_dir, columns))
 
 
-def part_files(table) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in Path(table.path).rglob("part-*")}
-
-
 def test_appended_sales(store, read, awkward_dir):
     store.sales.replace(read("sale_docs"))
-    stored_files = part_files(store.sales)
+    stored_files = part_files(store.sales.path)
     deliver_badly(partial(appends.append_new, store.sales), read("sale_inbox"))
     assert_holds(store.sales, queries.append_sales, awkward_dir, ["oid", *schemas.SALE_FIELDS.names])
-    assert stored_files.items() < part_files(store.sales).items()
+    assert stored_files.items() < part_files(store.sales.path).items()
 
 
 def test_appended_customers(store, read, awkward_dir):
@@ -65,8 +60,9 @@ def test_the_retry_of_a_superseded_sale_does_not_come_back(spark, store):
     store.sales.replace(sales_frame(spark, sale(1, id="a")))
     inbox = sales_frame(spark, sale(1, id=None), sale(2, id="a"))
     assert upserts.upsert_sales(store, inbox).select("oid", "action").collect() == [(2, "updated")]
+    version = store.sales.version
     assert upserts.upsert_sales(store, inbox).select("oid", "action").collect() == [(2, "kept")]
-    assert store.sales.version == 2
+    assert store.sales.version == version
 
 
 def test_a_reloaded_collection_forgets_what_was_superseded(spark, store):
@@ -76,6 +72,29 @@ def test_a_reloaded_collection_forgets_what_was_superseded(spark, store):
     assert_same_rows(store.sales.read().select("oid"), [(1,), (3,)])
 
 
+def test_a_correction_rewrites_only_the_months_that_gain_or_lose_a_document(spark, store, large_run):
+    store.sales.replace(sales_frame(spark, *(sale(month, created_at=datetime(2024, month, 1)) for month in range(1, 7))))
+    upserts.upsert_sales(store, sales_frame(spark))
+    correct = partial(upserts.upsert_sales, store, sales_frame(spark, sale(7, id="s2", created_at=datetime(2024, 5, 9))))
+    assert rewritten_partitions(store.sales.path, correct) == {"rows-1/_partition=202405"}
+    assert_same_rows(store.sales.read().select("oid"), zip([1, 3, 4, 5, 6, 7]))
+
+
+def test_repeats_that_were_appended_between_merges_are_resolved(spark, store):
+    upserts.upsert_sales(store, sales_frame(spark, sale(1), sale(2, id="s1")))
+    appends.append_new(store.sales, sales_frame(spark, sale(3, id="s1")))
+    assert upserts.upsert_sales(store, sales_frame(spark, sale(1, id=None))).select("oid").collect() == [(3,)]
+
+
+def test_one_customer_rewrites_one_partition(spark, store):
+    customers, inbox = customers_frame(spark, *map(customer, range(50))), customers_frame(spark, customer(50, id="c1"))
+    upserts.build_current_customers(store, customers)
+    history.build_city_history(store, customers)
+    merged = rewritten_partitions(upserts.current_customers(store).path, partial(upserts.upsert_customers, store, inbox))
+    redrawn = rewritten_partitions(history.city_history(store).path, partial(history.extend_city_history, store, inbox))
+    assert len(merged) == 1 and redrawn == merged | {name.replace("rows", "state") for name in merged}
+
+
 def test_upserted_customers(store, read, awkward_dir):
     upserts.build_current_customers(store, read("customer_docs"))
     deliver_badly(partial(upserts.upsert_customers, store), read("customer_inbox"))
@@ -131,11 +150,11 @@ def test_a_move_empties_a_city_or_leaves_it_without_revenue(spark, store):
 def test_a_backfill_adds_files_only_to_the_months_of_new_sales(spark, store):
     appends.build_sales_by_month(store, sales_frame(spark, sale(1), sale(2, date="2024-02-01")))
     table = appends.sales_by_month(store)
-    before = part_files(table)
+    before = part_files(table.path)
     inbox = sales_frame(spark, sale(1, date="2024-05-01"), sale(3, date="2024-02-29"), sale(4, date="2024-02-30"))
     deliver_badly(partial(appends.backfill_late_sales, store), inbox)
 
-    after = part_files(table)
+    after = part_files(table.path)
     assert before.items() < after.items()
     assert {path.parent.name for path in after.keys() - before.keys()} == {"month=2024-02", "month=unknown"}
     assert table.read().count() == 4

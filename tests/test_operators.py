@@ -15,6 +15,7 @@ from tillbook.operators import nesting, ranking
 from tillbook.operators.components import connected_components
 from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.operators.joins import find_hot_keys, join_on, spread_join
+from tillbook.operators.narrowing import matching, narrowed_to
 from tillbook.operators.quantiles import values_at_ranks
 from tillbook.sources.dataset import read_collections
 
@@ -162,3 +163,14 @@ def test_frequent_pairs_miss_nothing_even_among_giant_owners(spark, min_count, b
         if count >= min_count
     ]
     assert_same_rows(frequent_pairs(holdings, min_count, block_size), expected)
+
+
+@pytest.mark.parametrize("batch_size, pushed", [(3, "In(id, "), (2000, "GreaterThanOrEqual(id,")])
+def test_narrowing_keeps_every_match_and_hardly_anything_else(spark, tmp_path, large_run, batch_size, pushed):
+    spark.range(100_000).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    batch = spark.range(batch_size + 1).select(F.nullifzero(F.col("id") * 37).cast("int").alias("id"))
+    narrowed = narrowed_to(rows, batch, "id")
+    assert pushed in physical_plan(narrowed) and "SortMergeJoin" not in physical_plan(narrowed)
+    assert batch_size <= narrowed.count() <= 1.01 * batch_size
+    assert_same_rows(matching(rows, batch, "id"), batch.dropna())

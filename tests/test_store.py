@@ -6,11 +6,12 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import part_files
 from tests.comparison import assert_same_rows
 from tests.stops import Stopped, stop_at_write
 from tillbook import schemas, scratch
 from tillbook.filesystem import Folder
-from tillbook.sources import store as store_module
+from tillbook.sources.store import Partitioned, Patch
 
 
 def test_a_collection_that_was_never_written_is_empty(store):
@@ -29,7 +30,7 @@ def test_a_table_can_be_replaced_with_rows_derived_from_it(spark, store):
     table.append(spark.range(1))
     assert_same_rows(table.read(), [(30,), (31,), (0,)])
     assert table.version == 4
-    assert len(list(Path(table.path).iterdir())) == 2
+    assert len(list(Path(table.path).glob("*/"))) == 2
 
 
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, store):
@@ -65,14 +66,41 @@ def test_rows_state_and_ledger_change_together_or_not_at_all(spark, store):
         table.ledger()
 
 
-def test_the_ledger_stays_whole_in_a_bounded_number_of_folders(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "_MAX_LEDGER_FOLDERS", 2)
+def test_the_ledger_stays_whole_in_a_few_levels_and_its_base_is_never_rewritten(spark, store):
     table = store.incremental_table("totals")
     table.rebuild(spark.range(1), absorbed=spark.range(1))
+    base = part_files(f"{table.path}/ledger-0")
     for key in range(1, 7):
         table.advance(spark.range(1), absorbed=spark.range(key, key + 1))
     assert_same_rows(table.ledger(), spark.range(7))
-    assert len(list(Path(table.path).glob("ledger-*"))) == 3
+    assert base.items() < part_files(table.path).items()
+    assert len(list(Path(table.path).glob("ledger-*/*/"))) == 4
+
+
+def test_a_patch_can_change_add_and_empty_partitions_all_or_nothing(spark, store):
+    table = store.table("numbers")
+    table.replace(Partitioned(spark.range(6), "int(id / 2)"))
+    untouched = part_files(f"{table.path}/rows-0/_partition=2")
+    with stop_at_write(1), pytest.raises(Stopped):
+        table.replace(Patch(spark.range(0, 9, 8), [0, 4]))
+    assert_same_rows(table.read(), spark.range(6))
+
+    table.replace(Patch(spark.range(1, 3), [0, 1]))
+    table.replace(Patch(spark.range(3, 7, 3), [0, 1, 3, 4]))
+    assert_same_rows(table.read(), spark.range(3, 7))
+    table.append(spark.range(3))
+    assert_same_rows(table.read(), spark.range(7))
+    assert untouched and untouched.items() < part_files(table.path).items()
+    with pytest.raises(ValueError, match="outside its partitions"):
+        table.replace(Patch(spark.range(4), [0]))
+
+
+def test_a_marker_is_replaced_on_a_file_system_other_than_the_local_one(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.trial.link./shop", tmp_path.as_uri())
+    folder = Folder(spark, "viewfs://trial/shop")
+    for text in ("first", "second"):
+        folder.write_marker("_COMMIT", text)
+        assert folder.read_marker("_COMMIT") == text
 
 
 def test_a_marker_that_vanishes_while_being_read_is_absent(spark, tmp_path, monkeypatch):

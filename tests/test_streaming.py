@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_shop
-from tests.builders import add_file, customer, customers_frame, sale, sales_frame
+from tests.builders import add_file, customer, customers_frame, rewritten_partitions, sale, sales_frame
 from tests.comparison import assert_same_rows, expected_rows
 from tillbook import schemas
 from tillbook.sources.dataset import read_table, stream_table
@@ -85,6 +85,23 @@ def test_the_table_is_updated_after_every_batch(spark, store, tmp_path):
     assert store.product_analysis.version == 3
 
 
+@pytest.mark.parametrize("name", ["sale_docs", "customer_inbox"])
+def test_a_batch_of_one_row_rewrites_one_partition(spark, store, tmp_path, name):
+    table, schedule = store.table("result"), Schedule(tmp_path / "progress")
+    if name == "sale_docs":
+        rows, job = [sale(month, date=f"2024-0{month}-01") for month in range(1, 10)], reports.keep_daily_revenue
+    else:
+        rows, job = [*map(customer, range(50))], partial(ingest.upsert_latest_customers, collection=customers_frame(spark))
+
+    def catch_up(arrivals):
+        add_file(tmp_path, name, arrivals)
+        job(stream_table(spark, str(tmp_path), name), table=table, schedule=schedule).awaitTermination()
+
+    catch_up(rows)
+    assert len(rewritten_partitions(table.path, partial(catch_up, rows[:1]))) == 1
+    assert table.read().count() == len(rows)
+
+
 def test_a_stream_goes_on_past_an_absurd_price(spark, store, tmp_path):
     for arrival in (sale(1, price=1e30), sale(2, price=5.25), sale(3, quantity=-1, price=1e30)):
         add_file(tmp_path, "sale_docs", [arrival])

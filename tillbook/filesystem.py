@@ -13,7 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -60,15 +60,23 @@ class Folder:
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small file."""
-        with closing(self._fs.create(self._at(name))) as stream:
-            stream.write(content)
+        _write(self._fs, self._at(name), content)
 
     def write_marker(self, name: str, text: str) -> None:
-        """Create a small file that readers see whole or not at all."""
-        draft = f"{name}.{uuid.uuid4().hex}"
-        self.write_text(draft, text)
-        if not self._fs.rename(self._at(draft), self._at(name)):
-            raise OSError(f"could not create {self.path}/{name}")
+        """Create or replace a small file so that readers see it whole or not at all."""
+        draft = self._at(f"{name}.{uuid.uuid4().hex}")
+        if self._fs.getUri().getScheme() == "file":
+            # A checksum file beside the marker could not change in the same step.
+            raw = self._fs.getRawFileSystem()
+            _write(raw, draft, text.encode())
+            if not raw.rename(draft, self._at(name)):
+                raise OSError(f"could not create {self.path}/{name}")
+            return
+        _write(self._fs, draft, text.encode())
+        hadoop = self._jvm.org.apache.hadoop.fs
+        overwrite = self._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(draft, self._at(name), overwrite)
 
     def create_until_exit(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
@@ -76,3 +84,8 @@ class Folder:
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._at())
         self._fs.deleteOnExit(self._at())
+
+
+def _write(file_system, path, content: bytes) -> None:
+    with closing(file_system.create(path)) as stream:
+        stream.write(content)

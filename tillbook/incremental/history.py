@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.versions import latest_per_key, new_documents
 from tillbook.scratch import checkpoint
-from tillbook.sources.store import IncrementalTable, Store
+from tillbook.sources.store import IncrementalTable, Partitioned, Patch, Store
 
 
 def city_history(store: Store) -> IncrementalTable:
@@ -19,7 +19,8 @@ def city_history(store: Store) -> IncrementalTable:
 def build_city_history(store: Store, customers: DataFrame) -> None:
     """Derive the history from a whole collection, replacing what was there."""
     days = checkpoint(_last_of_each_day(_sightings(customers)))
-    city_history(store).rebuild(_periods(days), absorbed=customers.select("oid"), state=days)
+    periods, state = (Partitioned.by_hash(rows, "id") for rows in (_periods(days), days))
+    city_history(store).rebuild(periods, absorbed=customers.select("oid"), state=state)
 
 
 def extend_city_history(store: Store, inbox: DataFrame) -> None:
@@ -28,14 +29,15 @@ def extend_city_history(store: Store, inbox: DataFrame) -> None:
     fresh = checkpoint(new_documents(inbox, table.ledger()))
     if fresh.isEmpty():
         return
-    sightings, days = _sightings(fresh), table.state()
+    sightings = _sightings(fresh)
     ids = sightings.select("id").distinct()
-    changed_days = checkpoint(_last_of_each_day(days.join(ids, "id", "left_semi").unionByName(sightings)))
-    table.advance(
-        table.read().join(ids, "id", "left_anti").unionByName(_periods(changed_days)),
-        absorbed=fresh.select("oid"),
-        state=days.join(ids, "id", "left_anti").unionByName(changed_days),
-    )
+    periods, days = table.touched_by(ids), table.touched_by(ids, "state")
+    changed_days = checkpoint(_last_of_each_day(days.rows.join(ids, "id", "left_semi").unionByName(sightings)))
+
+    def redrawn(stored: Patch, changed: DataFrame) -> Patch:
+        return Patch(stored.rows.join(ids, "id", "left_anti").unionByName(changed), stored.partitions)
+
+    table.advance(redrawn(periods, _periods(changed_days)), fresh.select("oid"), state=redrawn(days, changed_days))
 
 
 def _sightings(documents: DataFrame) -> DataFrame:

@@ -17,9 +17,9 @@ def append_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales collection after appending the inbox, retries stored once; ``appended`` marks the newcomers."""
     store = scratch_store(spark)
     store.sales.replace(read_table(spark, data_dir, "sale_docs"))
+    earlier = store.sales.read().withColumn("appended", F.lit(False))
     added = appends.append_new(store.sales, read_table(spark, data_dir, "sale_inbox"))
-    marked = store.sales.read().join(added.select("oid", F.lit(True).alias("appended")), "oid", "left")
-    return marked.fillna({"appended": False}).drop("created_at")
+    return earlier.unionByName(added.withColumn("appended", F.lit(True))).drop("created_at")
 
 
 def append_customers_unique(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tillbook.operators.frames import add_up, stack, stack_labelled
 from tillbook.operators.versions import merge_by_key, new_documents, stamped
 from tillbook.reports.revenue import buyer_totals, product_report_from, product_totals
 from tillbook.scratch import checkpoint
-from tillbook.sources.store import Store
+from tillbook.sources.store import Partitioned, Patch, Store
 
 _DOCUMENT_KEY = ("collection", "oid")
 
@@ -36,7 +36,8 @@ def build_city_report(store: Store, sales: DataFrame, customers: DataFrame) -> N
     """
     accounts = checkpoint(_combine_accounts(_account_entries(sales, customers)))
     absorbed = stack_labelled("collection", {"sales": sales.select("oid"), "customers": customers.select("oid")})
-    store.city_analysis.rebuild(_city_rows(_city_shares(accounts)), absorbed, state=accounts)
+    state = Partitioned.by_hash(accounts, "customer_id")
+    store.city_analysis.rebuild(_city_rows(_city_shares(accounts)), absorbed, state)
 
 
 def refresh_city_report(store: Store, sale_inbox: DataFrame, customer_inbox: DataFrame) -> None:
@@ -53,13 +54,13 @@ def refresh_city_report(store: Store, sale_inbox: DataFrame, customer_inbox: Dat
     entries = _account_entries(*(fresh.where(F.col("collection") == name) for name in ("sales", "customers")))
     changed = F.when(F.col("collection") == "sales", F.col("customer_id")).otherwise(F.col("id"))
     ids = fresh.select(changed.alias("customer_id")).distinct()
-    accounts = table.state()
+    accounts, partitions = table.touched_by(ids, "state")
     before = checkpoint(accounts.join(ids, "customer_id", "left_semi"))
     after = checkpoint(_combine_accounts(stack([before, entries])))
     table.advance(
         _city_rows(stack([table.read(), _city_shares(before, sign=-1), _city_shares(after)])),
         absorbed=fresh.select(*_DOCUMENT_KEY),
-        state=accounts.join(ids, "customer_id", "left_anti").unionByName(after),
+        state=Patch(accounts.join(ids, "customer_id", "left_anti").unionByName(after), partitions),
     )
 
 

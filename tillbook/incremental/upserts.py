@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.incremental import latest
 from tillbook.incremental.appends import append_new
 from tillbook.operators.frames import stack
-from tillbook.operators.joins import spread_join
 from tillbook.operators.versions import merge_by_key, new_documents, stamped
-from tillbook.scratch import as_table, checkpoint
-from tillbook.sources.store import IncrementalTable, Store
+from tillbook.scratch import checkpoint
+from tillbook.sources.store import IncrementalTable, Partitioned, Patch, Store
 
 _CUSTOMER_DETAILS = ("name", "email", "city", "age")
 
@@ -17,33 +17,19 @@ def upsert_sales(store: Store, inbox: DataFrame) -> DataFrame:
     """Leave the latest document of each sale id in the collection; documents without an id all stay.
 
     Returns the collection afterwards with each document's ``action``: 'kept', 'updated' or 'inserted'.
-    Winners are chosen on the key columns alone. The losers' oids go into the table's ledger, so that
-    a later retry of one is not taken for a new document.
+    Only the first merge after a load or an append has to go through the whole collection.
     """
     table = store.sales
-    stored = table.read()
-    known = stored.select("oid").union(table.ledger()) if table.is_built else stored
-    fresh = checkpoint(new_documents(inbox, known))
+    if not table.is_built or table.was_appended_to:
+        latest.build(table, table.read(), table.ledger() if table.is_built else None)
+    changes = latest.contest(table, inbox)
+    if not changes.isEmpty():
+        latest.apply(table, changes)
 
-    versions = stack([stored.withColumn("is_stored", F.lit(True)), fresh]).dropna(subset=["id"])
-    contested = as_table(_contested_ids(versions))
-    rivals = spread_join(versions.select("id", "oid"), contested, ["id"], spread_by=["oid"])
-    losers = as_table(rivals.where(F.col("oid") != F.col("winner")).select("oid"))
-    if not (fresh.isEmpty() and losers.isEmpty()):
-        table.advance(stack([stored, fresh]).join(losers, "oid", "left_anti"), absorbed=losers)
-
-    arrived = fresh.select("oid", F.lit(True).alias("arrived"))
-    winners = contested.select(F.col("winner").alias("oid"), "was_stored")
-    action = F.when(F.isnull("arrived"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
-    marked = table.read().join(arrived, "oid", "left").join(winners, "oid", "left")
-    return marked.withColumn("action", action).drop("arrived", "was_stored")
-
-
-def _contested_ids(versions: DataFrame) -> DataFrame:
-    """Each id with several documents: the oid of the ``winner``, and whether the id ``was_stored`` before."""
-    winner = F.max(stamped())["oid"].alias("winner")
-    ids = versions.groupBy("id").agg(winner, F.bool_or("is_stored").alias("was_stored"), F.count("*").alias("versions"))
-    return ids.where(F.col("versions") > 1).drop("versions")
+    arrivals = latest.entering(changes)
+    changed = table.touched_by(arrivals)
+    marked = changed.rows.join(arrivals.select("oid", "action"), "oid", "left")
+    return stack([marked, table.read_outside(changed)]).fillna({"action": "kept"})
 
 
 def current_customers(store: Store) -> IncrementalTable:
@@ -59,7 +45,8 @@ def build_current_customers(store: Store, customers: DataFrame) -> None:
     """Merge a whole collection into ``current_customers``, replacing what was there."""
     table = current_customers(store)
     _set_aside_without_id(store, customers)
-    table.rebuild(_combine_records(_as_records(customers, table.version + 1)), absorbed=customers.select("oid"))
+    records = _combine_records(_as_records(customers, table.version + 1))
+    table.rebuild(Partitioned.by_hash(records, "id"), absorbed=customers.select("oid"))
 
 
 def upsert_customers(store: Store, inbox: DataFrame) -> DataFrame:
@@ -73,8 +60,10 @@ def upsert_customers(store: Store, inbox: DataFrame) -> DataFrame:
     fresh = checkpoint(new_documents(inbox, table.ledger()))
     if not fresh.isEmpty():
         _set_aside_without_id(store, fresh)
-        merged = merge_by_key(table.read(), _as_records(fresh, version), ["id"], _combine_records)
-        table.advance(merged, absorbed=fresh.select("oid"))
+        changes = _as_records(fresh, version)
+        records, partitions = table.touched_by(changes)
+        merged = merge_by_key(records, changes, ["id"], _combine_records)
+        table.advance(Patch(merged, partitions), absorbed=fresh.select("oid"))
     action = (
         F.when(F.col("first_version") == version, "inserted")
         .when(F.col("last_version") == version, "updated")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_on, spread_join
+from tillbook.operators.narrowing import narrowed_to
 from tillbook.operators.sizing import fits_broadcast
 
 # Documents are ordered by creation time; the store's id settles ties.
@@ -36,18 +37,13 @@ def enforce_unique(documents: DataFrame, key: str, order: Sequence[str] = DOCUME
     return judged.withColumn("accepted", F.col("holder") == rank)
 
 
-def without_known(arrivals: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The arrivals whose keys do not occur in ``known``."""
-    known, wanted = known.select(*keys), arrivals.select(*keys)
-    if fits_broadcast(wanted) and not fits_broadcast(known, times=10):
-        # An anti join cannot broadcast its left side. This spares moving every known key for a small batch.
-        known = known.join(F.broadcast(wanted), list(keys), "left_semi")
-    return arrivals.join(known, list(keys), "left_anti").select(*arrivals.columns)
-
-
 def new_documents(inbox: DataFrame, known: DataFrame, keys: Sequence[str] = ("oid",)) -> DataFrame:
-    """Each inbox document that is not known yet, once, however often it was delivered."""
-    return without_known(inbox.dropDuplicates(list(keys)), known, keys)
+    """Each inbox document whose ``keys`` are not known yet, once, however often it was delivered.
+
+    Only the known keys near those of the inbox are read and moved, going by the last of ``keys``.
+    """
+    nearby = narrowed_to(known.select(*keys), inbox, keys[-1])
+    return inbox.dropDuplicates(list(keys)).join(nearby, list(keys), "left_anti").select(*inbox.columns)
 
 
 def merge_by_key(

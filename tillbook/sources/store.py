@@ -1,43 +1,88 @@
 """The store: named Parquet tables under one folder, each with a single writer at a time.
 
 Overwriting a Parquet folder empties it first, so a job that stops half way would lose the table, and
-a merge could not read what it replaces. Each table therefore alternates between two folders. A new
-version is written to the one not in use and takes over when its ``_COMMIT`` file appears.
+a merge could not read what it replaces. Each table therefore alternates between two folders, and so
+does each partition of a partitioned one. New rows go to the folder not in use, and take over when
+the commit file names it.
 """
 
 import json
 import secrets
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import schemas
 from tillbook.filesystem import Folder
 from tillbook.operators.frames import empty_frame
+from tillbook.operators.sizing import shuffle_partitions
 from tillbook.scratch import new_folder
 from tillbook.session import run_together
 
-_SLOTS = ("rows-0", "rows-1")
-_MAX_LEDGER_FOLDERS = 32
+_COMMIT_FILES = ("_COMMIT-0", "_COMMIT-1")
+
+
+class Partitioned(NamedTuple):
+    """Rows to be stored in one folder per value of the integer SQL expression ``by``, for later patches."""
+
+    rows: DataFrame
+    by: str
+
+    @classmethod
+    def by_hash(cls, rows: DataFrame, key: str) -> "Partitioned":
+        """As many partitions as the session's shuffles have."""
+        return cls(rows, f"pmod(hash({key}), {shuffle_partitions(rows)})")
+
+    @classmethod
+    def by_month(cls, rows: DataFrame, time: str) -> "Partitioned":
+        return cls(rows, f"year({time}) * 100 + month({time})")
+
+
+class Patch(NamedTuple):
+    """The whole content of some partitions. Storing it leaves the files of all others as they are."""
+
+    rows: DataFrame
+    partitions: list[int]
+
+
+Content = DataFrame | Partitioned | Patch
 
 
 class _Part(NamedTuple):
-    """One frame of a table version: the folders that hold it and its schema as JSON."""
+    """One frame of a table version. A partition lies in slot 0 unless ``slots`` names another."""
 
-    folders: list[str]
+    folder: str
     schema: dict
+    partition_columns: Sequence[str]
+    by: str | None
+    slots: dict[str, int]
+
+    def slot(self) -> Column:
+        def holds(slot: int) -> Column:
+            return F.col("_partition").isin([int(value) for value, own in self.slots.items() if own == slot])
+
+        return F.coalesce(*(F.when(holds(slot), slot) for slot in set(self.slots.values())), F.lit(0))
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self.by:
+            return rows.write.partitionBy(*self.partition_columns)
+        rows = rows.withColumn("_partition", F.expr(self.by)).withColumn("_slot", self.slot())
+        # A ledger's rows all go to one partition, and are best left in their order.
+        gathered = rows if self.folder.startswith("ledger") else rows.hint("rebalance", "_partition")
+        return gathered.write.partitionBy("_partition", "_slot")
 
 
 class _Commit(NamedTuple):
-    """The content of a ``_COMMIT`` file."""
+    """The content of a commit file."""
 
     version: int
     parts: dict[str, _Part]
     batch_id: int | None = None
+    appended: bool = False
 
     @classmethod
     def parse(cls, text: str) -> "_Commit":
@@ -47,9 +92,6 @@ class _Commit(NamedTuple):
     def text(self) -> str:
         return json.dumps(self._asdict() | {"parts": {name: part._asdict() for name, part in self.parts.items()}})
 
-    def folders(self, name: str) -> list[str]:
-        return self.parts[name].folders if name in self.parts else []
-
 
 class Table:
     """A stored table. Until it is first written it reads as empty, with the columns of ``schema``."""
@@ -65,9 +107,14 @@ class Table:
 
     @property
     def version(self) -> int:
-        """How often the table has been replaced; 0 if it was never written."""
+        """How often the table has been committed; 0 if it was never written."""
         return self._last_commit().version
 
+    @property
+    def batch_id(self) -> int | None:
+        """The numbered batch of input that the current rows come from, if their writer named one."""
+        return self._last_commit().batch_id
+
     def read(self) -> DataFrame:
         """The rows as of this call. The frame stays readable until the second replacement after it."""
         parts = self._last_commit().parts
@@ -77,51 +124,89 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         return empty_frame(self.spark, self.schema)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the content, all or nothing. ``rows`` may be derived from ``read()``."""
-        self._commit({"rows": rows})
+    def touched_by(self, changes: DataFrame, name: str = "rows") -> Patch:
+        """The partitions of the rows, or of the 'state', that the rows of ``changes`` belong in."""
+        part = self._part(name)
+        partitions = _partitions_of(changes, part.by)
+        return Patch(self._read_part(part, F.col("_partition").isin(partitions)), partitions)
+
+    def read_outside(self, patch: Patch) -> DataFrame:
+        """The rows of all partitions but those of ``patch``."""
+        return self._read_part(self._part("rows"), ~F.col("_partition").isin(patch.partitions))
+
+    def replace(self, rows: Content, batch_id: int | None = None) -> None:
+        """Replace the content, or a patch of it, all or nothing. ``rows`` may be derived from ``read()``."""
+        self._commit({"rows": rows}, batch_id=batch_id)
 
     def clear(self) -> None:
         """Replace the content with no rows of the declared schema."""
         self.replace(empty_frame(self.spark, self.schema))
 
+    def rewrite(self, edit: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows, and any ledger and state, with what ``edit`` makes of them, laid out as they were."""
+        last = self._last_commit()
+        frames = {name: (edit(self._read_part(part)), part.by) for name, part in last.parts.items()}
+        contents = {name: Partitioned(rows, by) if by else rows for name, (rows, by) in frames.items()}
+        self.partition_by = last.parts["rows"].partition_columns
+        self._commit(contents, batch_id=last.batch_id, appended=last.appended)
+
     def append(self, rows: DataFrame) -> None:
         """Add files without touching the existing ones. A stop may leave only some of the rows added."""
-        folders = self._last_commit().folders("rows")
-        if not folders:
+        last = self._last_commit()
+        if not last.parts:
             return self.replace(rows)
+        if "ledger" in last.parts and not last.appended:
+            self._switch_to(last._replace(version=last.version + 1, appended=True))
+        part = last.parts["rows"]
         # Hadoop publishes every finished task that it finds under the job's attempt number, which is
         # normally 0 for all jobs. That would include the tasks of an earlier append that was killed.
-        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.mode("append").partitionBy(*self.partition_by).parquet(f"{self.path}/{folders[0]}")
+        writer = part.writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").parquet(f"{self.path}/{part.folder}")
 
     def _last_commit(self) -> _Commit:
-        markers = (self._folder.read_marker(f"{slot}/_COMMIT") for slot in _SLOTS)
-        commits = [_Commit.parse(marker) for marker in markers if marker]
+        commits = [_Commit.parse(text) for text in map(self._folder.read_marker, _COMMIT_FILES) if text]
         return max(commits, key=lambda commit: commit.version, default=_Commit(version=0, parts={}))
 
-    def _read_part(self, part: _Part) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(part.schema))
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in part.folders))
+    def _part(self, name: str) -> _Part:
+        if (part := self._last_commit().parts.get(name)) is None:
+            raise RuntimeError(f"{self.path} has no {name}; build it before updating it")
+        return part
 
-    def _commit(self, frames: Mapping[str, DataFrame], extend: str | None = None, batch_id: int | None = None) -> None:
-        """Write each frame to a folder that the last commit does not use, then switch to all of them at once.
+    def _read_part(self, part: _Part, wanted: Column | bool = True) -> DataFrame:
+        schema, path = StructType.fromJson(part.schema), f"{self.path}/{part.folder}"
+        if not part.by:
+            return self.spark.read.schema(schema).parquet(path)
+        rows = self.spark.read.schema(schema.add("_partition", schemas.INT).add("_slot", schemas.INT)).parquet(path)
+        return rows.where((F.col("_slot") == part.slot()) & wanted).drop("_partition", "_slot")
 
-        The part named ``extend`` keeps its earlier folders as well.
-        """
+    def _commit(self, contents: Mapping[str, Content], keep_others: bool = False, **notes) -> None:
+        """Write each content where the last commit does not look, then switch to all of them at once."""
         last = self._last_commit()
-        parts, writes = {}, []
-        for name, frame in frames.items():
-            in_use = last.folders(name)
-            folder = next(f"{name}-{number}" for number in count() if f"{name}-{number}" not in in_use)
-            parts[name] = _Part([*in_use, folder] if name == extend else [folder], frame.schema.jsonValue())
-            writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            if name == "rows":
-                writer = writer.partitionBy(*self.partition_by)
-            writes.append(partial(writer.parquet, f"{self.path}/{folder}"))
-        run_together(self.spark, writes)
-        [slot] = parts["rows"].folders
-        self._folder.write_marker(f"{slot}/_COMMIT", _Commit(last.version + 1, parts, batch_id).text())
+        written = run_together(self.spark, [partial(self._write, *item, last) for item in contents.items()])
+        parts = (last.parts if keep_others else {}) | dict(zip(contents, written))
+        self._switch_to(_Commit(last.version + 1, parts, **notes))
+
+    def _write(self, name: str, content: Content, last: _Commit) -> _Part:
+        old = last.parts.get(name)
+        if isinstance(content, Patch):
+            rows, mode, filled = content.rows, "dynamic", set(_partitions_of(content.rows, old.by))
+            # Nothing is written for an emptied partition, so it gets a slot that has never been used.
+            slots = {
+                str(value): int(old.slots.get(str(value), 0) == 0) if value in filled else -last.version
+                for value in content.partitions
+            }
+            if not filled <= set(content.partitions):
+                raise ValueError(f"a patch of {self.path} has rows outside its partitions")
+            part = old._replace(slots=old.slots | slots)
+        else:
+            (rows, by), mode = content if isinstance(content, Partitioned) else (content, None), "static"
+            folder = f"{name}-1" if old and old.folder == f"{name}-0" else f"{name}-0"
+            part = _Part(folder, rows.schema.jsonValue(), self.partition_by if name == "rows" else (), by, slots={})
+        part.writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(f"{self.path}/{part.folder}")
+        return part
+
+    def _switch_to(self, commit: _Commit) -> None:
+        self._folder.write_marker(_COMMIT_FILES[commit.version % 2], commit.text())
 
 
 class IncrementalTable(Table):
@@ -138,40 +223,49 @@ class IncrementalTable(Table):
         return "ledger" in self._last_commit().parts
 
     @property
-    def batch_id(self) -> int | None:
-        """The streaming batch that wrote the current rows, if one did."""
-        return self._last_commit().batch_id
+    def was_appended_to(self) -> bool:
+        """Whether rows were added behind the ledger's back since it was last written."""
+        return self._last_commit().appended
 
     def ledger(self) -> DataFrame:
         """The keys of all input absorbed since the last ``rebuild``."""
-        return self._read_required("ledger")
+        return self._read_part(self._part("ledger")).drop("level")
 
     def state(self) -> DataFrame:
         """The working state stored with the current rows."""
-        return self._read_required("state")
+        return self._read_part(self._part("state"))
 
     def rebuild(
-        self, rows: DataFrame, absorbed: DataFrame, state: DataFrame | None = None, batch_id: int | None = None
+        self, rows: Content, absorbed: DataFrame, state: Content | None = None, batch_id: int | None = None
     ) -> None:
         """Start over with ``rows`` that account for exactly the keys in ``absorbed``."""
-        self._commit(_named_parts(rows, absorbed, state), batch_id=batch_id)
+        self._commit(_named_parts(rows, Partitioned(_at_level(absorbed, 0), "level"), state), batch_id=batch_id)
 
     def advance(
-        self, rows: DataFrame, absorbed: DataFrame, state: DataFrame | None = None, batch_id: int | None = None
+        self, rows: Content, absorbed: DataFrame, state: Content | None = None, batch_id: int | None = None
     ) -> None:
-        """Switch to ``rows`` that also account for the keys in ``absorbed``."""
-        if len(self._last_commit().folders("ledger")) >= _MAX_LEDGER_FOLDERS:
-            return self.rebuild(rows, self.ledger().unionByName(absorbed), state, batch_id)
-        self._commit(_named_parts(rows, absorbed, state), extend="ledger", batch_id=batch_id)
+        """Switch to ``rows`` that also account for the keys in ``absorbed``. Without ``state``, the old one stays.
 
-    def _read_required(self, name: str) -> DataFrame:
-        parts = self._last_commit().parts
-        if name not in parts:
-            raise RuntimeError(f"{self.path} has no {name}; build it before updating it")
-        return self._read_part(parts[name])
+        Later keys are merged upwards like the carries of a binary counter. After n updates the ledger
+        has about log n levels, and no key has been rewritten more often than that.
+        """
+        version = self.version
+        levels = list(range(1, (version & -version).bit_length() + 1))
+        carried = self._read_part(self._part("ledger"), F.col("_partition").isin(levels)).drop("level")
+        ledger = Patch(_at_level(carried.unionByName(absorbed), levels[-1]), levels)
+        self._commit(_named_parts(rows, ledger, state), keep_others=True, batch_id=batch_id)
+
+
+def _partitions_of(rows: DataFrame, by: str) -> list[int]:
+    return [value for [value] in rows.select(F.expr(by)).distinct().collect()]
+
+
+def _at_level(keys: DataFrame, level: int) -> DataFrame:
+    """In sorted files, Parquet's statistics lead a search for a few keys straight to their pages."""
+    return keys.sortWithinPartitions(*keys.columns).withColumn("level", F.lit(level))
 
 
-def _named_parts(rows: DataFrame, ledger: DataFrame, state: DataFrame | None) -> dict[str, DataFrame]:
+def _named_parts(rows: Content, ledger: Content, state: Content | None) -> dict[str, Content]:
     return {"rows": rows, "ledger": ledger} | ({} if state is None else {"state": state})
 
 

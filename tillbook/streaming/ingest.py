@@ -12,7 +12,7 @@ from tillbook.operators.versions import latest_per_key, merge_by_key, new_docume
 from tillbook.quality.validation import screen_sales, with_verdict
 from tillbook.scratch import checkpoint
 from tillbook.sources.delimited import parse_lines
-from tillbook.sources.store import Table
+from tillbook.sources.store import Partitioned, Patch, Table
 from tillbook.streaming.schedule import Schedule
 
 
@@ -61,8 +61,9 @@ def upsert_latest_customers(
 
     def merge(batch: DataFrame, _: int) -> None:
         changes = checkpoint(latest(new_documents(batch, collection)))
-        table.replace(merge_by_key(table.read(), changes, ["id"], latest))
+        customers, partitions = table.touched_by(changes)
+        table.replace(Patch(merge_by_key(customers, changes, ["id"], latest), partitions))
 
     if table.version == 0:
-        table.replace(latest(collection))
+        table.replace(Partitioned.by_hash(latest(collection), "id"))
     return schedule.start(arrivals, merge)

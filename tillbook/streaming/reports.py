@@ -10,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions import money
 from tillbook.operators.frames import add_up, stack
+from tillbook.operators.narrowing import narrowed_to
 from tillbook.operators.ranking import top_k
-from tillbook.operators.versions import without_known
+from tillbook.operators.versions import new_documents
 from tillbook.quality.validation import dated_sales
 from tillbook.reports import dashboard, revenue
 from tillbook.reports.rules import CLEAN
 from tillbook.scratch import checkpoint
-from tillbook.sources.store import IncrementalTable, Table
+from tillbook.sources.store import IncrementalTable, Partitioned, Patch, Table
 from tillbook.streaming.schedule import Schedule
 
 TOP_CUSTOMERS = 10
@@ -60,16 +61,11 @@ def keep_top_customers(sales: DataFrame, table: Table, schedule: Schedule, k: in
     return schedule.start(revenue.customer_report(sales, CLEAN), update, "update")
 
 
-def keep_daily_revenue(
-    sales: DataFrame, table: Table, schedule: Schedule, days_until_late: int = DAYS_UNTIL_LATE
-) -> StreamingQuery:
-    """Keep sales and revenue per product and day of sale, correcting past days as their sales arrive.
-
-    A sale recorded more than ``days_until_late`` days after its date is counted apart, as late.
-    """
+def daily_revenue(sales: DataFrame, days_until_late: int = DAYS_UNTIL_LATE) -> DataFrame:
+    """Sales and revenue per product and day of sale; those recorded over ``days_until_late`` days later count apart."""
     is_late = F.datediff(F.col("created_at").cast("date"), "day") > days_until_late
     quantity = F.col("quantity")
-    figures = (
+    return (
         dated_sales(sales)
         .groupBy("product", "day")
         .agg(
@@ -80,13 +76,20 @@ def keep_daily_revenue(
         )
     )
 
+
+def keep_daily_revenue(
+    sales: DataFrame, table: Table, schedule: Schedule, days_until_late: int = DAYS_UNTIL_LATE
+) -> StreamingQuery:
+    """Keep the ``daily_revenue``, correcting past days as their sales arrive. Only their months are rewritten."""
+
     def update(changed: DataFrame, batch_id: int) -> None:
-        if batch_id > 0:
-            changed = checkpoint(changed)
-            changed = table.read().join(changed, ["product", "day"], "left_anti").unionByName(changed)
-        table.replace(changed)
+        if batch_id == 0:
+            return table.replace(Partitioned.by_month(changed, "day"))
+        changed = checkpoint(changed)
+        days, months = table.touched_by(changed)
+        table.replace(Patch(days.join(changed, ["product", "day"], "left_anti").unionByName(changed), months))
 
-    return schedule.start(figures, update, "update")
+    return schedule.start(daily_revenue(sales, days_until_late), update, "update")
 
 
 def keep_city_report(
@@ -95,23 +98,24 @@ def keep_city_report(
     """Add each batch of sales to the city report, with exact distinct buyers; ``customers`` must not change.
 
     A stream-to-table join would send all of a hot buyer's sales to one task, so each batch is reduced
-    to its buyers first. The table's ledger lists the buyers already counted, and its batch number
-    keeps a repeated batch from being added twice.
+    to its buyers first. The table's state holds the customers' homes, its ledger lists the buyers
+    already counted, and its batch number keeps a repeated batch from being added twice.
     """
-    homes = revenue.customer_homes(customers)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         buyers = checkpoint(revenue.buyer_totals(batch).dropna(subset=["customer_id"]))
         if batch_id == 0:
-            return table.rebuild(revenue.city_report_from(buyers, customers), buyers.select("customer_id"), batch_id=0)
+            homes = revenue.customer_homes(customers).sortWithinPartitions("customer_id")
+            report = revenue.city_report_from(buyers, customers)
+            return table.rebuild(report, buyers.select("customer_id"), state=homes, batch_id=0)
         if table.batch_id == batch_id:
             return
         if table.batch_id != batch_id - 1:
             raise RuntimeError(f"another job has replaced {table.path}; start this stream from a new checkpoint")
-        newcomers = checkpoint(without_known(buyers.select("customer_id"), table.ledger(), ["customer_id"]))
+        newcomers = checkpoint(new_documents(buyers.select("customer_id"), table.ledger(), ["customer_id"]))
         added = (
             buyers.join(newcomers.withColumn("is_new", F.lit(True)), "customer_id", "left")
-            .join(homes, "customer_id")
+            .join(narrowed_to(table.state(), buyers, "customer_id"), "customer_id")
             .groupBy("city")
             .agg(*revenue.city_measures(), F.count("is_new").alias("unique_customers"))
         )
