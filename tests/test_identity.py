@@ -22,11 +22,18 @@ def one_edit_apart(a: str, b: str) -> bool:
     return a in shortened(b) or b in shortened(a)
 
 
-def names_alike(a: list[str], b: list[str]) -> bool:
-    def forms(word):
-        return {word} | (shortened(word) if len(word) >= 4 else set())
+def within_a_slip(a: str | None, b: str | None) -> bool:
+    swaps = (a[:i] + a[i + 1] + a[i] + a[i + 2 :] for i in range(len(a or "") - 1))
+    return bool(a and b) and (a == b or one_edit_apart(a, b) or b in swaps)
+
 
-    return any(x[1:] == y[1:] and forms(x[0]) & forms(y[0]) for x in permutations(a) for y in permutations(b))
+def names_alike(a: list[str], b: list[str]) -> bool:
+    shorter, longer = sorted([a, b], key=len)
+    return any(
+        (x[1:] == y[1:] and within_a_slip(x[0], y[0])) or (len(x) > 1 and x == y[1:])
+        for x in permutations(shorter)
+        for y in permutations(longer)
+    )
 
 
 def connected(pairs) -> set[frozenset]:
@@ -60,6 +67,10 @@ def test_what_counts_as_the_same_person(spark):
         "reversed, tagged mailbox": ({"name": "Example, Zoé", "email": "zoe+new@shop.example", **elsewhere}, True),
         "nickname, city and age": ({"name": 'Zoé "Zed" Example', "email": None, "city": "NIMES ", "age": 31}, True),
         "first letter lost": ({"name": "Zoé Xample"}, True),
+        "slip in a short word": ({"name": "Zo Example"}, True),
+        "middle initial": ({"name": "Zoe M Example"}, True),
+        "slips all over": ({"name": "Zoé Exampel", "email": "zoey@shop.example", "city": "Nime", "age": 31}, True),
+        "slip in the city only": ({"email": None, "city": "Nmies"}, True),
         "two mistyped words": ({"name": "Zoey Exampel"}, False),
         "namesake in town": ({"email": "other@shop.example", "age": 32}, False),
         "namesake of that age": ({"email": "zoe12@shop.example", "city": "Metz"}, False),
@@ -75,8 +86,9 @@ def test_what_counts_as_the_same_person(spark):
             email = person["email"] and person["email"].replace("@", f"@{number}.")
             own = {"id": f"{case}/{side}", "name": name, "email": email}
             documents.append(customer(2 * number + side, **person | own))
-    pairs = match_similar_customers(customers_frame(spark, *documents)).select("id_a", "id_b")
-    assert_same_rows(pairs, [(f"{case}/0", f"{case}/1") for case, (_, same) in second_documents.items() if same])
+    matched = match_similar_customers(customers_frame(spark, *documents)).select("id", "group_id", "matched_id")
+    same = [case for case, (_, is_same) in second_documents.items() if is_same]
+    assert_same_rows(matched, [(f"{case}/{side}", f"{case}/0", f"{case}/{1 - side}") for case in same for side in (0, 1)])
 
 
 def test_matches_connect_the_same_people_as_comparing_all_pairs(spark, large_run):
@@ -84,27 +96,36 @@ def test_matches_connect_the_same_people_as_comparing_all_pairs(spark, large_run
     people = [
         customer(
             oid,
-            name=" ".join("".join(rng.choices("ab", k=rng.randint(3, 5))) for _ in range(rng.choice([1, 2, 2, 2]))),
+            name=" ".join("".join(rng.choices("ab", k=rng.randint(2, 5))) for _ in range(rng.choice([1, 2, 2, 3]))),
             email=rng.choice([None, "", "none@shop.example", f"m{oid % 40}@shop.example"]),
-            city=rng.choice([None, "Lille", "Metz"]),
+            city=rng.choice([None, "Lille", "Lile", "Llile", "Metz"]),
             age=rng.choice([None, 0, 30, 31, 32, 34]),
         )
         for oid in range(300)
     ]
 
     def alike(a, b):
-        same_mailbox = a["email"] == b["email"] and a["email"] not in (None, "", "none@shop.example")
-        neighbours = a["city"] and a["city"] == b["city"] and a["age"] and b["age"] and abs(a["age"] - b["age"]) <= 1
-        return (same_mailbox or neighbours) and names_alike(a["name"].split(), b["name"].split())
+        same_mailbox = a["email"] and a["email"] == b["email"]
+        peers = a["age"] and b["age"] and abs(a["age"] - b["age"]) <= 1
+        agree = same_mailbox or (peers and any(within_a_slip(a[field], b[field]) for field in ("email", "city")))
+        return agree and names_alike(a["name"].split(), b["name"].split())
 
     all_pairs = {frozenset([a["id"], b["id"]]) for a, b in combinations(people, 2) if alike(a, b)}
     found = match_similar_customers(customers_frame(spark, *people)).collect()
-    pairs = {frozenset([row.id_a, row.id_b]) for row in found}
-    assert len(pairs) == len(found) > 20 and pairs <= all_pairs
-    assert connected(pairs) == connected(all_pairs)
-    assert all(0.5 <= row.score <= 1 and row.id_a < row.id_b for row in found)
+    groups = connected(all_pairs)
+    assert len(groups) > 10 and {frozenset([row.id, row.matched_id]) for row in found} <= all_pairs
+    assert_same_rows([row[:3] for row in found], [(name, min(group), len(group)) for group in groups for name in group])
+
+
+def test_a_shared_mailbox_lowers_the_score_but_loses_no_match(spark):
+    pair = [customer(0, name="Zoe Example"), customer(1, name="Zoe Exampel", city="Metz")]
+    strangers = [customer(2 + n, name=letter * 4) for n, letter in enumerate("abcdefghijklmn")]
+    for others, score in (([], 0.75), (strangers, 0.45)):
+        people = customers_frame(spark, *(person | {"email": "family@shop.example"} for person in pair + others))
+        assert_same_rows(match_similar_customers(people).select("id", "score"), [("c0", score), ("c1", score)])
 
 
-def test_a_crowd_of_copies_gives_one_pair_per_member(spark):
+def test_a_crowd_of_copies_gives_one_row_per_member(spark):
     crowd = (customer(oid, name="Test Account", email="none@shop.example") for oid in range(2000))
-    assert match_similar_customers(customers_frame(spark, *crowd)).count() == 1999
+    matched = match_similar_customers(customers_frame(spark, *crowd))
+    assert matched.select("group_id", "group_size", "score").collect() == [("c0", 2000, 1)] * 2000

@@ -1,17 +1,14 @@
 """People who signed up more than once under different ids.
 
-Two documents match if their names are alike and they also agree on something else:
+A *slip* is one missing, extra or wrong character, or two swapped ones. Two documents match if
 
-* Names are alike if they differ in one word at most, and those two words become equal by dropping
-  at most one character from each. That covers a missing, extra, wrong or swapped letter. Case,
-  accents, punctuation, word order and quoted nicknames are ignored.
-* The agreement is the same mailbox, or else the same city with ages at most a year apart. A mailbox
-  given under many different names is a placeholder and proves nothing.
+* their names are alike: equal but for a slip in one word, or for one word more beside at least two
+  shared ones. Case, accents, punctuation, word order and quoted nicknames are ignored; and
+* they have the same mailbox, or else ages at most a year apart and a mailbox or city within a slip.
 
 Each condition is turned into keys that are equal exactly when it holds, so matching is a grouping
-and no two documents are ever compared on suspicion. Every document of a group is paired with the
-group's first one only: the pairs connect the same people as all pairs would, and a group of any
-size adds one row per member.
+and no two documents are ever compared on suspicion. Every document of a group is linked to the
+group's first one only: that connects the same people as all pairs would, with one link per member.
 """
 
 from collections.abc import Sequence
@@ -20,36 +17,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import empty_to_null, fold_spelling, without_character
+from tillbook.operators.components import connected_components
+from tillbook.operators.frames import stack
 from tillbook.operators.joins import spread_join
-from tillbook.operators.sizing import never_broadcast, use_all_cores
+from tillbook.operators.sizing import never_broadcast, shuffle_partitions, use_all_cores
 from tillbook.quality.validation import customer_checks
 from tillbook.scratch import as_table, checkpoint
 
-# In a shorter word, one dropped character leaves too little to recognise.
-_MIN_FUZZY_WORD = 4
-_MAX_NAMES_PER_MAILBOX = 10
 _SHOWN = ("name", "email", "city", "age")
-# A pair's score. A mailbox is far less often shared by chance than a city or an age.
-_SCORE_FOR_ALIKE_NAMES = 0.2
-_SCORE_FOR = {"same_name": 0.1, "same_mailbox": 0.4, "same_city": 0.15, "close_age": 0.15}
+# What a field adds to a link's score if it is the same, and if it is similar.
+_POINTS = {"name_match": (0.3, 0.2), "mailbox_match": (0.4, 0.2), "city_match": (0.15, 0.1)}
+_POINTS_FOR_CLOSE_AGE = 0.15
 
 
-def match_similar_customers(customers: DataFrame) -> DataFrame:
-    """One row per pair of ids (``id_a`` < ``id_b``) that look like one person.
+def match_similar_customers(customers: DataFrame, min_score: float = 0.0) -> DataFrame:
+    """One row per id that is linked to another: its ``group_id`` (the group's first id), and its best link.
 
-    ``score`` runs up to 1, for a pair that agrees on everything; ``same_name``, ``same_mailbox``,
-    ``same_city`` and ``close_age`` explain it. The best-matching documents are shown side by side.
+    ``score`` runs up to 1, for documents that agree on everything. A mailbox counts for less the more
+    names use it, so a placeholder proves little. Links that score under ``min_score`` are left out.
     """
-    named = use_all_cores(customers.dropna(subset=["id", "name"]), "oid")
-    people = _without_placeholders(checkpoint(_comparable(named)))
-    links = as_table(_links(people))
+    people = checkpoint(_comparable(use_all_cores(customers.dropna(subset=["id", "name"]), "oid")))
+    pairs = as_table(_scored(as_table(_links(people)), people).where(F.col("score") >= min_score))
 
-    linked = people.join(links.select("oid").union(links.select("first_oid")).distinct(), "oid", "left_semi")
-    details = checkpoint(linked.select("oid", F.struct(*people.drop("oid").columns)))
-    pairs = spread_join(links, details.toDF("first_oid", "first"), ["first_oid"], spread_by=["oid"])
-    pairs = pairs.join(details.toDF("oid", "later"), "oid").where(F.col("first.id") != F.col("later.id"))
-    in_id_order = pairs.select(F.least("first", "later").alias("a"), F.greatest("first", "later").alias("b"))
-    return _best_per_id_pair(in_id_order)
+    members = as_table(connected_components(pairs.select("id", "matched_id").toDF("node", "neighbour")))
+    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    placed = spread_join(members.withColumnRenamed("node", "id"), groups, ["component"], spread_by=["id"])
+    best = pairs.groupBy("id").agg(F.max(F.struct(*pairs.drop("id").columns)).alias("best"))
+    return placed.join(best, "id").select("id", "group_id", "group_size", "best.*")
 
 
 def _comparable(customers: DataFrame) -> DataFrame:
@@ -61,70 +55,117 @@ def _comparable(customers: DataFrame) -> DataFrame:
         "oid",
         "id",
         *_SHOWN,
-        F.sort_array(words).alias("words"),
+        empty_to_null(F.array_join(F.sort_array(words), " ")).alias("words"),
         F.when(mailbox.like("_%@_%"), mailbox).alias("mailbox"),
         empty_to_null(fold_spelling("city")).alias("plain_city"),
         F.when(customer_checks()["age"], F.col("age")).alias("real_age"),
     )
 
 
-def _without_placeholders(people: DataFrame) -> DataFrame:
-    names = people.groupBy("mailbox").agg(F.count_distinct("words").alias("name_count"))
-    placeholders = as_table(names.where(F.col("name_count") > _MAX_NAMES_PER_MAILBOX))
-    marked = spread_join(people, placeholders, ["mailbox"], "left", spread_by=["oid"])
-    return marked.withColumn("mailbox", F.when(F.isnull("name_count"), F.col("mailbox"))).select(*people.columns)
-
-
 def _links(people: DataFrame) -> DataFrame:
-    """The matching documents, as pairs of an ``oid`` and an earlier ``first_oid``."""
-
-    def key(*parts: Column) -> Column:
-        return F.when(F.concat(*parts).isNotNull(), F.xxhash64(*parts))
-
-    # Ages at most a year apart share one of 'age' and 'age + 1'.
-    city, age = F.col("plain_city"), F.col("real_age")
-    agreements = F.array(key(F.col("mailbox")), key(city, age), key(city, age + 1))
-    index, word = F.col("index"), F.col("word")
-    other_words = F.concat(F.slice("words", 1, index), F.slice("words", index + 2, F.size("words")))
-    # Each word of a name in turn is taken to be the mistyped one.
-    suspects = (
-        people.select("oid", "words", F.explode(agreements).alias("agreement"))
-        .dropna()
-        .select("*", F.posexplode("words").alias("index", "word"))
-        .select("oid", "agreement", F.xxhash64(other_words).alias("other_words"), word)
-    )
-    # Most have no company even before the word itself is looked at, and are spared its variants.
-    last_place = F.when(F.length(word) >= _MIN_FUZZY_WORD, F.length(word)).otherwise(0)
-    variants = (
-        _with_company(suspects, ["agreement", "other_words"])
-        .withColumn("place", F.explode(F.sequence(F.lit(0), last_place)))
-        .select("oid", "agreement", "other_words", F.xxhash64(without_character(word, F.col("place"))).alias("variant"))
+    """The matching documents, as pairs of an ``oid`` and the ``first_oid`` of a group that it is in."""
+    named = people.select("oid", F.col("words").alias("text"), "mailbox", "plain_city", "real_age")
+    named = as_table(_with_keys(named, _name_keys(F.split("text", " "))).drop("text"))
+
+    # Ages at most a year apart share one of 'age' and 'age + 1'. Few have such company, and only they need more keys.
+    ages = F.explode(F.array("real_age", F.col("real_age") + 1))
+    peers = as_table(_with_company(named.withColumn("age", ages), ["name", "age"]))
+    details = peers.select("oid", "name", "partial", "age", F.explode(F.array("mailbox", "plain_city")).alias("text"))
+    slips = F.transform(_slip_patterns(F.col("text")), lambda pattern: F.struct(pattern.alias("detail")))
+    matches = (
+        _with_company(named, ["name", "mailbox"]),
+        _with_company(_with_keys(details, slips), ["name", "age", "detail"]),
     )
-    matches = _with_company(variants, ["agreement", "other_words", "variant"])
-    return matches.where(F.col("oid") != F.col("first_oid")).select("oid", "first_oid").distinct()
+    return stack(matches).where(F.col("oid") != F.col("first_oid")).select("oid", "first_oid").distinct()
+
+
+def _slip_patterns(text: Column) -> Column:
+    """Hashes of which two texts share one exactly if they are within a slip of each other."""
+
+    def at(place: Column) -> Column:
+        first, second = (F.substring(text, place + step, 1) for step in (0, 1))
+        around = F.substring(text, 1, place - 1), F.substr(text, place + 2)
+        swapped = F.xxhash64(*around, F.least(first, second), F.greatest(first, second), -place)
+        return F.array(F.xxhash64(without_character(text, place), place), F.xxhash64(text, place), swapped)
+
+    return F.flatten(F.transform(F.sequence(F.lit(1), F.length(text) + 1), at))
+
+
+def _name_keys(words: Column) -> Column:
+    """The name itself, each word's slips beside the others, and as ``partial`` keys the name less one word."""
+
+    def key(*parts: Column, partial: bool = False) -> Column:
+        return F.struct(F.xxhash64(*parts).alias("name"), F.lit(partial).alias("partial"))
+
+    def of_word(word: Column, index: Column) -> Column:
+        others = F.concat(F.slice(words, 1, index), F.slice(words, index + 2, F.size(words)))
+        slips = F.transform(_slip_patterns(word), lambda pattern: key(others, pattern))
+        return F.when(F.size(words) > 2, F.array_append(slips, key(others, partial=True))).otherwise(slips)
+
+    return F.array_prepend(F.flatten(F.transform(words, of_word)), key(words))
+
+
+def _with_keys(rows: DataFrame, keys: Column) -> DataFrame:
+    """Each row once for the first of its ``text``'s ``keys``, and once for each that another text has too.
+
+    A key is a struct that begins with its hash. They are made per distinct text, and most go no further.
+    """
+    texts = rows.select("text").dropna().repartition(shuffle_partitions(rows), "text").distinct()
+    offered = as_table(texts.select("text", F.posexplode(keys).alias("number", "key")))
+    offered = offered.withColumn("hash", F.col("key")[offered.schema["key"].dataType.names[0]])
+    is_needed = (F.min("number") == 0) | (F.min(F.xxhash64("text")) < F.max(F.xxhash64("text")))
+    needed = offered.groupBy("hash").agg(is_needed.alias("needed")).where("needed").select("hash")
+    kept = as_table(spread_join(offered, needed, ["hash"], "left_semi", spread_by=["text"]).select("text", "key.*"))
+    return spread_join(rows, kept, ["text"], spread_by=["oid"])
 
 
 def _with_company(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose ``keys`` another document shares, each with the ``first_oid`` of its group."""
-    groups = rows.groupBy(*keys).agg(F.min("oid").alias("first_oid"), F.max("oid").alias("last_oid"))
-    shared = as_table(groups.where(F.col("first_oid") < F.col("last_oid")).drop("last_oid"))
-    return spread_join(never_broadcast(rows), shared, keys, spread_by=["oid"])
+    """The rows whose ``keys`` another document shares, each with the ``first_oid`` of its group.
+
+    Partial keys match the whole name that they stand for, but not each other.
+    """
+    rows = rows.dropna(subset=list(keys))
+    groups = rows.groupBy(*keys).agg(
+        F.when(F.min("oid") < F.max("oid"), F.min(F.when(~F.col("partial"), F.col("oid")))).alias("first_oid")
+    )
+    return spread_join(never_broadcast(rows), as_table(groups.dropna()), keys, spread_by=["oid"])
+
 
+def _scored(links: DataFrame, people: DataFrame) -> DataFrame:
+    """Each link between two ids, seen from both ends, with its score and the evidence."""
+    users = people.groupBy("mailbox").agg(F.count_distinct("words").alias("mailbox_names"))
+    linked = people.join(links.select("oid").union(links.select("first_oid")).distinct(), "oid", "left_semi")
+    linked = spread_join(linked, users, ["mailbox"], "left", spread_by=["oid"])
+    details = checkpoint(linked.select("oid", F.struct(*linked.drop("oid").columns)))
+    pairs = spread_join(links, details.toDF("first_oid", "a"), ["first_oid"], spread_by=["oid"])
+    pairs = pairs.join(details.toDF("oid", "b"), "oid").where(F.col("a.id") != F.col("b.id"))
 
-def _best_per_id_pair(pairs: DataFrame) -> DataFrame:
     a, b = F.col("a"), F.col("b")
-    conditions = {
-        "same_name": a["words"] == b["words"],
-        "same_mailbox": a["mailbox"] == b["mailbox"],
-        "same_city": a["plain_city"] == b["plain_city"],
-        "close_age": F.abs(a["real_age"] - b["real_age"]) <= 1,
+
+    def likeness(field: str) -> Column:
+        is_similar = F.levenshtein(a[field], b[field], 2) > 0
+        return F.when(a[field] == b[field], "same").when(is_similar, "similar").otherwise("different")
+
+    evidence = {
+        "name_match": F.when(a["words"] == b["words"], "same").otherwise("similar"),
+        "mailbox_match": likeness("mailbox"),
+        "city_match": likeness("plain_city"),
+        "close_age": (F.abs(a["real_age"] - b["real_age"]) <= 1).eqNullSafe(True),
+    }
+    points = {
+        name: F.when(F.col(name) == "same", same).when(F.col(name) == "similar", similar).otherwise(0)
+        for name, (same, similar) in _POINTS.items()
     }
-    holds = {name: condition.eqNullSafe(True) for name, condition in conditions.items()}
-    score = sum((holds[name].cast("int") * points for name, points in _SCORE_FOR.items()), _SCORE_FOR_ALIKE_NAMES)
-    evidence = F.struct(
-        F.round(score, 2).alias("score"),
-        *(flag.alias(name) for name, flag in holds.items()),
-        *(F.col(f"{side}.{field}").alias(f"{field}_{side}") for field in _SHOWN for side in "ab"),
+    points["mailbox_match"] /= F.log2(F.greatest(a["mailbox_names"], b["mailbox_names"], F.lit(2)))
+    score = sum(points.values(), F.col("close_age").cast("int") * _POINTS_FOR_CLOSE_AGE)
+    return (
+        pairs.select(F.inline(F.array(F.struct(a, b), F.struct(b.alias("a"), a.alias("b")))))
+        .withColumns(evidence)
+        .select(
+            "a.id",
+            F.round(score, 2).alias("score"),
+            b["id"].alias("matched_id"),
+            *evidence,
+            *(column for field in _SHOWN for column in (a[field].alias(field), b[field].alias(f"matched_{field}"))),
+        )
     )
-    best = pairs.groupBy(a["id"].alias("id_a"), b["id"].alias("id_b")).agg(F.max(evidence).alias("best"))
-    return best.select("id_a", "id_b", "best.*")

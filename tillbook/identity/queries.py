@@ -23,5 +23,5 @@ def link_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of ids that look like one person who signed up twice, with the evidence and a score."""
+    """Groups of ids that look like one person who signed up more than once, with each id's best evidence."""
     return duplicates.match_similar_customers(read_table(spark, data_dir, "customer_docs"))
