@@ -85,6 +85,20 @@ def test_repeat_purchases_are_predicted_better_than_by_recency_or_a_constant(sal
     assert_same_rows(blind.drop("bought_again"), predictions.drop("bought_again"))
 
 
+@pytest.mark.parametrize("first_day", ["2024-07-01", "2024-09-01"])
+def test_a_short_history_is_learned_from_too(spark, test_data, first_day):
+    recent = read_table(spark, str(test_data / "sf0.1"), "sale_docs").where(F.col("date") >= first_day)
+    recent = recent.unionByName(sales_frame(spark, sale(-1, date="2001-01-01")))
+    predictions = predict_repeat_purchase(recent, QUARTER_START)
+    rows = as_pandas(predictions)
+    by_recency = area_under_curve(rows.bought_again, -rows.recency_days)
+    assert area_under_curve(rows.bought_again, rows.probability) > by_recency - 0.02
+    assert ((rows.probability - rows.bought_again) ** 2).mean() < rows.bought_again.var(ddof=0)
+
+    blind = predict_repeat_purchase(only_history(recent, QUARTER_START), QUARTER_START)
+    assert_same_rows(blind.drop("bought_again"), predictions.drop("bought_again"))
+
+
 @pytest.mark.parametrize(
     "visits",
     [
@@ -137,6 +151,17 @@ def test_a_product_that_nearly_everyone_buys_is_offered_to_the_rest(spark):
     assert_same_rows(offers.select("position", "product"), [(1, "Staple"), (2, "Lamp")])
 
 
+def test_every_product_of_a_large_basket_leads_to_every_one_of_many_later_products(spark):
+    basket, later = [f"early {n}" for n in range(8)], [f"later {n}" for n in range(15)]
+    days = dict.fromkeys(basket, "2024-01-01") | dict.fromkeys(later, "2024-02-01")
+    bought = [(f"c{n}", product, day) for n in range(200) for product, day in days.items()]
+    bought += [(f"other {n}", f"popular {n % 15}", "2024-01-01") for n in range(3300)]
+    bought += [(product, product, "2024-03-01") for product in basket]
+    sales = sales_frame(spark, *(sale(n, customer_id=c, product=p, date=day) for n, (c, p, day) in enumerate(bought)))
+    offers = recommend_products(sales, QUARTER_START, k=15, slab_cells=300).where(F.col("customer_id").isin(basket))
+    assert_same_rows(offers.select("customer_id", "product"), [(buyer, product) for buyer in basket for product in later])
+
+
 def test_every_customer_gets_all_the_offers_that_exist(spark, awkward_dir, large_run):
     recommendations = recommend_products(read_table(spark, awkward_dir, "sale_docs"), QUARTER_START)
     offers, _ = checked_offers(recommendations, awkward_dir)

@@ -1,15 +1,20 @@
-"""Which products to offer each customer next, from what other customers went on to buy.
+"""Which products to offer each customer next, from what other customers bought around the same time.
 
-The model lists for each product its strongest *successors*: products that its buyers took up soon
-afterwards more often than their popularity explains. A product's score for a customer is its share
-of all purchases plus its strength as a successor of each product they bought. Learning from
-neighbouring purchases keeps the work linear in the number of purchases.
+Any two products that a customer first bought on different days are evidence for each other, the more
+the fewer such days lie between them. A product's *strength* for another is its share of that one's
+evidence, as far as popularity does not explain it. Its score for a customer is its share of all
+purchases plus its strengths for everything they bought. No purchase and no strength is left out.
+
+Both learning and scoring are matrix products, cut into tiles of a *shard* of the customers and a
+*slab* of the products, so a task's memory is bounded and no customer's pairs are ever rows.
 """
 
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import spread_join
@@ -19,96 +24,110 @@ from tillbook.quality.validation import dated_sales
 from tillbook.scratch import as_table, checkpoint
 
 OFFERS = 5
-SUCCESSORS = 10
-_LOOK_AHEAD = 3
-# Imagined extra moves, which keep one or two purchases of a rare product from looking like a strong pattern.
-_PRIOR_MOVES = 50
-# The strength that rules out a product the customer already has, whatever else speaks for it.
-_OWNED = -math.inf
+# Imagined extra evidence, which keeps one or two purchases of a rare product from looking like a strong pattern.
+_PRIOR_EVIDENCE = 50
+# Evidence and strengths are whole numbers of this fraction, so the order of adding them cannot decide a tie.
+_UNIT = 1e-6
+_PURCHASES_PER_SHARD = 2**22
+# Products are numbered from 1. Every customer is taken to have bought this one, whose strengths are the shares.
+_ANYTHING = 0
 
 
-def recommend_products(sales: DataFrame, cutoff: date, k: int = OFFERS, successors: int = SUCCESSORS) -> DataFrame:
+def recommend_products(sales: DataFrame, cutoff: date, k: int = OFFERS, slab_cells: int = 2**23) -> DataFrame:
     """The ``k`` best-scoring products that each customer has not bought before ``cutoff``, or all if fewer."""
     purchases = checkpoint(
         dated_sales(sales)
         .where(F.col("day") < cutoff)
         .groupBy("customer_id", "product")
-        .agg(F.min("day").alias("first_day"), F.count("*").alias("times"))
+        .agg(F.unix_date(F.min("day")).alias("day"), F.count("*").alias("times"))
     )
     catalog = as_table(_catalog(purchases))
-    owned = spread_join(purchases, catalog.select("product", "item"), ["product"], spread_by=["customer_id"])
-    histories = checkpoint(_in_sequence(owned))
-    model = as_table(_successor_lists(histories, catalog, successors))
-
-    strengths = (
-        _candidates(spread_join(histories, model, ["item"], "left", spread_by=["customer_id"]), k)
-        .groupBy("customer_id", "item")
-        # Rounding keeps the order in which the strengths were added from deciding a tie.
-        .agg((F.rint(F.sum("strength") * 1e9) / 1e9).alias("strength"))
-        .where(F.col("strength") > _OWNED)
-    )
-    # A best-seller is a candidate for every customer, so this join has hot keys too.
-    offers = spread_join(strengths, catalog, ["item"], spread_by=["customer_id"])
-    offers = offers.select("customer_id", "item", "product", (F.col("strength") + F.col("share")).alias("score"))
-    best = top_k_per_group(offers, k, ["customer_id"], highest_first("score", "item"))
-    return best.select("customer_id", "position", "product", "score")
+    n_items, n_purchases = catalog.agg(F.count("*") + 1, F.sum("buyers")).first()
+    width = min(n_items, max(1, slab_cells // n_items))
+    n_shards = max(shuffle_partitions(sales), math.ceil((n_purchases or 0) / _PURCHASES_PER_SHARD))
+
+    # A history has one entry per product, so the catalog bounds it even for the counter account.
+    histories = checkpoint(
+        spread_join(purchases, catalog.select("product", "item"), ["product"], spread_by=["customer_id"])
+        .groupBy("customer_id")
+        .agg(F.collect_list(F.struct("item", "day", "times")).alias("owned"))
+        .select("customer_id", "owned.item", "owned.day", "owned.times")
+        .withColumn("shard", F.pmod(F.hash("customer_id"), F.lit(n_shards)))
+    ).withColumn("slab", _each_below(math.ceil(n_items / width)))
+
+    model = _strengths(_evidence(histories, n_items, width), catalog, width).withColumn("shard", _each_below(n_shards))
+    offers = _best_of_each_slab(histories, model, n_items, width, k)
+    best = checkpoint(top_k_per_group(offers, k, ["customer_id"], highest_first("score", "item")))
+    # A best-seller is offered to many customers, so this join has hot keys too.
+    named = spread_join(best, catalog, ["item"], spread_by=["customer_id"])
+    return named.select("customer_id", "position", "product", (F.col("score") * _UNIT).alias("score"))
+
+
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def _tiles(rows: DataFrame) -> GroupedData:
+    # A fixed partition count stops adaptive execution from merging tasks whose few bytes mean much work.
+    return rows.repartition(shuffle_partitions(rows), "shard", "slab").groupBy("shard", "slab")
 
 
 def _catalog(purchases: DataFrame) -> DataFrame:
-    """Each product's ``share`` of the purchases, and its rank by that share as ``item``."""
+    """Each product's ``buyers``, its ``share`` of the purchases, and its rank by that share as ``item``."""
     buyers = purchases.groupBy("product").agg(F.count("*").alias("buyers"), F.lit(1).alias("products"))
     return with_running_totals(buyers, ["products", "buyers"], highest_first("buyers", "product")).select(
         "product",
         F.col("running_products").cast("int").alias("item"),
+        "buyers",
         (F.col("buyers") / F.col("overall_buyers")).alias("share"),
     )
 
 
-def _in_sequence(owned: DataFrame) -> DataFrame:
-    """Number each customer's products by first purchase (``step``) and list the next few from later days."""
-    # One row per product, so the catalog bounds this window even for the counter account.
-    in_order = Window.partitionBy("customer_id").orderBy("first_day", F.hash("customer_id", "item"), "item")
-    following = (
-        F.when(F.lead("first_day", ahead).over(in_order) > F.col("first_day"), F.lead("item", ahead).over(in_order))
-        for ahead in range(1, _LOOK_AHEAD + 1)
-    )
-    step = F.row_number().over(in_order)
-    return owned.select("customer_id", "item", "times", step.alias("step"), F.array(*following).alias("following"))
-
-
-def _successor_lists(histories: DataFrame, catalog: DataFrame, length: int) -> DataFrame:
-    steps = histories.select("item", F.explode("following").alias("next")).dropna()
-    moves = checkpoint(steps.groupBy("item", "next").count())
-    departures = moves.groupBy("item").agg((F.sum("count") + _PRIOR_MOVES).alias("departures"))
-    strengths = (
-        moves.join(departures, "item")
-        .join(catalog.select(F.col("item").alias("next"), "share"), "next")
-        .select("item", "next", (F.col("count") / F.col("departures") - F.col("share")).alias("strength"))
-        .where(F.col("strength") > 0)
-    )
-    strongest = top_k_per_group(strengths, length, ["item"], highest_first("strength", "next"))
-    return strongest.groupBy("item").agg(F.collect_list(F.struct("next", "strength")).alias("successors"))
-
+def _evidence(histories: DataFrame, n_items: int, width: int) -> DataFrame:
+    """How much ``evidence`` each ``item`` gives for each ``other``. The products of one day share that day's."""
 
-def _candidates(histories: DataFrame, k: int) -> DataFrame:
-    """Rows of (``customer_id``, ``item``, ``strength``) that are sure to hold the best ``k``.
+    def of_tile(tile: tuple, customers: pd.DataFrame) -> pd.DataFrame:
+        first, evidence = tile[1] * width, np.zeros((n_items, width), np.int64)
+        for items, days in zip(customers["item"], customers["day"]):
+            _, visits, basket_sizes = np.unique(days, return_inverse=True, return_counts=True)
+            in_slab = (items >= first) & (items < first + width)
+            distance = abs(visits[:, None] - visits[in_slab]) * basket_sizes[visits[in_slab]]
+            weights = np.ceil((distance > 0) / (np.maximum(distance, 1) * _UNIT)).astype(np.int64)
+            evidence[np.ix_(items, items[in_slab] - first)] += weights
+        rows, columns = evidence.nonzero()
+        return pd.DataFrame({"item": rows, "other": first + columns, "evidence": evidence[rows, columns]})
 
-    A product that succeeds nothing the customer owns scores by popularity alone. Someone who owns n
-    products finds the ``k`` most popular others among the first n + ``k`` ranks, so each purchase
-    puts one more of these ranks forward.
-    """
+    tiles = _tiles(histories).applyInPandas(of_tile, "item int, other int, evidence long")
+    return as_table(tiles.groupBy("item", "other").agg(F.sum("evidence").alias("evidence")))
 
-    def entry(item: Column | int, strength: float = 0.0) -> Column:
-        return F.struct(F.lit(item).alias("next"), F.lit(strength).alias("strength"))
 
-    entries = F.concat(
-        F.coalesce("successors", F.array()),
-        F.array(entry(F.col("item"), _OWNED), entry(F.col("step") + k)),
-        F.when(F.col("step") == 1, F.array(*map(entry, range(1, k + 1)))).otherwise(F.array()),
-    )
-    # Partitioning before the rows multiply spares the later steps their shuffles.
+def _strengths(evidence: DataFrame, catalog: DataFrame, width: int) -> DataFrame:
+    """Per ``item`` and ``slab``, the lists of each ``other`` product and its ``strength``, where that is positive."""
+    shares = catalog.select(F.col("item").alias("other"), "share")
+    totals = evidence.groupBy("item").agg((F.sum("evidence") + _PRIOR_EVIDENCE / _UNIT).alias("total"))
     return (
-        histories.repartition(shuffle_partitions(histories), "customer_id")
-        .select("customer_id", "times", F.inline(entries))
-        .select("customer_id", F.col("next").alias("item"), (F.col("strength") * F.col("times")).alias("strength"))
+        evidence.join(totals, "item")
+        .join(shares, "other")
+        .select("item", "other", (F.col("evidence") / F.col("total") - F.col("share")).alias("strength"))
+        .union(shares.select(F.lit(_ANYTHING), "other", "share"))
+        .where(F.col("strength") > 0)
+        .groupBy("item", F.floor(F.col("other") / width).cast("int").alias("slab"))
+        .agg(F.collect_list(F.struct("other", F.ceil(F.col("strength") / _UNIT).alias("strength"))).alias("all"))
+        .select("item", "slab", "all.other", "all.strength")
     )
+
+
+def _best_of_each_slab(histories: DataFrame, model: DataFrame, n_items: int, width: int, k: int) -> DataFrame:
+    def of_tile(tile: tuple, customers: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        first, strengths, offers = tile[1] * width, np.zeros((n_items, width), np.int64), []
+        for item, others, values in zip(rows["item"], rows["other"], rows["strength"]):
+            strengths[item, others - first] = values
+        for customer, items, times in zip(customers["customer_id"], customers["item"], customers["times"]):
+            scores = strengths[_ANYTHING] + times @ strengths[items]
+            scores[items[(items >= first) & (items < first + width)] - first] = 0
+            best = np.argsort(-scores, kind="stable")[:k]
+            offers += [(customer, first + column, scores[column]) for column in best if scores[column]]
+        return pd.DataFrame(offers, columns=["customer_id", "item", "score"])
+
+    tiles = _tiles(histories).cogroup(_tiles(model))
+    return tiles.applyInPandas(of_tile, "customer_id string, item int, score long")

@@ -1,6 +1,8 @@
 """How likely each customer is to buy again soon, by logistic regression on their visits so far."""
 
+import math
 from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -19,38 +21,49 @@ _SPAN_PRIOR_DAYS = 60
 def predict_repeat_purchase(sales: DataFrame, cutoff: date, horizon_days: int = QUARTER_DAYS) -> DataFrame:
     """Per customer with sales before ``cutoff``: the ``probability`` of a purchase within ``horizon_days`` of it.
 
-    The model is fitted one horizon earlier, where the outcome is already part of the history, and
-    then applied as of ``cutoff``. ``bought_again`` is what really happened and plays no part in it.
+    The model is fitted on the last stretch of the history, where the outcome is known, and then applied
+    as of ``cutoff``. That stretch is one horizon, or a third of a shorter history, and the odds are scaled
+    from its length to the horizon's. ``bought_again`` is what really happened and plays no part in it.
     """
-    horizon, day = timedelta(horizon_days), F.col("day")
+    dated, day = dated_sales(sales), F.col("day")
+    trial_days = max(1, _history_days(dated, cutoff, at_most=3 * horizon_days) // 3)
+    trial_start = cutoff - timedelta(trial_days)
 
-    def bought_from(start: date) -> Column:
-        return F.bool_or((day >= start) & (day < start + horizon))
+    def bought_within(start: date, days: int) -> Column:
+        return F.bool_or((day >= start) & (day < start + timedelta(days)))
 
     customers = checkpoint(
-        dated_sales(sales)
-        .groupBy("customer_id", "day")
+        dated.groupBy("customer_id", "day")
         .count()
         .groupBy("customer_id")
         .agg(
             F.sum(F.when(day < cutoff, F.col("count"))).alias("purchase_count"),
             F.min(_days_before(cutoff)).alias("recency_days"),
-            bought_from(cutoff).alias("bought_again"),
+            bought_within(cutoff, horizon_days).alias("bought_again"),
             _habits(cutoff).alias("habits"),
-            _habits(cutoff - horizon).alias("earlier_habits"),
-            bought_from(cutoff - horizon).alias("came_back"),
+            _habits(trial_start).alias("earlier_habits"),
+            bought_within(trial_start, trial_days).alias("came_back"),
         )
         .dropna(subset=["purchase_count"])
     )
     examples = customers.where(F.col("earlier_habits")[0].isNotNull()).select(
         array_to_vector("earlier_habits").alias("features"), F.col("came_back").cast("double").alias("label")
     )
-    probability = _fit_probability(examples, F.col("habits"))
+    log_odds = _fit_log_odds(examples, F.col("habits")) + math.log(horizon_days / trial_days)
+    probability = F.round(1 / (1 + F.exp(-log_odds)), 9)
     return customers.select(
         "customer_id", "purchase_count", "recency_days", "bought_again", probability.alias("probability")
     )
 
 
+def _history_days(dated: DataFrame, cutoff: date, at_most: int) -> int:
+    """How far back all but a stray twentieth of the sales reach. One count per day up to ``at_most`` is collected."""
+    ago = F.least(_days_before(cutoff), F.lit(at_most))
+    counts = sorted(dated.where(F.col("day") < cutoff).groupBy(ago).count().collect())
+    reached = list(accumulate(count for _, count in counts))
+    return next((days for (days, _), so_far in zip(counts, reached) if so_far >= 0.95 * reached[-1]), 0)
+
+
 def _days_before(moment: date) -> Column:
     return F.when(F.col("day") < moment, F.datediff(F.lit(moment), "day"))
 
@@ -65,13 +78,13 @@ def _habits(moment: date) -> Column:
     return F.array(*logs, silence / 365)
 
 
-def _fit_probability(examples: DataFrame, habits: Column) -> Column:
+def _fit_log_odds(examples: DataFrame, habits: Column) -> Column:
     total, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, total):
         # With one outcome or none there is nothing to tell apart; this is the smoothed base rate.
-        return F.lit((positives + 1) / (total + 2))
+        return F.lit(math.log((positives + 1) / (total - positives + 1)))
     # Reweighted least squares needs a handful of passes where a gradient method needs dozens.
     model = GeneralizedLinearRegression(family="binomial", regParam=1e-3).fit(examples)
     # The last digits of the weights depend on the order in which tasks were added up.
     terms = (habits[i] * round(float(weight), 6) for i, weight in enumerate(model.coefficients))
-    return F.round(1 / (1 + F.exp(-sum(terms, round(model.intercept, 6)))), 9)
+    return sum(terms, round(model.intercept, 6))
