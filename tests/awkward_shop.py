@@ -36,7 +36,7 @@ ODD_BODIES = [
 
 
 def tables(seed: int = 0) -> dict[str, list]:
-    """The rows of all nine tables."""
+    """The rows of all tables."""
     shop = _Shop(random.Random(seed))
     return {
         "sale_docs": [shop.sale(oid) for oid in range(900)] + shop.special_sales(),
@@ -48,6 +48,7 @@ def tables(seed: int = 0) -> dict[str, list]:
         "json_files": shop.json_files(),
         "default_files": [("sales", '[{"id": "demo-1"}, {"id": 2}]'), ("customers", "[{},]")],
         "result_lines": [shop.result_line(number) for number in range(500)],
+        "erasure_requests": [(n, shop.sale(n)["customer_id"], datetime(2025, 1, 1)) for n in range(12)],
     }
 
 

@@ -196,3 +196,11 @@ def test_availability_needs_rows_not_just_folders(spark, workspace):
     workspace.store.customers.replace(customers_frame(spark, customer(1)))
     workspace.store.product_analysis.replace(product_report(workspace.store.sales.read()))
     assert workspace.availability(now).collect() == [(True, True, True, True, False, now.isoformat())]
+
+
+def test_each_file_delivers_its_own_or_the_default_documents(spark, store):
+    files = frame(spark, [(1, "sales", '[{"id": "own", "quantity": 2}]'), (2, "sales", "[{")], schemas.JSON_FILE)
+    loading.load_each_file(store, files, frame(spark, [("sales", '[{"id": "a"}, {"id": "b"}]')], schemas.DEFAULT_FILE))
+    delivered = store.table("loaded_sales").read().select("file_id", "position", "id", "quantity")
+    assert_same_rows(delivered, [(1, 1, "own", 2), (2, 1, "a", None), (2, 2, "b", None)])
+    assert store.table("loaded_customers").read().isEmpty()

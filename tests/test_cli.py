@@ -118,3 +118,14 @@ def test_a_query_is_listed_and_written_only_to_a_new_folder(spark, tables_dir, t
     arguments = ("query", "sales_summary", "--tables", tables_dir, "--output", tmp_path / "result")
     assert (run(*arguments), run(*arguments)) == (0, 1)
     assert spark.read.parquet(str(tmp_path / "result")).collect() == [(1, 1, 10.0, "Desk")]
+
+
+def test_ordinary_documents_can_be_loaded_or_reported_on_where_they_are(input_dir, workspace, tmp_path):
+    source = ("--format", "json", "--option", "multiLine=true", "--option", f"path={input_dir}/{{collection}}.json")
+    store = workspace.store
+    assert run("source-reports", *source, "--target-format", "csv", "--target-option", f"path={tmp_path}/out") == 1
+    assert run("source-reports", *source, "--target-option", f"path={tmp_path}/out/{{collection}}") == 0
+    assert run("raw-reports", *source, "--store", store.root, "--output", workspace.raw_output) == 0
+    assert store.sales.version == 0 and exact_rows(store.product_analysis.read()) == [("Desk", 1, 2, 10.5, 21)]
+    assert run("load", "sales", *source, "--store", store.root) == 0
+    assert store.sales.read().select("id", "quantity", "date").collect() == [("s1", 2, None)]

@@ -1,16 +1,18 @@
 """Inbox jobs give the result of one undisturbed run however the inbox is split, stopped or repeated."""
 
+import json
 from datetime import date, datetime
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import customer, customers_frame, part_files, rewritten_partitions, sale, sales_frame
+from tests.builders import customer, customers_frame, frame, part_files, rewritten_partitions, sale, sales_frame
 from tests.comparison import assert_same_rows, expected_rows
 from tests.stops import run_with_stops
 from tillbook import schemas
-from tillbook.incremental import appends, history, queries, refresh, upserts
+from tillbook.incremental import appends, history, queries, refresh, update, upserts
+from tillbook.plans.loading import import_collections
 from tillbook.sources.dataset import read_table
 
 
@@ -158,3 +160,31 @@ def test_a_backfill_adds_files_only_to_the_months_of_new_sales(spark, store):
     assert before.items() < after.items()
     assert {path.parent.name for path in after.keys() - before.keys()} == {"month=2024-02", "month=unknown"}
     assert table.read().count() == 4
+
+
+def test_updated_reports(store, read, awkward_dir):
+    current, columns = update.CurrentReports(store), ["report", "name", "sale_count", "revenue"]
+    with pytest.raises(RuntimeError, match="not built"):
+        current.update(read("sale_inbox"), read("customer_inbox"))
+    current.build(read("sale_docs"), read("customer_docs"))
+    deliver_badly(current.update, read("sale_inbox"), read("customer_inbox"))
+    expected = expected_rows(queries.run_incremental_update, awkward_dir, columns)
+    assert_same_rows(current.read(), [row for row in expected if row[2] > 0])
+
+
+@pytest.mark.parametrize("first_file, second_file", [(1, 2), (-(2**62), 2**62)])
+def test_the_later_of_two_imported_versions_is_the_current_one(spark, store, first_file, second_file):
+    def body(*versions):
+        sold = {"quantity": 1, "price": 1}
+        return json.dumps([dict(sold, id=key, customer_id=key, product=age, city=age) for key, age in versions])
+
+    first, second = body(("a", "old"), ("a", "new"), ("b", "old")), body(("b", "new"))
+    files = [(first_file, "sales", first), (second_file, "sales", second)]
+    files += [(file_id + 2, "customers", text) for file_id, _, text in files]
+    import_collections(store, frame(spark, files, schemas.JSON_FILE))
+
+    assert upserts.upsert_sales(store, sales_frame(spark)).select("product").collect() == [("new",)] * 2
+    upserts.build_current_customers(store, store.customers.read())
+    assert upserts.current_customers(store).read().select("city").collect() == [("new",)] * 2
+    refresh.build_city_report(store, store.sales.read(), store.customers.read())
+    assert store.city_analysis.read().select("city", "total_transactions").collect() == [("new", 2)]

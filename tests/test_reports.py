@@ -116,3 +116,9 @@ def test_reports_scan_the_sales_once_and_stay_in_the_jvm(spark, awkward_dir, nam
     plan = physical_plan(catalog.queries()[name](spark, awkward_dir))
     assert len(re.findall(r"ReadSchema: .*price", plan)) == 1
     assert not re.search("Python|Cartesian|NestedLoop", plan)
+
+
+def test_each_list_of_customers_is_described_below_the_join(spark, awkward_dir, large_run):
+    # The details of a plan are listed from its leaves upwards.
+    plan = physical_plan(queries.lookup_customers(spark, awkward_dir))
+    assert plan.rindex("array_join") < plan.rindex("Join type: LeftOuter")

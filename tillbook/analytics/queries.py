@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics import baskets, breakdowns, buyers, returns, sketches, trends
+from tillbook.analytics import baskets, breakdowns, buyers, returns, sketches, trends, visits
 from tillbook.operators.frames import money_as_doubles
 from tillbook.sources.dataset import read_collections, read_table
 from tillbook.sources.store import scratch_store
@@ -53,6 +53,11 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_doubles(buyers.rfm_scores(read_table(spark, data_dir, "sale_docs")))
 
 
+def customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's shopping visits, with basket size, basket value and the days since the visit before."""
+    return money_as_doubles(visits.customer_visits(read_table(spark, data_dir, "sale_docs")))
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that the same customers buy, and how much more often than by chance."""
     return baskets.products_bought_together(read_table(spark, data_dir, "sale_docs"))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from tillbook import catalog, schemas
 from tillbook.cli import batch, continuous
 from tillbook.session import build_session
+from tillbook.sources.outside import Location
 
 log = logging.getLogger("tillbook")
 
@@ -25,6 +26,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
+    for role in ("source", "target"):
+        if f"{role}_format" in options:
+            data_source, settings = options.pop(f"{role}_format"), dict(options.pop(f"{role}_options"))
+            options[role] = Location(data_source, settings, options.pop(f"{role}_arrays_in", None))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
@@ -40,6 +45,21 @@ def _key_and_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _add_location(parser: argparse.ArgumentParser, role: str, prefix: str = "") -> None:
+    parser.add_argument(f"--{prefix}format", dest=f"{role}_format", default="parquet", help=f"the {role}'s data source")
+    parser.add_argument(
+        f"--{prefix}option",
+        dest=f"{role}_options",
+        type=_key_and_value,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="an option of that data source; {collection} in it stands for the collection's or report's name",
+    )
+    if role == "source":
+        parser.add_argument("--arrays-in", dest="source_arrays_in", help="the column, if any, with whole JSON arrays")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description="Sales and customer reporting on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -53,7 +73,12 @@ def _parser() -> argparse.ArgumentParser:
 
     add("run-all", batch.run_all, "input", "workspace")
     add("clean-reports", batch.run_clean_reports, "input", "output").add_argument("--run-id", help=_RUN_ID_HELP)
-    add("raw-reports", batch.run_raw_reports, "store", "output").add_argument("--run-id", help=_RUN_ID_HELP)
+    raw_reports = add("raw-reports", batch.run_raw_reports, "store", "output")
+    raw_reports.add_argument("--run-id", help=_RUN_ID_HELP)
+    _add_location(raw_reports, "source")
+    source_reports = add("source-reports", batch.run_source_reports)
+    _add_location(source_reports, "source")
+    _add_location(source_reports, "target", prefix="target-")
 
     init_store = add("init-store", batch.init_store, "input", "store")
     init_store.add_argument("--defaults", dest="defaults_dir", help="folder of fallback .json files, like --input")
@@ -63,11 +88,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("collection", choices=schemas.COLLECTION_FIELDS)
     save.add_argument("table")
     save.add_argument("--mode", default="error", help="Spark's save mode; by default an existing target is an error")
-    for transfer in (load, save):
-        transfer.add_argument("--format", dest="data_source", default="parquet", help="a Spark data source")
-        transfer.add_argument(
-            "--option", dest="options", type=_key_and_value, action="append", default=[], metavar="KEY=VALUE"
-        )
+    _add_location(load, "source")
+    _add_location(save, "target")
+    add("erase", batch.erase, "tables", "store")
     add("export", batch.export, "store", "data")
     add("stage-csv", batch.stage_csv, "store", "data")
 

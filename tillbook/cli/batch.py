@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import catalog
 from tillbook.operators.frames import money_as_doubles
-from tillbook.plans import all_jobs, clean_reports, loading, raw_reports, serving, transfer
+from tillbook.plans import all_jobs, clean_reports, erasure, loading, raw_reports, serving, source_reports, transfer
 from tillbook.plans.workspace import Workspace
 from tillbook.quality.reconciliation import report_drift
 from tillbook.quality.status import verify_load
 from tillbook.reports.dashboard import display_tables
 from tillbook.reports.revenue import by_revenue
+from tillbook.sources.dataset import read_table
 from tillbook.sources.delimited import read_lines
 from tillbook.sources.json_arrays import read_json_files
+from tillbook.sources.outside import Location, as_stored, read_collection
 from tillbook.sources.store import Store
 
-Options = list[tuple[str, str]]
-
 _EMPTY_COLLECTION = "the sales or the customers have no documents"
 
 
@@ -31,13 +31,25 @@ def run_clean_reports(spark: SparkSession, input_dir: str, output_dir: str, run_
     _show_leaders(clean_reports.read(spark, output_dir), cities=10)
 
 
-def run_raw_reports(spark: SparkSession, store_dir: str, output_dir: str, run_id: str | None) -> None:
-    """Write the product, city and customer reports of the stored collections, without validation."""
+def run_raw_reports(spark: SparkSession, store_dir: str, output_dir: str, run_id: str | None, source: Location) -> None:
+    """Write the product, city and customer reports, without validation, of the stored collections or of a source."""
     store = Store(spark, store_dir)
-    raw_reports.run(*_collections(store).values(), store, output_dir, run_id=run_id)
+    collections = _from_source(store, source, *store.collections) if source.options else _collections(store).values()
+    raw_reports.run(*collections, store, output_dir, run_id=run_id)
     _show_leaders(raw_reports.read(spark, output_dir), cities=20)
 
 
+def run_source_reports(spark: SparkSession, source: Location, target: Location) -> None:
+    """Write the three unvalidated reports from any Spark data source to any other, without a store."""
+    source_reports.run(spark, source, target)
+    _show_leaders(source_reports.read(spark, target), cities=20)
+
+
+def erase(spark: SparkSession, tables_dir: str, store_dir: str) -> None:
+    """Erase the customers named in erasure_requests from every table of the store, older versions included."""
+    erasure.erase_customers(Store(spark, store_dir), read_table(spark, tables_dir, "erasure_requests"))
+
+
 def init_store(spark: SparkSession, input_dir: str, store_dir: str, defaults_dir: str | None) -> None:
     """Create the store from JSON files, or from fallback documents, with one customer per email."""
     defaults = read_json_files(spark, defaults_dir) if defaults_dir else None
@@ -51,17 +63,16 @@ def import_files(spark: SparkSession, input_dir: str, store_dir: str, unique_ema
     loading.import_collections(Store(spark, store_dir), read_json_files(spark, input_dir), unique_emails=unique_emails)
 
 
-def load(spark: SparkSession, store_dir: str, collection: str, data_source: str, options: Options) -> None:
+def load(spark: SparkSession, store_dir: str, collection: str, source: Location) -> None:
     """Replace a collection with the documents of any Spark data source, such as a database connector."""
-    table = Store(spark, store_dir).collections[collection]
-    documents = spark.read.format(data_source).options(**dict(options)).load()
-    table.replace(documents.select(*(documents[field.name].cast(field.dataType) for field in table.schema)))
+    store = Store(spark, store_dir)
+    store.collections[collection].replace(*_from_source(store, source, collection))
 
 
-def save(spark: SparkSession, store_dir: str, table: str, data_source: str, options: Options, mode: str) -> None:
+def save(spark: SparkSession, store_dir: str, table: str, target: Location, mode: str) -> None:
     """Write a stored table, such as product_analysis, to any Spark data source."""
     rows = money_as_doubles(Store(spark, store_dir).table(table).read())
-    rows.write.format(data_source).options(**dict(options)).mode(mode).save()
+    rows.write.format(target.format).options(**target.options_for(table)).mode(mode).save()
 
 
 def export(spark: SparkSession, store_dir: str, data_dir: str) -> None:
@@ -126,6 +137,10 @@ def run_query(spark: SparkSession, name: str, tables_dir: str, output_dir: str |
         result.show(truncate=40)
 
 
+def _from_source(store: Store, source: Location, *names: str) -> list[DataFrame]:
+    return [as_stored(read_collection(store.spark, source, name), store.collections[name].schema) for name in names]
+
+
 def _collections(store: Store) -> dict[str, DataFrame]:
     """Both collections. A store without either is more likely a mistyped path than a shop without data."""
     if not any(table.version for table in store.collections.values()):

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tillbook.incremental import appends, history, refresh, upserts
+from tillbook.incremental import appends, history, refresh, update, upserts
 from tillbook.sources.dataset import read_table, stream_table
 from tillbook.sources.store import Store
 from tillbook.streaming import ingest, reports
@@ -19,6 +19,7 @@ INBOX_JOBS = (
     "sales-by-month",
     "product-report",
     "city-report",
+    "current-reports",
 )
 STREAM_JOBS = (
     "csv-ingest",
@@ -62,6 +63,11 @@ def apply_inbox(spark: SparkSession, job: str, tables_dir: str, store_dir: str,
             if rebuild or not store.city_analysis.is_built:
                 refresh.build_city_report(store, store.sales.read(), store.customers.read())
             refresh.refresh_city_report(store, read("sale_inbox"), read("customer_inbox"))
+        case "current-reports":
+            current = update.CurrentReports(store)
+            if rebuild or not current.is_built:
+                current.build(store.sales.read(), store.customers.read())
+            current.update(read("sale_inbox"), read("customer_inbox"))
         case _:
             raise ValueError(f"unknown inbox job: {job}")
 

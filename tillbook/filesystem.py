@@ -33,6 +33,10 @@ class Folder:
         """How many entries of the folder match a glob pattern."""
         return len(self._matches(pattern))
 
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the entries that match a glob pattern. Meant for a few: each is a call into the JVM."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
     def sizes(self, pattern: str) -> dict[str, int]:
         """The size in bytes of each file that matches a glob pattern, by name."""
         return {status.getPath().getName(): status.getLen() for status in self._matches(pattern)}

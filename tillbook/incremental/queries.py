@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.money import amount_or_zero, or_zero
-from tillbook.incremental import appends, history, refresh, upserts
-from tillbook.operators.frames import money_as_doubles
+from tillbook.incremental import appends, history, refresh, update, upserts
+from tillbook.operators.frames import add_up, money_as_doubles, stack
 from tillbook.operators.joins import join_on
 from tillbook.reports.revenue import revenue_measures
 from tillbook.sources.dataset import read_collections, read_table
@@ -89,3 +89,12 @@ def refresh_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
         store, read_table(spark, data_dir, "sale_inbox"), read_table(spark, data_dir, "customer_inbox")
     )
     return money_as_doubles(store.city_analysis.read().select(*schemas.CITY_BUYERS_REPORT.names))
+
+
+def run_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports of each id's latest documents, before and after corrections and moves are carried through them."""
+    current = update.CurrentReports(scratch_store(spark))
+    current.build(*read_collections(spark, data_dir))
+    before = current.read().toDF("report", "name", "previous_sale_count", "previous_revenue")
+    current.update(read_table(spark, data_dir, "sale_inbox"), read_table(spark, data_dir, "customer_inbox"))
+    return money_as_doubles(add_up(stack([before, current.read()]), "report", "name")).fillna(0)

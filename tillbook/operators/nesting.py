@@ -1,6 +1,8 @@
 """Document-style joins: nest the matching rows in a list, or flatten such a list. Null keys match each other."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import spread_join
@@ -8,9 +10,18 @@ from tillbook.operators.ranking import with_running_totals
 from tillbook.operators.sizing import fits_broadcast
 
 
-def lookup(documents: DataFrame, others: DataFrame, local_key: str, foreign_key: str, name: str) -> DataFrame:
+def lookup(
+    documents: DataFrame,
+    others: DataFrame,
+    local_key: str,
+    foreign_key: str,
+    name: str,
+    describe: Callable[[Column], dict[str, Column]] = lambda matches: {},
+) -> DataFrame:
     """Give each document a list ``name`` of the matching ``others``, by ``oid``; empty without a match.
 
+    ``describe`` derives further columns from a list. It is applied once per key, not once per document.
+
     A list is one value in one row, so it has to fit in memory. To go on to one row per match, use
     ``lookup_unwound``, which has no such limit.
     """
@@ -21,8 +32,13 @@ def lookup(documents: DataFrame, others: DataFrame, local_key: str, foreign_key:
         wanted = documents.select(local_key).distinct()
         keyed = spread_join(keyed, wanted, [local_key], "left_semi", spread_by=[f"{name}.oid"], nulls_match=True)
     lists = keyed.groupBy(local_key).agg(F.sort_array(F.collect_list(name)).alias(name))
+    lists = lists.withColumns(describe(F.col(name)))
     nested = spread_join(documents, lists, [local_key], "left", spread_by=["oid"], nulls_match=True)
-    return nested.withColumn(name, F.coalesce(name, F.array()))
+    no_matches = F.array().cast(lists.schema[name].dataType)
+    defaults = {name: no_matches, **describe(no_matches)}
+    return nested.withColumns(
+        {column: F.when(F.isnull(name), default).otherwise(F.col(column)) for column, default in defaults.items()}
+    )
 
 
 def unwind(documents: DataFrame, name: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """The validating job: delimited files in, invalid rows dropped, three reports out as delimited text."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.plans.publishing import publish, require_complete
-from tillbook.quality.validation import valid_customers
-from tillbook.reports.revenue import all_reports, by_revenue
+from tillbook.reports.revenue import by_revenue, customer_homes, reports_from, totals_in_one_pass
 from tillbook.reports.rules import CLEAN
+from tillbook.scratch import checkpoint
 from tillbook.session import run_together
 from tillbook.sources.delimited import read_delimited, write_delimited
 
@@ -28,11 +29,14 @@ def run(
 ) -> dict[str, int]:
     """Report on ``sales.csv`` and ``customers.csv`` in ``input_dir``, each a file or a folder of files.
 
-    Returns how many sales (with an id) and customers are left after validation. The sales are parsed once.
+    Returns how many sales (with an id) and customers are left after validation. Each line is parsed once.
     """
     sales = read_delimited(spark, f"{input_dir}/sales.csv", schemas.SALE_FIELDS, line_end)
     customers = read_delimited(spark, f"{input_dir}/customers.csv", schemas.CUSTOMER_FIELDS, line_end)
-    product, city, customer = all_reports(sales, customers, CLEAN)
+    totals, homes = run_together(
+        spark, [partial(totals_in_one_pass, sales, CLEAN), partial(checkpoint, customer_homes(customers, CLEAN))]
+    )
+    product, city, customer = reports_from(*totals, homes, CLEAN)
     reports = {
         "product-analysis": product,
         "city-revenue": city.select(*schemas.CITY_REPORT.names),
@@ -43,7 +47,7 @@ def run(
         [
             lambda: publish(spark, reports, output_dir, write_delimited, run_id),
             lambda: product.agg(F.sum("total_sales")).first()[0] or 0,
-            valid_customers(customers).count,
+            lambda: homes.agg(F.sum("doc_count")).first()[0] or 0,
         ],
     )
     log.info("%d sales and %d customers passed validation", sale_count, customer_count)

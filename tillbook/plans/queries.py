@@ -1,17 +1,23 @@
 """The batch jobs, run from a data folder into a scratch workspace. Each reports what it wrote."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.operators.frames import literal_rows, money_as_doubles, stack_labelled
-from tillbook.plans import all_jobs, clean_reports, loading, raw_reports, serving, transfer
+from tillbook.functions.json_values import typed_field
+from tillbook.operators.frames import literal_rows, money_as_doubles, stack, stack_labelled
+from tillbook.operators.joins import join_on
+from tillbook.plans import all_jobs, clean_reports, erasure, loading, raw_reports, serving, source_reports, transfer
 from tillbook.plans.workspace import scratch_workspace
 from tillbook.reports.revenue import Reports
+from tillbook.scratch import checkpoint, new_folder
+from tillbook.session import run_together
 from tillbook.sources.dataset import read_collections, read_table
 from tillbook.sources.json_arrays import read_json_arrays
+from tillbook.sources.outside import Location, json_files_table
 from tillbook.sources.store import scratch_store
 
 
@@ -31,6 +37,13 @@ def run_raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_one_table(raw_reports.read(spark, workspace.raw_output))
 
 
+def run_source_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report straight from the JSON files to an outside target, without copying the collections into a store."""
+    target = Location("parquet", {"path": f"{new_folder(spark, 'reports')}/{{collection}}"})
+    source_reports.run(spark, json_files_table(data_dir), target)
+    return _as_one_table(source_reports.read(spark, target))
+
+
 def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the collections, land the CSV files, run both report jobs and total each of the seven outputs."""
     inputs = (read_table(spark, data_dir, name) for name in ("json_files", "sales_csv", "customers_csv"))
@@ -60,6 +73,44 @@ def import_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled("collection", stored)
 
 
+def load_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each JSON file on its own, and tell what it gave: its documents, or the default ones if it is unusable."""
+    files, defaults = (read_table(spark, data_dir, name) for name in ("json_files", "default_files"))
+    first, last = (F.try_element_at("documents", F.lit(end)) for end in (1, -1))
+    return loading.load_each_file(scratch_store(spark), files, defaults).select(
+        "file_id",
+        "collection",
+        "state",
+        "used_fallback",
+        F.size("documents").cast("long").alias("doc_count"),
+        typed_field(first, "id", schemas.TEXT).alias("first_id"),
+        typed_field(last, "id", schemas.TEXT).alias("last_id"),
+    )
+
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the customers who asked for it from a store, and tell what each table and report keeps and loses."""
+    store = scratch_store(spark)
+    tables = {"sale_docs": store.sales, "customer_docs": store.customers}
+    tables |= {name: store.table(name) for name in ("sale_inbox", "customer_inbox")}
+    run_together(spark, [partial(table.replace, read_table(spark, data_dir, name)) for name, table in tables.items()])
+    erasure.store_derived_tables(store)
+    tables["joined"] = store.table(erasure.JOINED)
+
+    def contents() -> DataFrame:
+        sizes = {name: table.read().agg(F.count("*").alias("sale_count")) for name, table in tables.items()}
+        reports = _as_one_table({name: store.table(name).read() for name in erasure.REPORTS})
+        rows = stack([reports, stack_labelled("report", sizes)])
+        return rows.withColumnsRenamed({"report": "dataset", "sale_count": "row_count"})
+
+    before = checkpoint(contents().select("dataset", "name", F.col("row_count").alias("earlier_count")))
+    erasure.erase_customers(store, read_table(spark, data_dir, "erasure_requests"))
+    erased_count = (F.col("earlier_count") - F.col("row_count")).alias("erased_count")
+    return join_on(contents(), before, ["dataset", "name"], nulls_match=True).select(
+        "dataset", "name", "row_count", erased_count, "total_quantity", "avg_price", "revenue", "unique_customers"
+    )
+
+
 def export_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export both collections as JSON array files."""
     folder, collections = scratch_workspace(spark).data, _collections_by_name(spark, data_dir)

@@ -67,7 +67,7 @@ def refresh_dashboard(workspace: Workspace, sales: DataFrame, customers: DataFra
     if live:
         per_product, per_buyer = revenue.totals_in_one_pass(sales, SERVED)
         products = revenue.product_report_from(per_product, SERVED)
-        cities = revenue.city_report_from(per_buyer, customers, SERVED)
+        cities = revenue.city_report_from(per_buyer, revenue.customer_homes(customers, SERVED), SERVED)
     else:
         per_product = revenue.product_totals(sales, SERVED)
         products = resolve_product_report(workspace, sales).rows

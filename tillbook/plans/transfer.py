@@ -30,8 +30,9 @@ def export_collections(spark: SparkSession, collections: Mapping[str, DataFrame]
 
 def check_export(spark: SparkSession, path: str) -> None:
     """Raise ``ExportFailed`` if the export at ``path`` is missing or has a file without content."""
-    sizes = Folder(spark, path).sizes("part-*")
-    if not sizes or 0 in sizes.values():
+    file_count = Folder(spark, path).count("part-*")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*")
+    if not file_count or files.load(path).where(F.col("length") > 0).count() < file_count:
         raise ExportFailed(f"the export at {path} is missing or has a file of zero bytes")
 
 

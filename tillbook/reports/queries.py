@@ -1,6 +1,6 @@
 """The reports, computed from the collections of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import nesting
@@ -89,14 +89,16 @@ def join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale with a description of its nested list of customer documents, which may be empty."""
-    nested = nesting.lookup(*read_collections(spark, data_dir), "customer_id", "id", "customers")
-    return nested.select(
-        F.col("oid").alias("sale_oid"),
-        "customer_id",
-        F.size("customers").alias("match_count"),
-        F.array_join(F.col("customers.oid").cast("array<string>"), ",").alias("customer_oids"),
-        F.get("customers", 0)["city"].alias("first_city"),
-    )
+
+    def describe(customers: Column) -> dict[str, Column]:
+        return {
+            "match_count": F.size(customers),
+            "customer_oids": F.array_join(customers["oid"].cast("array<string>"), ","),
+            "first_city": F.get(customers, 0)["city"],
+        }
+
+    nested = nesting.lookup(*read_collections(spark, data_dir), "customer_id", "id", "customers", describe)
+    return nested.select(F.col("oid").alias("sale_oid"), "customer_id", "match_count", "customer_oids", "first_city")
 
 
 def unwind_customers(spark: SparkSession, data_dir: str) -> DataFrame:

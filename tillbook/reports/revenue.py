@@ -120,12 +120,12 @@ def city_measures() -> list[Column]:
     ]
 
 
-def city_report_from(buyers: DataFrame, customers: DataFrame, rules: Rules = RAW) -> DataFrame:
-    """The city report for given ``buyer_totals``.
+def city_report_from(buyers: DataFrame, homes: DataFrame, rules: Rules = RAW) -> DataFrame:
+    """The city report for given ``buyer_totals`` and ``customer_homes``.
 
     A buyer meets each of their cities in one joined row, so counting rows counts distinct buyers.
     """
-    placed = join_on(buyers, customer_homes(customers, rules), ["customer_id"], nulls_match=rules.null_ids_match)
+    placed = join_on(buyers, homes, ["customer_id"], nulls_match=rules.null_ids_match)
     report = placed.groupBy("city").agg(*city_measures(), F.count("customer_id").alias("unique_customers"))
     return report.withColumn("city_revenue", rules.show_revenue("city_revenue"))
 
@@ -145,14 +145,18 @@ def city_report(sales: DataFrame, customers: DataFrame, rules: Rules = RAW) -> D
 
     Sales to unknown customers drop out, and a customer id with several documents multiplies its sales.
     """
-    return city_report_from(buyer_totals(sales, rules), customers, rules)
+    return city_report_from(buyer_totals(sales, rules), customer_homes(customers, rules), rules)
 
 
 def all_reports(sales: DataFrame, customers: DataFrame, rules: Rules = RAW) -> Reports:
     """All three reports from a single pass over the sales."""
-    per_product, per_buyer = totals_in_one_pass(sales, rules)
+    return reports_from(*totals_in_one_pass(sales, rules), customer_homes(customers, rules), rules)
+
+
+def reports_from(per_product: DataFrame, per_buyer: DataFrame, homes: DataFrame, rules: Rules = RAW) -> Reports:
+    """All three reports for given ``totals_in_one_pass`` and ``customer_homes``."""
     return Reports(
         product=product_report_from(per_product, rules),
-        city=city_report_from(per_buyer, customers, rules),
+        city=city_report_from(per_buyer, homes, rules),
         customer=customer_report_from(per_buyer, rules),
     )

@@ -41,6 +41,7 @@ CUSTOMER_DOCUMENT = _as_document(CUSTOMER_FIELDS)
 CSV_LINE = record(file_id=LONG, line_no=LONG, line=TEXT)
 JSON_FILE = record(file_id=LONG, collection=TEXT, body=TEXT)
 DEFAULT_FILE = record(collection=TEXT, body=TEXT)
+ERASURE_REQUEST = record(request_id=LONG, customer_id=TEXT, requested_at=TimestampNTZType())
 RESULT_LINE = record(run_id=LONG, root_dir=TEXT, folder=TEXT, file_name=TEXT, line_no=LONG, line=TEXT)
 
 PRODUCT_REPORT = record(product=TEXT, total_sales=LONG, total_quantity=LONG, avg_price=MONEY, total_revenue=MONEY)

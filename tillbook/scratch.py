@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="tillbook-")
+        root = f"{tempfile.gettempdir()}/tillbook-{uuid.uuid4().hex}"
+        Folder(spark, root).create_until_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -34,8 +36,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def as_table(df: DataFrame) -> DataFrame:
+def as_table(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: later steps read only their columns and know the true size."""
     path = f"{new_folder(df.sparkSession, 'table')}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    rows = df.sparkSession.read.schema(df.schema).parquet(path)
+    return rows.select(*df.columns) if partition_by else rows

@@ -16,6 +16,7 @@ TABLES = {
     "json_files": schemas.JSON_FILE,
     "default_files": schemas.DEFAULT_FILE,
     "result_lines": schemas.RESULT_LINE,
+    "erasure_requests": schemas.ERASURE_REQUEST,
 }
 
 

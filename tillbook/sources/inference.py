@@ -1,9 +1,9 @@
 """The fields and types of schemaless collections, found by reading every document rather than a sample."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.json_values import parse_objects, type_name, untag
+from tillbook.functions.json_values import last_entries, parse_objects, type_name, untag
 from tillbook.operators.joins import spread_join
 from tillbook.operators.sizing import use_all_cores
 from tillbook.scratch import checkpoint
@@ -51,11 +51,4 @@ def _entries(files: DataFrame) -> DataFrame:
         "collection", F.explode(parse_objects(F.col("body"))).alias("document")
     )
     counter = F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value"))
-    return documents.select("collection", F.inline(F.array_append(_last_entries(F.col("document")), counter)))
-
-
-def _last_entries(document: Column) -> Column:
-    """The entries of a parsed object, keeping only the last of a repeated key."""
-    keys, entries = F.map_keys(document), F.map_entries(document)
-    last_only = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_only)
+    return documents.select("collection", F.inline(F.array_append(last_entries(F.col("document")), counter)))

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.functions.json_values import typed_field
-from tillbook.operators.sizing import use_all_cores
-from tillbook.sources import json_arrays, result_files
+from tillbook.operators.frames import stack_labelled
+from tillbook.sources import outside, result_files
 from tillbook.sources.dataset import read_table
 from tillbook.sources.delimited import parse_lines
 from tillbook.sources.inference import infer_fields
@@ -22,20 +21,12 @@ def read_customers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lines(read_table(spark, data_dir, "customers_csv"), schemas.CUSTOMER_FIELDS).drop("line")
 
 
-def load_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each JSON file loads: its own documents, or the default ones if it is unusable."""
-    parsed = json_arrays.parse_files(use_all_cores(read_table(spark, data_dir, "json_files"), "file_id"))
-    loaded = json_arrays.with_fallback(parsed, read_table(spark, data_dir, "default_files"))
-    first, last = (F.try_element_at("documents", F.lit(end)) for end in (1, -1))
-    return loaded.select(
-        "file_id",
-        "collection",
-        "state",
-        "used_fallback",
-        F.size("documents").cast("long").alias("doc_count"),
-        typed_field(first, "id", schemas.TEXT).alias("first_id"),
-        typed_field(last, "id", schemas.TEXT).alias("last_id"),
-    )
+def read_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both collections as an outside source holds them, typed leniently, with the names of their further fields."""
+    source = outside.json_files_table(data_dir)
+    collections = {name: outside.read_collection(spark, source, name) for name in schemas.COLLECTION_FIELDS}
+    extra_fields = F.array_join(F.sort_array(F.map_keys("extra")), ",")
+    return stack_labelled("collection", collections).withColumn("extra_fields", extra_fields).drop("extra")
 
 
 def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:

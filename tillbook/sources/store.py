@@ -124,6 +124,15 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         return empty_frame(self.spark, self.schema)
 
+    def frames(self) -> list[DataFrame]:
+        """The rows, and any ledger and state that are stored with them."""
+        return [self._read_part(part) for part in self._last_commit().parts.values()]
+
+    def abandoned_folders(self) -> list[str]:
+        """The folders of a ledger or state that the table once had."""
+        parts = self._last_commit().parts
+        return [name for name in self._folder.names("{ledger,state}-[01]") if name.split("-")[0] not in parts]
+
     def touched_by(self, changes: DataFrame, name: str = "rows") -> Patch:
         """The partitions of the rows, or of the 'state', that the rows of ``changes`` belong in."""
         part = self._part(name)

@@ -106,7 +106,7 @@ def keep_city_report(
         buyers = checkpoint(revenue.buyer_totals(batch).dropna(subset=["customer_id"]))
         if batch_id == 0:
             homes = revenue.customer_homes(customers).sortWithinPartitions("customer_id")
-            report = revenue.city_report_from(buyers, customers)
+            report = revenue.city_report_from(buyers, homes)
             return table.rebuild(report, buyers.select("customer_id"), state=homes, batch_id=0)
         if table.batch_id == batch_id:
             return
