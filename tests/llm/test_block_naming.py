@@ -44,4 +44,5 @@ def test_one_row_stays_of_repeated_rows_and_reused_or_null_ids(spark):
 
 
 def test_the_longest_spelling_stays_and_then_the_first(spark):
-    assert [row.keep_id for row in by_id(verdicts(documents(spark, ["ab", "a b", "a\tb", None, " "])))] == [1, 1, 1, 4, 4]
+    rows = by_id(verdicts(documents(spark, ["ab", "a b", "a\tb", None, " "])))
+    assert [row.keep_id for row in rows] == [1, 1, 1, 4, 4]

@@ -35,7 +35,8 @@ def test_duels_keep_the_total_and_every_expectation():
     sizes, fractions = np.array([1.0, 5, 20, 3, 3, 100, 7]), np.array([0.5, 0.1, 0.9, 0.3, 0.999, 0.2, 0.6])
     n_nodes = 40_000
     draws = np.random.default_rng(1).integers(0, 2**64, 7 * n_nodes, np.uint64)
-    outcome = pivotal.duel(draws, np.tile(sizes, n_nodes), np.tile(sizes * fractions, n_nodes), 7 * np.arange(n_nodes + 1))
+    offsets = 7 * np.arange(n_nodes + 1)
+    outcome = pivotal.duel(draws, np.tile(sizes, n_nodes), np.tile(sizes * fractions, n_nodes), offsets)
     masses, undecided = (values.reshape(n_nodes, 7) for values in outcome)
     assert (undecided.sum(axis=1) == 1).all() and ((masses == 0) | (masses == sizes) | undecided).all()
     assert np.allclose(masses.sum(axis=1), sizes @ fractions)

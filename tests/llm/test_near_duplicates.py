@@ -68,7 +68,8 @@ def test_the_threshold_chains_and_odd_texts(spark):
     on_and_below = [prose(3, 24), prose(3, 21), prose(4, 23), prose(4, 20)]
     chain = [" ".join(words[start : start + 100]) for start in range(0, 300, 6)]
     same_sets = ["a b", "A\tB", "a b c", "É", "é", "x y " * 5, "x y " * 50]
-    assert_as_all_pairs(spark, [*on_and_below, *chain, *same_sets, *ODD_TEXTS, *ODD_TEXTS, long, edited(long, 1, 500)], 85)
+    texts = [*on_and_below, *chain, *same_sets, *ODD_TEXTS, *ODD_TEXTS, long, edited(long, 1, 500)]
+    assert_as_all_pairs(spark, texts, 85)
 
 
 def test_a_crowd_around_the_threshold_loses_no_link_when_split_into_tiles(spark, large_run):

@@ -60,7 +60,8 @@ STAGES = {name: lambda docs, stage=stage: stage(docs.sparkSession, docs, "") for
 def outcome(spark):
     """The result of a step on one of three tables. On inputs this small they are quickest side by side."""
     plain = frame(spark, ROWS, SCHEMA).coalesce(2)
-    tables = {"plain": plain, "clashing": plain.withColumns(dict.fromkeys(CLASHING, F.lit("mine"))), "empty": plain.limit(0)}
+    clashing = plain.withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
+    tables = {"plain": plain, "clashing": clashing, "empty": plain.limit(0)}
     with ThreadPoolExecutor(6) as pool:
         futures = {
             (name, table): pool.submit(lambda step, docs: Result.of(step(docs)), step, docs)

@@ -83,7 +83,8 @@ def test_a_value_stays_linked_across_its_spellings():
 
 def test_values_side_by_side_are_all_found():
     values = ["+1 (202) 555-0143", "4111111111111111", "192.0.2.17", "ann@example.com", "1984-02-29"]
-    for text in (" ".join(values), " ".join(reversed(values)), "### ".join(values)):
+    values.insert(2, "BE68 5390 0754 7034")
+    for text in (" ".join(values), " ".join(reversed(values)), "### ".join(values), " AND ".join(values)):
         _, spans = Pseudonyms(KEY).rewrite(text)
         assert sorted(text[start:end] for _, start, end in spans) == sorted(values)
 

@@ -32,7 +32,8 @@ def test_the_suffix_array_and_its_common_prefixes(text):
     order = suffix_array(data)
     assert list(order) == sorted(range(len(text)), key=lambda start: text[start:])
     suffixes = [text[start:] for start in order]
-    assert list(permuted_lcp(data, order)[order]) == [len(commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
+    shared = [len(commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
+    assert list(permuted_lcp(data, order)[order]) == shared
 
 
 def test_a_shard_that_needs_many_levels_of_recursion():

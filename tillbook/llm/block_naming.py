@@ -26,6 +26,7 @@ def mark_exact_copies(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
 
     Exactly one row of a group is kept: the one with the most code points, then the smallest id, a null id
     last. Null, empty and blank texts form one group. Repeated rows all count, and at most one is kept.
+    Long texts are read whole, an empty table stays empty, and added columns replace their namesakes.
     """
     rows = docs.select(document_key().alias("document"), F.length(whole_text()).alias("length"))
     named = settle(rows.groupBy("document", "length").count().join(identities(docs, block_bytes), "document"))

@@ -30,7 +30,8 @@ _FIRST_FREE_POINT = ord(max(_BYTE_OF)) + 1
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``ids``, the tokens of each whole text without any added around it. A null or empty text has none.
 
-    The string of a special token inside a text becomes that token, as in the library.
+    The string of a special token inside a text becomes that token, as in the library. Equal rows get equal ids.
+    Long texts are read whole, an empty table stays empty, and added columns replace their namesakes.
     """
     file = TokenizerFile(docs.sparkSession, tokenizer_file)
     encoded = vectorised(docs.sparkSession, lambda texts: file.load(Codec).encode(texts), "array<int>")

@@ -54,7 +54,8 @@ def document_key(*also: Column) -> Column:
 
     The key is never null, and copies of a text have different keys, so joins on it are balanced.
     """
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text", *also).alias("content"))
+    content = F.xxhash64(whole_text(), *also)
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content"))
 
 
 def attach(docs: DataFrame, findings: DataFrame, key: Column | None = None, how: str = "left") -> DataFrame:

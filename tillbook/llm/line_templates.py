@@ -40,6 +40,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 
     Lines are numbered from 0. Blank lines, null texts and empty texts stay as they are, a document
     that loses all its lines stays with an empty text, and repeated rows get equal results.
+    Long texts are read whole, an empty table stays empty, and added columns replace their namesakes.
     """
     lines, _ = _parse(docs, tree)
     removals = (

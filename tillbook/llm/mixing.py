@@ -30,6 +30,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies
     weighs 0). A target stops at ``max_copies`` times the source's size, and the others share the excess.
     Null is a source like any other. A text without words gets no copies, and repeated rows get equally
     many each. The same rows and ``seed`` give the same plan, however they are partitioned.
+    Long texts are read whole, an empty table stays empty, and added columns replace their namesakes.
     """
     key = document_key(F.col("source"))
     n_words = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")

@@ -40,6 +40,7 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), blo
     Exactly one row of a component is kept: that of the smallest id, a null id last, and of repeated rows
     only one. A null, empty or blank text has no shingles and is linked with nothing. ``block_load``, the
     shingles in a block, bounds a task's memory and does not affect the result.
+    Long texts are read whole, an empty table stays empty, and added columns replace their namesakes.
     """
     sketches = _sketches(docs, similarity)
     seniority = F.struct(F.col("document.doc_id").isNull().alias("unnumbered"), "document")
@@ -54,14 +55,14 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), blo
 
     def components(tiles: DataFrame) -> DataFrame:
         rows = spread_join(tiles, suspects, ["node"], spread_by=["tile"])
-        links = map_groups(
-            rows, ["tile"], partial(links_in_tiles, similarity=similarity), "node long, neighbour long", ["block", "label"]
-        )
+        compare = partial(links_in_tiles, similarity=similarity)
+        links = map_groups(rows, ["tile"], compare, "node long, neighbour long", order=["block", "label"])
         return settle(connected_components(links).toDF("label", "component"))
 
     others = members.where(F.col("node") != F.col("hub"))
     around_hubs = components(_hub_tiles(others))
-    remaining = components(_block_tiles(_relabelled(others.withColumn("label", F.col("node")), around_hubs), block_load))
+    others = _relabelled(others.withColumn("label", F.col("node")), around_hubs)
+    remaining = components(_block_tiles(others, block_load))
 
     labelled = nodes.select("words", "senior", "node", F.col("node").alias("label"))
     classes = _relabelled(_relabelled(labelled, around_hubs), remaining)
@@ -166,8 +167,7 @@ def _verdicts(sketches: DataFrame, classes: DataFrame) -> DataFrame:
     keeper = F.coalesce("keeper", "document")
     return (
         spread_join(documents, by_words, ["words"], "left", spread_by=["document"])
-        .select(
-            "document", "n_shingles", keeper["doc_id"].alias("component_id"), (keeper == F.col("document")).alias("kept")
-        )
+        .withColumns({"component_id": keeper["doc_id"], "kept": keeper == F.col("document")})
+        .drop("words", "keeper")
         .dropDuplicates(["document"])
     )

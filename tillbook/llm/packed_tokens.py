@@ -32,7 +32,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
 
     Documents are in ascending ``doc_id`` order, null ids last, equal ids by a hash of their text. A
     repeated row is written each time, a null or empty text as just ``end_id``, and an empty table as
-    a manifest without files.
+    a manifest without files. A long text spans many blocks, and other columns are ignored.
     """
     folder = Folder(docs.sparkSession, path)
     if folder.exists():

@@ -8,7 +8,7 @@ length and separators, and is the same in every document without a lookup table
 import math
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 import pyarrow as pa
@@ -61,6 +61,7 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     Replaced are card numbers (Luhn), IBANs (mod 97), US social security numbers, IPv4 addresses,
     calendar dates from 1900 to 2099, phone numbers and email addresses. What fails its validation is
     left alone. A null or empty text stays as it is, without spans; equal rows give equal results.
+    Long texts are read whole, an empty table stays empty, and added columns replace their namesakes.
     """
     return _rewrite(docs, Pseudonyms(key))
 
@@ -94,11 +95,11 @@ class Pseudonyms:
         while candidate := _ANY.search(text, searched):
             start = candidate.start()
             searched = start + 1
-            for kind, pattern in _EACH.items():
-                if (match := pattern.match(text, start)) and (pseudonym := getattr(self, kind)(match[0])):
+            for kind, value in _readings(text, start):
+                if pseudonym := getattr(self, kind)(value):
                     parts += [text[copied:start], pseudonym]
-                    spans.append((kind, start, match.end()))
-                    copied = searched = match.end()
+                    copied = searched = start + len(value)
+                    spans.append((kind, start, copied))
                     break
         return "".join(parts) + text[copied:], spans
 
@@ -183,6 +184,15 @@ class Pseudonyms:
         return shifted[::-1]
 
 
+def _readings(text: str, start: int) -> Iterator[tuple[str, str]]:
+    """Each kind and value that may begin at ``start``. A value in groups may have run on into the next words."""
+    for kind, pattern in _EACH.items():
+        end = len(text)
+        while match := pattern.match(text, start, end):
+            yield kind, match[0]
+            end = text.rfind(" ", start, match.end())
+
+
 def _alphanumerics(value: str) -> str:
     return "".join(character for character in value if character in _ALPHABETS)
 

@@ -43,7 +43,9 @@ def apply_quality_rules(
     Adds the columns of ``text_statistics`` for the original text; ``base_failed`` (under ``min_words``
     words, or over ``max_repeat_percent`` of them repeated); ``removed_lines`` (numbers from 0) and
     ``n_removed_words``; and ``kept``, which is false if the base rules fail or over ``max_removed_percent``
-    of the words were removed. A null or empty text stays as it is, has only zeros, and fails.
+    of the words were removed. A null or empty text stays as it is, has only zeros, and fails. Repeated
+    rows get equal results.
+    Long texts are read whole, an empty table stays empty, and added columns replace their namesakes.
     """
     key = document_key(F.col(host))
     boilerplate = _boilerplate(docs, key, F.xxhash64(host), max_documents, max_share)

@@ -26,7 +26,8 @@ WITH lines AS (
     QUALIFY count(DISTINCT content) OVER (PARTITION BY template) >= 5
 )
 SELECT doc_id,
-       if(count(line) > 0, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (template IS NULL), ''), NULL) AS text,
+       if(count(line) > 0, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (template IS NULL), ''),
+          NULL) AS text,
        count(template) AS n_removed_lines
 FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN dropped USING (doc_id, number)
 GROUP BY doc_id

@@ -38,6 +38,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_chars: int = 2**15,
     A null or empty text has 0, and repeated rows have equal counts. The result does not depend on
     ``chunk_chars`` or the first ``overlap``. Texts of a single chunk have no seam and are not shuffled.
     The tokenizer must not normalise, since a cut could then change text far away from it.
+    Long texts are read whole, an empty table stays empty, and added columns replace their namesakes.
     """
     if not 0 < overlap <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")
