@@ -1,8 +1,9 @@
 """From raw documents to token ids: quality rules, exact and near deduplication, source mixing and encoding.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all rows that its predecessor kept. All but the
-last return the columns that they were given. Null and empty texts fail the quality rules; the other
-stages treat them, repeated rows and empty tables as their operators do.
+Each stage takes ``(spark, docs, sf_dir)`` and works on the whole texts of all rows that its predecessor
+kept. All but the last return the columns that they were given, whatever their names, and an empty
+table stays empty. Null and empty texts fail the quality rules, repeated rows end at exact
+deduplication, a null id loses ties, and a null source is a source of its own.
 """
 
 from collections.abc import Callable
@@ -20,7 +21,7 @@ from tillbook.llm.vocabulary import tokenizer_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules, less their source's boilerplate lines and with ``n_chars`` to match."""
+    """The documents that pass the quality rules, less their source's boilerplate, with ``n_chars`` to match."""
     passed = _with_own_columns(docs, lambda rows: apply_quality_rules(rows).where("kept"))
     return passed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else passed
 
