@@ -28,8 +28,8 @@ def requests(spark):
 def test_every_table_and_older_version_forgets_the_customer_even_after_a_stop(spark, store, requests):
     sales = sales_frame(spark, sale(1), sale(2, customer_id="gone", product="gone too"), sale(3, customer_id=None))
     customers = customers_frame(spark, customer(1), customer(2, id="gone", city="gone town"))
-    late = {"created_at": datetime(2024, 5, 1)}
-    inboxes = sales_frame(spark, sale(4, customer_id="gone", **late)), customers_frame(spark, customer(3, id="gone", **late))
+    late_sale = sale(4, customer_id="gone", created_at=datetime(2024, 5, 1))
+    inboxes = sales_frame(spark, late_sale), customers_frame(spark, customer(3, id="gone"))
     store.sales.replace(sales)
     store.customers.replace(customers)
     erasure.store_derived_tables(store)

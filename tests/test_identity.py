@@ -88,7 +88,8 @@ def test_what_counts_as_the_same_person(spark):
             documents.append(customer(2 * number + side, **person | own))
     matched = match_similar_customers(customers_frame(spark, *documents)).select("id", "group_id", "matched_id")
     same = [case for case, (_, is_same) in second_documents.items() if is_same]
-    assert_same_rows(matched, [(f"{case}/{side}", f"{case}/0", f"{case}/{1 - side}") for case in same for side in (0, 1)])
+    expected = [(f"{case}/{side}", f"{case}/0", f"{case}/{1 - side}") for case in same for side in (0, 1)]
+    assert_same_rows(matched, expected)
 
 
 def test_matches_connect_the_same_people_as_comparing_all_pairs(spark, large_run):

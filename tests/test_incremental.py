@@ -75,9 +75,10 @@ def test_a_reloaded_collection_forgets_what_was_superseded(spark, store):
 
 
 def test_a_correction_rewrites_only_the_months_that_gain_or_lose_a_document(spark, store, large_run):
-    store.sales.replace(sales_frame(spark, *(sale(month, created_at=datetime(2024, month, 1)) for month in range(1, 7))))
+    store.sales.replace(sales_frame(spark, *(sale(n, created_at=datetime(2024, n, 1)) for n in range(1, 7))))
     upserts.upsert_sales(store, sales_frame(spark))
-    correct = partial(upserts.upsert_sales, store, sales_frame(spark, sale(7, id="s2", created_at=datetime(2024, 5, 9))))
+    correction = sales_frame(spark, sale(7, id="s2", created_at=datetime(2024, 5, 9)))
+    correct = partial(upserts.upsert_sales, store, correction)
     assert rewritten_partitions(store.sales.path, correct) == {"rows-1/_partition=202405"}
     assert_same_rows(store.sales.read().select("oid"), zip([1, 3, 4, 5, 6, 7]))
 
@@ -92,8 +93,9 @@ def test_one_customer_rewrites_one_partition(spark, store):
     customers, inbox = customers_frame(spark, *map(customer, range(50))), customers_frame(spark, customer(50, id="c1"))
     upserts.build_current_customers(store, customers)
     history.build_city_history(store, customers)
-    merged = rewritten_partitions(upserts.current_customers(store).path, partial(upserts.upsert_customers, store, inbox))
-    redrawn = rewritten_partitions(history.city_history(store).path, partial(history.extend_city_history, store, inbox))
+    records, periods = upserts.current_customers(store), history.city_history(store)
+    merged = rewritten_partitions(records.path, partial(upserts.upsert_customers, store, inbox))
+    redrawn = rewritten_partitions(periods.path, partial(history.extend_city_history, store, inbox))
     assert len(merged) == 1 and redrawn == merged | {name.replace("rows", "state") for name in merged}
 
 

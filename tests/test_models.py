@@ -159,7 +159,7 @@ def test_every_product_of_a_large_basket_leads_to_every_one_of_many_later_produc
     bought += [(product, product, "2024-03-01") for product in basket]
     sales = sales_frame(spark, *(sale(n, customer_id=c, product=p, date=day) for n, (c, p, day) in enumerate(bought)))
     offers = recommend_products(sales, QUARTER_START, k=15, slab_cells=300).where(F.col("customer_id").isin(basket))
-    assert_same_rows(offers.select("customer_id", "product"), [(buyer, product) for buyer in basket for product in later])
+    assert_same_rows(offers.select("customer_id", "product"), [(buyer, name) for buyer in basket for name in later])
 
 
 def test_every_customer_gets_all_the_offers_that_exist(spark, awkward_dir, large_run):

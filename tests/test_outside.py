@@ -55,6 +55,8 @@ def test_reports_come_back_unchanged_from_any_target_and_replace_earlier_ones(sp
     target = Location(data_source, {"path": f"{tmp_path}/out/{{collection}}"})
     assert source_reports.run(spark, source, target) == {"sales": 3, "customers": 2}
     products, cities, buyers = source_reports.read(spark, target).values()
-    assert_same_rows(products, [("", 1, 2.5, 10.0, 25.0), ('Desk, "XL"\n', 1, 2.0, 0.1, 0.2), (None, 1, None, None, None)])
+    assert_same_rows(
+        products, [("", 1, 2.5, 10.0, 25.0), ('Desk, "XL"\n', 1, 2.0, 0.1, 0.2), (None, 1, None, None, None)]
+    )
     assert_same_rows(cities, [("Lille", 2, 25.2, 1), (None, 2, 25.2, 1)])
     assert_same_rows(buyers, [("c1", 2, 25.2), (None, 1, None)])

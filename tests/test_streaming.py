@@ -91,7 +91,8 @@ def test_a_batch_of_one_row_rewrites_one_partition(spark, store, tmp_path, name)
     if name == "sale_docs":
         rows, job = [sale(month, date=f"2024-0{month}-01") for month in range(1, 10)], reports.keep_daily_revenue
     else:
-        rows, job = [*map(customer, range(50))], partial(ingest.upsert_latest_customers, collection=customers_frame(spark))
+        rows = [*map(customer, range(50))]
+        job = partial(ingest.upsert_latest_customers, collection=customers_frame(spark))
 
     def catch_up(arrivals):
         add_file(tmp_path, name, arrivals)

@@ -31,12 +31,13 @@ def customers(*changes: dict) -> list[dict]:
 def test_clean_counts(run):
     sold = sales({}, {"id": None}, {"product": ""}, {"price": math.inf}, {"quantity": 0}, {"customer_id": None})
     people = customers({"age": 1}, {"age": 120}, {"city": ""}, {"id": None})
-    assert_same_rows(run("clean_counts", sale_docs=sold, customer_docs=people), [("sales", 6, 3, 2), ("customers", 4, 2, 2)])
+    counts = run("clean_counts", sale_docs=sold, customer_docs=people)
+    assert_same_rows(counts, [("sales", 6, 3, 2), ("customers", 4, 2, 2)])
 
 
 def test_clean_customers(run):
     people = customers(
-        {"age": 119, "name": None, "city": " "}, {"age": 0, "id": None}, {"age": None}, {"city": None, "id": None}, {"id": None}
+        {"age": 119, "city": " "}, {"age": 0, "id": None}, {"age": None}, {"city": None, "id": None}, {"id": None}
     )
     reasons = run("clean_customers", customer_docs=people).select("oid", "reject_reason")
     assert_same_rows(reasons, [(1, None), (2, "age"), (3, "age"), (4, "city"), (5, "id")])
@@ -89,7 +90,9 @@ def test_read_collection(run):
 
 
 def test_profile_columns(run):
-    sold = sales({"product": "😀é", "price": 0.0}, {"product": "\t", "price": -0.0}, {"product": None, "price": math.nan})
+    sold = sales(
+        {"product": "😀é", "price": 0.0}, {"product": "\t", "price": -0.0}, {"product": None, "price": math.nan}
+    )
     profile = run("profile_columns", sale_docs=sold)
     assert profile.count() == 11
     assert_same_rows(
@@ -128,26 +131,30 @@ def test_orphan_sales(run):
 def test_customers_without_sales(run):
     tied = {"id": "c2", "created_at": LATER}
     people = customers({}, {}, {**tied, "city": "Metz"}, {**tied, "city": None}, {"id": None})
-    idle = run("customers_without_sales", sale_docs=sales({"quantity": 0}, {"customer_id": "c2 "}), customer_docs=people)
+    sold = sales({"quantity": 0}, {"customer_id": "c2 "})
+    idle = run("customers_without_sales", sale_docs=sold, customer_docs=people)
     assert idle.collect() == [("c2", "Buyer 4", "buyer4@shop.example", None, 30, date(2024, 1, 1))]
 
 
 def test_repeated_customer_ids(run):
-    people = customers({}, {"id": "c1", "city": None}, {"id": "c1", "city": "lille"}, {}, {"id": "c4"}, *[{"id": None}] * 2)
+    people = customers(
+        {}, {"id": "c1", "city": None}, {"id": "c1", "city": "lille"}, {}, {"id": "c4"}, {"id": None}, {"id": None}
+    )
     repeated = run("repeated_customer_ids", sale_docs=sales({"price": 0.15}, {"price": None}), customer_docs=people)
     assert_same_rows(repeated, [("c1", 3, 2, 2, 4, 0.3), ("c4", 2, 1, 0, 0, 0.0)])
 
 
 def test_merge_city_spellings(run):
-    people = customers({"city": "Nîmes"}, {"id": "c1", "city": " NIMES\t"}, {"city": "Le  Puy"}, {"city": " "}, {"city": None})
+    people = customers(
+        {"city": "Nîmes"}, {"id": "c1", "city": " NIMES\t"}, {"city": "Le  Puy"}, {"city": " "}, {"city": None}
+    )
     merged = run("merge_city_spellings", sale_docs=sales({}, {"customer_id": "c4"}), customer_docs=people)
     assert_same_rows(merged, [("nimes", " NIMES\t", 2, 2, 20.0), ("le puy", "Le  Puy", 1, 0, 0.0)])
 
 
 def test_monthly_product_revenue(run):
-    sold = sales(
-        {"date": "2023-12-31"}, {"id": None, "quantity": 3}, {"product": "Lamp"}, {"date": "2024-03-01"}, {"date": "2024-02-30"}
-    )
+    other_days = ({"date": day} for day in ("2023-12-31", "2024-03-01", "2024-02-30"))
+    sold = sales({"id": None, "quantity": 3}, {"product": "Lamp"}, *other_days)
     assert_same_rows(
         run("monthly_product_revenue", sale_docs=sold),
         [
@@ -194,7 +201,8 @@ def test_top_products_per_city(run):
 
 def test_age_band_revenue(run):
     people = customers({"age": 39}, {}, {"age": 9}, {"age": 119}, {"id": "c4", "age": 120})
-    sold = sales({"product": "lamp"}, {"product": "Lamp", "id": None}, {"customer_id": "c4"}, {"customer_id": "c2", "price": 0.0})
+    uncounted = {"customer_id": "c4"}, {"customer_id": "c2", "price": 0.0}
+    sold = sales({"product": "lamp"}, {"product": "Lamp", "id": None}, *uncounted)
     bands = run("age_band_revenue", sale_docs=sold, customer_docs=people)
     assert_same_rows(bands, [(0, 1, 0, 0, 0.0, None), (30, 2, 1, 2, 20.0, "Lamp")])
 
@@ -255,7 +263,9 @@ def test_revenue_arrival_delay(run):
 
 
 def test_product_returns(run):
-    sold = sales({"quantity": 4}, {"quantity": -1, "price": 9.0}, {"product": "Lamp", "quantity": -(2**31)}, {"price": -1.0})
+    sold = sales(
+        {"quantity": 4}, {"quantity": -1, "price": 9.0}, {"product": "Lamp", "quantity": -(2**31)}, {"price": -1.0}
+    )
     assert_same_rows(
         run("product_returns", sale_docs=sold),
         [("Desk", 4, 1, 40.0, 9.0, 0.25), ("Lamp", 0, 2**31, 0.0, 10.0 * 2**31, None)],

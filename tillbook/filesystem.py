@@ -80,7 +80,8 @@ class Folder:
         hadoop = self._jvm.org.apache.hadoop.fs
         overwrite = self._gateway.new_array(hadoop.Options.Rename, 1)
         overwrite[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(draft, self._at(name), overwrite)
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(draft, self._at(name), overwrite)
 
     def create_until_exit(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""

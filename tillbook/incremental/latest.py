@@ -5,7 +5,7 @@ of creation that gain or lose a document are rewritten. The ledger holds the oid
 documents, so that a late retry of one is not taken for a new document.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import stack
@@ -23,7 +23,7 @@ def build(
     table: IncrementalTable, documents: DataFrame, outdated: DataFrame | None = None, batch_id: int | None = None
 ) -> None:
     """Replace the table with the latest of ``documents``. ``outdated`` are the oids of any that lost earlier."""
-    ids = documents.dropna(subset=["id"]).groupBy("id").agg(F.max(stamped())["oid"].alias("winner"), F.count("*").alias("n"))
+    ids = documents.dropna(subset=["id"]).groupBy("id").agg(_winner(), F.count("*").alias("n"))
     rivals = spread_join(documents.select("id", "oid"), as_table(ids.where(F.col("n") > 1)), ["id"], spread_by=["oid"])
     losers = as_table(rivals.where(F.col("oid") != F.col("winner")).select("oid"))
     winners = Partitioned.by_month(documents.join(losers, "oid", "left_anti"), "created_at")
@@ -35,7 +35,7 @@ def contest(table: IncrementalTable, inbox: DataFrame) -> DataFrame:
     stored = table.read()
     fresh = checkpoint(new_documents(inbox, stored.select("oid").union(table.ledger())))
     versions = checkpoint(stack([matching(stored, fresh, "id").withColumn("is_stored", F.lit(True)), fresh]))
-    ids = versions.groupBy("id").agg(F.max(stamped())["oid"].alias("winner"), F.bool_or("is_stored").alias("was_stored"))
+    ids = versions.groupBy("id").agg(_winner(), F.bool_or("is_stored").alias("was_stored"))
     loses = F.col("oid") != F.col("winner")
     action = (
         F.when(F.col("is_stored"), F.when(loses, REPLACED))
@@ -57,4 +57,9 @@ def apply(table: IncrementalTable, changes: DataFrame, batch_id: int | None = No
     rows, months = table.touched_by(changes.where(F.col("action") != OUTDATED))
     staying = rows.join(changes.where(F.col("action") == REPLACED), "oid", "left_anti")
     losers = changes.where(F.col("action").isin(REPLACED, OUTDATED)).select("oid")
-    table.advance(Patch(staying.unionByName(entering(changes).select(*rows.columns)), months), losers, batch_id=batch_id)
+    current = staying.unionByName(entering(changes).select(*rows.columns))
+    table.advance(Patch(current, months), absorbed=losers, batch_id=batch_id)
+
+
+def _winner() -> Column:
+    return F.max(stamped())["oid"].alias("winner")

@@ -90,12 +90,14 @@ class CurrentReports:
     def _report_changes(self, sales: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
         """Each buyer whose totals or document change is taken out of their old city and put into the new one."""
         is_replaced = F.col("action") == latest.REPLACED
-        signed = sales.where(F.col("action") != latest.OUTDATED).withColumn("sign", F.when(is_replaced, -1).otherwise(1))
+        sign = F.when(is_replaced, -1).otherwise(1)
+        signed = sales.where(F.col("action") != latest.OUTDATED).withColumn("sign", sign)
         buyers = checkpoint(_totals(signed, "customer_id"))
         ids = buyers.select("name").union(customers.select("id"))
         before = checkpoint(matching(self.reports["customer"].read(), ids, "name"))
         old_homes = checkpoint(matching(self.customers.read().select("oid", "id", "city"), ids.toDF("id"), "id"))
-        new_homes = stack([old_homes.join(customers.where(is_replaced), "oid", "left_anti"), latest.entering(customers)])
+        unmoved = old_homes.join(customers.where(is_replaced), "oid", "left_anti")
+        new_homes = stack([unmoved, latest.entering(customers)])
 
         taken_out = before.withColumns({"sale_count": -F.col("sale_count"), "revenue": money.negated("revenue")})
         cities = add_up(stack([_by_city(taken_out, old_homes), _by_city(stack([before, buyers]), new_homes)]))

@@ -75,12 +75,12 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     slots = 4 * shuffle_partitions(df)
     probe = df.select(*keys).sample(_PROBE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
-    largest = probe.rollup("key_hash").count().orderBy(F.desc("count")).limit(slots + 1)
-    hits = dict(largest.collect())
+    common = probe.rollup("key_hash").count().where(F.col("count") >= _MIN_PROBE_HITS)
+    hits = dict(common.orderBy(F.desc("count")).limit(slots + 1).collect())
     total = hits.pop(None, 0)
     hot = {}
     for key_hash, count in sorted(hits.items()):
-        if count >= _MIN_PROBE_HITS and count * slots > total:
+        if count * slots > total:
             # Powers of two keep the number of different splits, and so the salting expression, small.
             ways = 2 ** math.ceil(math.log2(2 * slots * count / total))
             hot.setdefault(ways, []).append(key_hash)

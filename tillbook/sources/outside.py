@@ -73,10 +73,10 @@ def as_stored(documents: DataFrame, schema: StructType) -> DataFrame:
     A document without an ``oid`` gets a negative one that rises in reading order, and one without a
     ``created_at`` gets the epoch, so that whatever an inbox brings later is the newer version.
     """
-    extra = F.col("extra")
+    extra, epoch = F.col("extra"), F.lit("1970-01-01").cast("timestamp_ntz")
     own = {
         "oid": F.coalesce(parse_number(extra["oid"], schemas.LONG), F.monotonically_increasing_id() + -(2**63)),
-        "created_at": F.coalesce(*(time.try_cast("timestamp_ntz") for time in (extra["created_at"], F.lit("1970-01-01")))),
+        "created_at": F.coalesce(extra["created_at"].try_cast("timestamp_ntz"), epoch),
     }
     for column in schema:
         if column.dataType == schemas.INT:
@@ -115,7 +115,9 @@ def _documents(spark: SparkSession, source: Location, collection: str) -> DataFr
     if source.arrays_in:
         arrays = use_all_cores(rows.select(source.arrays_in))
         objects = arrays.select(F.explode(parse_objects(F.col(source.arrays_in))).alias("object"))
-        entries = F.transform(last_entries(F.col("object")), lambda at: F.struct(untag(at["key"]), plain_text(at["value"])))
+        entries = F.transform(
+            last_entries(F.col("object")), lambda entry: F.struct(untag(entry["key"]), plain_text(entry["value"]))
+        )
         return with_computed(objects, document=F.map_from_entries(entries))
 
     # By position, since the names may hold dots or differ only in case.
