@@ -1,7 +1,7 @@
 -- The three unvalidated reports of the leniently typed documents.
 WITH sold AS (
     SELECT product, quantity, price, customer_id,
-           quantity::VARCHAR::DECIMAL(19, 6) * price::VARCHAR::DECIMAL(19, 9) AS amount
+           quantity::VARCHAR::DECIMAL(19, 3) * price::VARCHAR::DECIMAL(28, 16) AS amount
     FROM outside_documents
     WHERE collection = 'sales'
 )
