@@ -6,7 +6,6 @@ A corpus repeats its words so often that looking them up is several times faster
 import hashlib
 import os
 from collections.abc import Callable
-from itertools import chain
 from pathlib import Path
 from typing import TypeVar
 
@@ -14,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tillbook.llm import ragged
 
@@ -22,6 +21,9 @@ T = TypeVar("T")
 
 _CACHE_BYTES = 24 * 2**20
 _NEW_WORD_BYTES = 2**17
+_WORDS_PER_SEQUENCE = 256
+# No word can hold this, since words are cut before such a space.
+_WORD_END = "\x01 \x02"
 
 # The last but one byte of every white-space character beyond ASCII, in UTF-8.
 _ENDS_WIDE_SPACE = np.zeros(256, bool)
@@ -46,7 +48,7 @@ class TokenizerFile:
     def __init__(self, spark: SparkSession, path: str):
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = library_tokenizer(definition)
-        by_word = WordCache(_library_words(tokenizer)).encode(pa.array([_PROBE]))
+        by_word = library_encoder(definition).encode(pa.array([_PROBE]))
         if by_word[0].as_py() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             raise ValueError(f"{path} makes tokens that reach across words, which is not supported")
         self.n_ids = max(tokenizer.get_vocab().values()) + 1
@@ -61,12 +63,13 @@ class TokenizerFile:
 
 
 class WordCache:
-    """Encodes texts by encoding only the words that it has not seen lately."""
+    """Encodes texts by encoding only their new words. When full, it forgets the words that it has not met again."""
 
     def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], max_bytes: int = _CACHE_BYTES):
         self._encode_words, self._max_bytes = encode_words, max_bytes
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
+        self._met_again = np.zeros(0, bool)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null."""
@@ -79,13 +82,16 @@ class WordCache:
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         slots = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         new = words.filter(slots < 0)
+        self._met_again = np.append(self._met_again, np.zeros(len(new), bool))
+        self._met_again[slots[slots >= 0]] = True
         slots[slots < 0] = len(self._words) + np.arange(len(new))
         portions = ragged.portions(ragged.flat_bytes(new)[1], _NEW_WORD_BYTES)
         encoded = [self._encode_words(new[rows].cast(pa.large_string()).to_pylist()) for rows in portions]
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
         ids = self._ids.take(slots)
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            self._words, self._ids = words, ids
+            self._words, self._ids = self._words.filter(self._met_again), self._ids.filter(self._met_again)
+            self._met_again = np.zeros(len(self._words), bool)
         return ids
 
 
@@ -101,15 +107,21 @@ def library_tokenizer(definition: str) -> Tokenizer:
 
 def library_encoder(definition: str) -> WordCache:
     """The library's tokenizer behind a word cache."""
-    return WordCache(_library_words(library_tokenizer(definition)))
+    # A call per word would cost more than the encoding. An added token keeps the words of one sequence apart.
+    tokenizer = library_tokenizer(definition)
+    tokenizer.add_tokens([AddedToken(_WORD_END, normalized=False)])
+    end_id = tokenizer.token_to_id(_WORD_END)
 
-
-def _library_words(tokenizer: Tokenizer) -> Callable[[list[str]], pa.ListArray]:
     def encode_words(words: list[str]) -> pa.ListArray:
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        return ragged.as_lists(np.fromiter(chain.from_iterable(ids), np.int32), ragged.offsets_of(list(map(len, ids))))
-
-    return encode_words
+        flat = []
+        for first in range(0, len(words), _WORDS_PER_SEQUENCE):
+            sequence = _WORD_END.join(words[first : first + _WORDS_PER_SEQUENCE]) + _WORD_END
+            flat += tokenizer.encode_batch_fast([sequence], add_special_tokens=False)[0].ids
+        ids = np.array(flat, np.int32)
+        ends = np.flatnonzero(ids == end_id)
+        return ragged.as_lists(ids[ids != end_id], np.append(0, ends - np.arange(len(words))))
+
+    return WordCache(encode_words)
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
