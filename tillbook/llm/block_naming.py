@@ -56,7 +56,8 @@ def identities(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
         return F.transform(F.sequence(F.lit(0), last), block)
 
     blocks = let(without_white_space(whole_text()).cast("binary"), blocks_of)
-    levels = [_named(docs.select(document_key().alias("document"), F.inline(blocks)), ["block"])]
+    texts = docs.select(document_key().alias("document"), "text")
+    levels = [_named(texts.select("document", F.inline(blocks)), ["block"])]
     longest = levels[0].agg(F.max("last")).first()[0] or 0
     for _ in range(longest.bit_length()):
         levels.append(_named(_pairs(levels[-1].where(F.col("last") > 0)), ["left", "right"]))

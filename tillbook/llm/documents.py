@@ -34,6 +34,15 @@ def lines_of(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def worded_lines(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by a row for each line that has ``words``, with its ``number`` from 0.
+
+    Select keys first: an expression beside a generator is evaluated again for every row that it makes.
+    """
+    lines = texts.select("*", F.posexplode(lines_of(F.col("text"))).alias("number", "line"))
+    return lines.where(F.col("line").rlike(WORD)).withColumn("words", words_of(F.col("line"))).drop("text", "line")
+
+
 def without_lines(text: Column, numbers: Column) -> Column:
     """The text less the lines with the given numbers, counted from 0. A null text stays null."""
 

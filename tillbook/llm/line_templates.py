@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import WORD, attach, document_key, let, lines_of, settle, without_lines, words_of
+from tillbook.llm.documents import attach, document_key, let, lines_of, settle, without_lines, worded_lines, words_of
 from tillbook.operators.joins import spread_join
 
 WILDCARD = "<*>"
@@ -84,13 +84,9 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
 
 def _lines_of_recurring_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Only hashes are counted at first; most prose is alone in its leaf, and its tokens are never shuffled."""
-    leading = F.transform(F.slice("tokens", 1, tree.leading_tokens), _masked)
-    routed = settle(
-        docs.select(document_key().alias("document"), F.posexplode(lines_of(F.col("text"))).alias("number", "line"))
-        .where(F.col("line").rlike(WORD))
-        .withColumn("tokens", words_of(F.col("line")))
-        .select("document", "number", F.xxhash64(F.size("tokens"), leading).alias("leaf"))
-    )
+    texts = docs.select(document_key().alias("document"), "text")
+    leaf = F.xxhash64(F.size("words"), F.transform(F.slice("words", 1, tree.leading_tokens), _masked))
+    routed = settle(worded_lines(texts).select("document", "number", leaf.alias("leaf")))
     wanted = (
         _where_recurring(routed, "leaf", tree)
         .groupBy("document")
@@ -103,8 +99,7 @@ def _lines_of_recurring_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame
         )
 
     return settle(
-        docs.select(document_key().alias("document"), "text")
-        .join(wanted, "document")
+        texts.join(wanted, "document")
         .select("document", F.inline(let(lines_of(F.col("text")), spelled)))
         .withColumn("line", F.xxhash64("spelling"))
     )

@@ -17,6 +17,7 @@ from tillbook.llm.documents import (
     whole_text,
     with_fields,
     without_lines,
+    worded_lines,
     words_of,
 )
 from tillbook.operators.joins import spread_join
@@ -106,12 +107,9 @@ def _n_repeat_words(words: Column) -> Column:
 def _boilerplate(docs: DataFrame, key: Column, host: Column, max_documents: int, max_share: float) -> DataFrame:
     """``removed_lines`` and ``n_removed_words`` of each document that has boilerplate."""
     normalised = F.regexp_replace(F.lower(F.concat_ws(" ", "words")), "[0-9]+", "0")
-    lines = settle(
-        docs.select(key.alias("document"), host.alias("host"), F.posexplode(lines_of(F.col("text"))))
-        .where(F.col("col").rlike(WORD))
-        .select("document", "host", F.col("pos").alias("number"), words_of(F.col("col")).alias("words"))
-        .select("document", "host", "number", F.xxhash64("host", normalised).alias("line"), F.size("words").alias("n"))
-    )
+    line = F.xxhash64("host", normalised).alias("line")
+    texts = docs.select(key.alias("document"), host.alias("host"), "text")
+    lines = settle(worded_lines(texts).select("document", "host", "number", line, F.size("words").alias("n")))
     n_documents = F.count_distinct("document.content")
     hosts = lines.groupBy("host").agg(n_documents.alias("host_documents"))
     common = settle(
