@@ -40,7 +40,7 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
 
     # Inducing from the leftmost-smaller positions in any order sorts the substrings between them.
     rough = _induce(text, smaller, leftmost[np.argsort(text[leftmost], kind="stable")])
-    ranked = (np.cumsum(is_leftmost) - 1)[rough[is_leftmost[rough]]]
+    ranked = np.cumsum(is_leftmost).take(rough.compress(is_leftmost.take(rough))) - 1
     names = _name_substrings(text, leftmost, ranked)
     if names.max() < len(names) - 1:
         ranked = _sort_suffixes(names)
@@ -70,7 +70,7 @@ def _name_substrings(text: np.ndarray, leftmost: np.ndarray, ranked: np.ndarray)
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """All suffixes in order: the larger ones follow upwards from the seeds, then the smaller ones downwards."""
     upwards = _scan(text, ~smaller, seeds)
-    larger = upwards[~smaller[upwards]]
+    larger = upwards.compress(~smaller.take(upwards))
     downwards = _scan(text.max() - text, np.append(smaller[:-1], False), larger[::-1])
     return np.append(len(text) - 1, downwards[::-1])
 
@@ -82,10 +82,11 @@ def _scan(buckets: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndar
     All slots up to the first empty one are final, so they are handled in one vectorised step.
     """
     n_buckets = int(buckets.max()) + 1
-    n_wanted = np.bincount(buckets[wanted], minlength=n_buckets)
-    free = ragged.offsets_of(n_wanted + np.bincount(buckets[seeds], minlength=n_buckets))
+    n_wanted, seed_buckets = np.bincount(buckets.compress(wanted), minlength=n_buckets), buckets.take(seeds)
+    free = ragged.offsets_of(n_wanted + np.bincount(seed_buckets, minlength=n_buckets))
     queue = np.full(free[-1], _EMPTY)
-    queue[np.arange(len(seeds)) + np.cumsum(n_wanted)[buckets[seeds]]] = seeds
+    queue[np.arange(len(seeds)) + np.cumsum(n_wanted).take(seed_buckets)] = seeds
+    induces, bucket_before, counting = np.roll(wanted, 1), np.roll(buckets, 1), np.arange(len(queue))
 
     done, look_ahead = 0, 256
     while done < len(queue):
@@ -93,14 +94,14 @@ def _scan(buckets: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndar
         if ready[gap := ready.argmin()] == _EMPTY:
             ready = ready[:gap]
         done, look_ahead = done + len(ready), (look_ahead + 3 * len(ready)) // 2 + 128
-        induced = ready - 1
-        induced = induced[wanted[induced]]
-        targets = buckets[induced]
-        by_bucket = targets.argsort(kind="stable")
-        targets = targets[by_bucket].astype(np.intp)
-        slots = free[targets] + ragged.place_in_run(ragged.starts_run(targets))
-        queue[slots] = induced[by_bucket]
-        np.add.at(free, targets, 1)
+        if len(inducing := ready.compress(induces.take(ready))):
+            targets = bucket_before.take(inducing)
+            by_bucket = targets.argsort(kind="stable")
+            targets = targets.take(by_bucket).astype(np.intp)
+            # Counting the bucket's new suffixes moves its free slot past them; each lies so many before that.
+            np.add.at(free, targets, 1)
+            behind = targets.searchsorted(targets, "right") - counting[: len(targets)]
+            queue[free.take(targets) - behind] = inducing.take(by_bucket) - 1
     return queue
 
 

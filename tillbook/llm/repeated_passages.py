@@ -28,10 +28,10 @@ from tillbook.llm.induced_sorting import permuted_lcp, suffix_array
 from tillbook.llm.workers import Columns, map_batches, map_groups
 from tillbook.operators.joins import spread_join
 
-_FIRST_ANCHOR_BYTES = 32
+_FIRST_ANCHOR_BYTES = 64
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 2**20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 2**18) -> DataFrame:
     """Remove each byte of ``text`` that lies in a string of ``min_bytes`` that also starts anywhere else.
 
     All occurrences go: in other rows, in repeated rows and overlapping ones in the same text. Strings
