@@ -5,7 +5,7 @@ import uuid
 from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -29,6 +29,11 @@ class Folder:
         """Whether the folder itself, or ``name`` inside it, exists."""
         return self._fs.exists(self._at(name))
 
+    def is_read_by(self, df: DataFrame) -> bool:
+        """Whether any of the frame's input files lies in the folder."""
+        listing = input_files(df).addString(self._jvm.scala.collection.mutable.StringBuilder(), "\n", "/\n", "/")
+        return listing.underlying().indexOf(f"\n{self.uri}/") >= 0
+
     def count(self, pattern: str) -> int:
         """How many entries of the folder match a glob pattern."""
         return len(self._matches(pattern))
@@ -91,6 +96,11 @@ class Folder:
         self._fs.deleteOnExit(self._at())
 
 
+def input_files(df: DataFrame):
+    """The addresses of a frame's files as a sequence in the JVM. Fetching them would take a call for each."""
+    return df.sparkSession._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(df._jdf.inputFiles())
+
+
 def _write(file_system, path, content: bytes) -> None:
     with closing(file_system.create(path)) as stream:
         stream.write(content)

@@ -17,6 +17,6 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     if folder.exists():
         if folder.count("*") > folder.count(_JOB_OUTPUT):
             raise FileExistsError(f"{path} holds files that are no job output; it will not be replaced")
-        if any(f"{file}/".startswith(f"{folder.uri}/") for file in df.inputFiles()):
+        if folder.is_read_by(df):
             raise ValueError(f"{path} cannot be replaced with rows that are read from it")
     return df.write.mode("overwrite")
