@@ -1,5 +1,8 @@
 """Column expressions, all built from Spark's own functions."""
 
+from collections.abc import Callable
+from functools import cache, wraps
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +12,15 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def built_once(expression: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse a large expression of plain column names. Each of its nodes takes several calls into the JVM."""
+    remembered = cache(expression)
+
+    @wraps(expression)
+    def build(*arguments, **named) -> Column:
+        by_name = all(isinstance(argument, str) for argument in (*arguments, *named.values()))
+        return (remembered if by_name else expression)(*arguments, **named)
+
+    return build

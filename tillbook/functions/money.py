@@ -16,7 +16,7 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tillbook.functions import ColumnOrName, as_column
+from tillbook.functions import ColumnOrName, as_column, built_once
 from tillbook.schemas import MONEY
 
 _EXACT = MONEY["exact"].dataType.simpleString()
@@ -54,6 +54,7 @@ def exact_micros(quantity: Column, price: Column) -> Column:
     return F.when((unit / _MICROS_PER_EURO == price) & (F.abs(micros) < _MAX_MICROS) & (quantity % 1 == 0), micros)
 
 
+@built_once
 def line_total(quantity: ColumnOrName = "quantity", price: ColumnOrName = "price") -> Column:
     """The double nearest to ``quantity * price``, so 3 x 0.1 is 0.3. Null without a quantity or a finite price."""
     quantity, price = as_column(quantity), as_column(price)
@@ -62,6 +63,7 @@ def line_total(quantity: ColumnOrName = "quantity", price: ColumnOrName = "price
     return F.coalesce(*(way.cast("double") for way in ways)) + 0.0
 
 
+@built_once
 def sum_of_lines(quantity: ColumnOrName = "quantity", price: ColumnOrName = "price") -> Column:
     """Aggregate: the sum of ``quantity * price`` as an amount. Null without any line that has both.
 
@@ -86,11 +88,13 @@ def sum_of_lines(quantity: ColumnOrName = "quantity", price: ColumnOrName = "pri
     return F.when(rest.isNull() & (F.abs(estimate) < _MAX_MICROS / _MICROS_PER_EURO), plain).otherwise(general)
 
 
+@built_once
 def sum_of_prices(price: ColumnOrName = "price") -> Column:
     """Aggregate: the sum of the finite unit prices as an amount."""
     return sum_of_lines(F.lit(1), price)
 
 
+@built_once
 def total(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """Aggregate, or window function ``over`` a frame: the sum of amounts. Null without any."""
     nearest, exact, rest = _parts(amount)
@@ -109,6 +113,7 @@ def negated(amount: ColumnOrName) -> Column:
     return F.when(F.isnotnull(amount), _amount(*(-part for part in _parts(amount))))
 
 
+@built_once
 def times(amount: ColumnOrName, count: ColumnOrName) -> Column:
     """An amount times a whole number."""
     (nearest, exact, rest), count = _parts(amount), as_column(count)
@@ -119,6 +124,7 @@ def times(amount: ColumnOrName, count: ColumnOrName) -> Column:
     return F.when(count == 1, as_column(amount)).when(count == 0, zero()).otherwise(product)
 
 
+@built_once
 def mean(amount: ColumnOrName, count: ColumnOrName) -> Column:
     """An amount divided by a whole number; null for zero. What does not divide goes to the ``rest``."""
     (nearest, exact, rest), count = _parts(amount), F.nullifzero(count)
@@ -127,6 +133,7 @@ def mean(amount: ColumnOrName, count: ColumnOrName) -> Column:
     return _settled((exact - remainder) / divisor, (rest + remainder) / count, nearest / count)
 
 
+@built_once
 def zero() -> Column:
     """The amount 0."""
     return _amount(F.lit(0.0), F.lit(0).cast(_EXACT), F.lit(0.0))
@@ -155,6 +162,7 @@ def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(as_double(part), as_double(whole))
 
 
+@built_once
 def round_money(amount: ColumnOrName) -> Column:
     """To whole cents, with halves going to the even cent."""
     nearest, exact, rest = _parts(amount)
@@ -165,6 +173,7 @@ def round_money(amount: ColumnOrName) -> Column:
     return _settled(cents, F.when(has_no_cents, rest).otherwise(0.0), nearest)
 
 
+@built_once
 def as_text(amount: ColumnOrName) -> Column:
     """The amount for a file: all its decimals but no trailing zeros, or with a ``rest`` its nearest double."""
     nearest, exact, rest = _parts(amount)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import money
 from tillbook.operators.ranking import highest_first, top_k_per_group
+from tillbook.quality.validation import is_valid_sale
 from tillbook.reports.revenue import city_measures
 from tillbook.reports.rules import Rules
 
@@ -42,9 +43,11 @@ def top_cities(sales: DataFrame, customers: DataFrame, places: Places) -> DataFr
 def _aggregate_per_profile(
     groups: GroupedData, profiles: Collection[Rules], measures: Callable[[Rules], list[Column]]
 ) -> DataFrame:
-    """One row per group and rule set, though each input row is aggregated only once."""
-    rows = F.array(*(F.struct(F.lit(rules.name).alias("profile"), *measures(rules)) for rules in profiles))
-    return groups.agg(rows.alias("rows")).select("*", F.inline("rows")).drop("rows")
+    """One row per group and rule set. Each input row is aggregated once, and rules that admit alike share sums."""
+    sharing = {rules.validate: rules for rules in profiles}
+    sums = groups.agg(*(F.struct(*measures(rules)).alias(rules.name) for rules in sharing.values()))
+    rows = (F.struct(F.lit(rules.name).alias("profile"), f"{sharing[rules.validate].name}.*") for rules in profiles)
+    return sums.select("*", F.inline(F.array(*rows))).drop(*(rules.name for rules in profiles))
 
 
 def _totals_per_profile(sales: DataFrame, key: str, profiles: Collection[Rules]) -> DataFrame:
@@ -53,10 +56,11 @@ def _totals_per_profile(sales: DataFrame, key: str, profiles: Collection[Rules])
         return [
             F.count_if(admitted).alias("admitted"),
             F.count_if(admitted & rules.counts_sale()).alias("sale_count"),
-            money.sum_of_lines(quantity=F.when(admitted, F.col("quantity"))).alias("revenue"),
+            money.sum_of_lines("valid_quantity" if rules.validate else "quantity").alias("revenue"),
         ]
 
-    return _aggregate_per_profile(sales.groupBy(key), profiles, measures).where(F.col("admitted") > 0).drop("admitted")
+    groups = sales.withColumn("valid_quantity", F.when(is_valid_sale(), F.col("quantity"))).groupBy(key)
+    return _aggregate_per_profile(groups, profiles, measures).where(F.col("admitted") > 0).drop("admitted")
 
 
 def _leaders(totals: DataFrame, places: Places) -> DataFrame:
