@@ -24,7 +24,7 @@ def refresh_product_report(store: Store, inbox: DataFrame) -> DataFrame:
     table = store.product_analysis
     fresh = checkpoint(new_documents(inbox, table.ledger()))
     if not fresh.isEmpty():
-        totals = checkpoint(merge_by_key(table.state(), product_totals(fresh), ["product"], add_up))
+        totals = merge_by_key(table.state(), product_totals(fresh), ["product"], add_up)
         table.advance(product_report_from(totals), absorbed=fresh.select("oid"), state=totals)
     return fresh
 

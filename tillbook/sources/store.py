@@ -60,20 +60,25 @@ class _Part(NamedTuple):
     partition_columns: Sequence[str]
     by: str | None
     slots: dict[str, int]
+    default_slot: int | None = 0
 
     def slot(self) -> Column:
         def holds(slot: int) -> Column:
             return F.col("_partition").isin([int(value) for value, own in self.slots.items() if own == slot])
 
-        return F.coalesce(*(F.when(holds(slot), slot) for slot in set(self.slots.values())), F.lit(0))
+        default = F.lit(self.default_slot).cast("int")
+        return F.coalesce(*(F.when(holds(slot), slot) for slot in set(self.slots.values())), default)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self.by:
             return rows.write.partitionBy(*self.partition_columns)
         rows = rows.withColumn("_partition", F.expr(self.by)).withColumn("_slot", self.slot())
-        # A ledger's rows all go to one partition, and are best left in their order.
-        gathered = rows if self.folder.startswith("ledger") else rows.hint("rebalance", "_partition")
-        return gathered.write.partitionBy("_partition", "_slot")
+        if self.folder.startswith("ledger"):
+            # In sorted files, Parquet's statistics lead a search for a few keys straight to their pages.
+            rows = rows.sortWithinPartitions("_partition", "_slot", *rows.columns[:-2])
+        else:
+            rows = rows.hint("rebalance", "_partition")
+        return rows.write.partitionBy("_partition", "_slot")
 
 
 class _Commit(NamedTuple):
@@ -198,22 +203,27 @@ class Table:
     def _write(self, name: str, content: Content, last: _Commit) -> _Part:
         old = last.parts.get(name)
         if isinstance(content, Patch):
-            rows, mode, filled = content.rows, "dynamic", set(_partitions_of(content.rows, old.by))
-            # Nothing is written for an emptied partition, so it gets a slot that has never been used.
-            slots = {
-                str(value): int(old.slots.get(str(value), 0) == 0) if value in filled else -last.version
-                for value in content.partitions
-            }
-            if not filled <= set(content.partitions):
-                raise ValueError(f"a patch of {self.path} has rows outside its partitions")
-            part = old._replace(slots=old.slots | slots)
-        else:
-            (rows, by), mode = content if isinstance(content, Partitioned) else (content, None), "static"
-            folder = f"{name}-1" if old and old.folder == f"{name}-0" else f"{name}-0"
-            part = _Part(folder, rows.schema.jsonValue(), self.partition_by if name == "rows" else (), by, slots={})
-        part.writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(f"{self.path}/{part.folder}")
+            return self._write_patch(content, old, last.version)
+        rows, by = content if isinstance(content, Partitioned) else (content, None)
+        folder = f"{name}-1" if old and old.folder == f"{name}-0" else f"{name}-0"
+        part = _Part(folder, rows.schema.jsonValue(), self.partition_by if name == "rows" else (), by, slots={})
+        self._overwrite(part, rows, "static")
         return part
 
+    def _write_patch(self, patch: Patch, old: _Part, version: int) -> _Part:
+        spare = {str(value): int(old.slots.get(str(value), 0) == 0) for value in patch.partitions}
+        # A stray row has no slot, and so cannot overwrite a partition that is in use.
+        write = partial(self._overwrite, old._replace(slots=spare, default_slot=None), patch.rows, "dynamic")
+        filled, _ = run_together(self.spark, [partial(_partitions_of, patch.rows, old.by), write])
+        if not set(filled) <= set(patch.partitions):
+            raise ValueError(f"a patch of {self.path} has rows outside its partitions")
+        # Nothing was written for an emptied partition, so it gets a slot that has never been used.
+        emptied = {str(value): -version for value in patch.partitions if value not in filled}
+        return old._replace(slots=old.slots | spare | emptied)
+
+    def _overwrite(self, part: _Part, rows: DataFrame, mode: str) -> None:
+        part.writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(f"{self.path}/{part.folder}")
+
     def _switch_to(self, commit: _Commit) -> None:
         self._folder.write_marker(_COMMIT_FILES[commit.version % 2], commit.text())
 
@@ -270,8 +280,7 @@ def _partitions_of(rows: DataFrame, by: str) -> list[int]:
 
 
 def _at_level(keys: DataFrame, level: int) -> DataFrame:
-    """In sorted files, Parquet's statistics lead a search for a few keys straight to their pages."""
-    return keys.sortWithinPartitions(*keys.columns).withColumn("level", F.lit(level))
+    return keys.withColumn("level", F.lit(level))
 
 
 def _named_parts(rows: Content, ledger: Content, state: Content | None) -> dict[str, Content]:
