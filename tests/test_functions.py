@@ -25,8 +25,11 @@ def evaluate(spark, expression, values, data_type="string"):
 
 
 def total(spark, lines, partitions=1):
-    rows = frame(spark, lines, "quantity int, price double").repartition(partitions)
-    return exact_rows(rows.agg(money.sum_of_lines()))[0][0]
+    return total_of(frame(spark, lines, "quantity int, price double").repartition(partitions))
+
+
+def total_of(rows):
+    return exact_rows(rows.agg(money.sum_of_lines().alias("total")).transform(money.with_amounts))[0][0]
 
 
 @given(st.lists(st.tuples(st.integers(-999, 999), st.decimals(-999_999, 999_999, places=4)), min_size=40))
@@ -57,7 +60,7 @@ def test_sum_of_lines_with_odd_prices(spark, lines, expected):
 
 def test_sum_of_lines_outgrows_a_64_bit_count_of_millionths(spark):
     lines = spark.range(100_000).select(F.lit(999).alias("quantity"), F.lit(999_999.9999).alias("price"))
-    assert exact_rows(lines.agg(money.sum_of_lines())) == [(100_000 * 999 * Decimal("999999.9999"),)]
+    assert total_of(lines) == 100_000 * 999 * Decimal("999999.9999")
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -70,7 +73,7 @@ def test_a_total_beyond_any_decimal_is_carried_as_a_double(spark, ansi):
 
 def test_parts_of_a_unit_are_exact_too(spark):
     lines = frame(spark, [(2.5, 0.1), (0.001, 0.000001), (2.0, 0.3)], "quantity double, price double")
-    assert exact_rows(lines.agg(money.sum_of_lines())) == [(Decimal("0.850000001"),)]
+    assert total_of(lines) == Decimal("0.850000001")
 
 
 def test_line_total_is_the_nearest_double(spark):

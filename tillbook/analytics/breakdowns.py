@@ -13,7 +13,7 @@ from tillbook.operators.joins import spread_join
 from tillbook.operators.ranking import highest_first, top_earner, top_k_per_group
 from tillbook.operators.versions import latest_per_key
 from tillbook.quality.validation import dated_sales, valid_customers, valid_sales
-from tillbook.reports.revenue import revenue_measures
+from tillbook.reports.revenue import with_revenue
 from tillbook.scratch import checkpoint
 
 PRODUCTS_PER_CITY = 5
@@ -33,11 +33,8 @@ def revenue_cube(sales: DataFrame, customers: DataFrame) -> DataFrame:
     a product, for a month and overall is marked instead. A buyer has one city, so these marks can
     simply be added up, and the cube is taken of totals only.
     """
-    purchases = (
-        dated_sales(sales)
-        .groupBy("customer_id", "product", F.trunc("day", "month").alias("month"))
-        .agg(*revenue_measures(), F.sum("quantity").alias("total_quantity"))
-    )
+    groups = dated_sales(sales).groupBy("customer_id", "product", F.trunc("day", "month").alias("month"))
+    purchases = with_revenue(groups, F.sum("quantity").alias("total_quantity"))
     # A buyer has at most one row per product and month here, however many sales.
     by_product = Window.partitionBy("customer_id").orderBy("product")
     by_month = Window.partitionBy("customer_id").orderBy("month")
@@ -74,7 +71,7 @@ def revenue_cube(sales: DataFrame, customers: DataFrame) -> DataFrame:
 def top_products_per_city(sales: DataFrame, customers: DataFrame, k: int = PRODUCTS_PER_CITY) -> DataFrame:
     """The ``k`` products with the most revenue in each city, and their share of the city's revenue."""
     placed = spread_join(valid_sales(sales), current_cities(customers).dropna(), ["customer_id"], spread_by=["oid"])
-    cells = checkpoint(placed.groupBy("city", "product").agg(*revenue_measures()))
+    cells = checkpoint(with_revenue(placed.groupBy("city", "product")))
     best = top_k_per_group(cells, k, ["city"], highest_first("revenue", "product"))
     cities = cells.groupBy("city").agg(money.total("revenue").alias("city_revenue"))
     city_share = money.ratio("revenue", "city_revenue").alias("city_share")
@@ -87,7 +84,7 @@ def city_revenue_at_sale_time(sales: DataFrame, customers: DataFrame) -> DataFra
     This as-of join merges both sides into one timeline per buyer and carries the last document
     forward. Both sides are first reduced to a row per day, so the calendar bounds a timeline.
     """
-    visits = dated_sales(sales).groupBy("customer_id", "day").agg(*revenue_measures())
+    visits = with_revenue(dated_sales(sales).groupBy("customer_id", "day"))
     dated_documents = customers.withColumns({"customer_id": F.col("id"), "day": F.col("created_at").cast("date")})
     moves = latest_per_key(dated_documents.dropna(subset=["id"]), ["customer_id", "day"], ["city"])
     # The struct keeps a document with a null city from being skipped like a sale.
@@ -118,11 +115,9 @@ def age_band_revenue(sales: DataFrame, customers: DataFrame, years: int = YEARS_
             F.col("id").alias("customer_id"), (F.col("age") - F.col("age") % years).alias("age_band")
         )
     )
-    totals = (
-        spread_join(valid_sales(sales), bands, ["customer_id"], spread_by=["oid"])
-        .groupingSets([["age_band", "product"], ["age_band", "customer_id"]], "age_band", "product", "customer_id")
-        .agg(*revenue_measures())
-    )
+    banded = spread_join(valid_sales(sales), bands, ["customer_id"], spread_by=["oid"])
+    groupings = [["age_band", "product"], ["age_band", "customer_id"]]
+    totals = with_revenue(banded.groupingSets(groupings, "age_band", "product", "customer_id"))
     # A valid sale has both keys, so the one that is not null tells which grouping a row belongs to.
     product_revenue = F.when(F.isnotnull("product"), F.col("revenue"))
     return (

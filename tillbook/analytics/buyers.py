@@ -19,7 +19,7 @@ SCORE_STEPS = 5
 def revenue_concentration(sales: DataFrame) -> DataFrame:
     """All buyers by spend, with their ``position``, the ``cumulative_share`` of revenue and tier 'A', 'B' or 'C'."""
     totals = valid_sales(sales).groupBy("customer_id").agg(money.sum_of_lines().alias("spend"))
-    totals = totals.withColumn("buyers", F.lit(1))
+    totals = money.with_amounts(totals).withColumn("buyers", F.lit(1))
     ranked = with_running_totals(totals, ["spend", "buyers"], highest_first("spend", "customer_id"))
     ranked = ranked.withColumn("above", money.plus("running_spend", money.negated("spend")))
 
@@ -46,6 +46,7 @@ def buyer_activity(sales: DataFrame) -> DataFrame:
             F.count("*").alias("purchase_count"),
             money.sum_of_lines().alias("customer_total"),
         )
+        .transform(money.with_amounts)
     )
     [last_day] = buyers.agg(F.max("last_day")).first()
     recency_days = (F.lit(last_day) - F.col("last_day")).alias("recency_days")

@@ -14,10 +14,11 @@ def product_returns(sales: DataFrame) -> DataFrame:
     quantity = F.col("quantity")
     sold, returned = F.greatest(quantity, F.lit(0)), F.greatest(-quantity.cast("long"), F.lit(0))
     usable = sales.where(F.isnotnull("product") & (quantity != 0) & (money.finite("price") > 0))
-    return usable.groupBy("product").agg(
+    totals = usable.groupBy("product").agg(
         F.sum(sold).alias("units_sold"),
         F.sum(returned).alias("units_returned"),
         money.sum_of_lines(sold).alias("gross_revenue"),
         money.sum_of_lines(returned).alias("refunds"),
         F.try_divide(F.sum(returned), F.sum(sold)).alias("return_rate"),
     )
+    return money.with_amounts(totals)

@@ -8,7 +8,7 @@ from tillbook.functions.dates import month_of
 from tillbook.operators.frames import add_up
 from tillbook.operators.ranking import with_running_totals
 from tillbook.quality.validation import dated_sales
-from tillbook.reports.revenue import revenue_measures
+from tillbook.reports.revenue import with_revenue
 from tillbook.scratch import checkpoint
 
 REVENUE_SPAN_DAYS = 7
@@ -17,11 +17,8 @@ BUYER_SPAN_DAYS = 30
 
 def monthly_product_revenue(sales: DataFrame) -> DataFrame:
     """The product report by month, with each product's share of the month and its growth over the month before."""
-    cells = checkpoint(
-        dated_sales(sales)
-        .groupBy("product", F.trunc("day", "month").alias("month"))
-        .agg(*revenue_measures(), F.sum("quantity").alias("units"))
-    )
+    groups = dated_sales(sales).groupBy("product", F.trunc("day", "month").alias("month"))
+    cells = checkpoint(with_revenue(groups, F.sum("quantity").alias("units")))
     # One row per calendar month: at most 120,000 with four-digit years.
     months = F.broadcast(cells.groupBy("month").agg(money.total("revenue").alias("month_revenue")))
     in_order = Window.partitionBy("product").orderBy("month")
@@ -44,7 +41,7 @@ def daily_revenue_trend(sales: DataFrame) -> DataFrame:
     total of who enters and leaves the span: a buyer enters on the day of a purchase and leaves 30 days
     later, or hands over to their next purchase if that comes sooner.
     """
-    visits = dated_sales(sales).groupBy("customer_id", "day").agg(*revenue_measures())
+    visits = with_revenue(dated_sales(sales).groupBy("customer_id", "day"))
     next_visit = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
     leaves_on = F.least(next_visit, F.date_add("day", BUYER_SPAN_DAYS)).alias("leaves_on")
     stays = visits.select("day", leaves_on, "sale_count", "revenue", F.lit(1).alias("buyers"))
@@ -77,7 +74,7 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
 
     Both windows run over rows that are already one per month, so the calendar bounds them.
     """
-    active = dated_sales(sales).groupBy("customer_id", F.trunc("day", "month").alias("month")).agg(*revenue_measures())
+    active = with_revenue(dated_sales(sales).groupBy("customer_id", F.trunc("day", "month").alias("month")))
     cells = (
         active.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort", "month")

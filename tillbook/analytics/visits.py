@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import money
 from tillbook.quality.validation import valid_sales
-from tillbook.reports.revenue import revenue_measures
+from tillbook.reports.revenue import with_revenue
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
@@ -31,8 +31,7 @@ def customer_visits(sales: DataFrame, longest_pause: timedelta = LONGEST_PAUSE)
         .select("customer_id", "slot", "first", F.sum("opens").over(in_time).alias("visit_no"))
     )
     visits = (
-        slotted.groupBy("customer_id", "slot", "product")
-        .agg(*revenue_measures())
+        with_revenue(slotted.groupBy("customer_id", "slot", "product"))
         .join(slots, ["customer_id", "slot"])
         .groupBy("customer_id", "visit_no")
         .agg(

@@ -7,12 +7,14 @@ an amount (``MONEY``) is a struct that stands for ``exact + rest``:
 - ``exact`` is a decimal with 18 digits on either side of the point, which holds every price of a cent or more;
 - ``rest`` is a double for what that cannot hold, such as a line of 1e30 or 1e-30, and is normally 0;
 - ``nearest`` is their sum as a double. It comes first, so amounts sort and compare as they are.
+
+These functions use their argument many times, so give them named columns rather than each other's results.
 """
 
 import math
 from decimal import Decimal
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -25,7 +27,7 @@ _MICROS_PER_EURO = 1e6
 _MICRO = Decimal("0.000001")
 # Whole numbers below this bound are held exactly by a double.
 _MAX_MICROS = 1e15
-_LOW_BITS = 16
+_SUMS = ["euros", "micros", "picos", "attos", "rest", "estimate"]
 
 
 def is_money(data_type: DataType) -> bool:
@@ -65,35 +67,35 @@ def line_total(quantity: ColumnOrName = "quantity", price: ColumnOrName = "price
 
 @built_once
 def sum_of_lines(quantity: ColumnOrName = "quantity", price: ColumnOrName = "price") -> Column:
-    """Aggregate: the sum of ``quantity * price`` as an amount. Null without any line that has both.
+    """Aggregate: the sum of ``quantity * price``, in parts that ``with_amounts`` then puts together.
 
-    Converting every price to a decimal costs several times more than the rest of a scan. Ordinary lines
-    are therefore added as integer millionths, in a high and a low part so that trillions of them cannot
-    overflow. Only the other lines, and each group's total, become decimals.
+    Converting every price to a decimal, or just keeping a decimal total, costs more than the rest of a
+    scan. So only a line that ``exact_micros`` cannot hold is multiplied as a decimal, and all lines are
+    added as integers: whole euros and three groups of six decimals, which trillions cannot overflow.
     """
     quantity, price = as_column(quantity), as_column(price)
-    micros, line = exact_micros(quantity, price), quantity * finite(price)
-    whole_micros = or_zero(micros).cast("long")
-    high = F.try_sum(F.shiftright(whole_micros, _LOW_BITS))
-    low = F.sum(whole_micros.bitwiseAND(2**_LOW_BITS - 1))
-
-    is_unusual, decimal = micros.isNull() & line.isNotNull(), _decimal_line(quantity, price)
-    decimals = F.try_sum(F.when(is_unusual, or_zero(decimal)))
-    rest, estimate = F.sum(F.when(is_unusual, F.nvl2(decimal, F.lit(0.0), line))), F.sum(line)
-
-    all_micros = F.shiftleft(high, _LOW_BITS) + low
-    plain = _amount(all_micros / _MICROS_PER_EURO, (all_micros * _MICRO).cast(_EXACT), F.lit(0.0))
-    counted = (high * (_MICRO * 2**_LOW_BITS) + low * _MICRO).try_cast(_EXACT)
-    general = _settled(counted + F.nvl2(rest, decimals.try_cast(_EXACT), F.lit(0)), or_zero(rest), estimate)
-    return F.when(rest.isNull() & (F.abs(estimate) < _MAX_MICROS / _MICROS_PER_EURO), plain).otherwise(general)
+    micros, line = exact_micros(quantity, price).cast("long"), quantity * finite(price)
+    decimal = F.when(micros.isNull() & line.isNotNull(), _decimal_line(quantity, price))
+    rest = F.sum(F.when(decimal.isNull() & micros.isNull(), line))
+    euros = F.try_sum(F.coalesce(decimal.cast("long"), _div(micros, 10**6), F.lit(0)))
+    fraction = (decimal % 1).cast("decimal(18,18)") * 10**18
+    decimals = F.coalesce(fraction.cast("long"), micros % 10**6 * 10**12, F.lit(0))
+    groups = (F.sum(_div(decimals, 10**shift) % 10**6) for shift in (12, 6, 0))
+    return F.struct(*(part.alias(name) for name, part in zip(_SUMS, [euros, *groups, rest, F.sum(line)])))
 
 
 @built_once
 def sum_of_prices(price: ColumnOrName = "price") -> Column:
-    """Aggregate: the sum of the finite unit prices as an amount."""
+    """Aggregate: the sum of the finite unit prices, for ``with_amounts``."""
     return sum_of_lines(F.lit(1), price)
 
 
+def with_amounts(totals: DataFrame) -> DataFrame:
+    """Turn each column of ``sum_of_lines`` into an amount; null where no line had a quantity and a price."""
+    sums = [field.name for field in totals.schema if getattr(field.dataType, "names", None) == _SUMS]
+    return totals.withColumns({name: _from_sums(name) for name in sums})
+
+
 @built_once
 def total(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """Aggregate, or window function ``over`` a frame: the sum of amounts. Null without any."""
@@ -188,6 +190,18 @@ def format_money(amount: ColumnOrName) -> Column:
     return F.concat(digits, F.lit("€"))
 
 
+@built_once
+def _from_sums(name: str) -> Column:
+    euros, micros, picos, attos, rest, estimate = (F.col(name)[part] for part in _SUMS)
+    fine = (picos * _MICRO**2).cast(_EXACT) + (attos * _LAST_PLACE).cast(_EXACT)
+    general = _settled((euros + micros * _MICRO).try_cast(_EXACT) + fine, or_zero(rest), estimate)
+    # The same amount for a fraction of the work, which counts where there is a total per buyer.
+    all_micros = euros * 10**6 + micros
+    plain = _amount(all_micros / _MICROS_PER_EURO, (all_micros * _MICRO).cast(_EXACT), F.lit(0.0))
+    is_plain = rest.isNull() & (picos == 0) & (attos == 0) & (F.abs(euros) < _MAX_MICROS / _MICROS_PER_EURO)
+    return F.when(is_plain & estimate.isNotNull(), plain).otherwise(general)
+
+
 def _decimal_line(quantity: Column, price: Column) -> Column:
     """``quantity * price`` from their shortest decimal forms; null unless ``exact`` can hold it."""
 
@@ -199,10 +213,14 @@ def _decimal_line(quantity: Column, price: Column) -> Column:
     return F.coalesce(
         product("decimal(10,0)", "decimal(27,18)"),
         product("decimal(10,0)", "decimal(27,8)"),
-        product("decimal(19,9)", "decimal(18,9)"),
+        F.when(~F.typeof(quantity).isin("int", "bigint"), product("decimal(19,9)", "decimal(18,9)")),
     )
 
 
+def _div(number: Column, divisor: int) -> Column:
+    return F.call_function("div", number, F.lit(divisor))
+
+
 def _parts(amount: ColumnOrName) -> list[Column]:
     amount = as_column(amount)
     return [amount[name] for name in MONEY.names]

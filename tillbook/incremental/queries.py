@@ -8,7 +8,7 @@ from tillbook.functions.money import amount_or_zero, or_zero
 from tillbook.incremental import appends, history, refresh, update, upserts
 from tillbook.operators.frames import add_up, money_as_doubles, stack
 from tillbook.operators.joins import join_on
-from tillbook.reports.revenue import revenue_measures
+from tillbook.reports.revenue import with_revenue
 from tillbook.sources.dataset import read_collections, read_table
 from tillbook.sources.store import scratch_store
 
@@ -35,7 +35,7 @@ def backfill_late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark)
     appends.build_sales_by_month(store, read_table(spark, data_dir, "sale_docs"))
     added = appends.backfill_late_sales(store, read_table(spark, data_dir, "sale_inbox")).groupBy("month").count()
-    months = appends.sales_by_month(store).read().groupBy("month").agg(*revenue_measures())
+    months = with_revenue(appends.sales_by_month(store).read().groupBy("month"))
     return money_as_doubles(
         months.join(added, "month", "left").select(
             "month",

@@ -106,9 +106,8 @@ class CurrentReports:
 
 def _totals(signed_sales: DataFrame, key: str) -> DataFrame:
     lines = money.sum_of_lines(F.col("quantity").cast("long") * F.col("sign"))
-    return signed_sales.groupBy(F.col(key).alias("name")).agg(
-        F.sum("sign").alias("sale_count"), money.amount_or_zero(lines).alias("revenue")
-    )
+    totals = signed_sales.groupBy(key).agg(F.sum("sign"), lines.alias("lines")).toDF("name", "sale_count", "revenue")
+    return money.with_amounts(totals).withColumn("revenue", money.amount_or_zero("revenue"))
 
 
 def _by_city(buyers: DataFrame, customers: DataFrame) -> DataFrame:

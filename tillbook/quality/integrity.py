@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import money
 from tillbook.operators.joins import spread_join
 from tillbook.operators.versions import stamped
-from tillbook.reports.revenue import buyer_totals, revenue_measures
+from tillbook.reports.revenue import buyer_totals, with_revenue
 from tillbook.schemas import SALE_FIELDS
 from tillbook.scratch import as_table
 
@@ -19,8 +19,8 @@ def known_ids(customers: DataFrame) -> DataFrame:
 def orphan_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Per null or unknown customer id: the sales that the product report counts and the city report loses."""
     orphans = spread_join(sales, known_ids(customers), ["customer_id"], "left_anti", spread_by=["oid"])
-    sale_count, revenue = revenue_measures()
-    return orphans.groupBy("customer_id").agg(sale_count, F.count_distinct("product").alias("product_count"), revenue)
+    totals = with_revenue(orphans.groupBy("customer_id"), F.count_distinct("product").alias("product_count"))
+    return totals.select("customer_id", "sale_count", "product_count", "revenue")
 
 
 def customers_without_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -64,11 +64,8 @@ def repeated_sale_ids(sales: DataFrame) -> DataFrame:
     ``variant_count`` is 1 where the sale was merely sent again, and more where it was corrected.
     """
     repeated = as_table(sales.groupBy("id").count().dropna().where(F.col("count") > 1).select("id"))
-    variants = (
-        spread_join(sales, repeated, ["id"], "left_semi", spread_by=["oid"])
-        .groupBy(*SALE_FIELDS.names)
-        .agg(*revenue_measures(), F.max(stamped()).alias("stamp"))
-    )
+    versions = spread_join(sales, repeated, ["id"], "left_semi", spread_by=["oid"])
+    variants = with_revenue(versions.groupBy(*SALE_FIELDS.names), F.max(stamped()).alias("stamp"))
     ids = variants.groupBy("id").agg(
         F.sum("sale_count").alias("doc_count"),
         F.count("*").alias("variant_count"),

@@ -12,7 +12,7 @@ from tillbook.operators.frames import stack
 from tillbook.operators.joins import join_on
 from tillbook.operators.ranking import highest_first, with_position
 from tillbook.quality.validation import is_valid_customer, is_valid_sale
-from tillbook.reports.revenue import revenue_measures
+from tillbook.reports.revenue import with_revenue
 from tillbook.session import run_together
 from tillbook.sources.delimited import parse_lines
 
@@ -24,7 +24,7 @@ def revenue_bridge(sales: DataFrame, customers: DataFrame) -> DataFrame:
     'repeated_customer', the extra copies that repeated ids make. What remains is 'city_report'.
     """
     # A valid sale always has a customer id, so all invalid ones can share the null key.
-    buyers = sales.groupBy(F.when(is_valid_sale(), F.col("customer_id")).alias("buyer")).agg(*revenue_measures())
+    buyers = with_revenue(sales.groupBy(F.when(is_valid_sale(), F.col("customer_id")).alias("buyer")))
     matches = customers.groupBy(F.col("id").alias("buyer")).agg(F.count_if(is_valid_customer()).alias("valid_matches"))
     classes = (
         buyers.join(matches, "buyer", "left")
@@ -100,7 +100,7 @@ def report_drift(stored_report: DataFrame, sales: DataFrame) -> DataFrame:
         return positioned.toDF("product", f"{side}_sales", f"{side}_revenue", f"{side}_position")
 
     stored = stored_report.withColumnsRenamed({"total_sales": "sale_count", "total_revenue": "revenue"})
-    live = sales.groupBy("product").agg(*revenue_measures())
+    live = with_revenue(sales.groupBy("product"))
     live, stored = run_together(sales.sparkSession, [partial(ranked, live, "live"), partial(ranked, stored, "stored")])
     stored_sales = money.or_zero("stored_sales")
     is_current = stored_sales == F.col("live_sales")

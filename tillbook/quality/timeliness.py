@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import money
 from tillbook.functions.dates import UNKNOWN_MONTH, month_of, parse_day, recover_day
 from tillbook.quality.validation import dated_sales, valid_sales
-from tillbook.reports.revenue import revenue_measures
+from tillbook.reports.revenue import with_revenue
 
 # Days after the end of a month at which its completeness is measured.
 CLOSING_DELAYS = (0, 7, 30)
@@ -18,7 +18,7 @@ def undated_revenue(sales: DataFrame) -> DataFrame:
     Dates that not even ``recover_day`` can read are gathered under the month 'unknown'.
     """
     # There are few distinct date texts, so each is parsed once rather than once per sale.
-    texts = valid_sales(sales).groupBy("date").agg(*revenue_measures())
+    texts = with_revenue(valid_sales(sales).groupBy("date"))
     is_seen = parse_day().isNotNull()
 
     def totals(label: str, condition: Column) -> list[Column]:
@@ -45,7 +45,7 @@ def revenue_arrival_delay(sales: DataFrame) -> DataFrame:
         return money.ratio(recorded, money.total("revenue")).alias(f"share_after_{days}d")
 
     return (
-        arrivals.agg(*revenue_measures())
+        with_revenue(arrivals)
         .groupBy(month_of("month_end").alias("month"))
         .agg(
             F.sum("sale_count").alias("sale_count"),

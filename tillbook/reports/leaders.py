@@ -60,7 +60,8 @@ def _totals_per_profile(sales: DataFrame, key: str, profiles: Collection[Rules])
         ]
 
     groups = sales.withColumn("valid_quantity", F.when(is_valid_sale(), F.col("quantity"))).groupBy(key)
-    return _aggregate_per_profile(groups, profiles, measures).where(F.col("admitted") > 0).drop("admitted")
+    totals = money.with_amounts(_aggregate_per_profile(groups, profiles, measures))
+    return totals.where(F.col("admitted") > 0).drop("admitted")
 
 
 def _leaders(totals: DataFrame, places: Places) -> DataFrame:

@@ -43,7 +43,7 @@ def customer_totals_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's key figures: sales, customers, total revenue and the top product."""
     sales, customers = read_collections(spark, data_dir)
-    totals = sales.groupBy("product").agg(*revenue.revenue_measures())
+    totals = revenue.with_revenue(sales.groupBy("product"))
     return money_as_doubles(dashboard.sales_summary(totals, customers))
 
 

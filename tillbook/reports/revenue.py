@@ -7,7 +7,7 @@ any other key, and the customers are joined to buyers rather than to sales.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
@@ -51,14 +51,14 @@ def with_common_names(report: DataFrame) -> DataFrame:
     return report.withColumnsRenamed({name: "name", count: "sale_count", revenue: "revenue"})
 
 
-def revenue_measures(rules: Rules = RAW) -> list[Column]:
-    """The aggregates ``sale_count`` and ``revenue``."""
-    return [F.count_if(rules.counts_sale()).alias("sale_count"), money.sum_of_lines().alias("revenue")]
+def with_revenue(groups: GroupedData, *others: Column, rules: Rules = RAW) -> DataFrame:
+    """``sale_count``, ``revenue`` and any other aggregates of grouped sales."""
+    measures = F.count_if(rules.counts_sale()).alias("sale_count"), money.sum_of_lines().alias("revenue")
+    return money.with_amounts(groups.agg(*measures, *others))
 
 
-def _product_measures(rules: Rules) -> list[Column]:
+def _product_measures() -> list[Column]:
     return [
-        *revenue_measures(rules),
         F.sum("quantity").alias("units"),
         money.sum_of_prices().alias("price_total"),
         F.count(money.finite("price")).alias("price_count"),
@@ -67,32 +67,30 @@ def _product_measures(rules: Rules) -> list[Column]:
 
 def product_totals(sales: DataFrame, rules: Rules = RAW) -> DataFrame:
     """Per product, the sums behind its report row. The totals of separate batches can be added up."""
-    return sales.where(rules.admits_sale()).groupBy("product").agg(*_product_measures(rules))
+    return with_revenue(sales.where(rules.admits_sale()).groupBy("product"), *_product_measures(), rules=rules)
 
 
 def buyer_totals(sales: DataFrame, rules: Rules = RAW) -> DataFrame:
     """``sale_count`` and ``revenue`` per ``customer_id``, known or not."""
-    return sales.where(rules.admits_sale()).groupBy("customer_id").agg(*revenue_measures(rules))
+    return with_revenue(sales.where(rules.admits_sale()).groupBy("customer_id"), rules=rules)
 
 
 def totals_in_one_pass(sales: DataFrame, rules: Rules = RAW) -> tuple[DataFrame, DataFrame]:
     """``product_totals`` and ``buyer_totals``, computed together so that the sales are read once."""
-    totals = checkpoint(
-        sales.where(rules.admits_sale())
-        .groupingSets([["product"], ["customer_id"]], "product", "customer_id")
-        .agg((F.grouping("product") == 0).alias("per_product"), *_product_measures(rules))
-    )
+    groups = sales.where(rules.admits_sale()).groupingSets([["product"], ["customer_id"]], "product", "customer_id")
+    is_per_product = (F.grouping("product") == 0).alias("per_product")
+    totals = checkpoint(with_revenue(groups, is_per_product, *_product_measures(), rules=rules))
     per_product = totals.where("per_product").drop("per_product", "customer_id")
     return per_product, totals.where(~F.col("per_product")).select("customer_id", "sale_count", "revenue")
 
 
 def product_report_from(totals: DataFrame, rules: Rules = RAW) -> DataFrame:
     """The product report for given ``product_totals``. The mean price weighs each sale the same."""
-    return totals.select(
+    return totals.withColumn("avg_price", money.mean("price_total", "price_count")).select(
         "product",
         F.col("sale_count").alias("total_sales"),
         rules.show_sum("units").alias("total_quantity"),
-        rules.show_price(money.mean("price_total", "price_count")).alias("avg_price"),
+        rules.show_price("avg_price").alias("avg_price"),
         rules.show_revenue("revenue").alias("total_revenue"),
     )
 

@@ -39,7 +39,7 @@ def keep_sales_summary(sales: DataFrame, customers: DataFrame, table: Table, sch
         F.count_if(F.isnull("is_customer")).alias("sale_count"),
         money.sum_of_lines().alias("revenue"),
         F.count("is_customer").alias("customer_count"),
-    )
+    ).transform(money.with_amounts)
     return schedule.start(totals, lambda batch, _: table.replace(dashboard.key_figures(batch)), "complete")
 
 
@@ -74,6 +74,7 @@ def daily_revenue(sales: DataFrame, days_until_late: int = DAYS_UNTIL_LATE) -> D
             F.count_if(is_late).alias("late_count"),
             money.sum_of_lines(F.when(is_late, quantity).otherwise(0)).alias("late_revenue"),
         )
+        .transform(money.with_amounts)
     )
 
 
