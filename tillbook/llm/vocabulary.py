@@ -19,7 +19,7 @@ from tillbook.llm import ragged
 
 T = TypeVar("T")
 
-_CACHE_BYTES = 24 * 2**20
+_CACHE_BYTES = 48 * 2**20
 _NEW_WORD_BYTES = 2**17
 _WORDS_PER_SEQUENCE = 256
 # No word can hold this, since words are cut before such a space.
@@ -48,8 +48,9 @@ class TokenizerFile:
     def __init__(self, spark: SparkSession, path: str):
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = library_tokenizer(definition)
-        by_word = library_encoder(definition).encode(pa.array([_PROBE]))
-        if by_word[0].as_py() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+        probe = _PROBE + " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        by_word = library_encoder(definition).encode(pa.array([probe]))
+        if by_word[0].as_py() != tokenizer.encode(probe, add_special_tokens=False).ids:
             raise ValueError(f"{path} makes tokens that reach across words, which is not supported")
         self.n_ids = max(tokenizer.get_vocab().values()) + 1
         self._digest = hashlib.sha256(definition.encode()).hexdigest()
@@ -80,10 +81,12 @@ class WordCache:
         return ragged.as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        slots = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The batch's words make the smaller hash table, so the cached ones are looked up in them.
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        is_met, slots = places >= 0, np.full(len(words), -1)
+        slots[places[is_met]] = np.flatnonzero(is_met)
         new = words.filter(slots < 0)
-        self._met_again = np.append(self._met_again, np.zeros(len(new), bool))
-        self._met_again[slots[slots >= 0]] = True
+        self._met_again = np.append(self._met_again | is_met, np.zeros(len(new), bool))
         slots[slots < 0] = len(self._words) + np.arange(len(new))
         portions = ragged.portions(ragged.flat_bytes(new)[1], _NEW_WORD_BYTES)
         encoded = [self._encode_words(new[rows].cast(pa.large_string()).to_pylist()) for rows in portions]
