@@ -4,7 +4,7 @@ After Deville and Tillé, "Unequal probability sampling without replacement thro
 method" (Biometrika, 1998). Two undecided units duel: mass moves from one to the other, in a random
 direction that keeps both expectations, until one is empty or full. The other carries the rest into
 the next duel. A node of the tree reduces its units to one, which moves up to the parent, so no task
-sees more than a few thousand units of a group and the group's total mass never changes.
+sees more than a few hundred units of a group and the group's total mass never changes.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from tillbook.llm.workers import Columns, map_groups
 from tillbook.operators.frames import stack
 
 
-def round_up(units: DataFrame, seed: int = 0, node_bits: int = 12) -> DataFrame:
+def round_up(units: DataFrame, seed: int = 0, node_bits: int = 8) -> DataFrame:
     """The ``unit`` of those rows (``group``, unique ``unit``, ``size``, ``fraction``) that are rounded up.
 
     A unit is chosen with the probability ``fraction``, but for the last undecided one of each group, which
