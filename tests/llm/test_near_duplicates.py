@@ -1,6 +1,7 @@
 """Sketches against true similarities, and components against comparing all pairs."""
 
-from itertools import pairwise
+from collections import defaultdict
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,9 @@ from hypothesis import strategies as st
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, by_id, components, documents, edited, prose, shingles
-from tillbook.llm import hyperminhash, ragged
+from tillbook.llm import hyperminhash, near_duplicates, ragged
 from tillbook.llm.near_duplicates import mark_near_copies
+from tillbook.llm.rare_shingles import rare_shingle_buckets
 from tillbook.llm.shingles import Words
 from tillbook.llm.tile_links import Similarity
 
@@ -72,7 +74,9 @@ def test_the_threshold_chains_and_odd_texts(spark):
     assert_as_all_pairs(spark, texts, 85)
 
 
-def test_a_crowd_around_the_threshold_loses_no_link_when_split_into_tiles(spark, large_run):
+@pytest.mark.parametrize("crowded_blocks", [1, 99])
+def test_a_crowd_at_the_threshold_loses_no_link_regrouped_or_in_tiles(spark, large_run, monkeypatch, crowded_blocks):
+    monkeypatch.setattr(near_duplicates, "_CROWDED_BLOCKS", crowded_blocks)
     original = prose(1, 150)
     variants = [edited(original, seed, 1 + seed % 7) for seed in range(150)]
     offspring = [edited(variant, "again", 3) for variant in variants]
@@ -81,6 +85,18 @@ def test_a_crowd_around_the_threshold_loses_no_link_when_split_into_tiles(spark,
     assert_as_all_pairs(spark, texts, 80, block_load=2**12)
 
 
+def test_rare_shingles_bring_every_linked_pair_together_and_few_others(spark):
+    variants = [edited(prose(1, 150), seed, 4 + seed % 3) for seed in range(100)]
+    texts = variants + [" ".join(text.split()[: 110 + number % 40]) for number, text in enumerate(variants)]
+    buckets, sets = defaultdict(set), [shingles(text) for text in texts]
+    for row in rare_shingle_buckets(frame(spark, enumerate(texts), "node long, text string"), Similarity()).collect():
+        buckets[row.node].add(row.bucket)
+    pairs = list(combinations(range(len(texts)), 2))
+    linked = {(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    together = {(a, b) for a, b in pairs if buckets[a] & buckets[b]}
+    assert len(linked) > 50 and linked <= together and len(together) < len(pairs) / 5
+
+
 def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
     text = prose(1, 100)
     rows = [(None, text, "a"), (7, edited(text, 1, 1), "a"), (7, edited(text, 1, 1), "b"), (3, "", "a"), (3, "", "a")]

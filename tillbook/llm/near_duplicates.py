@@ -7,9 +7,10 @@ the result is that of comparing all pairs of every bucket, reached without listi
    true near copies, however large.
 2. Where a bucket still holds several components, its other nodes are dealt into bounded blocks, and
    pairs of blocks are compared in tiles. The largest component is not compared with itself.
+3. Where that would take too many tiles, the nodes are first regrouped by their rarest shingles
+   (``rare_shingles.py``), which loses no link.
 
-So no bucket is capped. Only many texts that are alike without being linked cost quadratic work, and that
-is spread over many tasks.
+So no bucket is capped, and none costs the square of its size unless even its rarest shingles are common.
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import hyperminhash, ragged
 from tillbook.llm.documents import DOCUMENT_KEY, attach_verdicts, document_key, settle
+from tillbook.llm.rare_shingles import rare_shingle_buckets
 from tillbook.llm.shingles import Words
 from tillbook.llm.tile_links import ANY_BAND, Similarity, links_in_tiles
 from tillbook.llm.workers import Columns, map_groups, map_partitions
@@ -32,6 +34,8 @@ from tillbook.operators.sizing import never_broadcast
 _SKETCH_STEP_BYTES = 2**19
 # What a row weighs in a block at least, in shingles. It bounds the pairs of a tile of short texts.
 _LEAST_LOAD = 256
+# With more blocks than this beside its largest component, a bucket is regrouped.
+_CROWDED_BLOCKS = 2
 
 
 def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), block_load: int = 2**17) -> DataFrame:
@@ -61,8 +65,16 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), blo
 
     others = members.where(F.col("node") != F.col("hub"))
     around_hubs = components(_hub_tiles(others))
-    others = _relabelled(others.withColumn("label", F.col("node")), around_hubs)
-    remaining = components(_block_tiles(others, block_load))
+
+    def in_blocks(entries: DataFrame) -> DataFrame:
+        return _blocks(_relabelled(entries.withColumn("label", F.col("node")), around_hubs), block_load)
+
+    blocks, is_crowded = in_blocks(others.drop("hub")), F.col("n_mixed") > _CROWDED_BLOCKS
+    if not blocks.where(is_crowded).isEmpty():
+        crowd = suspects.select("node", "text").join(blocks.where(is_crowded).select("node").distinct(), "node")
+        regrouped = rare_shingle_buckets(crowd, similarity).withColumn("band", F.lit(ANY_BAND))
+        blocks = blocks.where(~is_crowded).unionByName(in_blocks(settle(regrouped)))
+    remaining = components(_block_tiles(blocks))
 
     labelled = nodes.select("words", "senior", "node", F.col("node").alias("label"))
     classes = _relabelled(_relabelled(labelled, around_hubs), remaining)
@@ -119,15 +131,16 @@ def _hub_tiles(others: DataFrame) -> DataFrame:
     )
 
 
-def _block_tiles(others: DataFrame, block_load: int) -> DataFrame:
-    """Tiles in which any two nodes of a bucket meet if their labels differ.
+def _blocks(members: DataFrame, block_load: int) -> DataFrame:
+    """The members of the buckets that hold several labels, each with its ``block``.
 
-    The nodes of the bucket's heaviest label fill its last blocks, which need not meet each other.
+    The nodes of a bucket's heaviest label fill the blocks after the first ``n_mixed``. Those need not meet
+    each other, so a block meets only the first ``n_partners``.
     """
     load = F.least(F.greatest("n_shingles", F.lit(_LEAST_LOAD)), F.lit(block_load))
     n_mixed, n_heaviest = (F.ceil(part / block_load) for part in (F.sum("load") - F.max("load"), F.max("load")))
     undecided = (
-        others.groupBy("bucket", "label")
+        members.groupBy("bucket", "label")
         .agg(F.sum(load).alias("load"))
         .groupBy("bucket")
         .agg(
@@ -141,10 +154,16 @@ def _block_tiles(others: DataFrame, block_load: int) -> DataFrame:
     block = F.when(is_mixed, F.pmod(draw, "n_mixed")).otherwise(F.col("n_mixed") + F.pmod(draw, "n_heaviest"))
     n_partners = F.col("n_mixed") + F.when(is_mixed, F.col("n_heaviest")).otherwise(0)
     return settle(
-        spread_join(others, undecided, ["bucket"], spread_by=["node"])
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .select(
+        spread_join(members, undecided, ["bucket"], spread_by=["node"]).select(
+            *members.columns, block.alias("block"), "n_mixed", n_partners.alias("n_partners")
+        )
+    )
+
+
+def _block_tiles(blocks: DataFrame) -> DataFrame:
+    """A tile for each pair of blocks that have to meet."""
+    return settle(
+        blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1))).select(
             F.concat_ws(" ", "bucket", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
             "node",
             "label",
