@@ -19,7 +19,8 @@ def narrowed_to(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     A few keys, or else their range, are pushed into the scan, which then skips most files and pages.
     Within a range, a Bloom filter drops nearly all other rows where they are read.
     """
-    if fits_broadcast(rows):
+    # Keys take several times more room in a hash table than in a compressed file.
+    if fits_broadcast(rows, times=5):
         return rows
     keys = batch.select(F.col(key).cast(rows.schema[key].dataType)).dropna()
     if len(listed := keys.take(_LISTED_KEYS + 1)) <= _LISTED_KEYS:
