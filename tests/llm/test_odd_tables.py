@@ -3,24 +3,13 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.builders import frame
 from tests.comparison import Result, assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, edited, prose
-from tillbook.llm import bpe, mixing, packed_tokens
-from tillbook.llm.block_naming import mark_exact_copies
-from tillbook.llm.line_templates import drop_template_lines
-from tillbook.llm.near_duplicates import mark_near_copies
-from tillbook.llm.pseudonyms import pseudonymise
-from tillbook.llm.quality import apply_quality_rules
-from tillbook.llm.queries import BYTE_TOKENIZER
-from tillbook.llm.repeated_passages import remove_repeated_passages
-from tillbook.llm.token_counts import count_tokens
-from tillbook.llm.vocabulary import tokenizer_path
-from tillbook.scratch import new_folder
+from tests.llm.operators import OPERATORS
 
 LONG = prose(1, 9000)
 ROWS = [
@@ -33,26 +22,6 @@ CLASHING = """
     document content _spare kept Size copies copy ids decoded n_tokens n_words removed_lines removed_spans kept_bytes
     pii_spans keep_id component_id target name label line words owner data others count a.b c`d
 """.split()
-
-
-def write_and_read(docs: DataFrame) -> DataFrame:
-    path = f"{new_folder(docs.sparkSession, 'trial')}/tokens"
-    packed_tokens.write_tokens(docs, path, tokenizer_path(BYTE_TOKENIZER), end_id=0)
-    return packed_tokens.read_tokens(docs.sparkSession, path)
-
-
-OPERATORS = {
-    "pseudonyms": lambda docs: pseudonymise(docs, b"made up for the test"),
-    "quality": apply_quality_rules,
-    "exact copies": mark_exact_copies,
-    "near copies": mark_near_copies,
-    "templates": drop_template_lines,
-    "encoding": lambda docs: bpe.encode_and_decode(docs, tokenizer_path(BYTE_TOKENIZER)),
-    "token counts": lambda docs: count_tokens(docs, tokenizer_path(BYTE_TOKENIZER)),
-    "token files": write_and_read,
-    "mixing": lambda docs: mixing.plan_mix(docs, mixing.cycling_weights(docs, [1, 2])),
-    "passages": remove_repeated_passages,
-}
 STAGES = {name: lambda docs, stage=stage: stage(docs.sparkSession, docs, "") for name, stage in corpus_pipeline.STAGES}
 
 

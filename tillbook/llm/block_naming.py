@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import WHITE_SPACE, attach_verdicts, document_key, let, settle, whole_text
+from tillbook.llm.documents import WHITE_SPACE, let, settle, whole_text
+from tillbook.llm.keys import KeyedDocuments
 from tillbook.operators.frames import stack
 from tillbook.operators.joins import find_hot_keys, salt_ways, spread_join
 
@@ -28,8 +29,10 @@ def mark_exact_copies(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
     last. Null, empty and blank texts form one group. Repeated rows all count, and at most one is kept.
     Long texts are read whole, an empty table stays empty, and added columns replace their namesakes.
     """
-    rows = docs.select(document_key().alias("document"), F.length(whole_text()).alias("length"))
-    named = settle(rows.groupBy("document", "length").count().join(identities(docs, block_bytes), "document"))
+    keyed = KeyedDocuments(docs)
+    texts = keyed.texts()
+    rows = texts.groupBy("document", F.length(whole_text()).alias("length")).agg(F.sum("copies").alias("count"))
+    named = settle(rows.join(identities(texts, block_bytes), "document"))
     preference = F.struct(-F.col("length"), F.col("document.doc_id").isNull(), "document")
     groups = named.groupBy("level", "name").agg(
         F.min(preference)["document"].alias("keeper"), F.sum("count").alias("group_size")
@@ -40,10 +43,10 @@ def mark_exact_copies(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
         "group_size",
         (F.col("document") == F.col("keeper")).alias("kept"),
     )
-    return attach_verdicts(docs, verdicts)
+    return keyed.attach_verdicts(verdicts)
 
 
-def identities(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
+def identities(texts: DataFrame, block_bytes: int = 1024) -> DataFrame:
     """Per ``document`` key, a ``level`` and ``name`` that are equal exactly for texts equal but for white space."""
 
     def blocks_of(data: Column) -> Column:
@@ -56,7 +59,6 @@ def identities(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
         return F.transform(F.sequence(F.lit(0), last), block)
 
     blocks = let(without_white_space(whole_text()).cast("binary"), blocks_of)
-    texts = docs.select(document_key().alias("document"), "text")
     levels = [_named(texts.select("document", F.inline(blocks)), ["block"])]
     longest = levels[0].agg(F.max("last")).first()[0] or 0
     for _ in range(longest.bit_length()):

@@ -1,15 +1,14 @@
-"""What the operators share on the Spark side: words, document keys, and joining findings back to the rows."""
+"""What the operators share on the Spark side: words, lines and intermediate tables."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.scratch import as_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
-DOCUMENT_KEY = "struct<doc_id: bigint, content: bigint>"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -58,32 +57,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def document_key(*also: Column) -> Column:
-    """What tells documents apart: the id, with a hash of the text (and of ``also``) for ids that are null or reused.
-
-    The key is never null, and copies of a text have different keys, so joins on it are balanced.
-    """
-    content = F.xxhash64(whole_text(), *also)
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content"))
-
-
-def attach(docs: DataFrame, findings: DataFrame, key: Column | None = None, how: str = "left") -> DataFrame:
-    """``docs`` with the columns of ``findings``, which has at most one row per key in its column ``document``."""
-    joined, key_name = _join(docs, findings, document_key() if key is None else key, how)
-    return joined.drop(key_name)
-
-
-def attach_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """``attach`` for deduplication: where a document's row is repeated, only one of the rows stays ``kept``."""
-    joined, key_name = _join(docs, verdicts, document_key(), "left")
-    others = [_quoted(name) for name in docs.drop("text", *verdicts.drop("document").columns).columns]
-    repeats = Window.partitionBy(key_name).orderBy(F.to_json(F.struct(*others)))
-    return joined.withColumn("kept", F.col("kept") & (F.row_number().over(repeats) == 1)).drop(key_name)
-
-
 def with_fields(docs: DataFrame, record: Column) -> DataFrame:
     """``docs`` with each field of a struct as a column."""
-    name = _spare_name(docs)
+    name = spare_name(docs)
     # Behind a generator the struct is computed once; a later filter would get its own copy of a projection.
     docs = docs.withColumn(name, F.explode(F.array(record)))
     return docs.withColumns({field: F.col(name)[field] for field in docs.schema[name].dataType.names}).drop(name)
@@ -103,19 +79,10 @@ def settle(df: DataFrame) -> DataFrame:
         conf.set(_FREE_SHUFFLES, before)
 
 
-def _join(docs: DataFrame, findings: DataFrame, key: Column, how: str) -> tuple[DataFrame, str]:
-    name = _spare_name(docs)
-    keyed = docs.withColumn(name, key).drop(*findings.drop("document").columns)
-    return keyed.join(findings.withColumnRenamed("document", name), name, how), name
-
-
-def _spare_name(df: DataFrame) -> str:
+def spare_name(df: DataFrame) -> str:
+    """A name that none of the frame's columns has."""
     taken = {name.lower() for name in df.columns}
     name = "_spare"
     while name in taken:
         name += "_"
     return name
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import attach, document_key, let, lines_of, settle, without_lines, worded_lines, words_of
+from tillbook.llm.documents import let, lines_of, settle, without_lines, worded_lines, words_of
+from tillbook.llm.keys import KeyedDocuments
 from tillbook.operators.joins import spread_join
 
 WILDCARD = "<*>"
@@ -42,13 +43,14 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     that loses all its lines stays with an empty text, and repeated rows get equal results.
     Long texts are read whole, an empty table stays empty, and added columns replace their namesakes.
     """
-    lines, _ = _parse(docs, tree)
+    keyed = KeyedDocuments(docs)
+    lines, _ = _parse(keyed.texts(), tree)
     removals = (
         lines.groupBy("document")
         .agg(F.sort_array(F.collect_set(F.struct("number", "template_id"))).alias("all"))
         .select("document", F.col("all.number").alias("removed_lines"), F.col("all.template_id").alias("template_ids"))
     )
-    return attach(docs, removals).withColumns(
+    return keyed.attach(removals).withColumns(
         {
             "text": without_lines(F.col("text"), F.col("removed_lines")),
             "removed_lines": F.coalesce("removed_lines", F.array()),
@@ -59,14 +61,14 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The templates that ``drop_template_lines`` removes: ``template_id``, ``template`` and ``n_documents``."""
-    lines, templates = _parse(docs, tree)
+    lines, templates = _parse(KeyedDocuments(docs).texts(), tree)
     counts = lines.groupBy("template_id").agg(F.count_distinct("document.content").alias("n_documents"))
     return templates.select("template_id", "template").distinct().join(counts, "template_id")
 
 
-def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
+def _parse(texts: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     """The lines of recurring templates, and the template of each distinct line in a recurring leaf."""
-    lines = _lines_of_recurring_leaves(docs, tree)
+    lines = _lines_of_recurring_leaves(texts, tree)
     constants = _recurring(_fields(lines, "document"), "field", tree).withColumn("constant", F.lit(True))
     distinct = settle(lines.select("leaf", "line", "spelling").distinct())
     fields = spread_join(_fields(distinct, "line"), constants, ["field"], "left", spread_by=["line"])
@@ -82,9 +84,8 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     return _where_recurring(parsed, "template_id", tree), templates
 
 
-def _lines_of_recurring_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+def _lines_of_recurring_leaves(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     """Only hashes are counted at first; most prose is alone in its leaf, and its tokens are never shuffled."""
-    texts = docs.select(document_key().alias("document"), "text")
     leaf = F.xxhash64(F.size("words"), F.transform(F.slice("words", 1, tree.leading_tokens), _masked))
     routed = settle(worded_lines(texts).select("document", "number", leaf.alias("leaf")))
     wanted = (

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import WORD, attach, document_key, settle, whole_text
+from tillbook.llm.documents import WORD, settle, whole_text
+from tillbook.llm.keys import KeyedDocuments
 from tillbook.llm.pivotal import round_up
 from tillbook.operators.joins import join_on, spread_join
 from tillbook.operators.ranking import with_position, with_running_totals
@@ -32,9 +33,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies
     many each. The same rows and ``seed`` give the same plan, however they are partitioned.
     Long texts are read whole, an empty table stays empty, and added columns replace their namesakes.
     """
-    key = document_key(F.col("source"))
-    n_words = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    sized = settle(docs.groupBy(key.alias("document"), "source", n_words.alias("size")).agg(F.count("*").alias("rows")))
+    keyed = KeyedDocuments(docs, F.col("source"))
+    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
+    sized = settle(docs.groupBy(keyed.key.alias("document"), "source", size).agg(F.count("*").alias("rows")))
     words = F.col("size") * F.col("rows")
     sources = sized.groupBy("source").agg(F.sum(words).alias("source_size"))
     targets = source_targets(sources, weights, share, max_copies)
@@ -45,7 +46,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies
     extra = round_up(units, seed).select(F.col("unit").alias("document"), F.lit(1).alias("extra"))
     copies = (F.floor(rate) + F.coalesce("extra", F.lit(0))).cast("int").alias("copies")
     plan = planned.join(extra, "document", "left").select("document", "size", "source_size", "target", copies)
-    return attach(docs, plan, key)
+    return keyed.attach(plan)
 
 
 def take_copies(planned: DataFrame) -> DataFrame:

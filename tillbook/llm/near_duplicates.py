@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm import hyperminhash, ragged
-from tillbook.llm.documents import DOCUMENT_KEY, attach_verdicts, document_key, settle
+from tillbook.llm.documents import settle
+from tillbook.llm.keys import DOCUMENT_KEY, KeyedDocuments
 from tillbook.llm.rare_shingles import rare_shingle_buckets
 from tillbook.llm.shingles import Words
 from tillbook.llm.tile_links import ANY_BAND, Similarity, links_in_tiles
@@ -46,7 +47,9 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), blo
     shingles in a block, bounds a task's memory and does not affect the result.
     Long texts are read whole, an empty table stays empty, and added columns replace their namesakes.
     """
-    sketches = _sketches(docs, similarity)
+    keyed = KeyedDocuments(docs)
+    texts = keyed.texts().drop("copies")
+    sketches = _sketches(texts, similarity)
     seniority = F.struct(F.col("document.doc_id").isNull().alias("unnumbered"), "document")
     nodes = settle(
         sketches.where(F.col("n_shingles") > 0)
@@ -55,7 +58,7 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), blo
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = _bucket_members(nodes, similarity.band_width)
-    suspects = _with_texts(nodes.join(members.select("node").distinct(), "node"), docs)
+    suspects = _with_texts(nodes.join(members.select("node").distinct(), "node"), texts)
 
     def components(tiles: DataFrame) -> DataFrame:
         rows = spread_join(tiles, suspects, ["node"], spread_by=["tile"])
@@ -78,10 +81,10 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), blo
 
     labelled = nodes.select("words", "senior", "node", F.col("node").alias("label"))
     classes = _relabelled(_relabelled(labelled, around_hubs), remaining)
-    return attach_verdicts(docs, _verdicts(sketches, classes))
+    return keyed.attach_verdicts(_verdicts(sketches, classes))
 
 
-def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for rows in ragged.portions(ragged.flat_bytes(batch["text"])[1], _SKETCH_STEP_BYTES):
@@ -91,7 +94,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 yield batch["document"][rows], words.digests(), np.diff(offsets), registers
 
     returns = f"document {DOCUMENT_KEY}, words binary, n_shingles long, registers binary"
-    return settle(map_partitions(docs.select(document_key().alias("document"), "text"), sketch, returns))
+    return settle(map_partitions(texts, sketch, returns))
 
 
 def _bucket_members(nodes: DataFrame, band_width: int) -> DataFrame:
@@ -110,8 +113,7 @@ def _bucket_members(nodes: DataFrame, band_width: int) -> DataFrame:
     return settle(spread_join(members.drop("count", "company"), hubs, ["bucket"], spread_by=["node"]))
 
 
-def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    texts = docs.select(document_key().alias("document"), "text")
+def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     joined = nodes.select("node", "senior.document", "n_shingles", "registers").join(texts, "document")
     return settle(joined.dropDuplicates(["document"]).drop("document"))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillbook.filesystem import Folder
 from tillbook.llm import ragged
+from tillbook.llm.keys import KeyedDocuments
 from tillbook.llm.token_file import TokenFileReader, TokenFileWriter, bits_for
 from tillbook.llm.vocabulary import TokenizerFile, library_encoder
 from tillbook.llm.workers import Columns, map_partitions
@@ -58,7 +59,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
         yield [task.partitionId()], [name], [n_documents], [n_tokens]
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8("text").alias("text"))
-    ordered = texts.withColumn("content", F.xxhash64("text")).orderBy(F.asc_nulls_last("doc_id"), "content")
+    rows = KeyedDocuments(texts).told_apart("repeat").withColumn("content", F.xxhash64("text"))
+    ordered = rows.orderBy(F.asc_nulls_last("doc_id"), "content", "repeat")
     map_partitions(ordered, write_file, _MANIFEST).write.parquet(f"{path}/manifest")
 
 

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.documents import (
     WORD,
-    attach,
-    document_key,
     let,
     lines_of,
     settle,
@@ -20,6 +18,7 @@ from tillbook.llm.documents import (
     worded_lines,
     words_of,
 )
+from tillbook.llm.keys import KeyedDocuments
 from tillbook.operators.joins import spread_join
 
 _SYMBOL = "[#*$%&|<>]"
@@ -48,9 +47,10 @@ def apply_quality_rules(
     rows get equal results.
     Long texts are read whole, an empty table stays empty, and added columns replace their namesakes.
     """
-    key = document_key(F.col(host))
-    boilerplate = _boilerplate(docs, key, F.xxhash64(host), max_documents, max_share)
-    judged = attach(with_fields(docs, text_statistics(whole_text())), boilerplate, key)
+    keyed = KeyedDocuments(docs, F.col(host))
+    texts = keyed.texts(F.xxhash64(host).alias("host"))
+    boilerplate = _boilerplate(texts, max_documents, max_share)
+    judged = keyed.attach(boilerplate, onto=with_fields(docs, text_statistics(whole_text())))
 
     n_words, n_removed = F.col("n_words"), F.coalesce("n_removed_words", F.lit(0))
     base_failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
@@ -104,11 +104,10 @@ def _n_repeat_words(words: Column) -> Column:
     return let(F.sort_array(F.transform(first_words, window)), n_covered)
 
 
-def _boilerplate(docs: DataFrame, key: Column, host: Column, max_documents: int, max_share: float) -> DataFrame:
+def _boilerplate(texts: DataFrame, max_documents: int, max_share: float) -> DataFrame:
     """``removed_lines`` and ``n_removed_words`` of each document that has boilerplate."""
     normalised = F.regexp_replace(F.lower(F.concat_ws(" ", "words")), "[0-9]+", "0")
     line = F.xxhash64("host", normalised).alias("line")
-    texts = docs.select(key.alias("document"), host.alias("host"), "text")
     lines = settle(worded_lines(texts).select("document", "host", "number", line, F.size("words").alias("n")))
     n_documents = F.count_distinct("document.content")
     hosts = lines.groupBy("host").agg(n_documents.alias("host_documents"))

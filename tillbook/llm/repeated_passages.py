@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import ragged
 from tillbook.llm.anchors import anchor_runs
-from tillbook.llm.documents import attach, document_key, let, settle, whole_text
+from tillbook.llm.documents import let, settle, whole_text
 from tillbook.llm.induced_sorting import permuted_lcp, suffix_array
+from tillbook.llm.keys import KeyedDocuments
 from tillbook.llm.workers import Columns, map_batches, map_groups
 from tillbook.operators.joins import spread_join
 
@@ -40,14 +41,14 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, shard_bytes:
     ``text`` such a remnant becomes U+FFFD. A null or empty text stays as it is and keeps no bytes.
     Long texts are read whole, an empty table stays empty, and added columns replace their namesakes.
     """
-    data = whole_text().cast("binary")
-    texts = docs.select(document_key().alias("owner"), data.alias("data"), F.lit(1).alias("copies"))
+    keyed, data = KeyedDocuments(docs), whole_text().cast("binary")
+    texts = keyed.texts().select(F.col("document").alias("owner"), data.alias("data"), "copies")
     covered = _covered(texts, min_bytes, min(_FIRST_ANCHOR_BYTES, (min_bytes + 1) // 2), shard_bytes)
     spans = covered.groupBy(F.col("owner").alias("document")).agg(
         let(F.sort_array(F.collect_set(F.struct("start", "stop"))), _merged).alias("removed_spans")
     )
     return (
-        attach(docs, settle(spans))
+        keyed.attach(settle(spans))
         .withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
         .withColumn("kept_bytes", let(data, lambda whole: _outside(whole, F.col("removed_spans"))))
         .withColumn("text", F.when(F.col("text").isNotNull(), F.make_valid_utf8(F.col("kept_bytes").cast("string"))))

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Encoding
 
-from tillbook.llm.documents import DOCUMENT_KEY, attach, document_key, settle, whole_text
+from tillbook.llm.documents import settle, whole_text
+from tillbook.llm.keys import DOCUMENT_KEY, KeyedDocuments
 from tillbook.llm.vocabulary import TokenizerFile, library_encoder, library_tokenizer
 from tillbook.llm.workers import Columns, map_batches, map_partitions, vectorised
 from tillbook.operators.frames import stack
@@ -48,7 +49,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_chars: int = 2**15,
     text = F.make_valid_utf8(whole_text())
     is_long = F.octet_length(whole_text()) > chunk_chars
 
-    pending = long_texts = docs.where(is_long).select(document_key().alias("document"), text.alias("text"))
+    keyed = KeyedDocuments(docs)
+    pending = long_texts = keyed.texts().where(is_long).select("document", text.alias("text"))
     counted = []
     while True:
         attempt = settle(_splice(_encoded_chunks(pending, file, max(chunk_chars, overlap), overlap)))
@@ -60,7 +62,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_chars: int = 2**15,
 
     count = vectorised(docs.sparkSession, lambda texts: file.load(library_encoder).encode(texts).value_lengths(), "int")
     single_chunks = docs.where(~is_long).drop("n_tokens").withColumn("n_tokens", count(text).cast("long"))
-    return single_chunks.union(attach(docs.where(is_long), stack(counted)))
+    return single_chunks.union(keyed.attach(stack(counted), onto=docs.where(is_long)))
 
 
 def _encoded_chunks(texts: DataFrame, file: TokenizerFile, stride: int, overlap: int) -> DataFrame:
