@@ -42,3 +42,10 @@ def test_templates_of_one_leaf_stay_apart_and_the_depth_decides_what_may_vary(sp
 def test_very_long_lines_and_texts_can_go_entirely(spark):
     texts = [f"{prose(1, 20_000)} {user}" + "\nHeartbeat 7 ok" * 20_000 for user in USERS]
     assert [row.text for row in by_id(drop_template_lines(documents(spark, texts)))] == [""] * 5
+
+
+def test_fields_are_generalised_though_each_of_their_values_recurs(spark):
+    names = prose(1, 8).split()
+    docs = documents(spark, [f"Session opened for {user} on host {host}" for user in names for host in names])
+    found = recurring_templates(docs).select("template", "n_documents")
+    assert_same_rows(found, [("Session opened for <*> on host <*>", 64)])

@@ -3,8 +3,9 @@
 Lines descend a tree of fixed depth as in Drain (He et al., ICWS 2017): first by their number of tokens,
 then by each leading token. Drain then clusters a leaf's lines one after the other, which depends on
 their order and would put a hot leaf in one task. Here each leaf is generalised by counting instead:
-a token that enough documents have at the same place in the leaf is constant, and the others are
-variable fields. Every step is an aggregation that combines on the map side, or a salted join.
+a token is constant if enough documents have it at the same place in the leaf, and not far fewer than
+have the rest of its line. The others are variable fields, even where a large corpus repeats each of
+their values. Every step is an aggregation that combines on the map side, or a salted join.
 """
 
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.documents import let, lines_of, settle, without_lines, worded_lines, words_of
 from tillbook.llm.keys import KeyedDocuments
+from tillbook.operators.frames import with_computed
 from tillbook.operators.joins import spread_join
 
 WILDCARD = "<*>"
@@ -29,11 +31,13 @@ class TemplateTree:
     Copies of one text count as one document. A line is generalised only if ``min_agreement`` of its tokens
     after the leading ones agree with other lines, and one token stays constant. Otherwise it is its own
     template, so prose that merely begins alike and rows of figures recur only where they are equal.
+    A token is constant if it has ``min_support_share`` of the documents that those agreeing tokens all reach.
     """
 
     leading_tokens: int = 2
     min_documents: int = 5
     min_agreement: float = 0.6
+    min_support_share: float = 0.25
 
 
 def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -69,9 +73,9 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 def _parse(texts: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     """The lines of recurring templates, and the template of each distinct line in a recurring leaf."""
     lines = _lines_of_recurring_leaves(texts, tree)
-    constants = _recurring(_fields(lines, "document"), "field", tree).withColumn("constant", F.lit(True))
+    recurring = _recurring(_fields(lines, "document"), "field", tree)
     distinct = settle(lines.select("leaf", "line", "spelling").distinct())
-    fields = spread_join(_fields(distinct, "line"), constants, ["field"], "left", spread_by=["line"])
+    fields = spread_join(_fields(distinct, "line"), recurring, ["field"], "left", spread_by=["line"])
     templates = settle(_templates(fields, tree))
     parsed = settle(
         spread_join(
@@ -113,17 +117,26 @@ def _fields(lines: DataFrame, owner: str) -> DataFrame:
 
 
 def _templates(fields: DataFrame, tree: TemplateTree) -> DataFrame:
-    token, constant = F.col("token"), F.col("constant").isNotNull()
-    is_trailing = F.col("place") >= tree.leading_tokens
-    lines = fields.groupBy("line").agg(
-        F.sort_array(F.collect_list(F.struct("place", "token", "constant"))).alias("fields"),
-        (F.count_if(is_trailing & constant) >= tree.min_agreement * F.count_if(is_trailing)).alias("agrees"),
-        F.bool_or(constant & ~token.rlike(_VARIABLE)).alias("has_wording"),
-    )
-    generalised = F.transform("fields", lambda at: F.when(at["constant"], _masked(at["token"])).otherwise(WILDCARD))
-    tokens = F.when(F.col("agrees") & F.col("has_wording"), generalised).otherwise(F.col("fields.token"))
-    templates = lines.select("line", F.concat_ws(" ", tokens).alias("template"))
-    return templates.withColumn("template_id", F.xxhash64("template"))
+    field = F.struct("place", "token", F.coalesce("n_documents", F.lit(0)).alias("n_documents"))
+    lines = fields.groupBy("line").agg(F.sort_array(F.collect_list(field)).alias("fields"))
+
+    def template(support: Column) -> Column:
+        enough = F.greatest(tree.min_support_share * support, F.lit(tree.min_documents))
+        generalised = F.transform(
+            "fields", lambda at: F.when(at["n_documents"] >= enough, _masked(at["token"])).otherwise(WILDCARD)
+        )
+        return F.concat_ws(" ", F.when(support >= tree.min_documents, generalised).otherwise(F.col("fields.token")))
+
+    templates = with_computed(lines, template=let(_support(F.col("fields"), tree), template))
+    return templates.select("line", "template", F.xxhash64("template").alias("template_id"))
+
+
+def _support(fields: Column, tree: TemplateTree) -> Column:
+    """The number of documents reached by ``min_agreement`` of a line's trailing tokens, and by one of its words."""
+    trailing = F.sort_array(F.filter(fields, lambda at: at["place"] >= tree.leading_tokens)["n_documents"], asc=False)
+    n_agreeing = F.ceil(tree.min_agreement * (F.size(fields) - tree.leading_tokens)).cast("int")
+    wording = F.filter(fields, lambda at: ~at["token"].rlike(_VARIABLE))["n_documents"]
+    return F.least(F.get(trailing, n_agreeing - 1), F.coalesce(F.array_max(wording), F.lit(0)))
 
 
 def _masked(token: Column) -> Column:
@@ -132,8 +145,9 @@ def _masked(token: Column) -> Column:
 
 def _recurring(rows: DataFrame, key: str, tree: TemplateTree) -> DataFrame:
     counts = rows.groupBy(key).agg(F.count_distinct("document.content").alias("n_documents"))
-    return settle(counts.where(F.col("n_documents") >= tree.min_documents).select(key))
+    return settle(counts.where(F.col("n_documents") >= tree.min_documents))
 
 
 def _where_recurring(lines: DataFrame, key: str, tree: TemplateTree) -> DataFrame:
-    return spread_join(lines, _recurring(lines, key, tree), [key], "left_semi", spread_by=["document", "number"])
+    recurring = _recurring(lines, key, tree).select(key)
+    return spread_join(lines, recurring, [key], "left_semi", spread_by=["document", "number"])

@@ -9,19 +9,26 @@ WITH lines AS (
         FROM documents
     )
 ), fields AS (
-    SELECT *, count(DISTINCT content) OVER (PARTITION BY leaf, place, shape) >= 5 AS constant
+    SELECT *, count(DISTINCT content) OVER (PARTITION BY leaf, place, shape) AS n_documents
     FROM (
         SELECT doc_id, number, content, leaf,
                unnest(tokens) AS token, unnest(masked) AS shape, generate_subscripts(tokens, 1) AS place
         FROM lines
     )
-), dropped AS (
+), supports AS (
+    -- The number of texts reached by 60% of a line's tokens after the second, and by one of its words.
     SELECT doc_id, number,
-           if(count(*) FILTER (place > 2 AND constant) >= 0.6 * count(*) FILTER (place > 2)
-                  AND bool_or(constant AND token = shape),
-              string_agg(if(constant, shape, '<*>'), ' ' ORDER BY place),
-              string_agg(token, ' ' ORDER BY place)) AS template
+           least((list(n_documents ORDER BY n_documents DESC) FILTER (place > 2))
+                     [ceil(0.6 * count(*) FILTER (place > 2))::INTEGER],
+                 coalesce(max(n_documents) FILTER (token = shape), 0)) AS support
     FROM fields
+    GROUP BY doc_id, number
+), dropped AS (
+    SELECT doc_id, number,
+           string_agg(CASE WHEN support < 5 THEN token
+                           WHEN n_documents >= greatest(5, support / 4) THEN shape
+                           ELSE '<*>' END, ' ' ORDER BY place) AS template
+    FROM fields JOIN supports USING (doc_id, number)
     GROUP BY doc_id, number, content
     QUALIFY count(DISTINCT content) OVER (PARTITION BY template) >= 5
 )
