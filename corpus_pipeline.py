@@ -4,9 +4,12 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on the whole texts of all r
 kept. All but the last return the columns that they were given, whatever their names, and an empty
 table stays empty. Null and empty texts fail the quality rules, repeated rows end at exact
 deduplication, a null id loses ties, and a null source is a source of its own.
+
+As a script, it keeps each stage's output and goes on after the last finished stage when it is run again.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,9 @@ from tillbook.llm.documents import read_documents, settle
 from tillbook.llm.near_duplicates import mark_near_copies
 from tillbook.llm.quality import apply_quality_rules
 from tillbook.llm.queries import SOURCE_WEIGHTS, WORD_TOKENIZER
+from tillbook.llm.stages import run_resumably
 from tillbook.llm.vocabulary import tokenizer_path
+from tillbook.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +71,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and where they are."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the stages, or that of a stopped run")
+    options = parser.parse_args(arguments)
+    for output in run_resumably(build_session("corpus pipeline"), STAGES, options.tables, options.output):
+        print(f"{output.name}: {output.n_rows} rows in {output.path}")
+
+
 def _with_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows and texts that ``operator`` gives, with the columns of ``docs``, even those named like its own."""
     rows = operator(docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("others")))
     others = F.col("others")
     return rows.select(*(F.col("text") if name == "text" else others[name].alias(name) for name in docs.columns))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,7 @@
 """What the operators share on the Spark side: words, lines and intermediate tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,17 +67,23 @@ def with_fields(docs: DataFrame, record: Column) -> DataFrame:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back, freeing the shuffle files that led to it at once.
+    """Write ``df`` to the shared folder and read it back, freeing the shuffle files that led to it."""
+    with freeing_shuffles(df.sparkSession):
+        return as_table(df)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write in the block as soon as it ends.
 
     Otherwise every shuffled copy of the corpus would stay on the executors' disks until a garbage collection.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        return as_table(df)
+        yield
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def spare_name(df: DataFrame) -> str:
