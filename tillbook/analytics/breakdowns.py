@@ -29,40 +29,24 @@ def current_cities(customers: DataFrame) -> DataFrame:
 def revenue_cube(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales, units, revenue and exact distinct buyers for every subset of product, city and month.
 
-    A distinct count in a cube would shuffle every sale eight times. Here each buyer's first row for
-    a product, for a month and overall is marked instead. A buyer has one city, so these marks can
-    simply be added up, and the cube is taken of totals only.
+    A distinct count in a cube would shuffle every sale eight times. A buyer has one city, so four totals
+    per buyer are enough: by product, by month, by both and overall. Counting those counts the buyers, with
+    or without the city. Totals combine on the map side, so no task gets all of one buyer's purchases.
     """
-    groups = dated_sales(sales).groupBy("customer_id", "product", F.trunc("day", "month").alias("month"))
-    purchases = with_revenue(groups, F.sum("quantity").alias("total_quantity"))
-    # A buyer has at most one row per product and month here, however many sales.
-    by_product = Window.partitionBy("customer_id").orderBy("product")
-    by_month = Window.partitionBy("customer_id").orderBy("month")
-    marked = purchases.withColumns(
-        {
-            "first_overall": F.lag("product").over(by_product).isNull(),
-            "first_of_product": ~F.lag("product").over(by_product).eqNullSafe(F.col("product")),
-            "first_of_month": ~F.lag("month").over(by_month).eqNullSafe(F.col("month")),
-        }
+    monthly = dated_sales(sales).withColumn("month", F.trunc("day", "month"))
+    placed = spread_join(monthly, current_cities(customers), ["customer_id"], "left", spread_by=["oid"])
+    buyer, dimensions = ("customer_id", "city"), ("product", "city", "month")
+    by = {name: (F.grouping(name) == 0).alias(f"by_{name}") for name in dimensions}
+
+    subsets = [[*buyer, *subset] for subset in ([], ["product"], ["month"], ["product", "month"])]
+    units = F.sum("quantity").alias("total_quantity")
+    buyers = with_revenue(placed.groupingSets(subsets, *subsets[-1]), units, by["product"], by["month"])
+
+    cell = ["by_product", "by_month", "product", "month"]
+    sums = [sum_of(buyers, name) for name in ("sale_count", "total_quantity", "revenue")]
+    cube = buyers.groupingSets([cell, [*cell, "city"]], *cell, "city").agg(
+        by["city"], *sums, F.count("*").alias("unique_customers")
     )
-    sums = [sum_of(purchases, name) for name in ("sale_count", "total_quantity", "revenue")]
-    marks = [F.count_if(name).alias(name) for name in ("first_overall", "first_of_product", "first_of_month")]
-    cells = (
-        marked.join(current_cities(customers), "customer_id", "left")
-        .groupBy("product", "city", "month")
-        .agg(*sums, *marks, F.count("*").alias("buyers"))
-    )
-
-    dimensions = ("product", "city", "month")
-    has = {name: F.grouping(name) == 0 for name in dimensions}
-    unique_customers = (
-        F.when(has["product"] & has["month"], F.sum("buyers"))
-        .when(has["product"], F.sum("first_of_product"))
-        .when(has["month"], F.sum("first_of_month"))
-        .otherwise(F.sum("first_overall"))
-    )
-    flags = [has[name].alias(f"by_{name}") for name in dimensions]
-    cube = cells.cube(*dimensions).agg(*flags, *sums, unique_customers.alias("unique_customers"))
     return cube.withColumn("month", month_of("month")).select(
         "by_product", "by_city", "by_month", *dimensions, "sale_count", "total_quantity", "revenue", "unique_customers"
     )
