@@ -2,11 +2,16 @@
 
 import re
 
+import duckdb
 from pyspark.sql import functions as F
 
+from corpus_pipeline import quality_rules
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import by_id, documents, prose
 from tests.planning import physical_plan
+from tillbook.catalog import equivalent_sql
 from tillbook.llm.quality import apply_quality_rules, text_statistics
+from tillbook.llm.queries import document_quality
 
 
 def test_statistics(spark):
@@ -51,6 +56,21 @@ def test_depleted_documents_go_but_copies_are_left_to_deduplication(spark):
     assert apply_quality_rules(documents(spark, texts), max_share=0.9).where("n_removed_words > 0").isEmpty()
 
 
+def test_unrelated_documents_of_a_host_change_no_verdict(spark, tmp_path):
+    planted = [f"{prose(number, 20)}\n{prose('in five' if number < 5 else 'in four', 60)}" for number in range(9)]
+    texts = planted * 2 + [prose(f"unrelated {number}", 3) for number in range(12_000)]
+    docs = documents(spark, texts, ["small"] * 9 + ["large"] * 12_009)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    rows = by_id(document_quality(spark, str(tmp_path)))
+    verdicts = [(row.n_removed_words, row.kept) for row in rows]
+    assert verdicts[:9] == verdicts[9:18] == [(60, False)] * 5 + [(0, True)] * 4
+    assert [row.text for row in by_id(quality_rules(spark, docs, ""))] == planted[5:] * 2
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{tmp_path}/documents.parquet/*.parquet'")
+        assert_same_rows(rows, connection.sql(equivalent_sql(document_quality)).fetchall())
+
+
 def test_the_verdict_needs_no_python_and_shuffles_no_text(spark, test_data, large_run):
     docs = spark.read.parquet(str(test_data / "sf0.001" / "documents.parquet"))
     plan = physical_plan(apply_quality_rules(docs).select("doc_id", "kept"))

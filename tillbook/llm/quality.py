@@ -31,14 +31,16 @@ def apply_quality_rules(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     max_documents: int = 4,
-    max_share: float = 0.001,
+    max_share: float | None = None,
     max_removed_percent: int = 50,
 ) -> DataFrame:
     """Remove each host's boilerplate lines from ``text``, and say whether the document is ``kept``.
 
-    A line is boilerplate if more than ``max_documents`` and more than ``max_share`` of its host's
-    documents have it, ignoring case, spacing and the values of numbers. Copies of one text count as one
-    document, so that deduplication can still keep one of them. Null is a host like any other.
+    A line is boilerplate if more than ``max_documents`` of its host's documents have it, ignoring case,
+    spacing and the values of numbers. The limit is the same on a host of any size, so unrelated documents
+    never change a verdict. Only if ``max_share`` is given must the line also be in more than that share of
+    the host's documents. Copies of one text count as one document, so that deduplication can still keep
+    one of them. Null is a host like any other.
 
     Adds the columns of ``text_statistics`` for the original text; ``base_failed`` (under ``min_words``
     words, or over ``max_repeat_percent`` of them repeated); ``removed_lines`` (numbers from 0) and
@@ -104,19 +106,20 @@ def _n_repeat_words(words: Column) -> Column:
     return let(F.sort_array(F.transform(first_words, window)), n_covered)
 
 
-def _boilerplate(texts: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+def _boilerplate(texts: DataFrame, max_documents: int, max_share: float | None) -> DataFrame:
     """``removed_lines`` and ``n_removed_words`` of each document that has boilerplate."""
     normalised = F.regexp_replace(F.lower(F.concat_ws(" ", "words")), "[0-9]+", "0")
     line = F.xxhash64("host", normalised).alias("line")
     lines = settle(worded_lines(texts).select("document", "host", "number", line, F.size("words").alias("n")))
     n_documents = F.count_distinct("document.content")
-    hosts = lines.groupBy("host").agg(n_documents.alias("host_documents"))
-    common = settle(
+    frequent = settle(
         lines.groupBy("host", "line").agg(n_documents.alias("documents")).where(F.col("documents") > max_documents)
     )
-    frequent = spread_join(common, hosts, ["host"], spread_by=["line"]).where(
-        F.col("documents") > max_share * F.col("host_documents")
-    )
+    if max_share is not None:
+        hosts = lines.groupBy("host").agg(n_documents.alias("host_documents"))
+        frequent = spread_join(frequent, hosts, ["host"], spread_by=["line"]).where(
+            F.col("documents") > max_share * F.col("host_documents")
+        )
     removed = spread_join(lines, frequent.select("line"), ["line"], "left_semi", spread_by=["document", "number"])
     return settle(
         removed.select("document", "number", "n")

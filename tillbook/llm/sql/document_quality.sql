@@ -14,8 +14,7 @@ WITH texts AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_duplicates,
            count(*) FILTER (frequent) AS n_frequent, sum(n_words) FILTER (frequent) AS n_frequent_words
     FROM (
-        SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normalised)
-                  > greatest(4, 0.001 * count(DISTINCT content) OVER (PARTITION BY source)) AS frequent
+        SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normalised) > 4 AS frequent
         FROM lines
     )
     GROUP BY doc_id
