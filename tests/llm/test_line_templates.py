@@ -16,13 +16,19 @@ def test_numbers_and_rare_tokens_are_generalised(spark, large_run):
     docs = documents(spark, texts)
     templates = {row.template: row for row in recurring_templates(docs).collect()}
     opened, missed = templates.pop("Session opened for <*> on port <*>"), templates.pop("<*> cache miss")
-    assert not templates and opened.n_documents == missed.n_documents == 5
+    closed = templates.pop("Session closed by <*>")
+    assert not templates and opened.n_documents == missed.n_documents == closed.n_documents == 5
     assert [(row.text, row.removed_lines, row.template_ids) for row in by_id(drop_template_lines(docs))] == [
-        (f"{body}\n\nSession closed by {user}", [0, 3], [opened.template_id, missed.template_id])
-        for user, body in zip(USERS, bodies)
+        (f"{body}\n", [0, 3, 4], [opened.template_id, missed.template_id, closed.template_id]) for body in bodies
     ]
 
 
+def test_short_messages_have_fields_but_short_prose_that_begins_alike_stays(spark):
+    texts = [f"Posted by {user}\nSession opened for {user} from {user}ton\nIt was {prose(user, 2)}" for user in USERS]
+    found = recurring_templates(documents(spark, texts)).select("template", "n_documents")
+    assert_same_rows(found, [("Posted by <*>", 5), ("Session opened for <*> from <*>", 5)])
+
+
 def test_prose_figures_copies_and_one_documents_own_repeats_stay(spark):
     texts = [f"It was {prose(number, 6)}\n{number} 1{number} 2{number}" for number in range(9)]
     texts += [f"Seen in four documents\n{user}" for user in USERS[:4]]

@@ -28,8 +28,8 @@ _VARIABLE = "[0-9@]|://"
 class TemplateTree:
     """The tree's depth in ``leading_tokens``, and the ``min_documents`` in which a token or template must recur.
 
-    Copies of one text count as one document. A line is generalised only if ``min_agreement`` of its tokens
-    after the leading ones agree with other lines, and one token stays constant. Otherwise it is its own
+    Copies of one text count as one document. A line is generalised only if ``min_agreement`` of its tokens,
+    the leading ones included, agree with other lines, and one token stays constant. Otherwise it is its own
     template, so prose that merely begins alike and rows of figures recur only where they are equal.
     A token is constant if it has ``min_support_share`` of the documents that those agreeing tokens all reach.
     """
@@ -132,11 +132,11 @@ def _templates(fields: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _support(fields: Column, tree: TemplateTree) -> Column:
-    """The number of documents reached by ``min_agreement`` of a line's trailing tokens, and by one of its words."""
-    trailing = F.sort_array(F.filter(fields, lambda at: at["place"] >= tree.leading_tokens)["n_documents"], asc=False)
-    n_agreeing = F.ceil(tree.min_agreement * (F.size(fields) - tree.leading_tokens)).cast("int")
+    """The number of documents reached by ``min_agreement`` of a line's tokens, and by one of its words."""
+    counts = F.sort_array(fields["n_documents"], asc=False)
+    n_agreeing = F.ceil(tree.min_agreement * F.size(fields)).cast("int")
     wording = F.filter(fields, lambda at: ~at["token"].rlike(_VARIABLE))["n_documents"]
-    return F.least(F.get(trailing, n_agreeing - 1), F.coalesce(F.array_max(wording), F.lit(0)))
+    return F.least(F.get(counts, n_agreeing - 1), F.coalesce(F.array_max(wording), F.lit(0)))
 
 
 def _masked(token: Column) -> Column:

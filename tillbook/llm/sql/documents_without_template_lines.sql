@@ -16,10 +16,9 @@ WITH lines AS (
         FROM lines
     )
 ), supports AS (
-    -- The number of texts reached by 60% of a line's tokens after the second, and by one of its words.
+    -- The number of texts reached by 60% of a line's tokens, and by one of its words.
     SELECT doc_id, number,
-           least((list(n_documents ORDER BY n_documents DESC) FILTER (place > 2))
-                     [ceil(0.6 * count(*) FILTER (place > 2))::INTEGER],
+           least(list(n_documents ORDER BY n_documents DESC)[ceil(0.6 * count(*))::INTEGER],
                  coalesce(max(n_documents) FILTER (token = shape), 0)) AS support
     FROM fields
     GROUP BY doc_id, number
