@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import by_id, documents
+from tests.llm.corpus import SCHEMA, by_id, documents
 from tillbook.llm import mixing, pivotal
 
 WEIGHTS = "source string, weight double"
@@ -67,3 +67,13 @@ def test_the_mix_meets_its_targets_in_whole_documents(spark):
         assert abs(taken[row.source] - row.target) <= 4.5
         assert abs(row.copies - row.target / row.source_size) < 1
     assert {row.copies for row in rows if row.source == "rare"} == {3}
+
+
+@pytest.mark.parametrize("n_rows, low, high", [(10, 4, 6), (1000, 412, 588)])
+def test_repeated_rows_are_rounded_one_by_one(spark, large_run, n_rows, low, high):
+    repeated = [(None, "three short words", "low"), (7, "three short words", "high")]
+    docs = frame(spark, [(*row, f"{tag:04}") for row in repeated for tag in range(n_rows)], f"{SCHEMA}, tag string")
+    weights = frame(spark, [("low", 0.4123), ("high", 1.5877)], WEIGHTS)
+    rows = sorted(mixing.plan_mix(docs.repartition(3), weights).collect(), key=lambda row: row.tag)
+    assert [row.copies for row in rows if row.source == "low"] == [1] * low + [0] * (n_rows - low)
+    assert [row.copies for row in rows if row.source == "high"] == [2] * high + [1] * (n_rows - high)

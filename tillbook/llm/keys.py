@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.documents import settle, spare_name, whole_text
 from tillbook.operators.joins import find_hot_keys, spread_join
+from tillbook.operators.ranking import with_position
 
 DOCUMENT_KEY = "struct<doc_id: bigint, content: bigint>"
 
@@ -48,10 +49,27 @@ class KeyedDocuments:
 
     def attach_verdicts(self, verdicts: DataFrame) -> DataFrame:
         """``attach`` for deduplication: where a document's row is repeated, only one of the rows stays ``kept``."""
-        others = [_quoted(name) for name in self._docs.drop("text", *verdicts.drop("document").columns).columns]
-        joined, is_first = self._join(self._docs, verdicts, F.to_json(F.struct(*others)))
+        joined, is_first = self._join(self._docs, verdicts, self._order(verdicts))
         return joined.withColumn("kept", F.col("kept") & F.col(is_first)).drop(is_first)
 
+    def attach_ranked(self, findings: DataFrame, rank: str) -> DataFrame:
+        """``attach``, with each key's rows counted from 1 in the new column ``rank``, however they are partitioned."""
+        docs, order = self._docs.withColumn(rank, F.lit(0)), self._order(findings)
+        key = spare_name(docs)
+        keyed = docs.withColumn(key, self.key).drop(*findings.drop("document").columns)
+        findings = findings.withColumnRenamed("document", key)
+        usual = keyed if self._is_hot is None else keyed.where(~self._is_hot)
+        place = F.row_number().over(Window.partitionBy(key).orderBy(order))
+        joined = usual.join(findings, key, "left").withColumn(rank, place.cast("long"))
+        if self._is_hot is not None:
+            joined = joined.unionByName(_rank_repeats(keyed.where(self._is_hot), findings, key, order, rank))
+        return joined.drop(key)
+
+    def _order(self, findings: DataFrame) -> Column:
+        """An order for the rows of one key: by the columns in which they can still differ."""
+        others = self._docs.drop("text", *findings.drop("document").columns).columns
+        return F.to_json(F.struct(*map(_quoted, others)))
+
     def _join(self, docs: DataFrame, findings: DataFrame, order: Column) -> tuple[DataFrame, str]:
         """The joined rows, and the name of a column that marks each key's first row in ``order``."""
         key = spare_name(docs)
@@ -84,6 +102,18 @@ def _join_repeats(rows: DataFrame, findings: DataFrame, key: str, order: Column,
     return joined.withColumn(is_first, F.col(is_first) == F.col(first)).drop(first)
 
 
+def _rank_repeats(rows: DataFrame, findings: DataFrame, key: str, order: Column, rank: str) -> DataFrame:
+    """Join and rank rows of hot keys without bringing a key's rows together: they are sorted over many tasks."""
+    number = spare_name(rows)
+    rows = _numbered(rows.drop(rank), number)
+    places = with_position(rows.select(key, order.alias("order"), number), [key, "order", number], "long")
+    starts = places.groupBy(key).agg(F.min("position").alias(rank))
+    places = places.select(key, F.struct(F.col(number).alias("row"), "position").alias(number))
+    ranked = spread_join(places, settle(starts.join(findings, key, "left")), [key], spread_by=[number])
+    ranked = ranked.withColumns({rank: F.col(number)["position"] - F.col(rank) + 1, number: F.col(number)["row"]})
+    return rows.join(ranked.drop(key), number).drop(number)
+
+
 def _numbered(rows: DataFrame, name: str) -> DataFrame:
     # Written down, the numbers stay with their rows when a lost task is run again.
     return settle(rows.withColumn(name, F.monotonically_increasing_id()))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import WORD, settle, whole_text
+from tillbook.llm.documents import WORD, settle, spare_name, whole_text
 from tillbook.llm.keys import KeyedDocuments
 from tillbook.llm.pivotal import round_up
 from tillbook.operators.joins import join_on, spread_join
@@ -29,8 +29,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies
 
     Sources divide ``share`` of all words by ``weights`` (``source``, ``weight``; one that is not listed
     weighs 0). A target stops at ``max_copies`` times the source's size, and the others share the excess.
-    Null is a source like any other. A text without words gets no copies, and repeated rows get equally
-    many each. The same rows and ``seed`` give the same plan, however they are partitioned.
+    Null is a source like any other. A text without words gets no copies. Repeated rows are documents
+    of their own, so some of them may get one copy more than the others.
+    The same rows and ``seed`` give the same plan, however they are partitioned.
     Long texts are read whole, an empty table stays empty, and added columns replace their namesakes.
     """
     keyed = KeyedDocuments(docs, F.col("source"))
@@ -42,11 +43,21 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies
     planned = settle(spread_join(sized, targets, ["source"], spread_by=["document"], nulls_match=True))
 
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    units = planned.select("source", "document", words, rate % 1).toDF("group", "unit", "size", "fraction")
+    # Of a document's repeated rows, a whole number get an extra copy outright, and only one is left to rounding.
+    due = (rate % 1) * F.col("rows")
+    units = planned.select("source", "document", "size", due % 1).toDF("group", "unit", "size", "fraction")
     extra = round_up(units, seed).select(F.col("unit").alias("document"), F.lit(1).alias("extra"))
-    copies = (F.floor(rate) + F.coalesce("extra", F.lit(0))).cast("int").alias("copies")
+    n_extra = F.floor(due) + F.coalesce("extra", F.lit(0))
+    copies = F.struct(F.floor(rate).alias("each"), n_extra.alias("n_extra")).alias("copies")
     plan = planned.join(extra, "document", "left").select("document", "size", "source_size", "target", copies)
-    return keyed.attach(plan)
+
+    rank = spare_name(docs)
+    if sized.where(F.col("rows") > 1).isEmpty():
+        ranked = keyed.attach(plan).withColumn(rank, F.lit(1))
+    else:
+        ranked = keyed.attach_ranked(plan, rank)
+    has_extra = F.col(rank) <= F.col("copies.n_extra")
+    return ranked.withColumn("copies", (F.col("copies.each") + has_extra.cast("int")).cast("int")).drop(rank)
 
 
 def take_copies(planned: DataFrame) -> DataFrame:
