@@ -1,7 +1,10 @@
 """Steering and inspecting how Spark plans a query."""
 
 import io
+import uuid
+from collections.abc import Callable
 from contextlib import contextmanager, redirect_stdout
+from typing import NamedTuple
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,3 +38,30 @@ def physical_plan(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         df.explain("formatted")
     return text.getvalue()
+
+
+class Cost(NamedTuple):
+    """Bytes: the most that one task held for sorting and aggregating, and all that was shuffled, spilled or written."""
+
+    task_memory: int
+    moved: int
+
+
+def cost_of(spark: SparkSession, action: Callable[[], object]) -> Cost:
+    """Run an action, and add up the metrics of its tasks."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    memory = moved = 0
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = store.taskList(stage, 0, 10_000)
+        for metrics in (tasks.apply(n).taskMetrics().get() for n in range(tasks.size())):
+            memory = max(memory, metrics.peakExecutionMemory())
+            moved += metrics.shuffleWriteMetrics().bytesWritten() + metrics.outputMetrics().bytesWritten()
+            moved += metrics.diskBytesSpilled()
+    return Cost(memory, moved)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.awkward_shop import PRODUCTS
 from tests.builders import frame, part_texts, sale, sales_frame, write_files
 from tests.comparison import assert_same_rows, exact_rows
-from tests.planning import spark_settings
+from tests.planning import cost_of, spark_settings
 from tillbook import schemas
 from tillbook.functions import money
 from tillbook.sources import delimited, json_arrays, result_files
@@ -81,6 +81,20 @@ def test_json_export_is_valid_arrays_of_bounded_size(spark, tmp_path, count):
     assert_same_rows(json_arrays.read_json_arrays(spark, str(tmp_path), documents.schema), documents)
 
 
+def test_json_export_holds_no_documents_back(spark, tmp_path):
+    documents = spark.range(0, 20_000, numPartitions=1)
+    assert cost_of(spark, lambda: json_arrays.write_json_arrays(documents, str(tmp_path))).task_memory == 0
+    assert [entry["id"] for text in part_texts(tmp_path) for entry in json.loads(text)] == list(range(20_000))
+
+
+@pytest.mark.parametrize("per_batch, per_file", [(3, 4), (4, 4), (7, 2), (1, 5), (5, 1)])
+def test_json_export_fills_its_files_wherever_the_batches_end(spark, tmp_path, per_batch, per_file):
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(per_batch)}):
+        json_arrays.write_json_arrays(spark.range(0, 12, numPartitions=1), str(tmp_path), per_file)
+    files = [[entry["id"] for entry in json.loads(text)] for text in part_texts(tmp_path)]
+    assert files == [list(range(12))[first : first + per_file] for first in range(0, 12, per_file)]
+
+
 def test_json_export_has_no_empty_file_when_the_first_partition_is_empty(spark, tmp_path):
     json_arrays.write_json_arrays(spark.range(0, 9, numPartitions=3).where("id > 4"), str(tmp_path))
     assert [entry["id"] for text in part_texts(tmp_path) for entry in json.loads(text)] == [5, 6, 7, 8]
