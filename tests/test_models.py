@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import sale, sales_frame
 from tests.comparison import assert_same_rows, sql_rows
+from tests.planning import cost_of, spark_settings
 from tillbook.models.demand import forecast_product_demand
 from tillbook.models.queries import FIRST_FORECAST_MONDAY, QUARTER_START
 from tillbook.models.recommendations import recommend_products
@@ -162,6 +163,19 @@ def test_every_product_of_a_large_basket_leads_to_every_one_of_many_later_produc
     assert_same_rows(offers.select("customer_id", "product"), [(buyer, name) for buyer in basket for name in later])
 
 
+def test_more_shuffle_partitions_do_not_multiply_what_recommending_moves(spark):
+    bought = np.random.default_rng(0).integers([600, 200, 28], size=(18_000, 3)).tolist()
+    rows = [dict(customer_id=f"c{c}", product=f"p{p}", date=f"2024-01-{day + 1:02}") for c, p, day in bought]
+    sales, offers = sales_frame(spark, *(sale(n, **row) for n, row in enumerate(rows))), []
+
+    def moved(partitions: int) -> int:
+        with spark_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return cost_of(spark, lambda: offers.append(set(recommend_products(sales, QUARTER_START).collect()))).moved
+
+    assert moved(48) < 1.5 * moved(4)
+    assert offers[0] == offers[1] and len(offers[0]) == 5 * 600
+
+
 def test_every_customer_gets_all_the_offers_that_exist(spark, awkward_dir, large_run):
     recommendations = recommend_products(read_table(spark, awkward_dir, "sale_docs"), QUARTER_START)
     offers, _ = checked_offers(recommendations, awkward_dir)

@@ -6,11 +6,14 @@ evidence, as far as popularity does not explain it. Its score for a customer is
 purchases plus its strengths for everything they bought. No purchase and no strength is left out.
 
 Both learning and scoring are matrix products, cut into tiles of a *shard* of the customers and a
-*slab* of the products, so a task's memory is bounded and no customer's pairs are ever rows.
+*slab* of the products, so a task's memory is bounded and no customer's pairs are ever rows. Each shard
+sends out its own evidence and gets its own copy of the strengths, so there are as few shards as that bound
+and the number of cores allow, and both travel as one list per product.
 """
 
 import math
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -44,7 +47,8 @@ def recommend_products(sales: DataFrame, cutoff: date, k: int = OFFERS, slab_cel
     catalog = as_table(_catalog(purchases))
     n_items, n_purchases = catalog.agg(F.count("*") + 1, F.sum("buyers")).first()
     width = min(n_items, max(1, slab_cells // n_items))
-    n_shards = max(shuffle_partitions(sales), math.ceil((n_purchases or 0) / _PURCHASES_PER_SHARD))
+    n_slabs, cores = math.ceil(n_items / width), sales.sparkSession.sparkContext.defaultParallelism
+    n_shards = math.ceil(max(cores / n_slabs, (n_purchases or 0) / _PURCHASES_PER_SHARD))
 
     # A history has one entry per product, so the catalog bounds it even for the counter account.
     histories = checkpoint(
@@ -53,10 +57,12 @@ def recommend_products(sales: DataFrame, cutoff: date, k: int = OFFERS, slab_cel
         .agg(F.collect_list(F.struct("item", "day", "times")).alias("owned"))
         .select("customer_id", "owned.item", "owned.day", "owned.times")
         .withColumn("shard", F.pmod(F.hash("customer_id"), F.lit(n_shards)))
-    ).withColumn("slab", _each_below(math.ceil(n_items / width)))
+    ).withColumn("slab", _each_below(n_slabs))
 
-    model = _strengths(_evidence(histories, n_items, width), catalog, width).withColumn("shard", _each_below(n_shards))
-    offers = _best_of_each_slab(histories, model, n_items, width, k)
+    tiles = partial(_tiles, n_shards=n_shards, n_slabs=n_slabs)
+    evidence = _evidence(tiles(histories.drop("customer_id", "times")), n_items, width)
+    model = _strengths(evidence, catalog, width).withColumn("shard", _each_below(n_shards))
+    offers = _best_of_each_slab(tiles(histories.drop("day")), tiles(model), n_items, width, k)
     best = checkpoint(top_k_per_group(offers, k, ["customer_id"], highest_first("score", "item")))
     # A best-seller is offered to many customers, so this join has hot keys too.
     named = spread_join(best, catalog, ["item"], spread_by=["customer_id"])
@@ -67,9 +73,10 @@ def _each_below(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _tiles(rows: DataFrame) -> GroupedData:
-    # A fixed partition count stops adaptive execution from merging tasks whose few bytes mean much work.
-    return rows.repartition(shuffle_partitions(rows), "shard", "slab").groupBy("shard", "slab")
+def _tiles(rows: DataFrame, n_shards: int, n_slabs: int) -> GroupedData:
+    # A tile's few bytes mean much work, so each gets its own task. Hashing would put several into one.
+    numbered = rows.withColumn("tile", F.col("slab") * n_shards + F.col("shard"))
+    return numbered.repartitionById(max(n_shards * n_slabs, shuffle_partitions(rows)), "tile").groupBy("tile", "slab")
 
 
 def _catalog(purchases: DataFrame) -> DataFrame:
@@ -83,8 +90,11 @@ def _catalog(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _evidence(histories: DataFrame, n_items: int, width: int) -> DataFrame:
-    """How much ``evidence`` each ``item`` gives for each ``other``. The products of one day share that day's."""
+def _evidence(histories: GroupedData, n_items: int, width: int) -> DataFrame:
+    """How much ``evidence`` each ``item`` gives for each ``other``, and its ``total`` for all of them.
+
+    The products of one day share that day's.
+    """
 
     def of_tile(tile: tuple, customers: pd.DataFrame) -> pd.DataFrame:
         first, evidence = tile[1] * width, np.zeros((n_items, width), np.int64)
@@ -94,21 +104,28 @@ def _evidence(histories: DataFrame, n_items: int, width: int) -> DataFrame:
             distance = abs(visits[:, None] - visits[in_slab]) * basket_sizes[visits[in_slab]]
             weights = np.ceil((distance > 0) / (np.maximum(distance, 1) * _UNIT)).astype(np.int64)
             evidence[np.ix_(items, items[in_slab] - first)] += weights
-        rows, columns = evidence.nonzero()
-        return pd.DataFrame({"item": rows, "other": first + columns, "evidence": evidence[rows, columns]})
+        lists = [(item, first + np.flatnonzero(row), row[row > 0]) for item, row in enumerate(evidence) if row.any()]
+        return pd.DataFrame(lists, columns=["item", "other", "evidence"])
+
+    def of_item(item: tuple, lists: pd.DataFrame) -> pd.DataFrame:
+        row = np.zeros(n_items, np.int64)
+        for others, evidence in zip(lists["other"], lists["evidence"]):
+            row[others] += evidence
+        others = np.flatnonzero(row)
+        return pd.DataFrame({"item": item[0], "other": others, "evidence": row[others], "total": row.sum()})
 
-    tiles = _tiles(histories).applyInPandas(of_tile, "item int, other int, evidence long")
-    return as_table(tiles.groupBy("item", "other").agg(F.sum("evidence").alias("evidence")))
+    parts = histories.applyInPandas(of_tile, "item int, other array<int>, evidence array<long>")
+    by_item = parts.repartition(shuffle_partitions(parts), "item").groupBy("item")
+    return by_item.applyInPandas(of_item, "item int, other int, evidence long, total long")
 
 
 def _strengths(evidence: DataFrame, catalog: DataFrame, width: int) -> DataFrame:
     """Per ``item`` and ``slab``, the lists of each ``other`` product and its ``strength``, where that is positive."""
     shares = catalog.select(F.col("item").alias("other"), "share")
-    totals = evidence.groupBy("item").agg((F.sum("evidence") + _PRIOR_EVIDENCE / _UNIT).alias("total"))
+    total = F.col("total") + _PRIOR_EVIDENCE / _UNIT
     return (
-        evidence.join(totals, "item")
-        .join(shares, "other")
-        .select("item", "other", (F.col("evidence") / F.col("total") - F.col("share")).alias("strength"))
+        evidence.join(shares, "other")
+        .select("item", "other", (F.col("evidence") / total - F.col("share")).alias("strength"))
         .union(shares.select(F.lit(_ANYTHING), "other", "share"))
         .where(F.col("strength") > 0)
         .groupBy("item", F.floor(F.col("other") / width).cast("int").alias("slab"))
@@ -117,17 +134,21 @@ def _strengths(evidence: DataFrame, catalog: DataFrame, width: int) -> DataFrame
     )
 
 
-def _best_of_each_slab(histories: DataFrame, model: DataFrame, n_items: int, width: int, k: int) -> DataFrame:
+def _best_of_each_slab(histories: GroupedData, model: GroupedData, n_items: int, width: int, k: int) -> DataFrame:
     def of_tile(tile: tuple, customers: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        first, strengths, offers = tile[1] * width, np.zeros((n_items, width), np.int64), []
+        first, strengths, places = tile[1] * width, np.zeros((n_items, width), np.int64), min(k, width)
         for item, others, values in zip(rows["item"], rows["other"], rows["strength"]):
             strengths[item, others - first] = values
-        for customer, items, times in zip(customers["customer_id"], customers["item"], customers["times"]):
+        columns, best_scores = np.zeros((2, len(customers), places), np.int64)
+        for buyer, (items, times) in enumerate(zip(customers["item"], customers["times"])):
             scores = strengths[_ANYTHING] + times @ strengths[items]
             scores[items[(items >= first) & (items < first + width)] - first] = 0
-            best = np.argsort(-scores, kind="stable")[:k]
-            offers += [(customer, first + column, scores[column]) for column in best if scores[column]]
-        return pd.DataFrame(offers, columns=["customer_id", "item", "score"])
-
-    tiles = _tiles(histories).cogroup(_tiles(model))
-    return tiles.applyInPandas(of_tile, "customer_id string, item int, score long")
+            for place in range(places):
+                best = scores.argmax()
+                columns[buyer, place], best_scores[buyer, place] = best, scores[best]
+                scores[best] = 0
+        offered = best_scores.nonzero()
+        buyers = customers["customer_id"].to_numpy()[offered[0]]
+        return pd.DataFrame({"customer_id": buyers, "item": first + columns[offered], "score": best_scores[offered]})
+
+    return histories.cogroup(model).applyInPandas(of_tile, "customer_id string, item int, score long")
