@@ -3,14 +3,17 @@
 Unlike in the city report, each sale meets one customer document at most, so repeated ids inflate nothing.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
 from tillbook.functions.dates import month_of
 from tillbook.operators.frames import stack, sum_of
-from tillbook.operators.joins import spread_join
+from tillbook.operators.joins import find_hot_keys, salt_ways, spread_join
 from tillbook.operators.ranking import highest_first, top_earner, top_k_per_group
+from tillbook.operators.sizing import shuffle_partitions
 from tillbook.operators.versions import latest_per_key
 from tillbook.quality.validation import dated_sales, valid_customers, valid_sales
 from tillbook.reports.revenue import with_revenue
@@ -19,6 +22,8 @@ from tillbook.scratch import checkpoint
 PRODUCTS_PER_CITY = 5
 YEARS_PER_BAND = 10
 
+_SALES_PER_CUBE_TASK = 2**17
+
 
 def current_cities(customers: DataFrame) -> DataFrame:
     """The ``city`` of each ``customer_id``'s latest document."""
@@ -31,27 +36,41 @@ def revenue_cube(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
     A distinct count in a cube would shuffle every sale eight times. A buyer has one city, so four totals
     per buyer are enough: by product, by month, by both and overall. Counting those counts the buyers, with
-    or without the city. Totals combine on the map side, so no task gets all of one buyer's purchases.
-    """
-    monthly = dated_sales(sales).withColumn("month", F.trunc("day", "month"))
-    placed = spread_join(monthly, current_cities(customers), ["customer_id"], "left", spread_by=["oid"])
-    buyer, dimensions = ("customer_id", "city"), ("product", "city", "month")
-    by = {name: (F.grouping(name) == 0).alias(f"by_{name}") for name in dimensions}
-
-    subsets = [[*buyer, *subset] for subset in ([], ["product"], ["month"], ["product", "month"])]
-    units = F.sum("quantity").alias("total_quantity")
-    buyers = with_revenue(placed.groupingSets(subsets, *subsets[-1]), units, by["product"], by["month"])
+    or without the city.
 
-    cell = ["by_product", "by_month", "product", "month"]
+    The totals of a scan split would take many times its size in memory, so the sales are first dealt into
+    shares of bounded size. They go by buyer, whose totals then need no shuffle. The sales of a very busy
+    buyer go evenly to all shares instead, so that no task gets all of them.
+    """
+    monthly, cities = dated_sales(sales).withColumn("month", F.trunc("day", "month")), current_cities(customers)
+    shares = max(shuffle_partitions(sales), math.ceil(sales.count() / _SALES_PER_CUBE_TASK))
+    is_busy = salt_ways(find_hot_keys(sales, ["customer_id"]), ["customer_id"]) > 1
+    # Unless both sides are dealt alike, their join goes back to the session's number of partitions.
+    ordinary = _buyer_totals(*(side.repartition(shares, "customer_id") for side in (monthly.where(~is_busy), cities)))
+    # There are at most four busy buyers per shuffle partition, whatever the size of the data.
+    busy = _buyer_totals(monthly.where(is_busy).repartition(shares, "oid"), F.broadcast(cities.where(is_busy)))
+    buyers = stack([ordinary, busy])
+
+    cell, dimensions = ["by_product", "by_month", "product", "month"], ("product", "city", "month")
     sums = [sum_of(buyers, name) for name in ("sale_count", "total_quantity", "revenue")]
     cube = buyers.groupingSets([cell, [*cell, "city"]], *cell, "city").agg(
-        by["city"], *sums, F.count("*").alias("unique_customers")
+        (F.grouping("city") == 0).alias("by_city"), *sums, F.count("*").alias("unique_customers")
     )
     return cube.withColumn("month", month_of("month")).select(
         "by_product", "by_city", "by_month", *dimensions, "sale_count", "total_quantity", "revenue", "unique_customers"
     )
 
 
+def _buyer_totals(monthly: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each buyer's ``city`` and their totals by product, by month, by both and overall."""
+    # Unlike grouping sets, a generator lets Spark remember how the rows are partitioned.
+    flags = {f"by_{name}": F.explode(F.lit([False, True])) for name in ("product", "month")}
+    values = {name: F.when(F.col(f"by_{name}"), F.col(name)) for name in ("product", "month")}
+    subsets = monthly.join(cities, "customer_id", "left").withColumns(flags).withColumns(values)
+    units = F.sum("quantity").alias("total_quantity")
+    return with_revenue(subsets.groupBy("customer_id", "city", *flags, *values), units)
+
+
 def top_products_per_city(sales: DataFrame, customers: DataFrame, k: int = PRODUCTS_PER_CITY) -> DataFrame:
     """The ``k`` products with the most revenue in each city, and their share of the city's revenue."""
     placed = spread_join(valid_sales(sales), current_cities(customers).dropna(), ["customer_id"], spread_by=["oid"])
